@@ -1,0 +1,45 @@
+"""Default text for blank cells, and the duplicates that filling them brings to light."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SPELLINGS = 3
+_BITS_PER_WORD = 64
+
+
+def fill_blanks(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """Replace null and ``''`` by each column's default. Nothing is trimmed, so ``' '`` stays."""
+    return df.withColumns(
+        {c: F.when(F.col(c) != "", F.col(c)).otherwise(text) for c, text in defaults.items()}
+    )
+
+
+def repeated_rows(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """Rows that occur more than once after filling, with their ``copies`` and ``raw_variants``.
+
+    Before filling, each default was spelled in one of three ways: null, ``''`` or the text itself.
+    Every combination of spellings gets a bit, so the variants are counted in the same single
+    shuffle as the copies, where a distinct count would shuffle all the rows twice.
+    """
+    variant = F.lit(0)
+    for column in defaults:
+        spelling = F.when(F.col(column) == "", 1).when(F.isnull(column), 2).otherwise(0)
+        variant = variant * _SPELLINGS + spelling
+    words = range(0, _SPELLINGS ** len(defaults), _BITS_PER_WORD)
+    return (
+        fill_blanks(df.withColumn("_variant", variant), defaults)
+        .groupBy(*df.columns)
+        .agg(
+            F.count("*").alias("copies"),
+            sum(map(_variants_from, words)).cast("bigint").alias("raw_variants"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def _variants_from(first: int) -> Column:
+    in_word = F.col("_variant").between(first, first + _BITS_PER_WORD - 1)
+    bit = F.expr(f"shiftleft(1L, _variant - {first})")
+    return F.bit_count(F.bit_or(F.when(in_word, bit).otherwise(0)))
