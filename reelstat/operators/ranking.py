@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import join_lookup
 from reelstat.scratch import checkpointed
 
+FIRST_LOOK_FACTOR = 3
+
 
 def best_first(score: str, *tie_breaks: str) -> list[Column]:
     """The order of a leaderboard: score descending, ties ascending, nulls last throughout."""
@@ -21,16 +23,18 @@ def top_rows(df: DataFrame, order: Sequence[Column], places: int, rank: str) ->
     return df.orderBy(*order).limit(places).select(place.alias(rank), "*")
 
 
-def top_distinct_rows(df: DataFrame, order: Sequence[Column], places: int, rank: str) -> DataFrame:
-    """``top_rows`` of the distinct rows; ``order`` must tell any two different rows apart.
+def top_distinct_rows(df: DataFrame, score: str, places: int, rank: str) -> DataFrame:
+    """The ``places`` distinct rows with the highest ``score``; rows without one are left out.
 
-    Each input partition is first cut to its own leading rows, so the table is never shuffled. Only
-    copies of these rows are, and each partition's copies go to a task of their own.
+    A first look at the leading rows gives a score that enough distinct rows reach, so only the few
+    rows from there up are shuffled to remove copies. If copies fill that first look, all rows are.
     """
-    own_place = F.dense_rank().over(Window.partitionBy("_origin").orderBy(*order))
-    placed = df.withColumn("_origin", F.spark_partition_id()).withColumn("_place", own_place)
-    leading = placed.where(F.col("_place") <= places).select(*df.columns)
-    return top_rows(leading.distinct(), order, places, rank)
+    leading = df.orderBy(F.desc_nulls_last(score)).limit(places * FIRST_LOOK_FACTOR).distinct()
+    reached = F.get(F.sort_array(F.collect_list(score), asc=False), places - 1)
+    cutoff = leading.agg(reached).collect()[0][0]
+    contenders = df.where(F.isnotnull(score) if cutoff is None else F.col(score) >= cutoff)
+    order = best_first(score, *(column for column in df.columns if column != score))
+    return top_rows(contenders.distinct(), order, places, rank)
 
 
 def top_per_group(

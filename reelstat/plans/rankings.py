@@ -49,8 +49,7 @@ def top_grossing_films(films: DataFrame, places: int = 100) -> DataFrame:
     """The films with the largest gross. Repeats and other spellings of an amount count once."""
     amount = money_as_decimal("worldwide_gross").alias("gross_exact")
     listings = films.select(amount, "title", "year", "studio")
-    order = best_first(*listings.columns)
-    return top_distinct_rows(listings, order, places, "rank_no").dropna(subset="gross_exact")
+    return top_distinct_rows(listings, "gross_exact", places, "rank_no")
 
 
 def top_films_per_year(films: DataFrame, places: int = PLACES) -> DataFrame:

@@ -14,8 +14,24 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for each table in ``data_dir``."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
+    return connection
+
+
+def records(data_dir: str, sql: str) -> list[dict]:
+    with connect(data_dir) as connection:
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable[Sequence], tolerance=1e-9):
     """Both sides have the same rows equally often, in any order."""
+    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
@@ -25,14 +41,26 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str):
     """``df`` has the columns, types and rows that DuckDB gets from the tables in ``data_dir``."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+    with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, types)), (df.dtypes, expected.columns, types)
-        assert_same_rows(rows_of(df), expected.fetchall())
+        assert_same_rows(df, expected.fetchall())
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that ran, without the drafts that adaptive execution replaced."""
+    df.collect()
+    kept, draft_indent = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if draft_indent is not None and indent < draft_indent:
+            draft_indent = None
+        if draft_indent is None and "== Initial Plan ==" in line:
+            draft_indent = indent
+        if draft_indent is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _same(a, b, tolerance: float) -> bool:
