@@ -38,8 +38,6 @@ class BatchTable:
     def write(self, df: DataFrame, batch: int) -> None:
         """Store ``df`` as ``batch`` unless that batch is already stored."""
         if batch in self.batches():
-            # A stream saves its state only while its batch is being computed.
-            df.write.format("noop").mode("append").save()
             return
         folder = f"{self.folder}/batch-{batch:010d}-{uuid.uuid4().hex[:12]}"
         self._attempts.make(folder)

@@ -14,7 +14,7 @@ from reelstat.sources.batch_tables import BatchTable, SnapshotTable
 from reelstat.sources.catalog import CatalogDatabase
 from reelstat.sources.csv_files import check_lines
 from reelstat.streaming.arrivals import first_arrivals
-from reelstat.streaming.job import DISK_STATE_SETTINGS, StreamJob
+from reelstat.streaming.job import DISK_STATE_SETTINGS, StatefulJob, StreamJob
 
 CLEAN_SCHEMA = StructType([*FILM_SCHEMA]).add(GROSS, "double")
 FENCE_SCHEMA = "lower_fence double, upper_fence double"
@@ -49,7 +49,7 @@ class FeedUpsert(StreamJob):
         return self.store.films()
 
 
-class CleanArrivals(StreamJob):
+class CleanArrivals(StatefulJob):
     """Cleans arriving records and appends each distinct one once.
 
     The length fences are those of the ``history`` of films. They are saved on the first start, so

@@ -7,12 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstat.scratch import cached
+
 # For state that grows with the stream: kept on disk, and saved as a log of changes.
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,7 +27,6 @@ class StreamJob(ABC):
     rows, and ``update`` must leave the same tables as if it had run once.
     """
 
-    state_settings: Mapping[str, str] = {}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,7 +34,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, including any state."""
+        """The streaming part of the plan."""
         return stream
 
     @abstractmethod
@@ -46,15 +48,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job: for good with a batch every ``interval``, or until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, self.state_settings):
-            return (
-                self.prepare(stream)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.update)
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._run_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, and stop."""
@@ -64,6 +65,26 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        self.update(rows, batch)
+
+
+class StatefulJob(StreamJob):
+    """A job whose ``prepare`` keeps rows in Spark's state store."""
+
+    state_settings: Mapping[str, str] = {}
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with _defaults(self.spark, self.state_settings):
+            return super().start(stream, interval)
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # State is saved only while its batch is being computed. That cannot be left to ``update``,
+        # which skips the rows when it repeats a batch or joins them to an empty table.
+        with cached(rows):
+            rows.write.format("noop").mode("append").save()
+            self.update(rows, batch)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -16,7 +16,7 @@ from reelstat.plans.rating_models import (
 from reelstat.regression.model import LinearModel
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable, TotalsTable
 from reelstat.streaming.arrivals import first_arrivals
-from reelstat.streaming.job import DISK_STATE_SETTINGS, StreamJob
+from reelstat.streaming.job import DISK_STATE_SETTINGS, StatefulJob
 
 SCORE_SCHEMA = "message_id bigint, title string, year int, status string, predicted_rating double"
 DAY_SCHEMA = (
@@ -32,7 +32,7 @@ def _new_messages(feed: DataFrame, model: LinearModel, *columns: str) -> DataFra
     return first_arrivals(feed.select("*", gross_billions()).select(*needed))
 
 
-class RatingScores(StreamJob):
+class RatingScores(StatefulJob):
     """Appends one predicted rating for every message, from the model saved in ``model_folder``."""
 
     state_settings = DISK_STATE_SETTINGS
@@ -52,7 +52,7 @@ class RatingScores(StreamJob):
         return self._scores.read()
 
 
-class DailyModelErrors(StreamJob):
+class DailyModelErrors(StatefulJob):
     """Tracks a saved model's errors by the day on which messages were sent.
 
     There is no watermark. A day is stored as sums, so a message corrects its day however late it is.
@@ -92,7 +92,7 @@ class DailyModelErrors(StreamJob):
         )
 
 
-class ModelRefit(StreamJob):
+class ModelRefit(StatefulJob):
     """Keeps the main model fitted to the clean films among all rows seen so far.
 
     New rows move the length fences, which can take early rows out of the fit or bring them back. The

@@ -8,7 +8,7 @@ from reelstat.operators.ranking import best_first, top_per_group
 from reelstat.plans import rankings, studios
 from reelstat.plans.rankings import PLACES, TOTAL_RATING, YEARLY_RANK, newest_first
 from reelstat.sources.batch_tables import SnapshotTable
-from reelstat.streaming.job import StreamJob
+from reelstat.streaming.job import StatefulJob, StreamJob
 
 # How many places each yearly board shows.
 BOARD_PLACES = {"studio": PLACES, "main_genre": 1}
@@ -36,7 +36,7 @@ class TopFilms(StreamJob):
         return self._ranking.read().orderBy(*newest_first())
 
 
-class YearlyLeaders(StreamJob):
+class YearlyLeaders(StatefulJob):
     """Each year's leading studios and leading genre. The state is one exact sum per year and name."""
 
     output_mode = "complete"
@@ -60,7 +60,7 @@ class YearlyLeaders(StreamJob):
         return self._leaders.read().orderBy("board", *newest_first())
 
 
-class HeadquartersSummary(StreamJob):
+class HeadquartersSummary(StatefulJob):
     """The summary by headquarters.
 
     The state is kept per studio, listed or not. A job that is restarted with a corrected studio

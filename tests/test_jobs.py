@@ -1,7 +1,5 @@
 """Batch jobs: what they store, and that stopping or repeating them does no harm."""
 
-from itertools import permutations
-
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -165,7 +163,7 @@ def test_export_by_period_replaces_its_own_folders_and_nothing_else(spark, tmp_p
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("order", permutations(range(2)))
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_merges_give_the_same_table_in_any_order_and_across_compaction(spark, tmp_path, order):
     untouched = [Film(title="Other"), Film(title="Other"), Film(title=None)]
     deliveries = [
