@@ -13,9 +13,9 @@ _MILLION = 1_000_000
 
 
 def _total_millionths(value: Column) -> Column:
-    whole = F.rint(value)
-    rest = (value - whole) * _MILLION
-    millionths = (rest + F.signum(rest) * 0.5).cast("bigint")
+    whole, sign = F.rint(value), F.signum(value).cast("int")
+    rest = value * _MILLION - whole * _MILLION
+    millionths = F.floor(rest * sign + 0.5) * sign
     return F.sum(whole).try_cast("decimal(22,0)") * _MILLION + F.sum(millionths)
 
 

@@ -3,8 +3,13 @@
 Spark's casts also accept ``NaN``, ``Infinity``, ``5f``, ``1d`` and hexadecimal, so a pattern
 decides what is a number before the cast sees it. Spaces around a number are ignored, and
 everything that is not a number becomes null.
+
+Each function mentions its input once. Spark would evaluate it again for every mention in the
+branches of a ``when``, which doubles the cost of reading an amount.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ _SCIENTIFIC = rf"{_PLAIN}(?:[eE]{_WHOLE})?"
 
 
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text.try_cast(data_type))
+    matches = F.regexp_extract_all(text, F.lit(rf"\A *+({pattern}) *+\z"), 1)
+    return F.get(matches, 0).try_cast(data_type)
 
 
 def parse_int(text: Column) -> Column:
@@ -29,5 +35,5 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A number with an optional exponent, if it is finite."""
-    value = _cast_if(text, _SCIENTIFIC, "double")
-    return F.when(F.abs(value) < float("inf"), value)
+    value = F.array(_cast_if(text, _SCIENTIFIC, "double"))
+    return F.get(F.array_remove(F.array_remove(value, math.inf), -math.inf), 0)

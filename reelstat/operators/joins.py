@@ -48,12 +48,17 @@ def join_lookup(
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """The memory that the rows take in a hash table, from their count and their text's length."""
+    """The memory that all rows of ``df`` take in a hash table."""
+    return df.agg(F.sum(row_bytes(df))).collect()[0][0] or 0
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """The memory that a row takes in a hash table, from its columns and the length of its text."""
     size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("bigint")
     for name, data_type in df.dtypes:
         if data_type.startswith(("string", "binary", "array", "map", "struct")):
             size += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-    return df.agg(F.sum(size)).collect()[0][0] or 0
+    return size
 
 
 def _salt_hot_keys(

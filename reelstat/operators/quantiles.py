@@ -4,12 +4,13 @@ Both operators skip nulls and NaN, and return the group columns, the count ``n``
 ``quantiles``, for every group that has a value.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup
+from reelstat.operators.joins import join_lookup, row_bytes
 from reelstat.scratch import checkpointed
 
 BANDS_PER_E_FOLD = 256
@@ -42,6 +43,7 @@ def exact_quantiles(
     groups: Sequence[str],
     column: str,
     probabilities: Sequence[float],
+    weight: str | None = None,
     sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
     """The sorted values interpolated at position ``1 + (n - 1) * p``, found without sorting them.
@@ -49,31 +51,39 @@ def exact_quantiles(
     Spark's ``percentile`` gathers every distinct value of a group in one task. Here a histogram
     shows which few cells hold the wanted ranks, and only those are split further, until they have
     at most ``sortable_rows`` rows and can be told apart value by value. Only counts are shuffled.
-    ``df`` is read two or three times, so pass a stored table.
+    ``df`` is read two or three times, so pass a stored table. A row counts ``weight`` times.
     """
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
-    values = _values(df, groups, column).withColumn("_band", band)
+    values = _values(df, groups, column, weight).withColumn("_band", band)
     positions = [(F.col("n") - 1) * float(p) for p in probabilities]
     wanted = F.exists(F.array(*positions), lambda at: _holds(F.floor(at)) | _holds(F.ceil(at)))
-
-    cells = checkpointed(_histogram(values, groups).where(wanted))
-    while (fullest := _fullest_mixed_cell(cells)) > sortable_rows:
-        part = F.floor(F.try_divide(value - low, high - low) * PARTS_PER_CELL)
-        cells = checkpointed(_split(cells, values, groups, part).where(wanted))
-    if fullest:
-        cells = _split(cells, values, groups, value)
+    equal_part = F.floor(F.try_divide(value - low, high - low) * PARTS_PER_CELL)
+
+    cells, fullest = _histogram(values, groups), math.inf
+    while fullest > sortable_rows:
+        cells = checkpointed(cells.where(wanted))
+        undecided = F.zeroifnull(F.max(F.when(low < high, F.col("_rows"))))
+        fullest, size = cells.agg(undecided, F.sum(row_bytes(cells))).collect()[0]
+        if fullest:
+            inside = join_lookup(values, cells, [*groups, "_band"], lookup_bytes=size)
+            part = equal_part if fullest > sortable_rows else value
+            cells = _split(inside.where(value.between(low, high)), groups, part)
     quantiles = F.array(*map(_interpolated, positions))
     return cells.groupBy(*groups, "n").agg(quantiles.alias("quantiles"))
 
 
-def _values(df: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    return df.select(*groups, F.col(column).cast("double").alias("_value")).dropna(subset="_value")
+def _values(
+    df: DataFrame, groups: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
+    rows = F.col(weight) if weight else F.lit(1)
+    values = df.select(*groups, F.col(column).cast("double").alias("_value"), rows.alias("_weight"))
+    return values.dropna(subset="_value")
 
 
 def _cell_statistics() -> list[Column]:
     return [
-        F.count("*").alias("_rows"),
+        F.sum("_weight").alias("_rows"),
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
     ]
@@ -87,11 +97,8 @@ def _histogram(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     return cells.withColumns({"_below": below, "n": F.sum("_rows").over(group)})
 
 
-def _split(cells: DataFrame, values: DataFrame, groups: Sequence[str], part: Column) -> DataFrame:
-    """Replace each cell by one cell per ``part`` of its values."""
-    inside = join_lookup(values, cells, [*groups, "_band"]).where(
-        F.col("_value").between(F.col("_low"), F.col("_high"))
-    )
+def _split(inside: DataFrame, groups: Sequence[str], part: Column) -> DataFrame:
+    """From values with the cell they are in, one smaller cell per ``part`` of each cell."""
     parts = inside.groupBy(*groups, "_band", "n", "_below", part.alias("_part"))
     so_far = F.sum("_rows").over(Window.partitionBy(*groups, "_below").orderBy("_low"))
     return (
@@ -101,10 +108,6 @@ def _split(cells: DataFrame, values: DataFrame, groups: Sequence[str], part: Col
     )
 
 
-def _fullest_mixed_cell(cells: DataFrame) -> int:
-    return cells.where(F.col("_low") < F.col("_high")).agg(F.max("_rows")).collect()[0][0] or 0
-
-
 def _holds(rank: Column) -> Column:
     return (rank >= F.col("_below")) & (rank < F.col("_below") + F.col("_rows"))
 

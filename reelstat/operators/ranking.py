@@ -1,15 +1,18 @@
 """Numbering rows in an order, with no step that holds a whole group in one task."""
 
-import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup
-from reelstat.scratch import checkpointed
+from reelstat.operators.joins import join_lookup, row_bytes
+from reelstat.scratch import checkpointed, staged
 
 FIRST_LOOK_FACTOR = 3
+BAR_SAMPLE_SHARE = 0.01
+MAX_BARS = 20_000
+MAX_BAR_BYTES = 512
 
 
 def best_first(score: str, *tie_breaks: str) -> list[Column]:
@@ -32,9 +35,9 @@ def top_distinct_rows(df: DataFrame, score: str, places: int, rank: str) -> Data
     leading = df.orderBy(F.desc_nulls_last(score)).limit(places * FIRST_LOOK_FACTOR).distinct()
     reached = F.get(F.sort_array(F.collect_list(score), asc=False), places - 1)
     cutoff = leading.agg(reached).collect()[0][0]
-    contenders = df.where(F.isnotnull(score) if cutoff is None else F.col(score) >= cutoff)
+    reaching = df.where(F.isnotnull(score) if cutoff is None else F.col(score) >= cutoff)
     order = best_first(score, *(column for column in df.columns if column != score))
-    return top_rows(contenders.distinct(), order, places, rank)
+    return top_rows(reaching.distinct(), order, places, rank)
 
 
 def top_per_group(
@@ -52,6 +55,22 @@ def top_per_group(
     return numbered.where(F.col(rank) <= places).withColumn(rank, F.col(rank).cast("bigint"))
 
 
+def contenders(df: DataFrame, groups: Sequence[str], score: Column, places: int) -> DataFrame:
+    """The rows that can be among the ``places`` with the highest ``score`` in their group.
+
+    This spares ``top_per_group`` from sorting nearly all of a large table and never changes its
+    result: a score that ``places`` rows of a sample reach is a bar that the true leaders reach too.
+    The bars are bounded in number and size so that they can be broadcast. A group that has none, for
+    that or any other reason, keeps all its rows.
+    """
+    sample = df.sample(fraction=BAR_SAMPLE_SHARE, seed=0).select(*groups, score.alias("_bar"))
+    leaders = top_per_group(sample, groups, [F.desc_nulls_last("_bar")], places, "_place")
+    bars = leaders.where(F.col("_place") == places).drop("_place")
+    bars = bars.where(row_bytes(bars) <= MAX_BAR_BYTES).limit(MAX_BARS)
+    barred = join_lookup(df, bars, groups, "left", lookup_bytes=MAX_BARS * MAX_BAR_BYTES)
+    return barred.where(F.isnull("_bar") | (score >= F.col("_bar"))).drop("_bar")
+
+
 def best_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(df, groups, order, 1, "_place").drop("_place")
@@ -65,7 +84,7 @@ def number_rows(
     A window would sort each group in one task. This sorts the table by range, so a large group
     spans many slices, and adds to each row's place in its slice the group's rows in earlier slices.
     """
-    ordered = _sorted_slices(df, [*groups, *order])
+    ordered = staged(_sorted_slices(df, [*groups, *order]))
     offsets = checkpointed(slice_offsets(ordered, groups, "_slice", "_serial"))
     placed = join_lookup(ordered, offsets, [*groups, "_slice"])
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias(rank))
@@ -76,13 +95,13 @@ def number_in_order(df: DataFrame, order: Sequence[Column], rank: str) -> DataFr
 
     Only one count per slice of the sort is collected.
     """
-    ordered = _sorted_slices(df, order)
+    ordered = checkpointed(_sorted_slices(df, order))
     slices = ordered.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect()
-    offsets, earlier_rows = [0] * (max((row[0] for row in slices), default=0) + 1), 0
+    offsets, earlier_rows = np.zeros(_slice_count(df), np.int64), 0
     for slice_no, rows, first_serial in sorted(slices):
         offsets[slice_no] = earlier_rows - first_serial + 1
         earlier_rows += rows
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_slice")]
+    offset = F.lit(offsets)[F.col("_slice")]
     return ordered.select(*df.columns, (F.col("_serial") + offset).alias(rank))
 
 
@@ -90,11 +109,20 @@ def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The sorted rows with the ``_slice`` they are in and a ``_serial`` that counts up within it.
 
     The input partition is the last sort key, which lets even identical rows span slices. The sort
-    samples its boundaries, so it is checkpointed before anything is counted.
+    samples its boundaries anew on every run, so the result must be stored before it is counted.
     """
-    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    position = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return checkpointed(ordered.drop("_origin").withColumns(position))
+    return (
+        df.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(_slice_count(df), *order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+
+
+def _slice_count(df: DataFrame) -> int:
+    # Named outright, because Spark would merge slices by compressed size, which copies hardly have.
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_offsets(df: DataFrame, groups: Sequence[str], slice_no: str, serial: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.operators.ranking import top_per_group
+from reelstat.operators.ranking import contenders, top_per_group
 
 
 def lottery_ticket(identity: Sequence[str], seed: int) -> Column:
@@ -15,11 +15,12 @@ def lottery_ticket(identity: Sequence[str], seed: int) -> Column:
 
 
 def sample_per_group(df: DataFrame, group: str, ticket: str, size: int) -> DataFrame:
-    """The ``size`` rows of each group with the lowest tickets, with ``draw_no`` and ``group_rows``.
+    """The ``size`` rows of each group with the highest tickets, with ``draw_no`` and ``group_rows``.
 
-    Every row has the same chance and none is drawn twice. Tasks keep only their own lowest tickets
+    Every row has the same chance and none is drawn twice. Tasks keep only their own highest tickets
     per group, so a large group costs no more to shuffle than a small one.
     """
-    drawn = top_per_group(df, [group], [F.asc(ticket)], size, "draw_no")
+    likely = contenders(df, [group], F.col(ticket), size)
+    drawn = top_per_group(likely, [group], [F.desc(ticket)], size, "draw_no")
     sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("group_rows"))
     return drawn.join(sizes, F.col(group).eqNullSafe(F.col("_group"))).drop("_group", ticket)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
@@ -15,7 +15,6 @@ from reelstat.operators.outliers import (
     within_fences,
 )
 from reelstat.operators.quantiles import approximate_quantiles, exact_quantiles
-from reelstat.operators.reshape import present_values
 from reelstat.operators.trimming import trim_rounds
 from reelstat.plans.cleaning import distinct_films, gross, stage_clean_films
 from reelstat.scratch import checkpointed, staged
@@ -35,12 +34,13 @@ def _measures(films: DataFrame) -> DataFrame:
 
 
 def _stacked(measures: DataFrame) -> DataFrame:
-    return present_values(measures, [], MEASURES, "measure", "value")
+    values = F.array(*(F.col(name).cast("double") for name in MEASURES))
+    return measures.select(F.posexplode(values).alias("measure_no", "value"))
 
 
 def _for_every_measure(found: DataFrame) -> DataFrame:
-    names = local_frame(found.sparkSession, zip(MEASURES), "measure string")
-    return names.join(found, "measure", "left").fillna({"n": 0})
+    names = local_frame(found.sparkSession, enumerate(MEASURES), "measure_no int, measure string")
+    return names.join(found, "measure_no", "left").fillna({"n": 0}).drop("measure_no")
 
 
 def _by_percentile(quantiles: DataFrame, percentiles: Sequence[int]) -> DataFrame:
@@ -49,46 +49,42 @@ def _by_percentile(quantiles: DataFrame, percentiles: Sequence[int]) -> DataFram
     return rows.select("measure", "percentile", "n", F.get("quantiles", "index").alias("value"))
 
 
-def approximate_percentiles(films: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def approximate_percentiles(
+    films: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Percentiles of each measure over all rows, estimated in a single pass."""
-    probabilities = [percentile / 100 for percentile in percentiles]
+    shares = [percentile / 100 for percentile in percentiles]
     values = _stacked(_measures(films))
-    found = approximate_quantiles(values, ["measure"], "value", probabilities, PERCENTILE_RANK_ERROR)
+    found = approximate_quantiles(values, ["measure_no"], "value", shares, PERCENTILE_RANK_ERROR)
     return _by_percentile(found, percentiles)
 
 
 def exact_percentiles(films: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Exact, interpolated percentiles of each measure over all rows."""
-    probabilities = [percentile / 100 for percentile in percentiles]
+    shares = [percentile / 100 for percentile in percentiles]
     values = _stacked(staged(_measures(films)))
-    return _by_percentile(exact_quantiles(values, ["measure"], "value", probabilities), percentiles)
+    return _by_percentile(exact_quantiles(values, ["measure_no"], "value", shares), percentiles)
 
 
 def measure_fences(films: DataFrame) -> DataFrame:
-    """Exact quartiles and fences of each measure over all rows, and the values beyond each fence."""
-    values = _stacked(staged(_measures(films)))
-    fences = checkpointed(with_fences(exact_quantiles(values, ["measure"], "value", QUARTILES)))
-    counted = (
-        join_lookup(values, fences, ["measure"])
-        .groupBy("measure")
-        .agg(
-            *(F.max(column).alias(column) for column in ("n", *FENCE_COLUMNS)),
-            F.count_if(F.col("lower_fence") - F.col("value") > FENCE_TOLERANCE).alias("n_below"),
-            F.count_if(F.col("value") - F.col("upper_fence") > FENCE_TOLERANCE).alias("n_above"),
-        )
-    )
-    return _for_every_measure(counted).select(
-        "measure",
-        "n",
-        "q1",
-        "q3",
-        (F.col("q3") - F.col("q1")).alias("iqr"),
-        "lower_fence",
-        "upper_fence",
-        F.zeroifnull("n_below").alias("n_below"),
-        F.zeroifnull("n_above").alias("n_above"),
+    """Exact quartiles and fences of each measure over all rows, and the values beyond each."""
+    measures = staged(_measures(films))
+    quartiles = exact_quantiles(_stacked(measures), ["measure_no"], "value", QUARTILES)
+    fences = with_fences(_for_every_measure(quartiles)).selectExpr(
+        "measure", "n", "q1", "q3", "q3 - q1 AS iqr", "lower_fence", "upper_fence"
     )
 
+    def with_counts(row: Row) -> Column:
+        value = F.col(row.measure)
+        return F.struct(
+            *(F.lit(row[name]).cast(data_type).alias(name) for name, data_type in fences.dtypes),
+            F.count_if(F.lit(row.lower_fence) - value > FENCE_TOLERANCE).alias("n_below"),
+            F.count_if(value - F.lit(row.upper_fence) > FENCE_TOLERANCE).alias("n_above"),
+        )
+
+    report = F.array(*map(with_counts, fences.collect()))
+    return measures.agg(report.alias("report")).select(F.inline("report"))
+
 
 def studio_gross_fences(films: DataFrame) -> DataFrame:
     """Each studio's fences on gross from approximate quartiles, and its exact count of outliers."""

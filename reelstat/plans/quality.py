@@ -24,6 +24,21 @@ def parsed_gross(films: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_gross(films: DataFrame) -> DataFrame:
+    """The gross texts that totals silently leave out, grouped by their ``shape``.
+
+    A shape is the text with each run of digits written as 9, so ``$12.5M`` and ``$7.25M`` share one.
+    ``lost_from`` is ``all`` if the text is no number, and ``exact`` if only the exact amount is null.
+    """
+    text = F.col("worldwide_gross")
+    lost_from = F.when(money_as_double(text).isNull(), "all").otherwise("exact")
+    return (
+        films.where(text.isNotNull() & money_as_decimal(text).isNull())
+        .groupBy(F.regexp_replace(text, "[0-9]+", "9").alias("shape"), lost_from.alias("lost_from"))
+        .agg(F.count("*").alias("film_rows"), F.min(text).alias("example"))
+    )
+
+
 def duplicate_films(films: DataFrame) -> DataFrame:
     """Rows that repeat once blanks are filled, with their ``copies`` and ``raw_variants``."""
     return repeated_rows(films.select(*FILM_COLUMNS), BLANK_DEFAULTS)

@@ -11,6 +11,7 @@ from reelstat.functions.fixed_point import exact_sum
 from reelstat.functions.money import money_as_decimal, total_money
 from reelstat.operators.ranking import (
     best_first,
+    contenders,
     number_in_order,
     number_rows,
     top_distinct_rows,
@@ -54,7 +55,7 @@ def top_grossing_films(films: DataFrame, places: int = 100) -> DataFrame:
 
 def top_films_per_year(films: DataFrame, places: int = PLACES) -> DataFrame:
     """The best-rated films of each year. Unrated films appear only where places remain."""
-    entries = films.select("year", *_FILM_ENTRY)
+    entries = contenders(films.select("year", *_FILM_ENTRY), ["year"], F.col("imdb_rating"), places)
     ranked = top_per_group(entries, ["year"], _film_order(), places, YEARLY_RANK)
     return ranked.select("year", YEARLY_RANK, *_FILM_ENTRY).orderBy(*newest_first())
 

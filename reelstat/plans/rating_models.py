@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
-from reelstat.operators.ranking import top_per_group
+from reelstat.operators.ranking import contenders, top_per_group
 from reelstat.plans.cleaning import clean_films, gross
 from reelstat.regression.evaluation import FIT_SCHEMA, error_measures, fit_statistics
 from reelstat.regression.formula import Category, Formula, Number
@@ -90,7 +90,9 @@ def yearly_surprises(clean: DataFrame, model: LinearModel, places: int = 5) -> D
     direction = F.when(F.col("residual") > 0, "above").otherwise("below")
     misses = with_residuals(clean, model).withColumn("direction", direction)
     order = [F.abs("residual").desc(), F.asc_nulls_last("title"), F.asc_nulls_last("studio")]
-    ranked = top_per_group(misses, ["year", "direction"], order, places, "rank_no")
+    groups = ["year", "direction"]
+    largest = contenders(misses, groups, F.abs("residual"), places)
+    ranked = top_per_group(largest, groups, order, places, "rank_no")
     return ranked.select("year", "direction", "rank_no", "residual", "title", "studio")
 
 

@@ -83,6 +83,21 @@ FROM films
 """
 
 
+def unreadable_gross_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing a gross that cannot be read, and how many films each of them costs."""
+    return quality.unreadable_gross(read_films(spark, data_dir))
+
+
+UNREADABLE_GROSS_REPORT_SQL = f"""
+SELECT regexp_replace(worldwide_gross, '[0-9]+', '9', 'g') AS shape,
+       if(gross_numeric IS NULL, 'all', 'exact') AS lost_from, count(*) AS film_rows,
+       min(worldwide_gross) AS example
+FROM ({MONEY_PARSE_SQL})
+WHERE worldwide_gross IS NOT NULL AND gross_exact IS NULL
+GROUP BY ALL
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank and distinct values of every film column, and the range and mean of numbers."""
     return profile(read_films(spark, data_dir))

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.sources.paths import literal_pattern, make_temporary
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run in the session's own JVM, and so see its disk and memory."""
@@ -38,8 +40,10 @@ def local_folder() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the application's scratch folder."""
-    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, empty folder in the scratch folder, which is removed when the application ends."""
+    folder = f"{application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    make_temporary(spark, folder)
+    return folder
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` now as Parquet, so later passes read only the columns and rows they need."""
     folder = new_folder(df.sparkSession, "staged")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    df.write.parquet(folder, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(folder))
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup
+from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.ranking import slice_offsets
 from reelstat.scratch import cached, checkpointed
 from reelstat.sources.csv_records import CsvRules, parse_lines
@@ -62,19 +62,21 @@ class CheckedLines:
         self._parsed = parsed
         self._lines = parsed.where(~F.col("_is_empty")) if rules.skip_empty_lines else parsed
         self._offsets = offsets
+        self._offset_bytes = size_in_bytes(offsets)
         self._columns = rules.schema.names
 
     def records(self) -> DataFrame:
         """The typed columns and ``source_file`` of every good line."""
         first_splits = self._offsets.where("split_start = 0")
         headers = first_splits.select((1 - F.col("_offset")).alias("_serial"))
-        good = join_lookup(self._lines.where("reason IS NULL"), headers, ["_serial"], "left_anti")
-        return good.select(*self._columns, "source_file")
+        good = self._lines.where("reason IS NULL")
+        data = join_lookup(good, headers, ["_serial"], "left_anti", self._offset_bytes)
+        return data.select(*self._columns, "source_file")
 
     def rejects(self) -> DataFrame:
         """Every bad line, in the shape of ``REJECT_SCHEMA``."""
         bad = self._lines.where("reason IS NOT NULL").drop(*self._columns)
-        numbered = _with_line_no(bad, self._offsets).where("line_no > 1")
+        numbered = _with_line_no(bad, self._offsets, self._offset_bytes).where("line_no > 1")
         return numbered.select("source_file", "line_no", "reason", "bad_column", "line_text")
 
     def line_counts(self) -> DataFrame:
@@ -107,6 +109,6 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     return slice_offsets(lines, ["source_file"], "split_start", "_serial")
 
 
-def _with_line_no(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    placed = join_lookup(lines, offsets, ["source_file", "split_start"])
+def _with_line_no(lines: DataFrame, offsets: DataFrame, size: int | None = None) -> DataFrame:
+    placed = join_lookup(lines, offsets, ["source_file", "split_start"], lookup_bytes=size)
     return placed.withColumn("line_no", F.col("_serial") + F.col("_offset"))

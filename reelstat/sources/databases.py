@@ -6,6 +6,7 @@ setting is passed to Spark's JDBC source, for example ``user``, ``password`` and
 ``spark.reelstat.database.location`` says where to create it if it is new.
 """
 
+import atexit
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,18 @@ def catalog_database(spark: SparkSession) -> CatalogDatabase:
 
 
 def scratch_database(spark: SparkSession) -> CatalogDatabase:
-    """A new, empty catalog database in the application's scratch folder."""
-    name = f"reelstat_{uuid.uuid4().hex[:12]}"
+    """A new, empty catalog database that lasts as long as the application."""
+    name = f"reelstat_{uuid.uuid4().hex}"
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_drop_scratch_database, name)
     return CatalogDatabase(spark, name, new_folder(spark, "database"))
 
 
+def _drop_scratch_database(name: str) -> None:
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def relational_database(spark: SparkSession) -> JdbcDatabase:
     """The configured relational database, or a new embedded one that only this process sees."""
     options = {

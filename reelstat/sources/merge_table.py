@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelstat.operators.joins import join_lookup
+from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.versions import latest_versions
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable
 
@@ -78,10 +78,12 @@ class MergeTable:
         updates = self._changes.read_folders(changes.values())
         if not bases:
             return self._latest(updates)
+        changed = updates.select(*self._keys)
+        size = size_in_bytes(changed)
+        untouched = join_lookup(base, changed, self._keys, "left_anti", size)
         # A change may be older than the version that an earlier merge left in the base.
         versioned = base.where(base[self._version[0]].isNotNull())
-        rivals = join_lookup(versioned, updates.select(*self._keys), self._keys, "left_semi")
-        untouched = join_lookup(base, updates.select(*self._keys), self._keys, "left_anti")
+        rivals = join_lookup(versioned, changed, self._keys, "left_semi", size)
         return untouched.unionByName(self._latest(updates.unionByName(rivals)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

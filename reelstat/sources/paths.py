@@ -16,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create ``folder``, which must not exist yet, for as long as the application runs."""
+    file_system, path = _make_new(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 class OwnFolders:
     """Makes new folders and can remove these, and only these, again."""
 
@@ -25,10 +31,7 @@ class OwnFolders:
 
     def make(self, folder: str) -> None:
         """Create ``folder``, which must not exist yet."""
-        file_system, path = _resolve(self._spark, folder)
-        if file_system.exists(path):
-            raise FileExistsError(folder)
-        file_system.mkdirs(path)
+        _make_new(self._spark, folder)
         self._made.append(folder)
 
     def discard(self, folder: str) -> None:
@@ -39,6 +42,14 @@ class OwnFolders:
             self._made.remove(folder)
 
 
+def _make_new(spark: SparkSession, folder: str):
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(path)
+    return file_system, path
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)

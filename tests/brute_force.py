@@ -73,7 +73,6 @@ class DenseFit:
         inverse = np.linalg.inv(np.triu(basis.T @ design[:, self.kept]))
         self.estimates = inverse @ (basis.T @ y)
         self.residuals = y - basis @ (basis.T @ y)
-        self.leverages = np.square(basis).sum(axis=1)
         self.spreads = np.square(inverse).sum(axis=1)
         self.predictors = len(self.kept) - 1
         self.degrees = self.n - len(self.kept)

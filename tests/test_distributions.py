@@ -66,7 +66,7 @@ def test_exact_quantiles_of_awkward_distributions(spark, sortable_rows):
     rows += [("pair", None), ("pair", float("nan")), ("no values", None)]
     df = local_frame(spark, rows, "name string, x double")
     probabilities = [0, 0.01, 0.25, 0.5, 0.9, 1]
-    found = exact_quantiles(df, ["name"], "x", probabilities, sortable_rows).collect()
+    found = exact_quantiles(df, ["name"], "x", probabilities, sortable_rows=sortable_rows).collect()
     assert {row.name: row.n for row in found} == {name: len(v) for name, v in groups.items()}
     for row in found:
         expected = np.quantile(groups[row.name], probabilities)

@@ -62,6 +62,9 @@ def test_whole_numbers_must_fit_32_bits(spark):
         ([0.1, 0.2], 0.3),
         ([0.1] * 1000 + [None], 100.0),
         ([7.1234564, 7.1234566, -0.5], 13.746913),
+        ([7.9999995, 0.0000005], 8.000001),
+        ([-7.9999995], -8.0),
+        ([1.7e308], 1.7e308),
         ([1e300, 1.5], 1e300),
         ([None], None),
     ],

@@ -14,7 +14,7 @@ from reelstat.operators.blanks import repeated_rows
 from reelstat.operators.correlation import correlations
 from reelstat.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from reelstat.operators.profile import profile
-from reelstat.operators.ranking import number_rows, top_distinct_rows, top_per_group
+from reelstat.operators.ranking import contenders, number_rows, top_distinct_rows, top_per_group
 from reelstat.queries.rankings import sort_rows
 from reelstat.queries.sql_parts import EXACT_GROSS
 from reelstat.sources.tables import read_films
@@ -52,6 +52,15 @@ def test_long_top_lists_are_the_same_as_short_ones(skewed, setting):
     assert_same_rows(top_per_group(skewed, ["key"], order, 30, "place"), expected)
 
 
+def test_contenders_are_few_and_include_all_leaders(skewed):
+    rows = skewed.withColumn("key", F.when(F.col("key") != "hot", F.length("key")))
+    order = [F.desc_nulls_last("score")]
+    few = contenders(rows, ["key"], F.col("score"), 3)
+    expected = rows_of(top_per_group(rows, ["key"], order, 3, "place"))
+    assert_same_rows(top_per_group(few, ["key"], order, 3, "place"), expected)
+    assert few.where("key = 3").count() < rows.where("key = 3").count() / 10
+
+
 def test_top_distinct_rows_are_not_crowded_out_by_copies(skewed):
     scores = skewed.withColumn("score", -F.abs(F.col("score") - 7))
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("key")]

@@ -35,10 +35,12 @@ ROWS_WITHOUT_DATA = {
     "quantiles": 15,
     "rating_analysis_job": 14,
     "regression_errors": 1,
+    "residual_summary": 1,
     "robust_rating_model": 1,
     "stream_ols_refit": 1,
     "target_correlations": 4,
     "trend_lines": 2,
+    "variance_inflation": 4,
 }
 
 
