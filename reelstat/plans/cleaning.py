@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.money import money_as_double
-from reelstat.operators.blanks import fill_blanks
+from reelstat.operators.duplicates import distinct_rows, fill_blanks
 from reelstat.operators.outliers import (
     FENCE_COLUMNS,
     beyond_fences,
@@ -41,7 +41,7 @@ def complete_films(films: DataFrame) -> DataFrame:
 
 def distinct_films(films: DataFrame) -> DataFrame:
     """One of each set of complete films that are equal in all columns, the gross as text."""
-    return complete_films(films).distinct()
+    return distinct_rows(complete_films(films), FILM_COLUMNS)
 
 
 def clean_films(films: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def length_outliers(films: DataFrame) -> DataFrame:
 
 def stage_counts(films: DataFrame) -> DataFrame:
     """One row with the rows left after each stage of cleaning and the fences that were applied."""
-    copies = complete_films(films).groupBy(*FILM_COLUMNS).count()
+    copies = distinct_rows(complete_films(films), FILM_COLUMNS, count=F.count("*"))
     lengths = copies.groupBy("length").agg(F.sum("count").alias("copies"), F.count("*").alias("n"))
     stages = with_own_fences(checkpointed(lengths), "length", weight="n").agg(
         F.zeroifnull(F.sum("copies")).alias("complete_rows"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.money import money_as_decimal, money_as_double, strip_money, total_money
-from reelstat.operators.blanks import repeated_rows
+from reelstat.operators.duplicates import repeated_rows
 from reelstat.plans.cleaning import BLANK_DEFAULTS, clean_films
 from reelstat.schema import FILM_COLUMNS
 

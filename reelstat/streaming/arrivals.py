@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from reelstat.operators.duplicates import distinct_rows
 from reelstat.sources.csv_files import with_origin
 from reelstat.sources.paths import literal_pattern
 
@@ -39,5 +40,4 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return distinct_rows(stamped, stream.columns, _is_new=is_new).where("_is_new").drop("_is_new")

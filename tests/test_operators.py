@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.jobs.exports import export_listing
-from reelstat.operators.blanks import repeated_rows
 from reelstat.operators.correlation import correlations
+from reelstat.operators.duplicates import repeated_rows
 from reelstat.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from reelstat.operators.profile import profile
 from reelstat.operators.ranking import contenders, number_rows, top_distinct_rows, top_per_group
