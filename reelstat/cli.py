@@ -87,7 +87,8 @@ def _ranking_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _headquarters_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import CSV files and summarize the films by studio headquarters."""
-    return run_headquarters_report(args.csv_folder, configured_database(spark), _studios(spark, args))
+    database, studios = configured_database(spark), _studios(spark, args)
+    return run_headquarters_report(args.csv_folder, database, studios)
 
 
 def _rating_analysis(spark: SparkSession, args: Arguments) -> DataFrame:

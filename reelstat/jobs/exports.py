@@ -21,7 +21,9 @@ def publish(df: DataFrame, folder: str, name: str, partition_by: str | None = No
     return stored.select(*df.columns)
 
 
-def export_by_period(films: DataFrame, folder: str, periods: Periods = RELEASE_PERIODS) -> DataFrame:
+def export_by_period(
+    films: DataFrame, folder: str, periods: Periods = RELEASE_PERIODS
+) -> DataFrame:
     """Store the films in ``films_by_period``, with a folder per period and one for the rest.
 
     Every task writes its own files, so nothing is shuffled and a full period slows no task down.

@@ -34,7 +34,7 @@ class FilmStore:
         )
 
     def create(self, films: DataFrame) -> None:
-        """Start from an imported listing, unless the store has one. Any message is newer than it."""
+        """Start from an imported listing, unless the store has one. Any message overrides it."""
         self._films.create(films.withColumns(dict.fromkeys(FILM_VERSION, F.lit(None))))
 
     def merge(self, feed: DataFrame) -> None:

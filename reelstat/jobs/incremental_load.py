@@ -1,8 +1,8 @@
 """Loading CSV files batch by batch, so that a stopped load goes on where it was.
 
 Each batch of files owns one partition of the film table and one of the quarantine. Its files enter
-the ledger last. Until then the batch's number stays free, so the next run takes it again and replaces
-whatever the stopped run left in those two partitions.
+the ledger last. Until then the batch's number stays free, so the next run takes it again and
+replaces whatever the stopped run left in those two partitions.
 """
 
 from collections.abc import Sequence

@@ -24,7 +24,7 @@ def run_ranking_report(csv_folder: str, database: CatalogDatabase) -> DataFrame:
 
 
 def ranking_reports(films: DataFrame) -> DataFrame:
-    """Top studios by gross, and each year's top films, studios and genre by rating, in one shape."""
+    """Top studios by gross, and each year's top films, studios and genre, as one table."""
     top_genres = rankings.top_genre_per_year(films).withColumn(YEARLY_RANK, F.lit(1))
     reports = [
         _entries("studio_gross", rankings.top_studios_by_gross(films), "studio", "total_gross_usd"),

@@ -12,9 +12,11 @@ Below the output folder it writes, as Parquet::
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,32 @@ def run_rating_analysis(
     A dashboard that fails is logged and reported, and does not keep the other from being written.
     """
     summary = run_headquarters_report(csv_folder, database, studios)
-    publish(summary, output_folder, "headquarters_summary")
-
     films = database.read(FILM_TABLE)
     findings = _analyze(films)
-    scored = findings.fit.model.predict(findings.clean, rating_models.PREDICTION)
-    publish(scored, output_folder, "scored_films")
-    metrics = publish(_metrics(films, findings), output_folder, "metrics")
-
-    dashboards = {"model_dashboard": model_dashboard, "market_dashboard": market_dashboard}
-    errors = {
-        name: _publish_dashboard(build, findings, f"{output_folder}/{name}")
-        for name, build in dashboards.items()
+    tables = {
+        "headquarters_summary": summary,
+        "scored_films": findings.fit.model.predict(findings.clean, rating_models.PREDICTION),
+        "metrics": _metrics(films, findings),
     }
+    dashboards = {"model_dashboard": model_dashboard, "market_dashboard": market_dashboard}
+
+    # Most outputs are small, and written one after another they would leave the cluster idle.
+    in_this_job = inheritable_thread_target(database.spark)
+    with ThreadPoolExecutor() as pool:
+        writing = {
+            name: pool.submit(in_this_job(publish), table, output_folder, name)
+            for name, table in tables.items()
+        }
+        drawing = {
+            name: pool.submit(in_this_job(_try_dashboard), build, findings, output_folder, name)
+            for name, build in dashboards.items()
+        }
+    stored = {name: outcome.result() for name, outcome in writing.items()}
+    errors = {name: outcome.result() for name, outcome in drawing.items()}
+
     status = local_frame(database.spark, errors.items(), "dashboard string, error string")
     publish(status, output_folder, "dashboard_status")
-    return AnalysisResult(metrics, {name: error for name, error in errors.items() if error})
+    return AnalysisResult(stored["metrics"], {name: text for name, text in errors.items() if text})
 
 
 def model_dashboard(findings: Findings) -> dict[str, DataFrame]:
@@ -119,13 +131,13 @@ def _metrics(films: DataFrame, findings: Findings) -> DataFrame:
     return reduce(DataFrame.unionByName, stacked, correlations)
 
 
-def _publish_dashboard(
-    build: Callable[[Findings], dict[str, DataFrame]], findings: Findings, folder: str
+def _try_dashboard(
+    build: Callable[[Findings], dict[str, DataFrame]], findings: Findings, folder: str, name: str
 ) -> str | None:
     try:
         for chart, table in build(findings).items():
-            publish(table, folder, chart)
+            publish(table, f"{folder}/{name}", chart)
     except Exception as error:
-        log.exception("The dashboard in %s could not be written.", folder)
+        log.exception("%s could not be written to %s.", name, folder)
         return f"{type(error).__name__}: {error}"
     return None

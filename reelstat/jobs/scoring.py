@@ -17,7 +17,7 @@ def train_and_save(films: DataFrame, formula: Formula, model_folder: str) -> Fit
 
 
 def score_unrated(films: DataFrame, model_folder: str) -> DataFrame:
-    """Predict every film that has no rating with the saved model, or say why that is not possible."""
+    """Predict every unrated film with the saved model, or say why that is not possible."""
     model = LinearModel.load(films.sparkSession, model_folder)
     unrated = films.where(F.isnull("imdb_rating")).select("*", gross_billions())
     return model.score(unrated, PREDICTION).select("title", "year", "studio", "status", PREDICTION)

@@ -40,7 +40,8 @@ def _cell(field: StructField) -> Column:
     """The value as text, as a number, or as both when a double could confuse two values."""
     value, absent = F.col(field.name), F.lit(None)
     fits_double = field.dataType.simpleString() in ("tinyint", "smallint", "int", "float", "double")
+    is_number = isinstance(field.dataType, NumericType)
     return F.struct(
         (absent if fits_double else value).cast("string").alias("text"),
-        (value if isinstance(field.dataType, NumericType) else absent).cast("double").alias("number"),
+        (value if is_number else absent).cast("double").alias("number"),
     )

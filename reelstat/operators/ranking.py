@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import join_lookup, row_bytes
 from reelstat.scratch import checkpointed, staged
 
-FIRST_LOOK_FACTOR = 3
 BAR_SAMPLE_SHARE = 0.01
 MAX_BARS = 20_000
 MAX_BAR_BYTES = 512
@@ -29,13 +28,13 @@ def top_rows(df: DataFrame, order: Sequence[Column], places: int, rank: str) ->
 def top_distinct_rows(df: DataFrame, score: str, places: int, rank: str) -> DataFrame:
     """The ``places`` distinct rows with the highest ``score``; rows without one are left out.
 
-    A first look at the leading rows gives a score that enough distinct rows reach, so only the few
-    rows from there up are shuffled to remove copies. If copies fill that first look, all rows are.
+    A sample gives a score that enough different rows are sure to reach, so only the few rows from
+    there up are shuffled to remove copies. If the sample has too few scores, all rows are.
     """
-    leading = df.orderBy(F.desc_nulls_last(score)).limit(places * FIRST_LOOK_FACTOR).distinct()
-    reached = F.get(F.sort_array(F.collect_list(score), asc=False), places - 1)
-    cutoff = leading.agg(reached).collect()[0][0]
-    reaching = df.where(F.isnotnull(score) if cutoff is None else F.col(score) >= cutoff)
+    sampled = df.select(score).sample(fraction=BAR_SAMPLE_SHARE, seed=0).distinct()
+    leading = sampled.orderBy(F.desc_nulls_last(score)).limit(places)
+    bar = leading.agg(F.when(F.count(score) == places, F.min(score))).scalar()
+    reaching = df.where(F.when(bar.isNull(), F.isnotnull(score)).otherwise(F.col(score) >= bar))
     order = best_first(score, *(column for column in df.columns if column != score))
     return top_rows(reaching.distinct(), order, places, rank)
 
@@ -60,8 +59,8 @@ def contenders(df: DataFrame, groups: Sequence[str], score: Column, places: int)
 
     This spares ``top_per_group`` from sorting nearly all of a large table and never changes its
     result: a score that ``places`` rows of a sample reach is a bar that the true leaders reach too.
-    The bars are bounded in number and size so that they can be broadcast. A group that has none, for
-    that or any other reason, keeps all its rows.
+    The bars are bounded in number and size so that they can be broadcast. A group that has none,
+    for that or any other reason, keeps all its rows.
     """
     sample = df.sample(fraction=BAR_SAMPLE_SHARE, seed=0).select(*groups, score.alias("_bar"))
     leaders = top_per_group(sample, groups, [F.desc_nulls_last("_bar")], places, "_place")

@@ -15,7 +15,7 @@ def lottery_ticket(identity: Sequence[str], seed: int) -> Column:
 
 
 def sample_per_group(df: DataFrame, group: str, ticket: str, size: int) -> DataFrame:
-    """The ``size`` rows of each group with the highest tickets, with ``draw_no`` and ``group_rows``.
+    """Each group's ``size`` rows with the highest tickets, with ``draw_no`` and ``group_rows``.
 
     Every row has the same chance and none is drawn twice. Tasks keep only their own highest tickets
     per group, so a large group costs no more to shuffle than a small one.

@@ -42,7 +42,7 @@ def correlation_bars(correlations: DataFrame) -> DataFrame:
 
 
 def trend_lines(points: DataFrame) -> DataFrame:
-    """The rating's straight line on length alone and on rank alone; null if a line is not unique."""
+    """The rating's straight line on length alone and on rank alone; null where it is not unique."""
     moments = measure(points, MAIN_MODEL.variables, weight="n")
     lines = []
     for predictor in MAIN_MODEL.predictors:
@@ -77,7 +77,7 @@ def scatter_sample(films: DataFrame, size: int = 200, seed: int = 0) -> DataFram
 
 
 def studio_gross_bars(clean: DataFrame, places: int = 8) -> DataFrame:
-    """The studios with the largest gross, in billions. Films without a studio or gross are left out."""
+    """The studios with the largest gross, in billions, from the films that have both."""
     totals = (
         clean.where(F.isnotnull("studio"))
         .groupBy("studio")
@@ -120,12 +120,13 @@ def genre_trend_points(
     """``genre_trend_matrix`` as line chart points. An empty cell gives no point and shifts none."""
     cells = F.posexplode(F.array(*periods.column_names)).alias("index", "avg_imdb_rating")
     position = F.col("index") + 1
+    series_no = F.array_position(F.lit(list(genres)), F.col("main_genre"))
     return (
         matrix.select("main_genre", cells)
         .dropna()
         .select(
             "main_genre",
-            F.array_position(F.lit(list(genres)), F.col("main_genre")).cast("int").alias("series_no"),
+            series_no.cast("int").alias("series_no"),
             position.alias("position"),
             periods.label(position).alias("year_bin"),
             "avg_imdb_rating",

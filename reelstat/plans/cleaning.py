@@ -45,12 +45,12 @@ def distinct_films(films: DataFrame) -> DataFrame:
 
 
 def clean_films(films: DataFrame) -> DataFrame:
-    """The clean films with their numeric gross, as a lazy plan with one scan and one big shuffle."""
+    """The clean films with their numeric gross, as a lazy plan: one scan, one big shuffle."""
     return drop_outliers(distinct_films(films), "length").select("*", gross())
 
 
 def stage_clean_films(films: DataFrame, *columns: Column | str) -> DataFrame:
-    """Clean now and store only ``columns``, for an analysis that reads the clean films repeatedly."""
+    """Clean now and store only ``columns``, for an analysis that takes several passes."""
     kept = staged(distinct_films(films).select(F.col("length").alias("_length"), *columns))
     return kept.where(fixed_fences(kept, "_length")).drop("_length")
 

@@ -41,7 +41,8 @@ def correlation_matrix(clean: DataFrame) -> DataFrame:
 def screen_predictors(clean: DataFrame, wanted: int = 2) -> DataFrame:
     """Rank the predictors by strength of correlation, test each, and select the strongest."""
     found = rating_correlations(clean).collect()
-    found.sort(key=lambda row: (row.r is None, -abs(row.r or 0.0), row.position))
+    # Strengths that differ only by floating error are ties, and keep their report order.
+    found.sort(key=lambda row: (row.r is None, -round(abs(row.r or 0.0), 12), row.position))
     rows = []
     for rank_no, (_, predictor, n, r) in enumerate(found, start=1):
         is_testable = r is not None and n > 2 and 1 - r * r > UNEXPLAINED_SHARE

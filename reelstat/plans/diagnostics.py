@@ -37,8 +37,8 @@ def accuracy_curve(
 
     def within(tolerance: float) -> Column:
         hits = F.zeroifnull(F.sum(F.when(F.abs("residual") <= tolerance, F.col("n"))))
-        share = hits * 100 / rows
-        return F.struct(F.lit(tolerance).alias("tolerance"), hits.alias("n"), share.alias("percent"))
+        percent = (hits * 100 / rows).alias("percent")
+        return F.struct(F.lit(tolerance).alias("tolerance"), hits.alias("n"), percent)
 
     curve = with_residuals(points, model).agg(F.array(*map(within, tolerances)).alias("curve"))
     return curve.select(F.inline("curve")).dropna()

@@ -1,7 +1,7 @@
 """The rules of the film feed.
 
-A message is a full record of the film that its exact title and year name. The one sent last wins, and
-of those sent in the same instant, the one taken in last. When a message arrives plays no part.
+A message is a full record of the film that its exact title and year name. The one sent last wins,
+and of those sent in the same instant, the one taken in last. When a message arrives plays no part.
 """
 
 from pyspark.sql import Column, DataFrame

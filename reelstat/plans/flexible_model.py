@@ -1,8 +1,8 @@
 """A rating predictor with curves and interactions, which has an answer for every film.
 
-Gross and rank enter on a log scale, length and year may bend, and each genre has its own response to
-length and to year. Studios, genres and certificates shift the prediction as far as their number of
-films warrants. Inputs are limited to a plausible range, so a filler value cannot throw it off.
+Gross and rank enter on a log scale, length and year may bend, and each genre has its own response
+to length and to year. Studios, genres and certificates shift the prediction as far as their number
+of films warrants. Inputs are limited to a plausible range, so a filler value cannot throw it off.
 """
 
 from collections.abc import Sequence
@@ -55,7 +55,7 @@ def _with_inputs(films: DataFrame) -> DataFrame:
 def train(clean: DataFrame, folds: Sequence[int] = range(YEAR_FOLDS)) -> LinearModel:
     """Train in one pass. How much to shrink is chosen by predicting each fold of years."""
     inputs = _with_inputs(clean).withColumn("fold", F.pmod(F.zeroifnull("year"), F.lit(YEAR_FOLDS)))
-    formula = Formula(RATING, (*map(Number, _curves()), *map(Category, _CATEGORIES)))
+    formula = Formula(RATING, (*map(Category, _CATEGORIES), *map(Number, _curves())))
     return fit_ridge(inputs, formula, _GENRE_SLOPES, "fold", folds)
 
 

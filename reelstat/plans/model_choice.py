@@ -33,9 +33,6 @@ ALL_CANDIDATES = Formula(
     RATING, (LENGTH, YEAR, GROSS_BILLIONS, RANK, GENRE, *SECONDARY_GENRES, CERTIFICATE, STUDIO)
 )
 
-# Reports on whole variables do not depend on their unit.
-_VARIABLE_NAMES = {GROSS_BILLIONS.column: "gross"}
-
 
 def _model_inputs(films: DataFrame, models: Mapping[str, Formula]) -> DataFrame:
     needed = {"year", *(column for formula in models.values() for column in formula.columns)}
@@ -69,7 +66,7 @@ def variable_tests(films: DataFrame, formula: Formula = FULL_MODEL) -> DataFrame
     """The F test of what each variable adds to all the others, on the clean films."""
     tests = term_tests(clean_films(films).select("*", gross_billions()), formula)
     schema = "variable string, n bigint, df int, r2_without double, f_stat double, p_value double"
-    return local_frame(films.sparkSession, tests, schema).replace(_VARIABLE_NAMES, subset="variable")
+    return _without_units(local_frame(films.sparkSession, tests, schema))
 
 
 def select_variables(
@@ -78,4 +75,8 @@ def select_variables(
     """The variables that forward selection adds on the clean films, step by step."""
     steps = forward_steps(clean_films(films).select("*", gross_billions()), candidates, min_gain)
     schema = "step_no int, variable string, n bigint, adj_r2 double"
-    return local_frame(films.sparkSession, steps, schema).replace(_VARIABLE_NAMES, subset="variable")
+    return _without_units(local_frame(films.sparkSession, steps, schema))
+
+
+def _without_units(report: DataFrame) -> DataFrame:
+    return report.replace(GROSS_BILLIONS.column, "gross", subset="variable")

@@ -11,6 +11,9 @@ from reelstat.schema import FILM_COLUMNS
 # 2**14 registers give a standard error of 0.8 percent, in 8 KB per studio.
 TITLE_SKETCH_BITS = 14
 
+# Every task of the scan makes a sketch of a large studio. This many tasks share merging them.
+SKETCH_MERGERS = 256
+
 
 def parsed_gross(films: DataFrame) -> DataFrame:
     """Every film's gross as written, without decoration, as exact cents and as a double."""
@@ -27,8 +30,9 @@ def parsed_gross(films: DataFrame) -> DataFrame:
 def unreadable_gross(films: DataFrame) -> DataFrame:
     """The gross texts that totals silently leave out, grouped by their ``shape``.
 
-    A shape is the text with each run of digits written as 9, so ``$12.5M`` and ``$7.25M`` share one.
-    ``lost_from`` is ``all`` if the text is no number, and ``exact`` if only the exact amount is null.
+    A shape is the text with each run of digits written as 9, so ``$12.5M`` and ``$7.25M`` share
+    one. ``lost_from`` is ``all`` if the text is no number, and ``exact`` if only the exact amount
+    is null.
     """
     text = F.col("worldwide_gross")
     lost_from = F.when(money_as_double(text).isNull(), "all").otherwise("exact")
@@ -87,7 +91,12 @@ def cleaning_impact(films: DataFrame) -> DataFrame:
 def estimated_titles(films: DataFrame) -> DataFrame:
     """Each studio's titled rows and an estimate of its different titles. No title is shuffled."""
     title = F.when(F.col("title") != "", F.col("title"))
-    return films.groupBy("studio").agg(
-        F.count(title).alias("titled_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(title, TITLE_SKETCH_BITS)).alias("distinct_titles"),
+    parts = (
+        films.withColumn("part", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("studio", "part")
+        .agg(F.count(title).alias("n"), F.hll_sketch_agg(title, TITLE_SKETCH_BITS).alias("sketch"))
+    )
+    return parts.groupBy("studio").agg(
+        F.sum("n").alias("titled_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_titles"),
     )

@@ -87,7 +87,7 @@ def top_genre_per_year(films: DataFrame) -> DataFrame:
 
 
 def top_listed_genres_per_year(films: DataFrame, places: int = PLACES) -> DataFrame:
-    """The most liked genres of each year, where a film counts once for every genre that it lists."""
+    """The most liked genres of each year, counting a film once for every genre it lists."""
     listed = F.explode(F.array_distinct(F.array("main_genre", "genre_2", "genre_3")))
     totals = (
         films.select("year", "imdb_rating", listed.alias("genre"))

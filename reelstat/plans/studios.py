@@ -1,7 +1,8 @@
 """Films by studio, headquarters and owner.
 
 Studio names match exactly: case, spaces and Unicode form matter. The summaries reduce the films to
-one row per studio before they meet the studio list, so the size of a studio never matters to a join.
+one row per studio before they meet the studio list, so the size of a studio never matters to a
+join.
 """
 
 from pyspark.sql import DataFrame, Window

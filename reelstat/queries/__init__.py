@@ -19,10 +19,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    topics = [module.name for module in pkgutil.iter_modules(__path__, prefix=f"{__name__}.")]
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, topics)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

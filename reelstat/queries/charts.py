@@ -35,7 +35,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric predictor's correlation with the rating, dropping missing values pair by pair."""
+    """Each numeric predictor's correlation with the rating, skipping gaps pair by pair."""
     return correlations.rating_correlations(_clean(spark, data_dir)).drop("position")
 
 
@@ -115,7 +115,7 @@ STUDIO_GROSS_TOP8_SQL = f"""
 WITH {CLEAN}
 SELECT row_number() OVER (ORDER BY gross_billions DESC, studio) AS rank_no, *,
        '$' || printf('%.1fB', gross_billions) AS label
-FROM (SELECT studio, sum(worldwide_gross_numeric) / 1e9 AS gross_billions FROM clean GROUP BY studio)
+FROM (SELECT studio, sum(worldwide_gross_numeric) / 1e9 AS gross_billions FROM clean GROUP BY ALL)
 WHERE studio IS NOT NULL AND gross_billions IS NOT NULL
 QUALIFY rank_no <= 8
 """

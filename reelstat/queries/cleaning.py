@@ -99,7 +99,7 @@ GROUP BY ALL
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank and distinct values of every film column, and the range and mean of numbers."""
+    """Missing, blank and distinct values of every column, and the range and mean of numbers."""
     return profile(read_films(spark, data_dir))
 
 

@@ -51,7 +51,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gross_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every studio's fences on gross from approximate quartiles, and the films they would remove."""
+    """Every studio's fences on gross from approximate quartiles, and the films beyond them."""
     return distributions.studio_gross_fences(read_films(spark, data_dir))
 
 

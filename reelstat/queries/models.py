@@ -191,5 +191,5 @@ def score_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonlinear_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out films as predicted by a model with curves and interactions, and by the main model."""
+    """Held-out films as predicted by a model with curves and interactions, and by the main one."""
     return flexible_model.held_out_predictions(read_films(spark, data_dir))

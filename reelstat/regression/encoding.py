@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup, size_in_bytes
-from reelstat.operators.ranking import number_rows
+from reelstat.operators.joins import join_lookup, row_bytes
+from reelstat.operators.ranking import number_in_order
 from reelstat.scratch import checkpointed
 
 
@@ -20,16 +20,17 @@ def indicator_slots(df: DataFrame, slots: Mapping[str, str]) -> DataFrame:
     """
     rows = df.dropna(subset=list(slots))
     occurring = rows.select(F.posexplode(F.array(*slots)).alias("variable", "level")).distinct()
-    levels = number_rows(checkpointed(occurring), ["variable"], [F.asc("level")], "place")
-    levels = checkpointed(levels.where("place > 1"))
-    widths = dict(levels.groupBy("variable").count().collect())
-    size = size_in_bytes(levels)
+    levels = number_in_order(checkpointed(occurring), [F.asc("variable"), F.asc("level")], "place")
+    measured = levels.groupBy("variable").agg(F.count("*"), F.sum(row_bytes(levels))).collect()
+    sizes = {variable: (count, size) for variable, count, size in measured}
 
     width = 0
     for variable, (column, slot) in enumerate(slots.items()):
-        numbers = levels.where(F.col("variable") == variable).select(
-            F.col("level").alias(column), (F.col("place") - 1 + width).cast("int").alias(slot)
-        )
-        rows = join_lookup(rows, numbers, [column], "left", lookup_bytes=size)
-        width += widths.get(variable, 0)
+        count, size = sizes.get(variable, (1, 0))
+        # Each column so far, this one included, has one level that takes a place but no number.
+        number = (F.col("place") - variable - 1).cast("int")
+        indicators = levels.where((F.col("variable") == variable) & (number > width))
+        lookup = indicators.select(F.col("level").alias(column), number.alias(slot))
+        rows = join_lookup(rows, lookup, [column], "left", lookup_bytes=size)
+        width += count - 1
     return rows.withColumn("width", F.lit(width))

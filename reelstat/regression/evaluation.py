@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
-from reelstat.regression.formula import Formula
+from reelstat.regression.formula import Formula, Variable
 from reelstat.regression.least_squares import Fit, solve
 from reelstat.regression.model import predict_each
-from reelstat.regression.moments import Moments, measure
+from reelstat.regression.moments import measure
 
 FIT_SCHEMA = "n bigint, predictors int, r2 double, adj_r2 double, f_stat double, p_value double"
 
@@ -46,7 +46,7 @@ def compare(df: DataFrame, formulas: Mapping[str, Formula]) -> DataFrame:
 
     One pass over ``df`` fits all the models and a second scores them all.
     """
-    moments = _measure_all(df, formulas)
+    moments = measure(df, _variables(formulas))
     fits = {name: [solve(moments, formula)] for name, formula in formulas.items()}
     rows = [(name, *fit_statistics(fit)) for name, (fit,) in fits.items()]
     summary = local_frame(df.sparkSession, rows, f"model string, {FIT_SCHEMA}")
@@ -64,7 +64,7 @@ def validate(
     Errors are null unless the fit is unique, because otherwise they depend on which terms were left
     out. Any number of models and folds takes two passes over ``df``.
     """
-    moments = _measure_all(df, formulas, fold)
+    moments = measure(df, _variables(formulas), fold=fold)
     training_sets = [moments.without_fold(left_out) for left_out in range(test_folds)]
     fits = {name: [solve(rows, f) for rows in training_sets] for name, f in formulas.items()}
     trained = local_frame(
@@ -72,23 +72,26 @@ def validate(
         [(name, k, fit.n, fit.is_unique) for name in fits for k, fit in enumerate(fits[name])],
         "model string, fold int, n_train bigint, is_unique boolean",
     )
+    with_levels = [name for name, formula in formulas.items() if formula.categories]
+    is_unseen = F.isnull("error") & F.col("model").isin(with_levels)
+    counts = [F.count_if(~is_unseen).alias("n_test"), F.count_if(is_unseen).alias("n_unseen")]
     tested = (
         _errors(df.where(F.col(fold) < test_folds), fits, F.col(fold))
         .groupBy("model", "fold")
-        .agg(F.count_if(F.isnull("error")).alias("n_unseen"), *error_measures("error"))
+        .agg(*counts, *error_measures("error"))
     )
     return trained.join(tested, ["model", "fold"], "left").select(
         "model",
         "fold",
         "n_train",
-        F.zeroifnull("n").alias("n_test"),
+        F.zeroifnull("n_test").alias("n_test"),
         F.zeroifnull("n_unseen").alias("n_unseen"),
         *(F.when(F.col("is_unique"), F.col(c)).alias(c) for c in ("mae", "rmse", "within_one")),
     )
 
 
-def _measure_all(df: DataFrame, formulas: Mapping[str, Formula], fold: str | None = None) -> Moments:
-    return measure(df, (v for formula in formulas.values() for v in formula.variables), fold=fold)
+def _variables(formulas: Mapping[str, Formula]) -> list[Variable]:
+    return [variable for formula in formulas.values() for variable in formula.variables]
 
 
 def _errors(df: DataFrame, fits: Mapping[str, Sequence[Fit]], fold: Column) -> DataFrame:

@@ -67,6 +67,10 @@ class Formula:
     def variables(self) -> tuple[Variable, ...]:
         return (*self.predictors, self.target)
 
+    @property
+    def categories(self) -> list[str]:
+        return [p.column for p in self.predictors if isinstance(p, Category)]
+
     @property
     def columns(self) -> list[str]:
         return [variable.column for variable in self.variables]

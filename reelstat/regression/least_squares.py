@@ -121,8 +121,9 @@ def solve(moments: Moments, formula: Formula) -> Fit:
     """Fit ``formula`` from moments that cover its variables, without reading the table again.
 
     A category that comes first is absorbed: the other columns are centered within its levels, and
-    its effects follow from the level means (Frisch, Waugh and Lovell). It then costs time and memory
-    in proportion to its levels rather than to their square, so put the widest category first.
+    its effects follow from the level means (Frisch, Waugh and Lovell). It then costs time and
+    memory in proportion to its levels rather than to their square, so put the widest category
+    first.
     """
     moments = moments.complete(formula.variables)
     n = moments.rows
@@ -160,8 +161,7 @@ def solve(moments: Moments, formula: Formula) -> Fit:
         name = design.columns[i]
         coefficients.append(estimated(*name, *found[i]) if i in found else Coefficient(*name))
 
-    categories = [p.column for p in formula.predictors if isinstance(p, Category)]
-    baselines = {category: moments.levels(category)[0] for category in categories}
+    baselines = {category: moments.levels(category)[0] for category in formula.categories}
     return Fit(formula, n, tuple(coefficients), baselines, residual_squares, design.total_squares)
 
 
@@ -182,7 +182,7 @@ class _CenteredDesign:
 
         # Numbers are centered level by level before they are added up, so that a huge value in one
         # level does not drown the others, and a constant leaves exactly zero.
-        numbers = {self.columns.index((v.term, None)): v for v in variables if isinstance(v, Number)}
+        numbers = {self.columns.index((v.term, None)): v for v in variables if v.term.number}
         varies = {i: moments.varies(number.column, absorbed) for i, number in numbers.items()}
         for (i, a), (j, b) in product(numbers.items(), repeat=2):
             raw = moments.products([Term(absorbed, a.column)], [b.term])[:, 0]

@@ -1,15 +1,17 @@
 """Models in which levels have their own slopes, shrunk toward the slopes that all rows share.
 
 With curved inputs this gives a flexible predictor that takes a single pass to train, where boosted
-trees take one per level of every tree, and whose result does not depend on how rows are partitioned.
+trees take one per level of every tree, and whose result does not depend on how rows are
+partitioned.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelstat.regression.formula import INTERCEPT, Formula, Term
+from reelstat.regression.formula import INTERCEPT, Category, Formula, Term
 from reelstat.regression.model import LinearModel
 from reelstat.regression.moments import measure
 
@@ -20,6 +22,33 @@ PENALTIES = (3.0, 10.0, 30.0, 100.0, 1000.0)
 _SHARED_PENALTY = 1e-3
 
 
+@dataclass(frozen=True)
+class _Equations:
+    """Sums of the narrow columns per level of the wide category, and their products overall.
+
+    The first narrow column is the intercept and the last is the target.
+    """
+
+    sums: np.ndarray
+    products: np.ndarray
+
+    def __sub__(self, other: "_Equations") -> "_Equations":
+        return _Equations(self.sums - other.sums, self.products - other.products)
+
+    def solve(self, penalty: float, is_shrunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The effects of the wide category's levels, and the weights of the narrow columns."""
+        shrunk_means = self.sums / (self.sums[:, :1] + penalty)
+        reduced = self.products - self.sums.T @ shrunk_means
+        shrinkage = np.diag(np.where(is_shrunk, penalty, _SHARED_PENALTY))
+        weights = np.linalg.solve(reduced[:-1, :-1] + shrinkage, reduced[:-1, -1])
+        return shrunk_means[:, -1] - shrunk_means[:, :-1] @ weights, weights
+
+    def squared_error(self, effects: np.ndarray, weights: np.ndarray) -> float:
+        miss = np.append(weights, -1.0)
+        by_level = 2 * self.sums @ miss + self.sums[:, 0] * effects
+        return miss @ self.products @ miss + effects @ by_level
+
+
 def fit_ridge(
     df: DataFrame,
     formula: Formula,
@@ -30,32 +59,29 @@ def fit_ridge(
 ) -> LinearModel:
     """Fit ``formula`` plus the per-level slopes named by ``interactions``.
 
-    Numeric predictors should be centered and of roughly unit spread. The penalty is the one that
-    best predicts each of the ``folds`` from the others, which the gathered sums already tell.
+    The first predictor is the category with the most levels, and numeric ones are centered and of
+    roughly unit spread. The penalty is the one that best predicts each of the ``folds`` from the
+    others, which the gathered sums already tell.
     """
-    if any(predictor.term.number and predictor.origin for predictor in formula.predictors):
-        raise ValueError("Center the predictors themselves; slopes per level depend on the origin.")
-    moments = measure(df, formula.variables, fold=fold).complete(formula.variables)
-    terms = [INTERCEPT, *(predictor.term for predictor in formula.predictors), *interactions]
-    columns = [(term, level) for term in terms for level in moments.levels(term.category)]
-    is_own = np.array([term.category is not None for term, _ in columns])
-    with_target = [*terms, formula.target.term]
-    everything = moments.products(with_target, with_target)
-
-    def solved(products: np.ndarray, penalty: float) -> np.ndarray:
-        shrinkage = np.diag(np.where(is_own, penalty, _SHARED_PENALTY))
-        return np.linalg.solve(products[:-1, :-1] + shrinkage, products[:-1, -1])
-
-    squared_errors = dict.fromkeys(penalties, 0.0)
-    for left_out in folds:
-        test = moments.products(with_target, with_target, left_out)
-        for penalty in penalties:
-            miss = np.append(solved(everything - test, penalty), -1.0)
-            squared_errors[penalty] += miss @ test @ miss
-
-    weights: dict[Term, dict] = {term: {} for term in terms}
-    best = solved(everything, min(penalties, key=squared_errors.get))
-    for (term, level), weight in zip(columns, best.tolist()):
-        weights[term][level] = weight
-    weights[INTERCEPT][None] += formula.target.origin
-    return LinearModel(weights)
+    wide, *others = formula.predictors
+    if not isinstance(wide, Category) or any(p.term.number and p.origin for p in others):
+        raise ValueError("Put a category first, and center the numbers instead of giving origins.")
+    variables = [*formula.variables, *(Category(term.category) for term in interactions)]
+    moments = measure(df, variables, fold=fold).complete(variables)
+    narrow = [INTERCEPT, *(predictor.term for predictor in others), *interactions]
+    is_shrunk = np.array([bool(t.category) for t in narrow for _ in moments.levels(t.category)])
+
+    def equations(only: int | None) -> _Equations:
+        terms = [*narrow, formula.target.term]
+        return _Equations(*(moments.products(side, terms, only) for side in ([wide.term], terms)))
+
+    everything, tests = equations(None), [equations(left_out) for left_out in folds]
+
+    def held_out_error(penalty: float) -> float:
+        return sum(t.squared_error(*(everything - t).solve(penalty, is_shrunk)) for t in tests)
+
+    effects, weights = everything.solve(min(penalties, key=held_out_error), is_shrunk)
+    weights[0] += formula.target.origin
+    values = iter([*effects.tolist(), *weights.tolist()])
+    terms = [wide.term, *narrow]
+    return LinearModel({t: dict(zip(moments.levels(t.category), values)) for t in terms})

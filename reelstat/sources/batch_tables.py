@@ -55,20 +55,26 @@ class BatchTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*patterns)
 
+    def release(self, up_to: int) -> None:
+        """Remove the batches through ``up_to`` that this object wrote. Others are left alone."""
+        for batch, folder in self.batches().items():
+            if batch <= up_to:
+                self._attempts.discard(folder)
+
 
 class SnapshotTable(BatchTable):
     """A table whose rows are those of its last batch.
 
-    A writer clears away the snapshots that it wrote itself once ``KEPT`` newer ones exist, which
-    leaves slow readers time to finish. Snapshots of earlier runs are never touched.
+    A writer clears away the snapshots that it wrote itself, except for the last ``KEPT``, which
+    leave slow readers time to finish. Snapshots of earlier runs are never touched.
     """
 
-    KEPT = 5
+    KEPT = 3
 
     def write(self, df: DataFrame, batch: int) -> None:
         super().write(df, batch)
-        for outdated in list(self.batches().values())[: -self.KEPT]:
-            self._attempts.discard(outdated)
+        if outdated := list(self.batches())[: -self.KEPT]:
+            self.release(up_to=outdated[-1])
 
     def read(self) -> DataFrame:
         return self.read_folders(list(self.batches().values())[-1:])

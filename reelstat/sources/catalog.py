@@ -52,7 +52,7 @@ class CatalogDatabase:
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet {partitioned}"
             f" LOCATION {_string(self._folder(table))}"
         )
-        if partition_by and matching_paths(self.spark, f"{literal_pattern(self._folder(table))}/*=*"):
+        if partition_by and self._has_files(table):
             self.spark.catalog.recoverPartitions(self._qualified(table))
 
     def recreate(
@@ -61,7 +61,7 @@ class CatalogDatabase:
         """Drop ``table`` if it exists and create it empty and typed."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
         self.create(table, schema, text_limits)
-        if matching_paths(self.spark, f"{literal_pattern(self._folder(table))}/*"):
+        if self._has_files(table):
             nothing = local_frame(self.spark, [], schema)
             nothing.write.insertInto(self._qualified(table), overwrite=True)
 
@@ -74,6 +74,9 @@ class CatalogDatabase:
         target = f"{self._qualified(table)} PARTITION ({_identifier(column)} = {int(value)})"
         df.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=df)
 
+    def _has_files(self, table: str) -> bool:
+        return bool(matching_paths(self.spark, f"{literal_pattern(self._folder(table))}/*"))
+
     def _qualified(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 

@@ -1,8 +1,8 @@
 """Reading headed UTF-8 CSV files so that every line is accounted for.
 
-Spark's CSV source drops empty lines, repairs bad quotes and cannot say which line it is on. The files
-are therefore read as text, which Spark still splits among many tasks however large one file is, and
-the declared schema is applied by ``parse_lines``. A record cannot span lines.
+Spark's CSV source drops empty lines, repairs bad quotes and cannot say which line it is on. The
+files are therefore read as text, which Spark still splits among many tasks however large one file
+is, and the declared schema is applied by ``parse_lines``. A record cannot span lines.
 """
 
 from collections.abc import Iterator, Sequence

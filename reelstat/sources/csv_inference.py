@@ -14,8 +14,8 @@ def infer_columns(lines: DataFrame, file: str, width: int, missing_marker: str =
     """The name, type and number of present values of the first ``width`` columns of each file.
 
     ``lines`` has the column ``file``, ``line_no`` and ``line_text``. Every line is looked at, not a
-    sample, and every file on its own, so one odd value shows in its file and in no other. Lines with
-    broken quoting or too many fields are ignored. A value is present unless it is empty or the
+    sample, and every file on its own, so one odd value shows in its file and in no other. Lines
+    with broken quoting or too many fields are ignored. A value is present unless it is empty or the
     ``missing_marker``. A name is null if the header does not reach it or is badly quoted.
     """
     fields = F.col("fields")

@@ -58,6 +58,8 @@ def relational_database(spark: SparkSession) -> JdbcDatabase:
         if key.startswith(JDBC_PREFIX)
     }
     if "url" not in options:
-        return JdbcDatabase.embedded(spark, f"{local_folder()}/database")
+        scratch = new_folder(spark, "embedded")
+        on_disk = scratch.removeprefix("file:") if scratch.startswith("file:") else local_folder()
+        return JdbcDatabase.embedded(spark, f"{on_disk}/database")
     connections = int(options.pop("numPartitions", DEFAULT_CONNECTIONS))
     return JdbcDatabase(spark, options.pop("url"), options, connections)

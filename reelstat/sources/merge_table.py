@@ -35,7 +35,7 @@ class MergeTable:
         self._compact_every = compact_every
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, which need have no version, unless it has a base already."""
+        """Start the table with ``rows``, whose versions may be null, unless it has a base."""
         if not self._base.batches():
             self._base.write(rows, 0)
 
@@ -52,6 +52,8 @@ class MergeTable:
         bases, changes = self._current_folders()
         if changes:
             self._base.write(self._apply(bases, changes), max(changes))
+            # Readers may still be using the changes just folded in, but not the ones before them.
+            self._changes.release(up_to=min(changes) - 1)
 
     def read(self) -> DataFrame:
         """The table's current rows."""

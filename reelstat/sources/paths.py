@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def literal_pattern(path: str) -> str:
-    """The glob pattern that matches only ``path``. Spark's readers treat every path as a pattern."""
+    """The glob pattern that matches only ``path``. Spark reads every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 

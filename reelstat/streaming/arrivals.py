@@ -17,7 +17,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """The rows of a Parquet file, or of the files that are in a folder or land there later."""
     # A stream takes a folder or a pattern, but not the plain name of a file.
     parent, slash, name = literal_pattern(path.rstrip("/")).rpartition("/")
-    return _reader(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    only_choice = "{" + name.replace(",", "\\,") + "}"
+    return _reader(spark).schema(schema).parquet(parent + slash + only_choice)
 
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,8 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _reader(spark: SparkSession) -> DataStreamReader:
     """A backlog is taken in bounded batches, so a stop loses only a bounded amount of work."""
     limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    # By default a file that lands with a time stamp over a week old is silently passed over.
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -62,10 +62,10 @@ class CleanArrivals(StatefulJob):
         super().__init__(spark, folder)
         self._clean = BatchTable(spark, f"{folder}/clean_films", CLEAN_SCHEMA)
         self._fences = SnapshotTable(spark, f"{folder}/fences", FENCE_SCHEMA)
-        if not self._fences.batches():
-            self._fences.write(whole_number_fences(distinct_films(history), "length"), 0)
+        self._history = history
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self._fences.write(whole_number_fences(distinct_films(self._history), "length"), batch=0)
         lower, upper = map(F.lit, self._fences.read().collect()[0])
         return first_arrivals(complete_films(stream).where(F.col("length").between(lower, upper)))
 

@@ -55,7 +55,8 @@ class RatingScores(StatefulJob):
 class DailyModelErrors(StatefulJob):
     """Tracks a saved model's errors by the day on which messages were sent.
 
-    There is no watermark. A day is stored as sums, so a message corrects its day however late it is.
+    There is no watermark. A day is stored as sums, so a message corrects its day however late it
+    is.
     """
 
     state_settings = DISK_STATE_SETTINGS
@@ -95,9 +96,9 @@ class DailyModelErrors(StatefulJob):
 class ModelRefit(StatefulJob):
     """Keeps the main model fitted to the clean films among all rows seen so far.
 
-    New rows move the length fences, which can take early rows out of the fit or bring them back. The
-    job therefore stores how many distinct films lie at each length, rank and rating, and cleans and
-    refits from these counts after every batch.
+    New rows move the length fences, which can take early rows out of the fit or bring them back.
+    The job therefore stores how many distinct films lie at each length, rank and rating, and cleans
+    and refits from these counts after every batch.
     """
 
     state_settings = DISK_STATE_SETTINGS

@@ -12,13 +12,14 @@ from reelstat.streaming.job import StatefulJob, StreamJob
 
 # How many places each yearly board shows.
 BOARD_PLACES = {"studio": PLACES, "main_genre": 1}
-LEADER_SCHEMA = "board string, year int, rank_per_year bigint, name string, total_imdb_rating double"
+LEADER_SCHEMA = f"board string, year int, {YEARLY_RANK} bigint, name string, {TOTAL_RATING} double"
 
 
 class TopFilms(StreamJob):
     """Each year's best-rated films.
 
-    A film that has dropped out can never come back, so the stored ranking is all the state there is.
+    A film that has dropped out can never come back, so the stored ranking is all the state there
+    is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,7 +38,7 @@ class TopFilms(StreamJob):
 
 
 class YearlyLeaders(StatefulJob):
-    """Each year's leading studios and leading genre. The state is one exact sum per year and name."""
+    """Each year's leading studios and genre. The state is one exact sum per year and name."""
 
     output_mode = "complete"
 

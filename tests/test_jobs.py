@@ -44,12 +44,12 @@ def csv_folder(tmp_path):
     return str(tmp_path / "csv")
 
 
-def forget_tables(database, location):
+def forget_tables(database):
     """The database as a new process with an in-memory catalog finds it: files, but no tables."""
     for table in database.spark.catalog.listTables(database.name):
         if not table.isTemporary:
             database.spark.sql(f"DROP TABLE {database.name}.{table.name}")
-    return CatalogDatabase(database.spark, database.name, location)
+    return CatalogDatabase(database.spark, database.name)
 
 
 def test_ranking_report_is_ordered_and_the_same_after_a_rerun(database, csv_folder):
@@ -63,13 +63,13 @@ def test_ranking_report_is_ordered_and_the_same_after_a_rerun(database, csv_fold
         *[("Universal Pictures", 6.2), ("Sony Pictures", None)],
     ]
     assert ("studio_gross", None, 1, "Pixar", None, 2417163488.0) in first
-    assert rows_of(run_ranking_report(csv_folder, forget_tables(database, None))) == first
+    assert rows_of(run_ranking_report(csv_folder, forget_tables(database))) == first
     assert database.read("films").count() == 15
     assert rows_of(database.read(QUARANTINE_TABLE).select("line_no", "reason")) == [(17, "quoting")]
 
 
 @pytest.mark.parametrize("load", [bulk_load, import_films])
-def test_a_load_replaces_any_earlier_table_but_not_for_a_wrong_path(spark, database, csv_folder, load):
+def test_a_load_replaces_any_table_unless_its_path_is_wrong(spark, database, csv_folder, load):
     database.replace("films", spark.range(3))
     with pytest.raises(AnalysisException):
         load(csv_folder + "-misspelt", database)
@@ -85,7 +85,7 @@ def test_the_typed_table_itself_refuses_overlong_text(spark, database, csv_folde
         database.append("films", films_frame(spark, [Film(rating="r" * 51)]))
 
 
-def test_headquarters_report_in_a_configured_relational_database(spark, setting, csv_folder, tmp_path):
+def test_headquarters_report_in_a_configured_database(spark, setting, csv_folder, tmp_path):
     JdbcDatabase.embedded(spark, str(tmp_path / "db")).replace("films", spark.range(1))
     setting(f"{JDBC_PREFIX}url", f"jdbc:derby:{tmp_path / 'db'}")
     database = configured_database(spark)
@@ -100,7 +100,7 @@ def test_headquarters_report_in_a_configured_relational_database(spark, setting,
     assert rows_of(database.query("SELECT COUNT(*) AS n FROM films")) == [(15,)]
 
 
-def test_rating_analysis_outlives_a_failing_dashboard(spark, database, csv_folder, tmp_path, monkeypatch):
+def test_analysis_outlives_a_failing_dashboard(spark, database, csv_folder, tmp_path, monkeypatch):
     def written():
         return {str(marker.parent.relative_to(output)) for marker in output.rglob("_SUCCESS")}
 
@@ -118,7 +118,8 @@ def test_rating_analysis_outlives_a_failing_dashboard(spark, database, csv_folde
     result = rating_analysis.run_rating_analysis(csv_folder, database, str(output))
     assert not result.failed_dashboards and not any(errors().values())
     assert len([name for name in written() if "dashboard/" in name]) == 6
-    assert spark.read.parquet(str(output / "scored_films")).dropna(subset="predicted_rating").count() == 10
+    scored = spark.read.parquet(str(output / "scored_films"))
+    assert scored.dropna(subset="predicted_rating").count() == 10
     assert spark.read.parquet(str(output / "headquarters_summary")).count() == 5
     expected = {
         **{"imported_rows": 15, "clean_rows": 10, "r_length": 0.722155, "r_year": 0.351211},
@@ -129,7 +130,7 @@ def test_rating_analysis_outlives_a_failing_dashboard(spark, database, csv_folde
     assert dict(result.metrics.collect()) == pytest.approx(expected, abs=1e-6)
 
 
-def test_a_load_that_stops_before_its_ledger_entry_leaves_no_row_twice(database, tmp_path, monkeypatch):
+def test_a_stop_before_the_ledger_entry_leaves_no_row_twice(database, tmp_path, monkeypatch):
     for name in ("b.csv", "c [draft] 100%.csv", "d.csv"):
         write_csv(tmp_path / name, HEADER, csv_line(Film()), csv_line(Film()), "bad")
     append, calls = database.append, []
@@ -145,7 +146,7 @@ def test_a_load_that_stops_before_its_ledger_entry_leaves_no_row_twice(database,
 
     # This file takes over the stopped batch's number, and has no rows to overwrite it with.
     write_csv(tmp_path / "a.csv", HEADER)
-    resumed = ResumableLoad(forget_tables(database, None))
+    resumed = ResumableLoad(forget_tables(database))
     assert resumed.run(str(tmp_path), files_per_batch=1) == 3
     assert resumed.run(str(tmp_path)) == 0
     account = resumed.account().orderBy("source_file").drop("source_file")

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ from reelstat.plans.rating_models import (
 )
 from reelstat.regression import moments
 from reelstat.regression.evaluation import validate
-from reelstat.regression.formula import Formula
+from reelstat.regression.formula import Formula, Number, Term
 from reelstat.regression.grouped import fit_per_group
 from reelstat.regression.least_squares import fit
 from reelstat.regression.model import LinearModel
+from reelstat.regression.ridge import fit_ridge
 from reelstat.regression.robust import fit_huber
 from reelstat.regression.selection import forward_steps, term_tests
 from reelstat.regression.significance import SMALLEST_P_VALUE, f_test, t_test
@@ -129,6 +132,37 @@ def test_validation_reports_no_errors_without_a_unique_fit(films):
     assert [(row.n_test > 0, row.mae, row.rmse) for row in rows] == [(True, None, None)] * 2
 
 
+def test_without_training_rows_only_levels_can_be_unseen(spark):
+    films = films_frame(spark, [Film()]).withColumn("fold", F.lit(0))
+    found = validate(films, {"main": MAIN_MODEL, "genre": GENRE_MODEL}, "fold", 1)
+    expected = [("main", 0, 1, 0, None), ("genre", 0, 0, 1, None)]
+    assert_same_rows(found.select("model", "n_train", "n_test", "n_unseen", "mae"), expected)
+
+
+def test_ridge_picks_the_penalty_and_weights_of_a_dense_solution(films):
+    rows = films.dropna(subset=["studio", "main_genre", "imdb_rating"]).withColumns(
+        {"x": (F.col("length") - 120) / 20, "fold": F.col("length") % 2}
+    )
+    formula, penalties = Formula(RATING, (STUDIO, Number("x"))), (0.01, 20.0, 1e6)
+    model = fit_ridge(rows, formula, [Term("main_genre", "x")], "fold", [0, 1], penalties)
+    table = model.predict(rows, "predicted").toPandas()
+
+    own = [pd.get_dummies(table.studio), pd.get_dummies(table.main_genre).mul(table.x, axis=0)]
+    design, y = np.column_stack([np.ones(len(table)), table.x, *own]), table.imdb_rating - 7
+
+    def predictions(train, penalty):
+        shrinkage = np.diag([1e-3] * 2 + [penalty] * (design.shape[1] - 2))
+        x = design[train]
+        return design @ np.linalg.solve(x.T @ x + shrinkage, x.T @ y[train])
+
+    def held_out_error(penalty):
+        folds = [table.fold == 0, table.fold == 1]
+        return sum(np.square(y - predictions(~test, penalty))[test].sum() for test in folds)
+
+    expected = 7 + predictions(table.fold >= 0, min(penalties, key=held_out_error))
+    assert table.predicted.to_numpy() == pytest.approx(expected)
+
+
 def test_groups_without_a_unique_fit_keep_their_row(spark):
     films = [
         Film(studio=studio, length=90 + i, rank_in_year=rank, imdb_rating=5 + i % 4 / 2)

@@ -1,6 +1,7 @@
 """Ranking, joining and reshaping, with one key holding a third of the rows."""
 
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,7 +29,7 @@ def skewed(spark, setting):
     """A third of the rows are identical, and small shuffles are not merged into one task."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return spark.range(ROWS, numPartitions=16).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 <> 1 THEN CAST(id % 400 AS STRING) END AS key",
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 <> 1 THEN string(id % 400) END AS key",
         "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 11 <> 0 THEN id % 97 END AS score",
     )
 
@@ -61,17 +62,18 @@ def test_contenders_are_few_and_include_all_leaders(skewed):
     assert few.where("key = 3").count() < rows.where("key = 3").count() / 10
 
 
-def test_top_distinct_rows_are_not_crowded_out_by_copies(skewed):
+@pytest.mark.parametrize("places", [10, 300])
+def test_top_distinct_rows_are_not_crowded_out_by_copies(skewed, places):
     scores = skewed.withColumn("score", -F.abs(F.col("score") - 7))
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("key")]
-    expected = rows_of(scores.distinct().orderBy(*order).limit(300))
-    found = top_distinct_rows(scores, "score", 300, "place")
+    expected = rows_of(scores.distinct().orderBy(*order).limit(places))
+    found = top_distinct_rows(scores, "score", places, "place")
     assert rows_of(found) == [(place, *row) for place, row in enumerate(expected, start=1)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", ["0", "1000000"])
-def test_lookup_join_gives_the_same_rows_with_and_without_broadcast(spark, skewed, setting, how, limit):
+def test_lookup_join_is_the_same_with_and_without_broadcast(spark, skewed, setting, how, limit):
     setting(BROADCAST_LIMIT_SETTING, limit)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     labels = {"hot": "popular", None: "nameless", "5": "rare", "absent": "unused"}
@@ -126,8 +128,7 @@ def test_correlations_skip_gaps_pair_by_pair_and_have_no_value_for_constants(spa
 
 
 def test_variants_are_counted_beyond_one_word_of_bits(spark):
-    spellings = [None, "", "x"]
-    rows = [(a, b, c, d) for a in spellings for b in spellings for c in spellings for d in spellings]
+    rows = list(product([None, "", "x"], repeat=4))
     df = local_frame(spark, rows * 2, "a string, b string, c string, d string")
     assert rows_of(repeated_rows(df, dict.fromkeys("abcd", "x"))) == [(*"xxxx", 162, 81)]
 

@@ -8,8 +8,9 @@ import pytest
 from reelstat.scratch import application_folder
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable
 from reelstat.sources.jdbc import JdbcDatabase
+from reelstat.sources.merge_table import MergeTable
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import Film, films_frame
+from tests.samples import Film, films_frame, write_table
 
 
 def cluster_session(settings):
@@ -37,8 +38,7 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table.write(spark.range(0, 1), 0)
     table.write(spark.range(5, 6), 0)
     unfinished = tmp_path / "odd [name]" / "batch-0000000001-stopped"
-    writer = spark.range(7, 8).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(str(unfinished))
+    write_table(unfinished / "part-0.parquet", [(7,)], table.schema)
     assert rows_of(table.read()) == [(0,)]
     table.write(spark.range(1, 2), table.next_batch())
     assert_same_rows(table.read(), [(0,), (1,)])
@@ -49,10 +49,18 @@ def test_a_writer_clears_away_only_its_own_old_snapshots(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for batch in range(1, 8):
         table.write(spark.range(batch, batch + 1), batch)
-    assert list(table.batches()) == [0, 3, 4, 5, 6, 7]
+    assert list(table.batches()) == [0, *range(8 - SnapshotTable.KEPT, 8)]
     assert rows_of(table.read()) == [(7,)]
 
 
+def test_changes_are_folded_in_and_then_released(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "key bigint, id bigint", ["key"], ["id"], 2)
+    for version in (3, 4, 0, 5, 1):
+        table.merge(spark.range(version, version + 1).selectExpr("id % 3 AS key", "id"))
+    assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 5)])
+    assert len(list((tmp_path / "changes").iterdir())) == 3
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     films = [Film(), Film(), Film(title="x" * 50_000), Film(*[None] * 11)]
     database = JdbcDatabase.embedded(spark, str(tmp_path / "db"))

@@ -1,5 +1,6 @@
 """Every streaming job ends with the batch result, through deliveries, crashes and restarts."""
 
+import os
 import random
 
 import pytest
@@ -90,7 +91,8 @@ def test_csv_files_are_loaded_once_across_a_crash(spark, database, tmp_path):
     lines = (HEADER, csv_line(Film()), "made-up bad line")
     write_csv(inbox / "first.csv", *lines)
     crash_after_update(CsvIngest(database, folder), line_stream(spark, str(inbox)))
-    write_csv(inbox / "second.csv", *lines)
+    write_csv(inbox / "years_old.csv", *lines)
+    os.utime(inbox / "years_old.csv", (1e9, 1e9))
     job = CsvIngest(database, folder)
     job.catch_up(line_stream(spark, str(inbox)))
     assert_same_rows(job.result(), [Film(), Film()])
@@ -113,11 +115,12 @@ def test_gross_moves_once_when_the_job_stops_between_its_two_tables(spark, tmp_p
 
 
 def test_length_fences_stay_when_the_history_changes(spark, tmp_path):
-    write_table(tmp_path / "feed.parquet", [message(1, 1, Film(length=100))], FEED_SCHEMA)
-    CleanArrivals(spark, str(tmp_path), films_frame(spark, [Film(length=100)]))
-    job = CleanArrivals(spark, str(tmp_path), films_frame(spark, [Film(length=300)]))
-    job.catch_up(parquet_stream(spark, str(tmp_path / "feed.parquet"), FEED_SCHEMA))
-    assert job.result().count() == 1
+    for start, usual_length in enumerate([100, 300]):
+        arrivals = [message(start + n, 1, Film(length=n, year=start)) for n in (100, 300)]
+        write_table(tmp_path / "in,box" / f"{start}.parquet", arrivals, FEED_SCHEMA)
+        job = CleanArrivals(spark, str(tmp_path), films_frame(spark, [Film(length=usual_length)]))
+        job.catch_up(parquet_stream(spark, str(tmp_path / "in,box"), FEED_SCHEMA))
+    assert_same_rows(job.result().select("year", "length"), [(0, 100), (1, 100)])
     assert all(spark.conf.get(key, None) is None for key in DISK_STATE_SETTINGS)
 
 
