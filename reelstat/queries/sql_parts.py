@@ -108,8 +108,8 @@ split_lines AS (
     )
 )"""
 
-# From film_csv_lines: judged_lines, and loaded, the rows of the bulk load.
-BULK_LOADED = f"""{SPLIT_LINES}, judged_lines AS (
+# From film_csv_lines: checked_lines, and loaded, the rows of the bulk load.
+BULK_LOADED = f"""{SPLIT_LINES}, checked_lines AS (
     SELECT *,
            CASE WHEN fields[4] <> '' AND doubles[4] IS NULL THEN 'imdb_rating'
                 WHEN fields[5] <> '' AND ints[5] IS NULL THEN 'length'
@@ -130,7 +130,7 @@ BULK_LOADED = f"""{SPLIT_LINES}, judged_lines AS (
     SELECT nullif(fields[1], ''), nullif(fields[2], ''), nullif(fields[3], ''), doubles[4], ints[5],
            ints[6], nullif(fields[7], ''), nullif(fields[8], ''), nullif(fields[9], ''),
            nullif(fields[10], ''), ints[11]
-    FROM judged_lines WHERE reason IS NULL
+    FROM checked_lines WHERE reason IS NULL
 )"""
 
 # From film_csv_lines: imported, the rows of the lenient import.
