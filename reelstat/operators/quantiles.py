@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import join_lookup, row_bytes
 from reelstat.scratch import checkpointed
 
+# The first histogram needs no knowledge of the range: its bands are 0.4 percent wide, and all
+# doubles together fill fewer than 400,000 of them.
 BANDS_PER_E_FOLD = 256
 PARTS_PER_CELL = 4096
 SORTABLE_ROWS = 1_000_000

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import join_lookup, row_bytes
 from reelstat.scratch import checkpointed, staged
 
+# A bar is a score below which no row can place. Bars save work and never change a result.
 BAR_SAMPLE_SHARE = 0.01
 MAX_BARS = 20_000
 MAX_BAR_BYTES = 512

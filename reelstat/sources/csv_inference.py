@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions.csv_fields import field_text, split_fields
+from reelstat.functions.csv_fields import field_text, split_fields, unquoted
 from reelstat.functions.numbers import parse_double, parse_int
 
 # From narrowest to widest. A column has the widest type among its values.
@@ -18,42 +18,37 @@ def infer_columns(lines: DataFrame, file: str, width: int, missing_marker: str =
     with broken quoting or too many fields are ignored. A value is present unless it is empty or the
     ``missing_marker``. A name is null if the header does not reach it or is badly quoted.
     """
-    fields = F.col("fields")
-    slots = range(width)
-    texts = (
+    text = F.col("text")
+    type_index = F.when(~text.isin("", missing_marker), _narrowest_type(text))
+    found = (
         lines.where("line_no > 1")
         .select(file, split_fields(F.col("line_text")).alias("fields"))
-        .select(file, F.when(F.array_size(fields) <= width, fields).alias("fields"))
-        .select(file, *(field_text(fields, i).alias(f"text_{i}") for i in slots))
-    )
-    types = texts.select(
-        file, *(_type_index(F.col(f"text_{i}"), missing_marker).alias(f"type_{i}") for i in slots)
-    )
-    found = types.groupBy(file).agg(
-        F.array(*(F.max(f"type_{i}") for i in slots)).alias("widest"),
-        F.array(*(F.count(f"type_{i}") for i in slots)).alias("present"),
+        .select(file, F.posexplode(F.when(F.array_size("fields") <= width, F.col("fields"))))
+        .select(file, "pos", unquoted(F.col("col")).alias("text"))
+        .withColumn("type_index", type_index)
+        .groupBy(file, "pos")
+        .agg(F.max("type_index").alias("widest"), F.count("type_index").alias("present"))
     )
 
     header = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
-    headers = lines.where("line_no = 1").select(file, split_fields(header).alias("fields"))
-    names = F.array(*(field_text(fields, i) for i in slots))
-    return (
-        headers.join(found, file, "left")
-        .select(file, "widest", "present", F.posexplode(names).alias("slot", "column_name"))
-        .select(
-            file,
-            (F.col("slot") + 1).alias("position"),
-            "column_name",
-            F.get(F.lit(list(TYPES)), F.zeroifnull(F.get("widest", "slot"))).alias("inferred_type"),
-            F.zeroifnull(F.get("present", "slot")).alias("present_values"),
-        )
+    names = (
+        lines.where("line_no = 1")
+        .select(file, split_fields(header).alias("fields"))
+        .withColumn("pos", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+        .select(file, "pos", field_text(F.col("fields"), F.col("pos")).alias("column_name"))
+    )
+    return names.join(found, [file, "pos"], "left").select(
+        file,
+        (F.col("pos") + 1).alias("position"),
+        "column_name",
+        F.get(F.lit(list(TYPES)), F.zeroifnull("widest")).alias("inferred_type"),
+        F.zeroifnull("present").alias("present_values"),
     )
 
 
-def _type_index(text: Column, missing_marker: str) -> Column:
-    narrowest = (
-        F.when(parse_int(text).isNotNull(), TYPES.index("int"))
-        .when(parse_double(text).isNotNull(), TYPES.index("double"))
-        .otherwise(TYPES.index("string"))
+def _narrowest_type(text: Column) -> Column:
+    return (
+        F.when(parse_double(text).isNull(), TYPES.index("string"))
+        .when(parse_int(text).isNull(), TYPES.index("double"))
+        .otherwise(TYPES.index("int"))
     )
-    return F.when(~text.isin("", missing_marker), narrowest)

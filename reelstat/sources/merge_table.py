@@ -1,8 +1,11 @@
 """A stored table that takes revised records without being rewritten."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstat.operators.joins import join_lookup, size_in_bytes
@@ -40,7 +43,7 @@ class MergeTable:
             self._base.write(rows, 0)
 
     def merge(self, updates: DataFrame) -> None:
-        """Store new and revised records, all of them or none."""
+        """Store new and revised records, all of them or none. Each must have a full version."""
         base_no = max(self._base.batches(), default=0)
         change_no = max(self._changes.next_batch(), base_no + 1)
         self._changes.write(self._latest(updates.select(*self._changes.schema.names)), change_no)
@@ -84,7 +87,7 @@ class MergeTable:
         size = size_in_bytes(changed)
         untouched = join_lookup(base, changed, self._keys, "left_anti", size)
         # A change may be older than the version that an earlier merge left in the base.
-        versioned = base.where(base[self._version[0]].isNotNull())
+        versioned = base.where(reduce(and_, map(F.isnotnull, self._version)))
         rivals = join_lookup(versioned, changed, self._keys, "left_semi", size)
         return untouched.unionByName(self._latest(updates.unionByName(rivals)))
 
