@@ -24,10 +24,9 @@ from reelstat.frames import local_frame
 from reelstat.jobs.exports import publish
 from reelstat.jobs.headquarters_report import run_headquarters_report
 from reelstat.plans import charts, rating_models
-from reelstat.plans.cleaning import GROSS, count_points, gross, stage_clean_films
+from reelstat.plans.cleaning import GROSS, count_points, stage_clean_films
 from reelstat.plans.correlations import rating_correlations
 from reelstat.regression.least_squares import Fit
-from reelstat.schema import FILM_COLUMNS
 from reelstat.scratch import checkpointed
 from reelstat.sources.databases import Database
 from reelstat.sources.tables import FILM_TABLE
@@ -109,7 +108,7 @@ def market_dashboard(findings: Findings) -> dict[str, DataFrame]:
 
 
 def _analyze(films: DataFrame) -> Findings:
-    clean = stage_clean_films(films, *FILM_COLUMNS, gross())
+    clean = stage_clean_films(films)
     points = checkpointed(count_points(clean))
     correlations = checkpointed(rating_correlations(clean))
     return Findings(clean, points, correlations, rating_models.fit_main_model(points))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.plans.rating_models import PREDICTION, fit_on_clean_films, gross_billions
+from reelstat.plans.cleaning import clean_films
+from reelstat.plans.rating_models import PREDICTION, fit_model, with_gross_billions
 from reelstat.regression.formula import Formula
 from reelstat.regression.least_squares import Fit
 from reelstat.regression.model import LinearModel
 
 
 def train_and_save(films: DataFrame, formula: Formula, model_folder: str) -> Fit:
-    """Fit ``formula`` on the clean films and save it, with its levels, in ``model_folder``."""
-    fitted = fit_on_clean_films(films, formula)
+    """Clean the films, fit ``formula`` and save it, with its levels, in ``model_folder``."""
+    fitted = fit_model(clean_films(films), formula)
     fitted.model.save(films.sparkSession, model_folder)
     return fitted
 
@@ -19,5 +20,5 @@ def train_and_save(films: DataFrame, formula: Formula, model_folder: str) -> Fit
 def score_unrated(films: DataFrame, model_folder: str) -> DataFrame:
     """Predict every unrated film with the saved model, or say why that is not possible."""
     model = LinearModel.load(films.sparkSession, model_folder)
-    unrated = films.where(F.isnull("imdb_rating")).select("*", gross_billions())
+    unrated = with_gross_billions(films.where(F.isnull("imdb_rating")))
     return model.score(unrated, PREDICTION).select("title", "year", "studio", "status", PREDICTION)

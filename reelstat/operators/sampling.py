@@ -1,26 +1,21 @@
 """Repeatable samples of a fixed size."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.ranking import contenders, top_per_group
 
 
-def lottery_ticket(identity: Sequence[str], seed: int) -> Column:
-    """A pseudo-random number that depends on the row's values, not on where the row is."""
-    # The hash skips nulls, so it is also told which columns are null.
-    return F.xxhash64(F.lit(seed), *identity, *map(F.isnull, identity))
-
+def sample_per_group(df: DataFrame, group: str, size: int, seed: int) -> DataFrame:
+    """Draw ``size`` of each group's distinct rows, and add ``draw_no`` and ``group_rows``.
 
-def sample_per_group(df: DataFrame, group: str, ticket: str, size: int) -> DataFrame:
-    """Each group's ``size`` rows with the highest tickets, with ``draw_no`` and ``group_rows``.
-
-    Every row has the same chance and none is drawn twice. Tasks keep only their own highest tickets
-    per group, so a large group costs no more to shuffle than a small one.
+    A row's lottery ticket is a hash of its values, so it does not depend on where the row is, and
+    the highest tickets win. Tasks keep only their own highest tickets per group, so a large group
+    costs no more to shuffle than a small one. ``df`` is read three times, so pass a stored table.
     """
-    likely = contenders(df, [group], F.col(ticket), size)
-    drawn = top_per_group(likely, [group], [F.desc(ticket)], size, "draw_no")
+    # The hash skips nulls, so it is also told which columns are null.
+    ticket = F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns))
+    likely = contenders(df, [group], ticket, size)
+    drawn = top_per_group(likely, [group], [ticket.desc()], size, "draw_no")
     sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("group_rows"))
-    return drawn.join(sizes, F.col(group).eqNullSafe(F.col("_group"))).drop("_group", ticket)
+    return drawn.join(sizes, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")

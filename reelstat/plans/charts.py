@@ -11,8 +11,8 @@ from reelstat.functions.money import billions_label
 from reelstat.functions.periods import RELEASE_PERIODS, Periods
 from reelstat.operators.ranking import best_first, top_rows
 from reelstat.operators.reshape import dense_pivot, present_values
-from reelstat.operators.sampling import lottery_ticket, sample_per_group
-from reelstat.plans.cleaning import GROSS, stage_clean_films
+from reelstat.operators.sampling import sample_per_group
+from reelstat.plans.cleaning import GROSS, POINT_COLUMNS
 from reelstat.plans.correlations import PREDICTOR_LABELS
 from reelstat.plans.rating_models import MAIN_MODEL, RATING
 from reelstat.regression.formula import Formula
@@ -66,13 +66,15 @@ def scatter_points(points: DataFrame) -> DataFrame:
     )
 
 
-def scatter_sample(films: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
-    """Up to ``size`` clean films of every main genre. The same seed draws the same films."""
-    shown = ("title", "year", "length", "rank_in_year", "imdb_rating")
-    ticket = lottery_ticket(FILM_COLUMNS, seed).alias("ticket")
-    clean = stage_clean_films(films, "main_genre", ticket, *shown)
-    return sample_per_group(clean, "main_genre", "ticket", size).select(
-        "main_genre", F.col("draw_no").cast("int"), F.col("group_rows").alias("genre_rows"), *shown
+def scatter_sample(clean: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
+    """Up to ``size`` films of every main genre. The same seed draws the same films."""
+    return sample_per_group(clean.select(*FILM_COLUMNS), "main_genre", size, seed).select(
+        "main_genre",
+        F.col("draw_no").cast("int"),
+        F.col("group_rows").alias("genre_rows"),
+        "title",
+        "year",
+        *POINT_COLUMNS,
     )
 
 

@@ -50,8 +50,12 @@ def clean_films(films: DataFrame) -> DataFrame:
 
 
 def stage_clean_films(films: DataFrame, *columns: Column | str) -> DataFrame:
-    """Clean now and store only ``columns``, for an analysis that takes several passes."""
-    kept = staged(distinct_films(films).select(F.col("length").alias("_length"), *columns))
+    """Clean now and store the result, for analyses that take several passes.
+
+    If ``columns`` are given, only these are stored.
+    """
+    distinct = distinct_films(films).select("*", gross())
+    kept = staged(distinct.select(F.col("length").alias("_length"), *(columns or ["*"])))
     return kept.where(fixed_fences(kept, "_length")).drop("_length")
 
 

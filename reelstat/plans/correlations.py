@@ -10,7 +10,7 @@ from reelstat.frames import local_frame
 from reelstat.operators.correlation import correlations
 from reelstat.plans.cleaning import GROSS
 from reelstat.regression.least_squares import UNEXPLAINED_SHARE
-from reelstat.regression.significance import t_test
+from reelstat.regression.significance import t_probability
 
 # The numeric predictors in report order, with the names that charts show.
 PREDICTOR_LABELS = {
@@ -48,5 +48,5 @@ def screen_predictors(clean: DataFrame, wanted: int = 2) -> DataFrame:
         is_testable = r is not None and n > 2 and 1 - r * r > UNEXPLAINED_SHARE
         t_value = r * math.sqrt((n - 2) / (1 - r * r)) if is_testable else None
         selected = rank_no <= wanted and r is not None
-        rows.append((predictor, n, r, t_value, t_test(t_value, n - 2), rank_no, selected))
+        rows.append((predictor, n, r, t_value, t_probability(t_value, n - 2), rank_no, selected))
     return local_frame(clean.sparkSession, rows, SCREENING_SCHEMA)

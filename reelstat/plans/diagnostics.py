@@ -16,7 +16,7 @@ from reelstat.plans.rating_models import (
     MAIN_MODEL,
     RANK,
     YEAR,
-    gross_billions,
+    with_gross_billions,
     with_residuals,
 )
 from reelstat.regression.formula import INTERCEPT, Formula, Number
@@ -64,7 +64,7 @@ def variance_inflation(
     Pairwise correlations miss a predictor that only several others determine together. ``vif`` is
     null where they determine it entirely.
     """
-    moments = measure(clean.select("*", gross_billions()), predictors)
+    moments = measure(with_gross_billions(clean), predictors)
     fits = [solve(moments, Formula(p, tuple(o for o in predictors if o != p))) for p in predictors]
     rows = [
         (fit.formula.target.column, fit.n, fit.r2, ratio(fit.total_squares, fit.residual_squares))

@@ -16,7 +16,7 @@ from reelstat.operators.outliers import (
 )
 from reelstat.operators.quantiles import approximate_quantiles, exact_quantiles
 from reelstat.operators.trimming import trim_rounds
-from reelstat.plans.cleaning import distinct_films, gross, stage_clean_films
+from reelstat.plans.cleaning import GROSS, distinct_films, gross
 from reelstat.scratch import checkpointed, staged
 
 MEASURES = ("imdb_rating", "length", "gross")
@@ -102,10 +102,13 @@ def studio_gross_fences(films: DataFrame) -> DataFrame:
     )
 
 
-def yearly_gross_outliers(films: DataFrame) -> DataFrame:
-    """Clean films whose gross is ``low`` or ``high`` by the exact fences of their release year."""
-    clean = stage_clean_films(films, "year", "title", "studio", gross().alias("gross"))
-    priced = clean.dropna(subset=["year", "gross"])
+def yearly_gross_outliers(clean: DataFrame) -> DataFrame:
+    """Films whose gross is ``low`` or ``high`` by the exact fences of their release year.
+
+    ``clean`` is read several times, so pass a stored table.
+    """
+    shown = clean.select("year", "title", "studio", F.col(GROSS).alias("gross"))
+    priced = shown.dropna(subset=["year", "gross"])
     fences = checkpointed(with_fences(exact_quantiles(priced, ["year"], "gross", QUARTILES)))
     return beyond_fences(join_lookup(priced, fences.drop("n"), ["year"]), "gross", "low", "high")
 

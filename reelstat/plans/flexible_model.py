@@ -10,13 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.plans.cleaning import GROSS, gross, stage_clean_films
+from reelstat.plans.cleaning import GROSS
 from reelstat.plans.rating_models import MAIN_MODEL, PREDICTION, RATING
 from reelstat.regression.formula import Category, Formula, Number, Term
 from reelstat.regression.least_squares import fit
 from reelstat.regression.model import LinearModel
 from reelstat.regression.ridge import fit_ridge
-from reelstat.schema import FILM_COLUMNS
 
 YEAR_FOLDS = 5
 PLAUSIBLE_GROSS = (1e4, 1e11)
@@ -65,12 +64,11 @@ def predict(films: DataFrame, model: LinearModel) -> DataFrame:
     return scored.select(*films.columns, (F.rint(F.col(PREDICTION) * 1e6) / 1e6).alias(PREDICTION))
 
 
-def held_out_predictions(films: DataFrame) -> DataFrame:
+def held_out_predictions(clean: DataFrame) -> DataFrame:
     """Clean films of every fifth year, as predicted by this model and by the main linear model.
 
-    Both are trained on the other years only.
+    Both are trained on the other years only. ``clean`` is read three times, so pass a stored table.
     """
-    clean = stage_clean_films(films, *FILM_COLUMNS, gross())
     usable = clean.dropna(subset=["year", "rank_in_year"])
     is_held_out = F.col("year") % YEAR_FOLDS == 0
     training, held_out = usable.where(~is_held_out), usable.where(is_held_out)

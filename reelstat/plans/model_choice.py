@@ -1,4 +1,7 @@
-"""Which rating model to trust: comparisons, tests on unseen years, and choice of variables."""
+"""Which rating model to trust: comparisons, tests on unseen years, and choice of variables.
+
+The comparisons read the clean films twice, so pass them a stored table.
+"""
 
 from collections.abc import Mapping
 
@@ -6,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
-from reelstat.plans.cleaning import clean_films, stage_clean_films
 from reelstat.plans.rating_models import (
     CERTIFICATE,
     FULL_MODEL,
@@ -19,12 +21,11 @@ from reelstat.plans.rating_models import (
     RATING,
     STUDIO,
     YEAR,
-    gross_billions,
+    with_gross_billions,
 )
 from reelstat.regression.evaluation import compare, validate
 from reelstat.regression.formula import Category, Formula
 from reelstat.regression.selection import forward_steps, term_tests
-from reelstat.schema import FILM_COLUMNS
 
 MODELS = {"length_rank": MAIN_MODEL, "length_genre": GENRE_MODEL, "full": FULL_MODEL}
 
@@ -34,48 +35,43 @@ ALL_CANDIDATES = Formula(
 )
 
 
-def _model_inputs(films: DataFrame, models: Mapping[str, Formula]) -> DataFrame:
-    needed = {"year", *(column for formula in models.values() for column in formula.columns)}
-    return stage_clean_films(films, *(c for c in FILM_COLUMNS if c in needed), gross_billions())
-
-
-def compare_models(films: DataFrame, models: Mapping[str, Formula] = MODELS) -> DataFrame:
-    """Size, fit, errors and accuracy of each model on the clean films that it was fitted on."""
-    return compare(_model_inputs(films, models), models)
+def compare_models(clean: DataFrame, models: Mapping[str, Formula] = MODELS) -> DataFrame:
+    """Size, fit, errors and accuracy of each model on the films that it was fitted on."""
+    return compare(with_gross_billions(clean), models)
 
 
 def holdout_errors(
-    films: DataFrame, first_test_year: int = 2015, models: Mapping[str, Formula] = MODELS
+    clean: DataFrame, first_test_year: int = 2015, models: Mapping[str, Formula] = MODELS
 ) -> DataFrame:
-    """How well each model, trained on earlier clean films, predicts those of later years."""
-    dated = _model_inputs(films, models).dropna(subset="year")
+    """How well each model, trained on earlier films, predicts those of later years."""
+    dated = with_gross_billions(clean).dropna(subset="year")
     split = dated.withColumn("fold", F.when(F.col("year") >= first_test_year, 0).otherwise(1))
     return validate(split, models, "fold", test_folds=1).drop("fold")
 
 
 def cross_validate(
-    films: DataFrame, folds: int = 5, models: Mapping[str, Formula] = MODELS
+    clean: DataFrame, folds: int = 5, models: Mapping[str, Formula] = MODELS
 ) -> DataFrame:
     """Errors of each model in each fold. A release year is never split between folds."""
-    dated = _model_inputs(films, models).dropna(subset="year")
+    dated = with_gross_billions(clean).dropna(subset="year")
     split = dated.withColumn("fold", F.pmod("year", F.lit(folds)))
     return validate(split, models, "fold", folds).drop("n_unseen", "within_one")
 
 
-def variable_tests(films: DataFrame, formula: Formula = FULL_MODEL) -> DataFrame:
-    """The F test of what each variable adds to all the others, on the clean films."""
-    tests = term_tests(clean_films(films).select("*", gross_billions()), formula)
+def variable_tests(clean: DataFrame, formula: Formula = FULL_MODEL) -> DataFrame:
+    """The F test of what each variable adds to all the others."""
+    tests = term_tests(with_gross_billions(clean), formula)
     schema = "variable string, n bigint, df int, r2_without double, f_stat double, p_value double"
-    return _without_units(local_frame(films.sparkSession, tests, schema))
+    return _without_units(local_frame(clean.sparkSession, tests, schema))
 
 
 def select_variables(
-    films: DataFrame, candidates: Formula = ALL_CANDIDATES, min_gain: float = 0.001
+    clean: DataFrame, candidates: Formula = ALL_CANDIDATES, min_gain: float = 0.001
 ) -> DataFrame:
-    """The variables that forward selection adds on the clean films, step by step."""
-    steps = forward_steps(clean_films(films).select("*", gross_billions()), candidates, min_gain)
+    """The variables that forward selection adds, step by step."""
+    steps = forward_steps(with_gross_billions(clean), candidates, min_gain)
     schema = "step_no int, variable string, n bigint, adj_r2 double"
-    return _without_units(local_frame(films.sparkSession, steps, schema))
+    return _without_units(local_frame(clean.sparkSession, steps, schema))
 
 
 def _without_units(report: DataFrame) -> DataFrame:

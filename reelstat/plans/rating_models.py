@@ -1,11 +1,11 @@
 """The linear models of a film's rating, and the reports on them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.operators.ranking import contenders, top_per_group
-from reelstat.plans.cleaning import clean_films, gross
+from reelstat.plans.cleaning import GROSS, gross
 from reelstat.regression.evaluation import FIT_SCHEMA, error_measures, fit_statistics
 from reelstat.regression.formula import Category, Formula, Number
 from reelstat.regression.grouped import fit_per_group
@@ -34,14 +34,15 @@ COEFFICIENT_SCHEMA = (
 )
 
 
-def gross_billions() -> Column:
-    """The gross in the unit that gives it a readable coefficient."""
-    return (gross() / 1e9).alias(GROSS_BILLIONS.column)
+def with_gross_billions(films: DataFrame) -> DataFrame:
+    """Raw or clean films with their gross in the unit that gives it a readable coefficient."""
+    dollars = F.col(GROSS) if GROSS in films.columns else gross()
+    return films.withColumn(GROSS_BILLIONS.column, dollars / 1e9)
 
 
-def fit_on_clean_films(films: DataFrame, formula: Formula) -> Fit:
-    """Clean the raw ``films`` and fit ``formula`` on those that have its variables."""
-    return fit(clean_films(films).select("*", gross_billions()), formula)
+def fit_model(clean: DataFrame, formula: Formula) -> Fit:
+    """Fit ``formula`` on the clean films that have its variables."""
+    return fit(with_gross_billions(clean), formula)
 
 
 def fit_main_model(points: DataFrame) -> Fit:

@@ -15,17 +15,22 @@ STUDIO_RATINGS_SQL = """
 SELECT studio,
        COUNT(title) AS titled_films,
        COUNT(imdb_rating) AS rated_films,
-       SUM(CAST(imdb_rating AS DECIMAL(28, 6))) AS rating_sum
+       SUM(TRY_CAST(imdb_rating AS DECIMAL(28, 6))) AS exact_sum,
+       SUM(imdb_rating) AS floating_sum,
+       MAX(ABS(imdb_rating)) AS largest
 FROM {films}
 GROUP BY studio
 """
 
-# The mean is cut to thousandths and then rounded. Dividing outright would round it twice.
+# The mean is cut to thousandths and then rounded. Dividing outright would round it twice. A rating
+# too large to have decimals makes the mean a floating one instead of failing the report.
 HEADQUARTERS_SQL = """
 SELECT s.headquarters AS studio_hq,
        SUM(r.titled_films) AS total_films,
-       CAST(ROUND((SUM(r.rating_sum) DIV (NULLIF(SUM(r.rated_films), 0) * 0.001)) * 0.001, 2)
-            AS DOUBLE) AS avg_imdb_rating,
+       CASE WHEN MAX(r.largest) < 1e15
+            THEN DOUBLE(ROUND((SUM(r.exact_sum) DIV (SUM(r.rated_films) * 0.001)) * 0.001, 2))
+            ELSE TRY_DIVIDE(SUM(r.floating_sum), SUM(r.rated_films))
+       END AS avg_imdb_rating,
        MIN(s.founded_year) AS oldest_studio_founded
 FROM {studio_ratings} AS r
 JOIN {studios} AS s ON r.studio = s.studio_name

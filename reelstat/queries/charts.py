@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.plans import charts, correlations
-from reelstat.plans.cleaning import clean_films, clean_points
+from reelstat.plans.cleaning import clean_films, clean_points, stage_clean_films
 from reelstat.queries.sql_parts import CLEAN, PERIOD_LABEL, PERIOD_NO, RATING_CORRELATIONS
 from reelstat.scratch import checkpointed
 from reelstat.sources.tables import read_films, read_studios
@@ -103,7 +103,7 @@ GROUP BY ALL
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 clean films from every genre, for scatter charts."""
-    return charts.scatter_sample(read_films(spark, data_dir))
+    return charts.scatter_sample(stage_clean_films(read_films(spark, data_dir)))
 
 
 def studio_gross_top8(spark: SparkSession, data_dir: str) -> DataFrame:

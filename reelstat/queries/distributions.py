@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.plans import distributions
+from reelstat.plans.cleaning import GROSS, stage_clean_films
 from reelstat.queries.sql_parts import CLEAN, NUMERIC_GROSS
 from reelstat.sources.tables import read_films
 
@@ -57,7 +58,8 @@ def approx_gross_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_outliers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean films whose gross lies beyond the quartile fences of their release year."""
-    return distributions.yearly_gross_outliers(read_films(spark, data_dir))
+    clean = stage_clean_films(read_films(spark, data_dir), "year", "title", "studio", GROSS)
+    return distributions.yearly_gross_outliers(clean)
 
 
 GROSS_OUTLIERS_PER_YEAR_SQL = f"""

@@ -1,10 +1,16 @@
-"""Fitting, judging and applying the rating models. The main model uses length and rank."""
+"""Fitting, testing and applying the rating models. The main model uses length and rank."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.jobs.scoring import score_unrated, train_and_save
 from reelstat.plans import flexible_model, model_choice, rating_models
-from reelstat.plans.cleaning import POINT_COLUMNS, clean_films, clean_points, stage_clean_films
+from reelstat.plans.cleaning import (
+    GROSS,
+    POINT_COLUMNS,
+    clean_films,
+    clean_points,
+    stage_clean_films,
+)
 from reelstat.plans.rating_models import FULL_MODEL, GENRE_MODEL, PREDICTION, fit_main_model
 from reelstat.queries.sql_parts import (
     CLEAN,
@@ -24,6 +30,15 @@ from reelstat.scratch import checkpointed, new_folder
 from reelstat.sources.tables import read_films
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_films(read_films(spark, data_dir))
+
+
+def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    films = read_films(spark, data_dir)
+    return stage_clean_films(films, *POINT_COLUMNS, "studio", "main_genre", "year", GROSS)
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_points(read_films(spark, data_dir))
 
@@ -47,13 +62,13 @@ def ols_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating on length and main genre, with each genre tested against the baseline genre."""
-    fitted = rating_models.fit_on_clean_films(read_films(spark, data_dir), GENRE_MODEL)
+    fitted = rating_models.fit_model(_clean(spark, data_dir), GENRE_MODEL)
     return rating_models.coefficient_table(spark, fitted)
 
 
 def ols_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating on studio, gross, year, length and genre, with a test of each effect."""
-    fitted = rating_models.fit_on_clean_films(read_films(spark, data_dir), FULL_MODEL)
+    fitted = rating_models.fit_model(_clean(spark, data_dir), FULL_MODEL)
     return rating_models.coefficient_table(spark, fitted)
 
 
@@ -131,7 +146,7 @@ QUALIFY rank_no <= 5
 
 def studio_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model fitted separately for every studio that has at least ten clean films."""
-    return rating_models.studio_models(clean_films(read_films(spark, data_dir)))
+    return rating_models.studio_models(_clean(spark, data_dir))
 
 
 def robust_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,27 +175,27 @@ FROM places
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fit, errors and accuracy of the main, the genre and the full model."""
-    return model_choice.compare_models(read_films(spark, data_dir))
+    return model_choice.compare_models(_model_inputs(spark, data_dir))
 
 
 def model_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the three models, trained on films before 2015, predict later films."""
-    return model_choice.holdout_errors(read_films(spark, data_dir))
+    return model_choice.holdout_errors(_model_inputs(spark, data_dir))
 
 
 def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' errors in five folds that keep each release year together."""
-    return model_choice.cross_validate(read_films(spark, data_dir))
+    return model_choice.cross_validate(_model_inputs(spark, data_dir))
 
 
 def model_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each variable adds to the full model, with all studios, or genres, as one variable."""
-    return model_choice.variable_tests(read_films(spark, data_dir))
+    return model_choice.variable_tests(_clean(spark, data_dir))
 
 
 def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the model's variables step by step, adding the most helpful until none helps."""
-    return model_choice.select_variables(read_films(spark, data_dir))
+    return model_choice.select_variables(_clean(spark, data_dir))
 
 
 def score_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +207,4 @@ def score_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonlinear_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out films as predicted by a model with curves and interactions, and by the main one."""
-    return flexible_model.held_out_predictions(read_films(spark, data_dir))
+    return flexible_model.held_out_predictions(stage_clean_films(read_films(spark, data_dir)))

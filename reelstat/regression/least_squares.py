@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from reelstat.regression.formula import INTERCEPT, Category, Formula, Number, Term, Variable
 from reelstat.regression.model import LinearModel
 from reelstat.regression.moments import Moments, measure
-from reelstat.regression.significance import f_test, t_test
+from reelstat.regression.significance import f_probability, t_probability
 
 # A column of whose variation less than this share is left is determined by the ones before it.
 UNEXPLAINED_SHARE = 1e-11
@@ -91,7 +91,7 @@ class Fit:
     def p_values(self) -> list[float | None]:
         """The two-sided test of each coefficient against zero."""
         degrees = self.residual_degrees
-        return [t_test(coefficient.t_value, degrees) for coefficient in self.coefficients]
+        return [t_probability(coefficient.t_value, degrees) for coefficient in self.coefficients]
 
     def f_test(self, smaller: "Fit | None" = None) -> tuple[float | None, float | None]:
         """F and its p-value against a nested model on the same rows, or the intercept alone."""
@@ -99,7 +99,7 @@ class Fit:
         added = self.predictors - (smaller.predictors if smaller else 0)
         gain = ratio(max(squares - self.residual_squares, 0.0), added)
         f_stat = ratio(gain, self.residual_variance)
-        return f_stat, f_test(f_stat, added, self.residual_degrees)
+        return f_stat, f_probability(f_stat, added, self.residual_degrees)
 
     @property
     def model(self) -> LinearModel:
@@ -141,7 +141,7 @@ def solve(moments: Moments, formula: Formula) -> Fit:
     residual_squares = float(design.scatter[-1, -1] - explained @ explained)
     if residual_squares <= UNEXPLAINED_SHARE * design.scatter[-1, -1]:
         residual_squares = 0.0
-    variance = ratio(residual_squares, n - len(design.counts) - len(kept))
+    variance = ratio(residual_squares, max(n - len(design.counts) - len(kept), 0))
 
     def estimated(term: Term, level: str | None, value: float, spread: float) -> Coefficient:
         std_error = None if variance is None else math.sqrt(variance * spread)

@@ -9,12 +9,12 @@ SMALLEST_P_VALUE = 2.2e-16
 _PRACTICALLY_INFINITE = 1e9
 
 
-def t_test(t_value: float | None, degrees: int) -> float | None:
+def t_probability(t_value: float | None, degrees: int) -> float | None:
     """The two-sided probability of a t statistic; None if the test is undefined."""
-    return None if t_value is None else f_test(t_value * t_value, 1, degrees)
+    return None if t_value is None else f_probability(t_value * t_value, 1, degrees)
 
 
-def f_test(f_stat: float | None, upper_degrees: int, lower_degrees: int) -> float | None:
+def f_probability(f_stat: float | None, upper_degrees: int, lower_degrees: int) -> float | None:
     """The upper tail probability of an F statistic; None if the test is undefined."""
     if f_stat is None or math.isnan(f_stat) or min(upper_degrees, lower_degrees) < 1:
         return None

@@ -10,7 +10,7 @@ from reelstat.plans.rating_models import (
     MAIN_ESTIMATES_SCHEMA,
     PREDICTION,
     fit_main_model,
-    gross_billions,
+    with_gross_billions,
     with_residuals,
 )
 from reelstat.regression.model import LinearModel
@@ -29,7 +29,7 @@ POINT_SCHEMA = "length int, rank_in_year int, imdb_rating double, n bigint"
 def _new_messages(feed: DataFrame, model: LinearModel, *columns: str) -> DataFrame:
     """Each message once. Replays equal the original, so the state needs only the columns in use."""
     needed = dict.fromkeys(["message_id", *columns, *model.inputs])
-    return first_arrivals(feed.select("*", gross_billions()).select(*needed))
+    return first_arrivals(with_gross_billions(feed).select(*needed))
 
 
 class RatingScores(StatefulJob):

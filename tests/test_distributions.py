@@ -9,6 +9,7 @@ from reelstat.frames import local_frame
 from reelstat.operators.quantiles import exact_quantiles
 from reelstat.operators.trimming import trim_rounds
 from reelstat.plans.charts import scatter_sample
+from reelstat.plans.cleaning import stage_clean_films
 from reelstat.queries import charts, cleaning, distributions
 from reelstat.queries.sql_parts import CLEAN, NUMERIC_GROSS
 from reelstat.sources.tables import read_films
@@ -137,7 +138,7 @@ def test_sample_is_drawn_evenly_from_each_genre(spark, medium_data):
 
 
 def test_sample_depends_on_the_seed_and_not_on_row_order(spark, awkward_data):
-    films = read_films(spark, awkward_data)
+    films = stage_clean_films(read_films(spark, awkward_data))
     first = rows_of(scatter_sample(films, size=5))
     assert_same_rows(scatter_sample(films.repartition(7), size=5), first)
     assert set(rows_of(scatter_sample(films, size=5, seed=1))) != set(first)

@@ -17,7 +17,7 @@ from reelstat.plans.rating_models import (
     RATING,
     STUDIO,
     coefficient_table,
-    gross_billions,
+    with_gross_billions,
 )
 from reelstat.regression import moments
 from reelstat.regression.evaluation import validate
@@ -28,7 +28,7 @@ from reelstat.regression.model import LinearModel
 from reelstat.regression.ridge import fit_ridge
 from reelstat.regression.robust import fit_huber
 from reelstat.regression.selection import forward_steps, term_tests
-from reelstat.regression.significance import SMALLEST_P_VALUE, f_test, t_test
+from reelstat.regression.significance import SMALLEST_P_VALUE, f_probability, t_probability
 from tests.brute_force import DenseFit, f_tail
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import Film, films_frame, random_films
@@ -36,7 +36,7 @@ from tests.samples import Film, films_frame, random_films
 
 @pytest.fixture(scope="module")
 def films(spark):
-    rows = films_frame(spark, random_films(150, seed=7)).select("*", gross_billions())
+    rows = with_gross_billions(films_frame(spark, random_films(150, seed=7)))
     return rows.where("length BETWEEN 80 AND 160 AND gross_billions < 100")
 
 
@@ -66,7 +66,7 @@ def test_a_filler_gross_in_a_studio_of_its_own_does_not_hide_the_slope(spark, fi
     filler = films_frame(spark, [Film(studio="Lone", worldwide_gross="$99,999,999,999,999,999")])
     slopes = [
         next(c.estimate for c in fit(df, FULL_MODEL).coefficients if c.name == "gross_billions")
-        for df in (films, films.union(filler.select("*", gross_billions())))
+        for df in (films, films.union(with_gross_billions(filler)))
     ]
     assert slopes[1] == pytest.approx(slopes[0], rel=1e-6)
 
@@ -209,15 +209,17 @@ def test_a_missing_input_is_reported_before_an_unseen_level(spark, films):
 @pytest.mark.parametrize("lower", [1, 4, 50, 200_000])
 @pytest.mark.parametrize("f_stat", [0.001, 0.9, 1.0, 1.05, 3.0, 30.0])
 def test_f_probability_matches_numerical_integration(f_stat, upper, lower):
-    assert f_test(f_stat, upper, lower) == pytest.approx(f_tail(f_stat, upper, lower), 1e-7, 0)
+    expected = f_tail(f_stat, upper, lower)
+    assert f_probability(f_stat, upper, lower) == pytest.approx(expected, rel=1e-7, abs=0)
 
 
 @pytest.mark.parametrize("t_value", [0.1, -1.7, 1.8, 6.0])
 def test_t_probability_is_normal_for_a_trillion_rows(t_value):
-    assert t_test(t_value, 10**12) == pytest.approx(math.erfc(abs(t_value) / 2**0.5), 1e-4, 0)
+    normal = math.erfc(abs(t_value) / math.sqrt(2))
+    assert t_probability(t_value, 10**12) == pytest.approx(normal, rel=1e-4, abs=0)
 
 
 def test_probabilities_at_the_edges():
-    assert t_test(0.0, 5) == 1.0
-    assert t_test(1e200, 5) == t_test(50.0, 1000) == SMALLEST_P_VALUE
-    assert t_test(None, 5) is t_test(1.0, 0) is f_test(2.0, 0, 5) is None
+    assert t_probability(0.0, 5) == 1.0
+    assert t_probability(1e200, 5) == t_probability(50.0, 1000) == SMALLEST_P_VALUE
+    assert t_probability(None, 5) is t_probability(1.0, 0) is f_probability(2.0, 0, 5) is None
