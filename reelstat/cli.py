@@ -6,13 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.jobs.exports import publish
+from reelstat.jobs.exports import export_by_period, export_listing, publish
 from reelstat.jobs.feed_merge import FilmStore
 from reelstat.jobs.headquarters_report import run_headquarters_report
 from reelstat.jobs.incremental_load import ResumableLoad
 from reelstat.jobs.ranking_report import run_ranking_report
 from reelstat.jobs.rating_analysis import run_rating_analysis
-from reelstat.jobs.scoring import train_and_save
+from reelstat.jobs.scoring import score_unrated, train_and_save
 from reelstat.plans.model_choice import MODELS
 from reelstat.plans.rating_models import coefficient_table
 from reelstat.queries import all_queries
@@ -102,16 +102,29 @@ def _rating_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit a rating model on a Parquet table of films and save it."""
-    films = spark.read.schema(FILM_SCHEMA).parquet(args.films)
-    return coefficient_table(spark, train_and_save(films, MODELS[args.model], args.model_folder))
+    fitted = train_and_save(_films(spark, args.films), MODELS[args.model], args.model_folder)
+    return coefficient_table(spark, fitted)
+
+
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Predict the unrated films of a Parquet table with a saved model."""
+    return score_unrated(_films(spark, args.films), args.model_folder)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a Parquet table of films as an ordered listing, or in one folder per period."""
+    export = export_by_period if args.by_period else export_listing
+    return export(_films(spark, args.films), args.output_folder)
 
 
 def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a Parquet table of feed messages into a film store."""
     store = FilmStore(spark, args.store_folder)
     if args.films:
-        store.create(spark.read.schema(FILM_SCHEMA).parquet(args.films))
+        store.create(_films(spark, args.films))
     store.merge(spark.read.schema(FEED_SCHEMA).parquet(args.feed))
+    if args.compact:
+        store.compact()
     return store.films()
 
 
@@ -142,13 +155,17 @@ def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
         "refit": lambda: ModelRefit(*place),
         "upsert": lambda: FeedUpsert(*place),
         "studio-gross": lambda: StudioGross(*place),
-        "clean": lambda: CleanArrivals(*place, spark.read.parquet(required("films"))),
+        "clean": lambda: CleanArrivals(*place, _films(spark, required("films"))),
         "scores": lambda: RatingScores(*place, required("model_folder")),
         "daily-errors": lambda: DailyModelErrors(*place, required("model_folder")),
     }
     return jobs[args.job]()
 
 
+def _films(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FILM_SCHEMA).parquet(path)
+
+
 def _studios(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.studios:
         return spark.read.schema(STUDIO_SCHEMA).parquet(args.studios)
@@ -189,8 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     analysis = add("rating-analysis", _rating_analysis, "csv_folder", "output_folder")
     train = add("train", _train, "films", "model_folder")
     train.add_argument("--model", choices=list(MODELS), default="length_rank")
+    add("score", _score, "films", "model_folder")
+    export = add("export", _export, "films", "output_folder")
+    export.add_argument("--by-period", action="store_true")
     merge = add("merge-feed", _merge_feed, "feed", "store_folder")
     merge.add_argument("--films", help="Parquet table that a new store starts from")
+    merge.add_argument("--compact", action="store_true", help="fold all merges into the table")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=["csv", *FILM_STREAMS, *FEED_STREAMS])

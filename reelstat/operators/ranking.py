@@ -84,45 +84,51 @@ def number_rows(
     A window would sort each group in one task. This sorts the table by range, so a large group
     spans many slices, and adds to each row's place in its slice the group's rows in earlier slices.
     """
-    ordered = staged(_sorted_slices(df, [*groups, *order]))
+    ordered = staged(_with_serial(_sorted_by_range(df, [*groups, *order])))
     offsets = checkpointed(slice_offsets(ordered, groups, "_slice", "_serial"))
     placed = join_lookup(ordered, offsets, [*groups, "_slice"])
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias(rank))
 
 
 def number_in_order(df: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
-    """Sort the whole table and number it from 1. The result stays sorted across its partitions.
+    """Sort the whole table and number it from 1. The result stays sorted across its partitions."""
+    return number_as_is(_sorted_by_range(df, order), rank)
 
-    Only one count per slice of the sort is collected.
+
+def number_as_is(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 in the order they are in, collecting only one count per partition.
+
+    The rows are checkpointed, so each keeps its number when a task is run again.
     """
-    ordered = checkpointed(_sorted_slices(df, order))
-    slices = ordered.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect()
-    offsets, earlier_rows = np.zeros(_slice_count(df), np.int64), 0
-    for slice_no, rows, first_serial in sorted(slices):
+    fixed = checkpointed(_with_serial(df))
+    slices = sorted(fixed.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    offsets, earlier_rows = np.zeros(slices[-1][0] + 1 if slices else 1, np.int64), 0
+    for slice_no, rows, first_serial in slices:
         offsets[slice_no] = earlier_rows - first_serial + 1
         earlier_rows += rows
     offset = F.lit(offsets)[F.col("_slice")]
-    return ordered.select(*df.columns, (F.col("_serial") + offset).alias(rank))
+    return fixed.select(*df.columns, (F.col("_serial") + offset).alias(name))
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The sorted rows with the ``_slice`` they are in and a ``_serial`` that counts up within it.
+def _sorted_by_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """A total sort whose last key is the input partition, so even identical rows span slices.
 
-    The input partition is the last sort key, which lets even identical rows span slices. The sort
-    samples its boundaries anew on every run, so the result must be stored before it is counted.
+    The sort samples its boundaries anew on every run, so it must be stored before it is counted.
     """
+    # Named outright, because Spark would merge slices by compressed size, which copies hardly have.
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(_slice_count(df), *order, "_origin")
+        .repartitionByRange(slices, *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
 
 
-def _slice_count(df: DataFrame) -> int:
-    # Named outright, because Spark would merge slices by compressed size, which copies hardly have.
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_serial(df: DataFrame) -> DataFrame:
+    """Each row with the ``_slice`` it is in and a ``_serial`` that counts up within the slice."""
+    place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return df.withColumns(place)
 
 
 def slice_offsets(df: DataFrame, groups: Sequence[str], slice_no: str, serial: str) -> DataFrame:

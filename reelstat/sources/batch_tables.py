@@ -27,8 +27,7 @@ class BatchTable:
 
     def batches(self) -> dict[int, str]:
         """The folder of each finished batch, by ascending number."""
-        markers = matching_paths(self.spark, f"{literal_pattern(self.folder)}/batch-*/_SUCCESS")
-        names = (marker.split("/")[-2] for marker in markers)
+        names = self._finished("batch")
         return {int(name.split("-")[1]): f"{self.folder}/{name}" for name in names}
 
     def next_batch(self) -> int:
@@ -37,9 +36,10 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Store ``df`` as ``batch`` unless that batch is already stored."""
-        if batch in self.batches():
+        prefix = f"batch-{batch:010d}"
+        if self._finished(prefix):
             return
-        folder = f"{self.folder}/batch-{batch:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.folder}/{prefix}-{uuid.uuid4().hex[:12]}"
         self._attempts.make(folder)
         writer = df.to(self.schema).write.mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -61,6 +61,10 @@ class BatchTable:
             if batch <= up_to:
                 self._attempts.discard(folder)
 
+    def _finished(self, prefix: str) -> list[str]:
+        markers = matching_paths(self.spark, f"{literal_pattern(self.folder)}/{prefix}-*/_SUCCESS")
+        return [marker.split("/")[-2] for marker in markers]
+
 
 class SnapshotTable(BatchTable):
     """A table whose rows are those of its last batch.

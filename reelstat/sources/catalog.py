@@ -1,6 +1,7 @@
 """Parquet tables in a database of Spark's catalog."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ class CatalogDatabase:
         at_location = f" LOCATION {_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{at_location}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())
-        self._location = described["Location"]
+        self._location = unquote(described["Location"])
 
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``."""

@@ -30,7 +30,7 @@ def infer_columns(lines: DataFrame, file: str, width: int, missing_marker: str =
         .agg(F.max("type_index").alias("widest"), F.count("type_index").alias("present"))
     )
 
-    header = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
+    header = F.regexp_replace("line_text", '\\A("?)\N{BYTE ORDER MARK}', "$1")
     names = (
         lines.where("line_no = 1")
         .select(file, split_fields(header).alias("fields"))

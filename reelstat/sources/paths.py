@@ -27,12 +27,12 @@ class OwnFolders:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: list[str] = []
+        self._made: set[str] = set()
 
     def make(self, folder: str) -> None:
         """Create ``folder``, which must not exist yet."""
         _make_new(self._spark, folder)
-        self._made.append(folder)
+        self._made.add(folder)
 
     def discard(self, folder: str) -> None:
         """Remove ``folder`` if this object made it, and otherwise leave it alone."""

@@ -40,9 +40,18 @@ def test_csv_commands(run, database, tmp_path):
     assert database.read("delivered_films").count() == 1
 
 
+def test_export_and_merge_keep_their_results(run, awkward_data, tmp_path):
+    films, feed = f"{awkward_data}/films.parquet", f"{awkward_data}/film_feed.parquet"
+    run("export", films, tmp_path, "--by-period")
+    run("merge-feed", feed, tmp_path / "store", "--films", films, "--compact")
+    assert (tmp_path / "films_by_period" / "year_bin=2000-2004").is_dir()
+    assert len(list((tmp_path / "store" / "films" / "base").iterdir())) == 2
+
+
 def test_a_trained_model_scores_a_stream(run, awkward_data, tmp_path):
     model = tmp_path / "model"
     assert "(Intercept)" in run("train", f"{awkward_data}/films.parquet", model, "--model", "full")
+    assert "scored" in run("score", f"{awkward_data}/films.parquet", model)
     stream = ("stream", "scores", f"{awkward_data}/film_feed.parquet", tmp_path / "job")
     with pytest.raises(SystemExit, match="--model-folder"):
         run(*stream)

@@ -7,6 +7,7 @@ import pytest
 
 from reelstat.scratch import application_folder
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable
+from reelstat.sources.catalog import CatalogDatabase
 from reelstat.sources.jdbc import JdbcDatabase
 from reelstat.sources.merge_table import MergeTable
 from tests.compare import assert_same_rows, rows_of
@@ -33,6 +34,17 @@ def test_a_cluster_never_falls_back_to_one_machine():
         JdbcDatabase.embedded(cluster_session({}), "films")
 
 
+def test_tables_lie_inside_their_database_whatever_its_path(spark, tmp_path):
+    location = tmp_path / "it's 100% mine"
+    database = CatalogDatabase(spark, "awkward_path", str(location))
+    database.replace("replaced", spark.range(2))
+    database.recreate("declared", spark.range(1).schema)
+    database.append("declared", spark.range(3))
+    assert [database.read(table).count() for table in ("replaced", "declared")] == [2, 3]
+    folders = {file.parent for file in tmp_path.rglob("*.parquet")}
+    assert folders == {location / "replaced", location / "declared"}
+
+
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "odd [name]"), "id bigint")
     table.write(spark.range(0, 1), 0)
@@ -63,9 +75,11 @@ def test_changes_are_folded_in_and_then_released(spark, tmp_path):
 
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     films = [Film(), Film(), Film(title="x" * 50_000), Film(*[None] * 11)]
-    database = JdbcDatabase.embedded(spark, str(tmp_path / "db"))
-    database.replace("films", films_frame(spark, films))
+    JdbcDatabase.embedded(spark, str(tmp_path / "db")).replace("films", spark.range(1))
     url = f"jdbc:derby:{tmp_path / 'db'}"
+    database = JdbcDatabase(spark, url, connections=3)
+    database.replace("films", films_frame(spark, films))
+    assert database.read("films").rdd.getNumPartitions() == 3
     spark.read.jdbc(url, "films").limit(3).checkpoint().write.jdbc(url, "films", mode="append")
     assert rows_of(database.query("SELECT COUNT(*) AS n FROM films")) == [(7,)]
     assert_same_rows(database.read("films"), films)
