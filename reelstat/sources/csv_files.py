@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.ranking import slice_offsets
 from reelstat.scratch import cached, checkpointed
+from reelstat.session import unless_configured
 from reelstat.sources.csv_records import CsvRules, parse_lines
 from reelstat.sources.paths import literal_pattern
 
@@ -22,6 +23,10 @@ REJECT_SCHEMA = (
     "source_file string, line_no bigint, reason string, bad_column string, line_text string"
 )
 
+# Opening a file costs little next to parsing it. At Spark's default of 4 MB, many small files
+# inflate the size of a task until the largest files all land in the same one.
+SPLIT_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The URI of every non-empty file below ``folder`` as ``source_file``. No content is read."""
@@ -96,7 +101,11 @@ def check_lines(lines: DataFrame, rules: CsvRules) -> Iterator[CheckedLines]:
             "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
         }
     )
-    with cached(parsed), cached(_split_offsets(parsed)) as offsets:
+    with (
+        unless_configured(lines.sparkSession, SPLIT_SETTINGS),
+        cached(parsed),
+        cached(_split_offsets(parsed)) as offsets,
+    ):
         yield CheckedLines(parsed, offsets, rules)
 
 

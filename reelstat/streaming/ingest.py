@@ -12,7 +12,7 @@ from reelstat.plans.cleaning import GROSS, complete_films, distinct_films, gross
 from reelstat.schema import FILM_COLUMNS, FILM_SCHEMA
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable
 from reelstat.sources.catalog import CatalogDatabase
-from reelstat.sources.csv_files import check_lines
+from reelstat.sources.csv_files import SPLIT_SETTINGS, check_lines
 from reelstat.streaming.arrivals import first_arrivals
 from reelstat.streaming.job import DISK_STATE_SETTINGS, StatefulJob, StreamJob
 
@@ -23,6 +23,8 @@ FENCE_SCHEMA = "lower_fence double, upper_fence double"
 class CsvIngest(StreamJob):
     """Loads a ``line_stream`` into a typed film table by the rules of the bulk load."""
 
+    settings = SPLIT_SETTINGS
+
     def __init__(self, database: CatalogDatabase, folder: str, table: str = "streamed_films"):
         super().__init__(database.spark, folder)
         self.tables = PartitionedFilms(database, table)
@@ -56,7 +58,7 @@ class CleanArrivals(StatefulJob):
     they do not move when the job is restarted with a history that has grown.
     """
 
-    state_settings = DISK_STATE_SETTINGS
+    settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)

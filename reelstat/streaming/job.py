@@ -1,13 +1,13 @@
 """What all streaming jobs share: a folder, a checkpoint and batches that may be run again."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.scratch import cached
+from reelstat.session import unless_configured
 
 # For state that grows with the stream: kept on disk, and saved as a log of changes.
 DISK_STATE_SETTINGS = {
@@ -28,6 +28,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "update"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -48,14 +49,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job: for good with a batch every ``interval``, or until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A query keeps a copy of the settings that it was started with.
+        with unless_configured(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, and stop."""
@@ -72,28 +75,9 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job whose ``prepare`` keeps rows in Spark's state store."""
 
-    state_settings: Mapping[str, str] = {}
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with _defaults(self.spark, self.state_settings):
-            return super().start(stream, interval)
-
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         # State is saved only while its batch is being computed. That cannot be left to ``update``,
         # which skips the rows when it repeats a batch or joins them to an empty table.
         with cached(rows):
             rows.write.format("noop").mode("append").save()
             self.update(rows, batch)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

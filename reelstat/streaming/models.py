@@ -35,7 +35,7 @@ def _new_messages(feed: DataFrame, model: LinearModel, *columns: str) -> DataFra
 class RatingScores(StatefulJob):
     """Appends one predicted rating for every message, from the model saved in ``model_folder``."""
 
-    state_settings = DISK_STATE_SETTINGS
+    settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
@@ -59,7 +59,7 @@ class DailyModelErrors(StatefulJob):
     is.
     """
 
-    state_settings = DISK_STATE_SETTINGS
+    settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
@@ -101,7 +101,7 @@ class ModelRefit(StatefulJob):
     and refits from these counts after every batch.
     """
 
-    state_settings = DISK_STATE_SETTINGS
+    settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
