@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.jobs.csv_load import import_table
 from reelstat.jobs.exports import export_by_period, export_listing, publish
 from reelstat.jobs.feed_merge import FilmStore
 from reelstat.jobs.headquarters_report import run_headquarters_report
@@ -73,6 +74,11 @@ def _inspect_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     return infer_columns(lines, "source_file", args.columns).orderBy("source_file", "position")
 
 
+def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace a table by CSV files of any columns, inferring their names and types."""
+    return import_table(args.csv_folder, configured_database(spark), args.table)
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the CSV files that earlier runs have not loaded."""
     load = ResumableLoad(catalog_database(spark))
@@ -200,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, "sql", "data_dir")
     inspect = add("inspect-csv", _inspect_csv, "csv_folder")
     inspect.add_argument("--columns", type=int, default=len(FILM_COLUMNS), help="fields per line")
+    add("import-csv", _import_csv, "csv_folder", "table")
     add("load", _load, "csv_folder")
     add("ranking-report", _ranking_report, "csv_folder")
     report = add("headquarters-report", _headquarters_report, "csv_folder")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.ranking import slice_offsets
-from reelstat.scratch import cached, checkpointed
+from reelstat.scratch import cached, checkpointed, staged
 from reelstat.session import unless_configured
 from reelstat.sources.csv_records import CsvRules, parse_lines
 from reelstat.sources.paths import literal_pattern
@@ -55,7 +55,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """The result of ``read_lines`` as ``source_file``, ``line_no`` (from 1) and ``line_text``."""
-    serial = checkpointed(_with_serial(lines))
+    serial = staged(_with_serial(lines))
     numbered = _with_line_no(serial, checkpointed(_split_offsets(serial)))
     return numbered.select("source_file", "line_no", "line_text")
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from reelstat.functions.csv_fields import field_text, split_fields, unquoted
+from reelstat.functions.csv_fields import split_fields, unquoted
 from reelstat.functions.numbers import parse_double, parse_int
 
 # From narrowest to widest. A column has the widest type among its values.
@@ -30,12 +31,10 @@ def infer_columns(lines: DataFrame, file: str, width: int, missing_marker: str =
         .agg(F.max("type_index").alias("widest"), F.count("type_index").alias("present"))
     )
 
-    header = F.regexp_replace("line_text", '\\A("?)\N{BYTE ORDER MARK}', "$1")
     names = (
-        lines.where("line_no = 1")
-        .select(file, split_fields(header).alias("fields"))
+        _headers(lines, file)
         .withColumn("pos", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-        .select(file, "pos", field_text(F.col("fields"), F.col("pos")).alias("column_name"))
+        .select(file, "pos", F.get("names", "pos").alias("column_name"))
     )
     return names.join(found, [file, "pos"], "left").select(
         file,
@@ -46,6 +45,29 @@ def infer_columns(lines: DataFrame, file: str, width: int, missing_marker: str =
     )
 
 
+def infer_schema(lines: DataFrame, file: str, missing_marker: str = "NA") -> StructType:
+    """The narrowest schema that fits all the files, which must share one header.
+
+    A column without any value is text.
+    """
+    headers = [row.names for row in _headers(lines, file).select("names").distinct().take(2)]
+    if len(headers) != 1 or not headers[0] or not all(headers[0]):
+        raise ValueError(f"The files need one header that names every column; found {headers}.")
+    columns = infer_columns(lines, file, len(headers[0]), missing_marker)
+    found = dict(columns.groupBy("position").agg(F.collect_set("inferred_type")).collect())
+    fields = []
+    for position, name in enumerate(headers[0], start=1):
+        widest = max(found[position], key=TYPES.index)
+        fields.append(StructField(name, DataType.fromDDL(widest.replace("unknown", "string"))))
+    return StructType(fields)
+
+
+def _headers(lines: DataFrame, file: str) -> DataFrame:
+    header = F.regexp_replace("line_text", '\\A("?)\N{BYTE ORDER MARK}', "$1")
+    names = F.transform(split_fields(header), unquoted)
+    return lines.where("line_no = 1").select(file, names.alias("names"))
+
+
 def _narrowest_type(text: Column) -> Column:
     return (
         F.when(parse_double(text).isNull(), TYPES.index("string"))

@@ -35,6 +35,7 @@ def test_sql_sees_both_tables(run, awkward_data):
 def test_csv_commands(run, database, tmp_path):
     write_csv(tmp_path / "films.csv", HEADER, csv_line(Film(studio="Pixar")))
     assert "Main_Genre" in run("inspect-csv", tmp_path)
+    assert "Main_Genre" in run("import-csv", tmp_path, "as_delivered")
     assert "Emeryville" in run("headquarters-report", tmp_path)
     assert "loaded_rows" in run("load", tmp_path)
     assert database.read("delivered_films").count() == 1

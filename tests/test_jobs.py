@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from reelstat.jobs import rating_analysis
-from reelstat.jobs.csv_load import QUARANTINE_TABLE, bulk_load, import_films
+from reelstat.jobs.csv_load import QUARANTINE_TABLE, bulk_load, import_films, import_table
 from reelstat.jobs.exports import export_by_period
 from reelstat.jobs.feed_merge import FilmStore, StudioRanking
 from reelstat.jobs.headquarters_report import run_headquarters_report
@@ -79,6 +79,26 @@ def test_a_load_replaces_any_table_unless_its_path_is_wrong(spark, database, csv
         assert (tuple(films.columns), films.count()) == (FILM_COLUMNS, 15)
 
 
+def test_an_import_without_a_schema_fits_the_values_of_all_files(database, tmp_path):
+    header = 'line_text,"budget (USD, m.)",screens,notes'
+    write_csv(tmp_path / "a.csv", "\ufeff" + header, "007,10, 5 ,", "8,NA,NA", 'bad",1,1,1')
+    write_csv(tmp_path / "b.csv", header, "Alpha,2.5,,NA")
+    table = import_table(str(tmp_path), database, "budgets")
+    assert table.dtypes == [
+        ("line_text", "string"),
+        ("budget (USD, m.)", "double"),
+        ("screens", "int"),
+        ("notes", "string"),
+    ]
+    expected = [("007", 10.0, 5, ""), ("8", None, None, ""), ("Alpha", 2.5, None, None)]
+    assert_same_rows(table, expected)
+    assert rows_of(database.read("budgets_rejected").select("line_no")) == [(4,)]
+
+    write_csv(tmp_path / "c.csv", "other,columns")
+    with pytest.raises(ValueError, match="one header"):
+        import_table(str(tmp_path), database, "budgets")
+
+
 def test_the_typed_table_itself_refuses_overlong_text(spark, database, csv_folder):
     bulk_load(csv_folder, database)
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
