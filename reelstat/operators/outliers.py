@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.quantiles import whole_number_quantiles
+
 QUARTILES = (0.25, 0.75)
 FENCE_IQRS = 1.5
 FENCE_COLUMNS = ("q1", "q3", "lower_fence", "upper_fence")
@@ -17,20 +19,12 @@ def with_fences(quartiles: DataFrame) -> DataFrame:
 
 
 def whole_number_fences(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
-    """One row of exact quartiles and fences for a column of small whole numbers, such as minutes.
-
-    Rows are counted per value first, so the last step sees one row per value in the column's range
-    however large the table is. A row stands for ``weight`` rows. For amounts, whose distinct values
-    grow with the table, use ``exact_quantiles``.
-    """
-    rows = F.sum(weight) if weight else F.count("*")
-    histogram = df.groupBy(column).agg(rows.alias("_rows"))
-    quartiles = F.percentile(column, list(QUARTILES), F.col("_rows"))
-    return with_fences(histogram.agg(quartiles.alias("quantiles")))
+    """One row of exact quartiles and fences of an int column; a row counts ``weight`` times."""
+    return with_fences(whole_number_quantiles(df, column, QUARTILES, weight))
 
 
 def fixed_fences(df: DataFrame, column: str) -> Column:
-    """Compute ``whole_number_fences`` now, as a test that any table or stream can be put to."""
+    """Compute ``whole_number_fences`` now, and return the test of lying between them."""
     fences = whole_number_fences(df, column).collect()[0]
     return F.col(column).between(F.lit(fences.lower_fence), F.lit(fences.upper_fence))
 
@@ -53,7 +47,7 @@ def within_fences(column: str) -> Column:
 
 
 def drop_outliers(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
-    """Apply the quartile rule once to a column of small whole numbers."""
+    """Apply the quartile rule once to an int column."""
     return with_own_fences(df, column, weight).where(within_fences(column)).select(*df.columns)
 
 

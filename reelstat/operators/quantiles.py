@@ -1,7 +1,7 @@
-"""Quantiles per group, exact or from a sketch.
+"""Quantiles, exact or from a sketch, with a bound on what any one task holds.
 
-Both operators skip nulls and NaN, and return the group columns, the count ``n`` and the array
-``quantiles``, for every group that has a value.
+All operators skip nulls and NaN and return the array ``quantiles``. Those that work per group also
+return the group columns and the count ``n``, for every group that has a value.
 """
 
 import math
@@ -18,6 +18,7 @@ from reelstat.scratch import checkpointed
 BANDS_PER_E_FOLD = 256
 PARTS_PER_CELL = 4096
 SORTABLE_ROWS = 1_000_000
+BLOCK_BITS = 16
 
 # One task merges all partial sketches of a group, so their number must not grow with the table.
 MAX_PARTIAL_SKETCHES = 8192
@@ -40,6 +41,34 @@ def approximate_quantiles(
     )
 
 
+def whole_number_quantiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], weight: str | None = None
+) -> DataFrame:
+    """One row with the ``exact_quantiles`` of a 32-bit column, as a lazy plan with a single pass.
+
+    Rows are counted per value. The counts first show which of the 65,536 blocks of values each
+    quantile lies in, and values are then told apart only within those blocks. Even a column full of
+    stray numbers therefore brings at most 65,536 values per quantile into one task.
+    """
+    value, rows, found = F.col("_value"), F.col("_rows"), F.col("_blocks")
+    by_value = df.dropna(subset=column).groupBy(F.col(column).alias("_value"))
+    counts = by_value.agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    block = F.shiftright(value, BLOCK_BITS)
+    blocks = counts.agg(F.percentile(block, list(probabilities), rows)).scalar()
+    merged = F.when(F.array_contains(found, block), value).otherwise(F.shiftleft(block, BLOCK_BITS))
+    inside = F.percentile(merged, list(probabilities), rows)
+
+    def quantile(i: int, p: float) -> Column:
+        # One that falls between two blocks lies between their two nearest values.
+        lower = F.max(F.when(block < found[i], value)).cast("double")
+        upper = F.min(F.when(block > found[i], value))
+        between = lower + (upper - lower) * ((F.sum(rows) - 1) * float(p) % 1)
+        return F.when(F.bool_or(block == found[i]), inside[i]).otherwise(between)
+
+    quantiles = F.array(*(quantile(i, p) for i, p in enumerate(probabilities)))
+    return counts.withColumn("_blocks", blocks).agg(quantiles.alias("quantiles"))
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],

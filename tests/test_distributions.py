@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from reelstat.frames import local_frame
-from reelstat.operators.quantiles import exact_quantiles
+from reelstat.operators.quantiles import exact_quantiles, whole_number_quantiles
 from reelstat.operators.trimming import trim_rounds
 from reelstat.plans.charts import scatter_sample
 from reelstat.plans.cleaning import stage_clean_films
@@ -74,6 +76,21 @@ def test_exact_quantiles_of_awkward_distributions(spark, sortable_rows):
         assert row.quantiles == pytest.approx(expected, rel=1e-15, abs=1e-323)
 
 
+WHOLE_NUMBERS = st.integers(-3, 3) | st.integers(65_533, 65_539) | st.integers(-(2**31), 2**31 - 1)
+
+
+@settings(max_examples=40, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(WHOLE_NUMBERS, st.integers(1, 3)), min_size=1, max_size=12))
+@example([(5, 1), (4 * 65_536 + 9, 1)])
+@example([(-(2**31), 1), (2**31 - 1, 1)])
+def test_whole_number_quantiles_within_and_between_blocks(spark, counted):
+    df = local_frame(spark, [*counted, (None, 7)], "x int, copies bigint")
+    probabilities = [0.0, 0.25, 0.6, 0.75, 1.0]
+    found = whole_number_quantiles(df, "x", probabilities, "copies").first().quantiles
+    values = [float(value) for value, copies in counted for _ in range(copies)]
+    assert found == pytest.approx(np.quantile(values, probabilities), rel=0, abs=1e-4)
+
+
 def test_approximate_quantiles_are_close_in_rank(spark, data_dir, films):
     found = distributions.approx_quantiles(spark, data_dir).collect()
     assert len(found) == 15

@@ -1,8 +1,10 @@
 """Properties of the plans that decide how the queries behave on large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstat.queries import charts, cleaning, rankings, studios
+from reelstat.sources.tables import read_films
 from tests.compare import final_plan
 
 
@@ -19,14 +21,21 @@ def film_scans(plan):
         charts.genre_rating_trends,
         charts.studio_period_matrix,
         charts.correlation_matrix,
+        charts.studio_gross_top8,
     ],
 )
-def test_cleaning_reads_and_shuffles_the_films_once_whatever_follows(spark, small_data, query):
+def test_cleaning_reads_the_films_once_whatever_follows(spark, small_data, monkeypatch, query):
     plan = final_plan(query(spark, small_data))
-    assert len(film_scans(plan)) == 1
     assert "ReusedExchange" in plan
     assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python"))
 
+    films, rows_read = read_films(spark, small_data), spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda title: rows_read.add(1) or title, "string", useArrow=False)
+    counted = films.withColumn("title", counting("title"))
+    monkeypatch.setattr(f"{query.__module__}.read_films", lambda *_: counted)
+    query(spark, small_data).collect()
+    assert rows_read.value == films.count()
+
 
 def test_top_films_are_cut_before_the_shuffle_from_four_columns(spark, small_data):
     plan = final_plan(rankings.top_movies_per_year(spark, small_data))
