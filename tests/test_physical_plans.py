@@ -34,7 +34,8 @@ def test_cleaning_reads_the_films_once_whatever_follows(spark, small_data, monke
     counted = films.withColumn("title", counting("title"))
     monkeypatch.setattr(f"{query.__module__}.read_films", lambda *_: counted)
     query(spark, small_data).collect()
-    assert rows_read.value == films.count()
+    # Incomplete rows are dropped at the scan, before their title is looked at.
+    assert rows_read.value == films.dropna(subset=["imdb_rating", "length"]).count()
 
 
 def test_top_films_are_cut_before_the_shuffle_from_four_columns(spark, small_data):
