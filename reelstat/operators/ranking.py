@@ -90,6 +90,21 @@ def number_rows(
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias(rank))
 
 
+def running_totals(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], amount: str, name: str
+) -> DataFrame:
+    """The sum of ``amount`` through each row of its group, by slices as in ``number_rows``."""
+    ordered = staged(_with_serial(_sorted_by_range(df, [*groups, *order])))
+    slices = ordered.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_sum")
+    offsets = checkpointed(slices.select(*groups, "_slice", earlier.alias("_offset")))
+    in_slice = F.sum(amount).over(Window.partitionBy(*groups, "_slice").orderBy("_serial"))
+    # Left to the window, slices would be hashed, and several would share a task.
+    summed = ordered.repartitionById(_slice_count(df), "_slice").withColumn("_sum", in_slice)
+    placed = join_lookup(summed, offsets, [*groups, "_slice"])
+    return placed.select(*df.columns, (F.col("_sum") + F.col("_offset")).alias(name))
+
+
 def number_in_order(df: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     """Sort the whole table and number it from 1. The result stays sorted across its partitions."""
     return number_as_is(_sorted_by_range(df, order), rank)
@@ -115,16 +130,19 @@ def _sorted_by_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The sort samples its boundaries anew on every run, so it must be stored before it is counted.
     """
-    # Named outright, because Spark would merge slices by compressed size, which copies hardly have.
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *order, "_origin")
+        .repartitionByRange(_slice_count(df), *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
     )
 
 
+def _slice_count(df: DataFrame) -> int:
+    # Named outright, because Spark would merge slices by compressed size, which copies hardly have.
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_serial(df: DataFrame) -> DataFrame:
     """Each row with the ``_slice`` it is in and a ``_serial`` that counts up within the slice."""
     place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

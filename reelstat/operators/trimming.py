@@ -1,8 +1,9 @@
 """The quartile rule repeated until it removes nothing.
 
-What is left of a column after any round is a run of its sorted values. The values are therefore
-sorted, numbered and stored once. A round then reads the four values around its quartiles and counts
-the ones it removes, and Parquet statistics let it skip the rest of the table.
+What is left of a column after any round is a run of its sorted values. The distinct values are
+therefore counted, sorted and stored once, each with the first and last place that it takes. A round
+then reads the four values around its quartiles and counts the ones it removes, and Parquet
+statistics let it skip the rest of the table.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.operators.outliers import FENCE_IQRS, QUARTILES
-from reelstat.operators.ranking import number_rows
+from reelstat.operators.ranking import running_totals
 from reelstat.scratch import staged
 
 ROUND_SCHEMA = "measure string, round_no int, n bigint, q1 double, q3 double, removed bigint"
@@ -38,8 +39,10 @@ def trim_rounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim each column on its own and report every round, down to the one that removes nothing."""
     numbers = F.array(*(F.col(column).cast("double") for column in columns))
     values = df.select(F.posexplode(numbers).alias("measure", "value")).dropna()
-    ranked = staged(number_rows(values, ["measure"], [F.asc("value")], "place"))
-    sizes = ranked.groupBy("measure").count().collect()
+    counts = staged(values.groupBy("measure", "value").count())
+    placed = running_totals(counts, ["measure"], [F.asc("value")], "count", "last")
+    ranked = staged(placed.withColumn("first", F.col("last") - F.col("count") + 1))
+    sizes = ranked.groupBy("measure").sum("count").collect()
     runs = {measure: _Run(1, n) for measure, n in sizes}
 
     rounds = []
@@ -60,14 +63,17 @@ def trim_rounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _quartiles(ranked: DataFrame, runs: Mapping[int, _Run]) -> dict[int, list[float]]:
     around = _any(
-        (F.col("measure") == measure) & F.col("place").between(math.floor(at), math.ceil(at))
+        _at_places(measure, math.floor(at), math.ceil(at))
         for measure, run in runs.items()
         for at in run.quartile_places()
     )
-    found = {(row.measure, row.place): row.value for row in ranked.where(around).collect()}
+    found = ranked.where(around).collect()
+
+    def value(measure: int, place: int) -> float:
+        return next(r.value for r in found if r.measure == measure and r.first <= place <= r.last)
 
     def interpolated(measure: int, at: float) -> float:
-        lower, upper = found[measure, math.floor(at)], found[measure, math.ceil(at)]
+        lower, upper = value(measure, math.floor(at)), value(measure, math.ceil(at))
         return lower + (upper - lower) * (at % 1)
 
     return {m: [interpolated(m, at) for at in run.quartile_places()] for m, run in runs.items()}
@@ -81,15 +87,18 @@ def _outlier_counts(
     for measure, run in runs.items():
         q1, q3 = quartiles[measure]
         reach = (q3 - q1) * FENCE_IQRS
-        in_run = F.col("place").between(run.first, run.first + run.n - 1)
-        left = (F.col("measure") == measure) & in_run
+        left = _at_places(measure, run.first, run.first + run.n - 1)
         too_low.append(left & (F.col("value") < q1 - reach))
         too_high.append(left & (F.col("value") > q3 + reach))
     below, above = _any(too_low), _any(too_high)
-    outliers = ranked.where(below | above).groupBy("measure")
-    counts = outliers.agg(F.count_if(below), F.count_if(above)).collect()
+    sides = (F.sum(F.when(side, F.col("count")).otherwise(0)) for side in (below, above))
+    counts = ranked.where(below | above).groupBy("measure").agg(*sides).collect()
     return {measure: (low, high) for measure, low, high in counts}
 
 
+def _at_places(measure: int, first: int, last: int) -> Column:
+    return (F.col("measure") == measure) & (F.col("last") >= first) & (F.col("first") <= last)
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)

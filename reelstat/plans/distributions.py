@@ -115,5 +115,5 @@ def yearly_gross_outliers(clean: DataFrame) -> DataFrame:
 
 def outlier_trim_rounds(films: DataFrame) -> DataFrame:
     """What repeating the outlier rule on length and on gross would remove, round by round."""
-    values = staged(distinct_films(films).select("length", gross().alias("gross")))
+    values = distinct_films(films).select("length", gross().alias("gross"))
     return trim_rounds(values, values.columns)

@@ -15,7 +15,13 @@ from reelstat.operators.correlation import correlations
 from reelstat.operators.duplicates import repeated_rows
 from reelstat.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from reelstat.operators.profile import profile
-from reelstat.operators.ranking import contenders, number_rows, top_distinct_rows, top_per_group
+from reelstat.operators.ranking import (
+    contenders,
+    number_rows,
+    running_totals,
+    top_distinct_rows,
+    top_per_group,
+)
 from reelstat.queries.rankings import sort_rows
 from reelstat.queries.sql_parts import EXACT_GROSS
 from reelstat.sources.tables import read_films
@@ -46,6 +52,13 @@ def test_numbering_equals_a_window_but_splits_the_hot_group(skewed):
     assert largest_partition(numbered) < ROWS / 4
 
 
+def test_running_totals_carry_over_from_slice_to_slice(skewed):
+    rows, order = skewed.fillna({"score": 0}), [F.asc("score")]
+    window = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    expected = rows_of(rows.withColumn("total", F.sum("score").over(window)))
+    assert_same_rows(running_totals(rows, ["key"], order, "score", "total"), expected)
+
+
 def test_long_top_lists_are_the_same_as_short_ones(skewed, setting):
     order = [F.asc_nulls_last("score")]
     expected = rows_of(top_per_group(skewed, ["key"], order, 30, "place"))
