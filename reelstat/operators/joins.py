@@ -11,6 +11,8 @@ ROW_OVERHEAD_BYTES = 48
 
 # A key is hot when it holds this share of the rows, so at most 1,000 keys are.
 HOT_SHARE = 0.001
+# Fewer sampled rows than this say nothing about a key's share.
+HOT_EVIDENCE = 5
 
 
 def join_lookup(
@@ -28,18 +30,30 @@ def join_lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup join cannot be of type {how!r}.")
-    added = [c for c in lookup.columns if c not in keys] if how in ("inner", "left") else []
     if lookup_bytes is None:
         lookup_bytes = size_in_bytes(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return _join(rows, lookup, keys, how, broadcast=lookup_bytes <= limit)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a lookup that grows with the rows, and so is not worth measuring."""
+    return _join(rows, lookup, keys, how, broadcast=False)
 
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, broadcast: bool
+) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup join cannot be of type {how!r}.")
+    added = [c for c in lookup.columns if c not in keys] if how in ("inner", "left") else []
     renamed = {key: f"_lookup_{key}" for key in keys}
     right = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     right = right.withColumnsRenamed(renamed)
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if lookup_bytes <= limit:
+    if broadcast:
         joined = rows.join(F.broadcast(right), matches, how)
     else:
         left, right = _salt_hot_keys(rows, F.xxhash64(*keys), right, F.xxhash64(*renamed.values()))
@@ -82,5 +96,5 @@ def _hot_hashes(hashes: DataFrame) -> list[int]:
     """The hot keys according to a sample. They decide how work is shared, never the result."""
     counts = hashes.sample(fraction=0.01, seed=0).groupBy("hash").count()
     total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") >= total * HOT_SHARE)
+    hot = counts.where(F.col("count") >= F.greatest(total * HOT_SHARE, F.lit(HOT_EVIDENCE)))
     return [row.hash for row in hot.orderBy(F.desc("count")).take(round(1 / HOT_SHARE))]

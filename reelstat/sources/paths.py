@@ -16,6 +16,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def write_new_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, path = _resolve(spark, file)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create ``folder``, which must not exist yet, for as long as the application runs."""
     file_system, path = _make_new(spark, folder)
