@@ -1,0 +1,111 @@
+"""Running NumPy code on the executors, a bounded amount of data at a time."""
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from reelstat.llm.documents import or_empty
+from reelstat.scratch import new_folder
+from reelstat.sources.paths import write_new_file
+
+SLICE_BYTES = 2 << 20
+
+_contexts_with_library = weakref.WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on all present and future executors."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package = Path(__file__).resolve().parents[1]
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        file = f"{new_folder(spark, 'library')}/{package.name}-sources.zip"
+        write_new_file(spark, file, content.getvalue())
+        spark.sparkContext.addPyFile(file)
+    _contexts_with_library.add(spark.sparkContext)
+
+
+def map_texts(
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str, text: Column, *others
+) -> Column:
+    """Apply ``function`` to Arrow arrays of about ``SLICE_BYTES`` of whole texts.
+
+    It never sees null, which becomes empty, or invalid UTF-8, which becomes U+FFFD. Further
+    columns are passed along in slices of the same rows.
+    """
+    ship_library(spark)
+
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = row_slices(flat_bytes(columns[0])[1], SLICE_BYTES)
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+
+    # Unless it is marked so, the optimizer repeats the call wherever its result is used.
+    once = F.arrow_udf(in_slices, result_type).asNondeterministic()
+    return once(F.make_valid_utf8(or_empty(text)), *others)
+
+
+def row_slices(offsets: np.ndarray, size: int) -> list[slice]:
+    """Cut rows with these offsets into runs that exceed ``size`` by one row at most."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(offsets) - 1])]
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of text or binary values end to end, and the offset of each and of the end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``flat_bytes``. It does not copy the bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where runs of these lengths start when laid end to end, and where the last one ends."""
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on within each of the runs of these lengths."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    starts = np.ones(len(values) + 1, bool)
+    starts[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(starts)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``key`` into tables of about ``rows`` rows that split no group."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count > rows:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            groups = run_offsets(table[key].to_numpy())
+            *complete, last = row_slices(groups, rows)
+            yield from (table[groups[part.start] : groups[part.stop]] for part in complete)
+            rest = table[groups[last.start] :]
+            waiting, count = rest.to_batches(), rest.num_rows
+    if count:
+        yield pa.Table.from_batches(waiting).combine_chunks()
