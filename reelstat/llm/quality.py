@@ -42,7 +42,7 @@ STATISTICS = (
     "distinct_lines",
     "finished_lines",
 )
-_MEMBERS = np.array([[byte in kind for byte in range(256)] for kind in BYTE_CLASSES.values()], float)
+_MEMBERS = np.array([np.isin(range(256), list(kind)) for kind in BYTE_CLASSES.values()], float)
 
 
 def train_quality_model(

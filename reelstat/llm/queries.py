@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from reelstat.llm.boosting import Forest
 from reelstat.llm.bpe import decode_ids, encode_texts
 from reelstat.llm.decontamination import benchmark_overlap
+from reelstat.llm.neighbours import build_index, nearest_neighbours
+from reelstat.llm.pii import replace_personal_data
 from reelstat.llm.quality import ACCEPT_FROM, score_quality, train_quality_model
 from reelstat.llm.simhash import near_duplicate_groups
+from reelstat.llm.substring_dedup import remove_repeated_substrings
 from reelstat.llm.tables import read_table
 from reelstat.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule
 from reelstat.llm.vocabulary import load_vocabulary
 
+SURROGATE_KEY_SETTING = "spark.reelstat.surrogates.secret"
+QUERY_EVERY = 100
 SITE_RULES = (
     site_rule(ALLOW, "com", "/"),
     site_rule(BLOCK, "example.com", "/en/"),
@@ -128,6 +133,13 @@ def token_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_index(embeddings), queries, k=10)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with ``quality_model``, and say which ones it was not trained on."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
@@ -145,3 +157,30 @@ def quality_model(spark: SparkSession, data_dir: str) -> Forest:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and what was replaced in it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark), report="replaced").select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, so set your own for real data."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "reelstat")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes seen earlier, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

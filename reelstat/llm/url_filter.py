@@ -75,9 +75,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
 
     host = ascii_lower(F.regexp_extract(or_empty("url"), URL_PARTS, 1))
     path = F.regexp_extract(or_empty("url"), URL_PARTS, 2)
-    outcome = map_texts(spark, judge, "rule string, verdict string", F.concat(host, path))
-    return pages.withColumns(
-        {"host": host, "path": path, "rule": outcome["rule"], "verdict": outcome["verdict"]}
+    outcome = map_texts(spark, judge, "rule string, verdict string", F.concat("host", "path"))
+    return (
+        pages.withColumns({"host": host, "path": path})
+        .withColumn("rule", outcome)
+        .withColumns({"rule": F.col("rule.rule"), "verdict": F.col("rule.verdict")})
     )
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     specials = {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
     tokens = {n: token.encode("latin-1") for n, token in spelled.items() if n not in specials}
     never_joined = np.ones(1 << 16, bool)
-    never_joined[[a << 8 | b for token in tokens.values() for a, b in zip(token, token[1:])]] = False
+    never_joined[[a << 8 | b for token in tokens.values() for a, b in pairwise(token)]] = False
 
     pairs = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
     merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
