@@ -15,16 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.pretokens import code_points, pretoken_starts
+from reelstat.llm.text_batches import SLICE_BYTES, binary_array, flat_bytes, map_texts, offsets_of
 from reelstat.llm.vocabulary import Vocabulary
-from reelstat.llm.workers import (
-    SLICE_BYTES,
-    binary_array,
-    flat_bytes,
-    map_texts,
-    offsets_of,
-    row_slices,
-    ship_library,
-)
+from reelstat.workers import row_slices, ship_library
 
 _NO_MERGE = np.iinfo(np.uint32).max
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios
-from reelstat.llm.workers import ship_library
 from reelstat.scratch import staged
+from reelstat.workers import ship_library
 
 SAMPLE_ROWS = 65_536
 SAMPLE_ROWS_PER_LIST = 4

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.boosting import Boosting, Forest, grow_forest
-from reelstat.llm.workers import map_texts
+from reelstat.llm.text_batches import map_texts
 
 MAX_TRAINING_ROWS = 30_000
 ACCEPT_FROM = 0.5

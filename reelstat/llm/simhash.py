@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from reelstat.llm.components import connected_components, unite
 from reelstat.llm.documents import document_key, keyed_rows, lower_words
 from reelstat.llm.golay import MAX_DISTANCE, fuzzy_keys
-from reelstat.llm.workers import run_offsets, ship_library, whole_groups
 from reelstat.operators.joins import join_lookup, join_salted
 from reelstat.scratch import staged
+from reelstat.workers import run_offsets, ship_library, whole_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 4

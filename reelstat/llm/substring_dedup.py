@@ -31,17 +31,10 @@ from pyspark.sql import functions as F
 from reelstat.llm.anchors import anchored_passages
 from reelstat.llm.collection_bwt import equal_windows
 from reelstat.llm.documents import or_empty
-from reelstat.llm.workers import (
-    SLICE_BYTES,
-    flat_bytes,
-    offsets_of,
-    row_slices,
-    run_offsets,
-    ship_library,
-    whole_groups,
-)
+from reelstat.llm.text_batches import SLICE_BYTES, flat_bytes, offsets_of
 from reelstat.operators.joins import join_lookup
 from reelstat.scratch import new_folder, staged
+from reelstat.workers import row_slices, run_offsets, ship_library, whole_groups
 
 MIN_BYTES = 100
 COLLECTION_PASSAGES = 2000

@@ -21,8 +21,14 @@ from reelstat.llm.bpe import encode_batch
 from reelstat.llm.documents import or_empty
 from reelstat.llm.pretokens import code_points, stable_starts
 from reelstat.llm.segment_tree import EMPTY_LEAF, Leaf, SegmentTree
+from reelstat.llm.text_batches import (
+    binary_array,
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    places_in_runs,
+)
 from reelstat.llm.vocabulary import Vocabulary
-from reelstat.llm.workers import binary_array, flat_bytes, map_texts, offsets_of, places_in_runs
 from reelstat.operators.joins import join_lookup
 from reelstat.scratch import staged
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.documents import ascii_lower, or_empty
-from reelstat.llm.workers import map_texts, offsets_of
+from reelstat.llm.text_batches import map_texts, offsets_of
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)"

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from reelstat.frames import local_frame
 from reelstat.llm import queries
 from reelstat.llm.bpe import decode_ids, encode_batch, encode_texts, fragment_offsets
+from reelstat.llm.text_batches import flat_bytes
 from reelstat.llm.vocabulary import load_vocabulary
-from reelstat.llm.workers import flat_bytes
 from tests.compare import assert_same_rows, final_plan, records
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 

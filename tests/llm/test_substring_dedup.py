@@ -15,7 +15,7 @@ from reelstat.llm import queries
 from reelstat.llm.anchors import anchored_passages
 from reelstat.llm.collection_bwt import UNEXTENDED, build_transform
 from reelstat.llm.substring_dedup import remove_repeated_substrings
-from reelstat.llm.workers import flat_bytes
+from reelstat.llm.text_batches import flat_bytes
 from tests.compare import assert_same_rows, final_plan, records
 from tests.llm.samples import AWKWARD_TEXTS, DOCUMENT, documents, prose, with_clashing_columns
 

@@ -2,7 +2,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelstat.llm.workers import binary_array, flat_bytes, offsets_of, row_slices, whole_groups
+from reelstat.llm.text_batches import binary_array, flat_bytes, offsets_of
+from reelstat.workers import row_slices, whole_groups
 
 
 @settings(deadline=None)
