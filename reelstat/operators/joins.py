@@ -50,7 +50,7 @@ def _join(
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     added = [c for c in lookup.columns if c not in keys] if how in ("inner", "left") else []
     renamed = {key: f"_lookup_{key}" for key in keys}
-    right = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    right = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     right = right.withColumnsRenamed(renamed)
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     if broadcast:
@@ -83,7 +83,7 @@ def _salt_hot_keys(
     The salt is the row's input partition, which a retried task reproduces whatever the row order.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_hashes(rows.select(row_hash.alias("hash")))
+    hot = hot_hashes(rows, row_hash)
     salt = F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(lookup_hash.isin(hot), salts - 1).otherwise(0)
     return (
@@ -92,9 +92,9 @@ def _salt_hot_keys(
     )
 
 
-def _hot_hashes(hashes: DataFrame) -> list[int]:
+def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hot keys according to a sample. They decide how work is shared, never the result."""
-    counts = hashes.sample(fraction=0.01, seed=0).groupBy("hash").count()
+    counts = rows.select(key_hash.alias("hash")).sample(0.01, seed=0).groupBy("hash").count()
     total = counts.agg(F.sum("count")).scalar()
     hot = counts.where(F.col("count") >= F.greatest(total * HOT_SHARE, F.lit(HOT_EVIDENCE)))
     return [row.hash for row in hot.orderBy(F.desc("count")).take(round(1 / HOT_SHARE))]
