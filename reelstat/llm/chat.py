@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.llm.documents import or_empty
+from reelstat.llm.documents import once, or_empty
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END_OF_TURN = "<s>", "[INST]", "[/INST]", "</s>"
 PART_SEPARATOR = "\n"
@@ -161,10 +161,16 @@ def parse_turns(formatted: Column) -> Column:
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
 
-    def cut(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+    def cut(wide: Column, span: Column) -> Column:
+        # The character before the span comes along, or a leading U+FEFF would pass for a mark.
+        piece = F.substr(wide, 4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+        return unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
 
-    return F.array_join(F.transform(loss_spans, cut), "")
+    def cut_all(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: cut(wide, span)), "")
+
+    # At four bytes a character, a span is found without reading the text before it.
+    return once(F.encode(formatted, "UTF-32"), cut_all)
 
 
 def escape(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Column expressions and joins for tables with a ``doc_id`` and a ``text``."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value only once however often it is used."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelstat.llm.documents import once
 from reelstat.llm.entities import (
     ALL_GIVEN_NAMES,
     GENDERED_ENDINGS,
@@ -120,22 +121,17 @@ def _halves(text: Column, pattern: str) -> tuple[Column, Column]:
     return F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, computing the value only once however often it is used."""
-    return F.transform(F.array(value), lambda known: use(known))[0]
-
-
 def _redraw(text: Column, seed: Column, alphabets: dict[str, str]) -> Column:
     def draw(character: Column, number: Column) -> Column:
         small = F.lower(character)
         pool = F.coalesce(*(F.when(small.rlike(kind), each) for kind, each in alphabets.items()))
-        drawn = _once(pool, lambda p: F.substr(p, F.pmod(number, F.length(p)) + 1, F.lit(1)))
+        drawn = once(pool, lambda p: F.substr(p, F.pmod(number, F.length(p)) + 1, F.lit(1)))
         return F.coalesce(drawn, character)
 
     def all_drawn(seed: Column) -> Column:
         return F.transform(F.split(text, ""), lambda c, place: draw(c, F.xxhash64(place, seed)))
 
-    return _cased_like(text, F.array_join(_once(seed, all_drawn), ""))
+    return _cased_like(text, F.array_join(once(seed, all_drawn), ""))
 
 
 def _cased_like(model: Column, text: Column) -> Column:
@@ -155,7 +151,7 @@ def _with_check_digit(digits: Column) -> Column:
         total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
         return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
-    return _once(digits, completed)
+    return once(digits, completed)
 
 
 def _ip_address(address: Column, seed: Column, extra: Column) -> Column:
@@ -177,4 +173,4 @@ def _ip_address(address: Column, seed: Column, extra: Column) -> Column:
 def _unless_ambiguous(family_name: Column) -> Column:
     """Null for a candidate that reads as a given name, or as another name's feminine form."""
     taken = f"^(?:{'|'.join(ALL_GIVEN_NAMES).lower()})$|..(?:{'|'.join(GENDERED_ENDINGS)})$"
-    return _once(family_name, lambda name: F.when(~name.rlike(taken), name))
+    return once(family_name, lambda name: F.when(~name.rlike(taken), name))

@@ -67,13 +67,14 @@ def test_incomplete_parts_get_defaults_and_a_visitor_can_be_changed(spark):
 
 def test_any_roles_and_texts_can_be_read_back(spark):
     chance = random.Random(0)
-    pieces = [*CONTROL_STRINGS, *(s[1:] for s in CONTROL_STRINGS), *"<[\\\\\n$ é🙂"]
+    pieces = [*CONTROL_STRINGS, *(s[1:] for s in CONTROL_STRINGS), *"<[\\\\\n$ é🙂\ufeff"]
 
     def text():
         return "".join(chance.choices(pieces, k=chance.randint(0, 8)))
 
     talks = [[(chance.choice(["assistant", text()]), text()) for _ in range(4)] for _ in range(300)]
     talks.append([("assistant", text or "") for text in [*AWKWARD_TEXTS, prose(1, 100_000)]])
+    talks.append([("assistant", f"Turn {number} of very many.") for number in range(30_000)])
     rows = [(n, at, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)]
     chance.shuffle(rows)
     assert read_back(spark, rows) == {
