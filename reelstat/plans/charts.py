@@ -18,6 +18,7 @@ from reelstat.plans.rating_models import MAIN_MODEL, RATING
 from reelstat.regression.formula import Formula
 from reelstat.regression.least_squares import solve
 from reelstat.regression.moments import measure
+from reelstat.regression.reduction import system_of
 from reelstat.schema import FILM_COLUMNS
 
 # The genres of the trend chart, in legend order.
@@ -43,10 +44,10 @@ def correlation_bars(correlations: DataFrame) -> DataFrame:
 
 def trend_lines(points: DataFrame) -> DataFrame:
     """The rating's straight line on length alone and on rank alone; null where it is not unique."""
-    moments = measure(points, MAIN_MODEL.variables, weight="n")
+    moments = measure(points, MAIN_MODEL.variables, weight="n").stored()
     lines = []
     for predictor in MAIN_MODEL.predictors:
-        line = solve(moments, Formula(RATING, (predictor,)))
+        line = solve(system_of(moments, (predictor, RATING)), Formula(RATING, (predictor,)))
         intercept, slope = line.estimates if line.is_unique else (None, None)
         lines.append((predictor.column, line.n, slope, intercept))
     schema = "predictor string, n bigint, slope double, intercept double"

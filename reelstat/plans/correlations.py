@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.frames import local_frame
 from reelstat.operators.correlation import correlations
 from reelstat.plans.cleaning import GROSS
-from reelstat.regression.least_squares import UNEXPLAINED_SHARE
+from reelstat.regression.reduction import UNEXPLAINED_SHARE
 from reelstat.regression.significance import t_probability
 
 # The numeric predictors in report order, with the names that charts show.

@@ -19,10 +19,11 @@ from reelstat.plans.rating_models import (
     with_gross_billions,
     with_residuals,
 )
-from reelstat.regression.formula import INTERCEPT, Formula, Number
+from reelstat.regression.formula import Formula, Number
 from reelstat.regression.least_squares import Fit, ratio, solve
 from reelstat.regression.model import LinearModel
-from reelstat.regression.moments import Moments, measure
+from reelstat.regression.moments import measure
+from reelstat.regression.reduction import System, system_of
 
 TOLERANCES = tuple(tenths / 10 for tenths in range(1, 21))
 NUMERIC_PREDICTORS = (LENGTH, YEAR, GROSS_BILLIONS, RANK)
@@ -64,8 +65,8 @@ def variance_inflation(
     Pairwise correlations miss a predictor that only several others determine together. ``vif`` is
     null where they determine it entirely.
     """
-    moments = measure(with_gross_billions(clean), predictors)
-    fits = [solve(moments, Formula(p, tuple(o for o in predictors if o != p))) for p in predictors]
+    system = system_of(measure(with_gross_billions(clean), predictors), predictors)
+    fits = [solve(system, Formula(p, tuple(o for o in predictors if o != p))) for p in predictors]
     rows = [
         (fit.formula.target.column, fit.n, fit.r2, ratio(fit.total_squares, fit.residual_squares))
         for fit in fits
@@ -79,22 +80,22 @@ def influential_films(clean: DataFrame, places: int = 100) -> DataFrame:
 
     ``clean`` is read twice. All its columns are shown, followed by the film's statistics.
     """
-    moments = measure(clean, MAIN_MODEL.variables).complete(MAIN_MODEL.variables)
-    fit = solve(moments, MAIN_MODEL)
+    system = system_of(measure(clean, MAIN_MODEL.variables), MAIN_MODEL.variables)
+    fit = solve(system, MAIN_MODEL)
     scale = F.lit(fit.residual_variance).cast("double") * (fit.predictors + 1)
     residual, leverage = F.col("residual"), F.col("leverage")
     distance = F.try_divide(residual**2 * leverage, scale * (1 - leverage) ** 2)
     scored = (
         with_residuals(clean, fit.model)
-        .select(*clean.columns, "residual", _leverage(moments, fit.formula).alias("leverage"))
+        .select(*clean.columns, "residual", _leverage(system, fit.formula).alias("leverage"))
         .withColumn("cooks_distance", distance)
     )
     ranked = top_rows(scored, best_first("cooks_distance", *clean.columns), places, "rank_no")
     return ranked.dropna(subset="cooks_distance")
 
 
-def _leverage(moments: Moments, formula: Formula) -> Column:
-    terms = [INTERCEPT, *(predictor.term for predictor in formula.predictors)]
+def _leverage(system: System, formula: Formula) -> Column:
+    factor = system.overall[:, :-1]
     inputs = [F.lit(1.0), *(predictor.centered() for predictor in formula.predictors)]
-    inverse = np.linalg.pinv(moments.products(terms, terms), hermitian=True)
+    inverse = np.linalg.pinv(factor.T @ factor, hermitian=True)
     return sum(inputs[i] * inputs[j] * float(weight) for (i, j), weight in np.ndenumerate(inverse))

@@ -56,7 +56,18 @@ def coefficient_table(spark: SparkSession, fitted: Fit) -> DataFrame:
         (c.name, fitted.n, c.estimate, c.std_error, c.t_value, p_value)
         for c, p_value in zip(fitted.coefficients, fitted.p_values())
     ]
-    return local_frame(spark, rows, COEFFICIENT_SCHEMA)
+    if fitted.absorbed is None:
+        return local_frame(spark, rows, COEFFICIENT_SCHEMA)
+    category, predictors = fitted.absorbed.category, fitted.formula.predictors
+    levels = fitted.absorbed.table(fitted.residual_degrees).where("NOT is_baseline")
+    name = F.concat(F.lit(f"{category}="), "level")
+    later_terms = [p.term for p in predictors[predictors.index(Category(category)) :]]
+    place = sum(coefficient.term not in later_terms for coefficient in fitted.coefficients)
+    return (
+        local_frame(spark, rows[:place], COEFFICIENT_SCHEMA)
+        .union(levels.select(name, F.lit(fitted.n), "estimate", "std_error", "t_value", "p_value"))
+        .union(local_frame(spark, rows[place:], COEFFICIENT_SCHEMA))
+    )
 
 
 def fit_summary(spark: SparkSession, fitted: Fit) -> DataFrame:

@@ -23,13 +23,13 @@ GROUP BY studio
 """
 
 # The mean is cut to thousandths and then rounded. Dividing outright would round it twice. A rating
-# too large to have decimals makes the mean a floating one instead of failing the report.
+# or mean too large for a decimal is rounded from the floating sum instead of failing the report.
 HEADQUARTERS_SQL = """
 SELECT s.headquarters AS studio_hq,
        SUM(r.titled_films) AS total_films,
-       CASE WHEN MAX(r.largest) < 1e15
+       CASE WHEN MAX(r.largest) < 1e22 AND ABS(SUM(r.floating_sum)) < 1e15 * SUM(r.rated_films)
             THEN DOUBLE(ROUND((SUM(r.exact_sum) DIV (SUM(r.rated_films) * 0.001)) * 0.001, 2))
-            ELSE TRY_DIVIDE(SUM(r.floating_sum), SUM(r.rated_films))
+            ELSE ROUND(TRY_DIVIDE(SUM(r.floating_sum), SUM(r.rated_films)), 2)
        END AS avg_imdb_rating,
        MIN(s.founded_year) AS oldest_studio_founded
 FROM {studio_ratings} AS r

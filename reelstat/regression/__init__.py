@@ -1,6 +1,8 @@
 """Linear models fitted from sums that Spark gathers in one pass.
 
 MLlib's linear regression cannot leave out a term that others determine, and it reads the table
-again for every model. Here one aggregation (``moments``) serves any number of formulas and folds,
-and only the small system of equations is solved outside Spark. Scoring is a column expression.
+again for every model. Here one aggregation (``moments``) serves any number of formulas and folds.
+The executors eliminate the category with the most levels (``reduction``), only the narrow system
+that remains is collected, and that category's effects stay a DataFrame. Scoring is a join and a
+column expression.
 """

@@ -1,7 +1,9 @@
 """How far predictions are from the truth, in sample and on rows left out of the fit."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from reelstat.frames import local_frame
 from reelstat.regression.formula import Formula, Variable
 from reelstat.regression.least_squares import Fit, solve
 from reelstat.regression.model import predict_each
-from reelstat.regression.moments import measure
+from reelstat.regression.moments import Moments, measure
+from reelstat.regression.reduction import systems_without
 
 FIT_SCHEMA = "n bigint, predictors int, r2 double, adj_r2 double, f_stat double, p_value double"
 
@@ -46,8 +49,7 @@ def compare(df: DataFrame, formulas: Mapping[str, Formula]) -> DataFrame:
 
     One pass over ``df`` fits all the models and a second scores them all.
     """
-    moments = measure(df, _variables(formulas))
-    fits = {name: [solve(moments, formula)] for name, formula in formulas.items()}
+    fits = _fit_all(measure(df, _variables(formulas)), formulas, [None])
     rows = [(name, *fit_statistics(fit)) for name, (fit,) in fits.items()]
     summary = local_frame(df.sparkSession, rows, f"model string, {FIT_SCHEMA}")
     errors = _errors(df, fits, F.lit(0)).groupBy("model").agg(*error_measures("error"))
@@ -64,9 +66,7 @@ def validate(
     Errors are null unless the fit is unique, because otherwise they depend on which terms were left
     out. Any number of models and folds takes two passes over ``df``.
     """
-    moments = measure(df, _variables(formulas), fold=fold)
-    training_sets = [moments.without_fold(left_out) for left_out in range(test_folds)]
-    fits = {name: [solve(rows, f) for rows in training_sets] for name, f in formulas.items()}
+    fits = _fit_all(measure(df, _variables(formulas), fold=fold), formulas, range(test_folds))
     trained = local_frame(
         df.sparkSession,
         [(name, k, fit.n, fit.is_unique) for name in fits for k, fit in enumerate(fits[name])],
@@ -90,6 +90,21 @@ def validate(
     )
 
 
+def _fit_all(
+    moments: Moments, formulas: Mapping[str, Formula], left_out: Sequence[int | None]
+) -> dict[str, list[Fit]]:
+    """Each formula without each fold. Their jobs are small, so they run side by side."""
+    stored = moments.stored()
+
+    def fits(formula: Formula) -> list[Fit]:
+        return [solve(s, formula) for s in systems_without(stored, formula.variables, left_out)]
+
+    in_this_job = inheritable_thread_target(stored.table.sparkSession)
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(in_this_job(fits), f) for name, f in formulas.items()}
+    return {name: outcome.result() for name, outcome in running.items()}
+
+
 def _variables(formulas: Mapping[str, Formula]) -> list[Variable]:
     return [variable for formula in formulas.values() for variable in formula.variables]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.regression.formula import Formula
-from reelstat.regression.least_squares import UNEXPLAINED_SHARE
+from reelstat.regression.reduction import UNEXPLAINED_SHARE
 
 
 def fit_per_group(df: DataFrame, group: str, formula: Formula, min_rows: int) -> DataFrame:

@@ -3,18 +3,22 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import takewhile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelstat.regression.formula import INTERCEPT, Category, Formula, Number, Term, Variable
-from reelstat.regression.model import LinearModel
-from reelstat.regression.moments import Moments, measure
+from reelstat.regression.formula import INTERCEPT, Formula, Number, Term, Variable
+from reelstat.regression.model import LevelWeights, LinearModel
+from reelstat.regression.moments import Block, measure
+from reelstat.regression.reduction import Level, System, level_means, system_of
 from reelstat.regression.significance import f_probability, t_probability
 
-# A column of whose variation less than this share is left is determined by the ones before it.
-UNEXPLAINED_SHARE = 1e-11
+# What is left of a column is only rounding if it is this small next to what was subtracted.
+ROUNDING = 1e-12
+TEST_SCHEMA = "estimate double, std_error double, t_value double, p_value double"
 
 
 def ratio(numerator: float | None, denominator: float | None) -> float | None:
@@ -45,9 +49,80 @@ class Coefficient:
         return ratio(self.estimate, self.std_error)
 
 
+@dataclass(frozen=True)
+class Slopes:
+    """The solution of a narrow system: a value per column, and the inverse of their factor."""
+
+    columns: list[int]
+    values: np.ndarray
+    inverse: np.ndarray
+    target: int
+    variance: float | None
+
+    def unexplained(self, gaps: np.ndarray, spreads: np.ndarray) -> list[tuple]:
+        """For rows of differences in means: the target's part that is left, and its error."""
+        inputs = gaps[:, self.columns]
+        estimates = gaps[:, self.target] - inputs @ self.values
+        return self.with_errors(estimates, spreads + np.square(inputs @ self.inverse).sum(axis=1))
+
+    def with_errors(self, estimates: np.ndarray, spreads: np.ndarray) -> list[tuple]:
+        """Estimates with their standard errors, given their variances per residual variance."""
+        return [
+            (estimate, None if self.variance is None else math.sqrt(self.variance * spread))
+            for estimate, spread in zip(estimates.tolist(), spreads)
+        ]
+
+
+@dataclass(frozen=True)
+class LevelEffects:
+    """The coefficients of the absorbed category. They are computed on the executors when asked."""
+
+    system: System
+    slopes: Slopes
+    redundant: Sequence[str]
+
+    @property
+    def category(self) -> str:
+        return self.system.cells.layout.wide
+
+    def table(self, degrees: int = 0) -> DataFrame:
+        """Every ``level`` in order, whether it ``is_baseline``, and its test with ``degrees``."""
+        terms, fold, slopes = self.system.terms, self.system.left_out, self.slopes
+        baseline = self.system.factors.first_level
+        without_effect = {baseline.name, *self.redundant}
+
+        def describe(block: Block) -> dict:
+            block = block.without_fold(fold)
+            counts, means, _ = level_means(block, terms)
+            effects = slopes.unexplained(means - baseline.means, 1 / counts + 1 / baseline.n)
+            names = block.level_names.tolist()
+            effects = [(None, None) if n in without_effect else e for n, e in zip(names, effects)]
+            t_values = [ratio(*effect) for effect in effects]
+            return {
+                "level": pa.array(names, pa.string()),
+                "is_baseline": pa.array([name == baseline.name for name in names], pa.bool_()),
+                "estimate": pa.array([estimate for estimate, _ in effects], pa.float64()),
+                "std_error": pa.array([error for _, error in effects], pa.float64()),
+                "t_value": pa.array(t_values, pa.float64()),
+                "p_value": pa.array([t_probability(t, degrees) for t in t_values], pa.float64()),
+            }
+
+        schema = f"level string, is_baseline boolean, {TEST_SCHEMA}"
+        return self.system.cells.per_level(describe, schema, len(self.system.columns))
+
+    def weights(self) -> LevelWeights:
+        """What each level adds to a prediction."""
+        table = self.table().select("level", F.zeroifnull("estimate").alias("weight"))
+        factors = self.system.factors
+        return LevelWeights(self.category, table, factors.levels, factors.name_bytes)
+
+
 @dataclass(frozen=True)
 class Fit:
-    """A model fitted on ``n`` rows. Statistics that are undefined for it are None."""
+    """A model fitted on ``n`` rows. Statistics that are undefined for it are None.
+
+    The levels of its widest category are in ``absorbed``, and all other terms in ``coefficients``.
+    """
 
     formula: Formula
     n: int
@@ -55,21 +130,23 @@ class Fit:
     baselines: dict[str, str]
     residual_squares: float
     total_squares: float
+    absorbed: LevelEffects | None = None
 
     @property
     def estimates(self) -> list[float | None]:
-        """The intercept, then the other estimates in formula order."""
+        """The intercept, then the other ``coefficients`` in formula order."""
         return [coefficient.estimate for coefficient in self.coefficients]
 
     @property
     def is_unique(self) -> bool:
         """Whether every term could be estimated."""
-        return None not in self.estimates
+        return None not in self.estimates and not (self.absorbed and self.absorbed.redundant)
 
     @property
     def predictors(self) -> int:
         """The number of linearly independent terms besides the intercept."""
-        return sum(estimate is not None for estimate in self.estimates[1:])
+        levels = self.absorbed.system.factors.levels - 1 if self.absorbed else 0
+        return levels + sum(estimate is not None for estimate in self.estimates[1:])
 
     @property
     def residual_degrees(self) -> int:
@@ -109,110 +186,118 @@ class Fit:
             weights[Term(category)][level] = 0.0
         for coefficient in self.coefficients if self.n else ():
             weights[coefficient.term][coefficient.level] = coefficient.estimate or 0.0
-        return LinearModel(weights)
+        return LinearModel(weights, self.absorbed and self.absorbed.weights())
 
 
 def fit(df: DataFrame, formula: Formula, weight: str | None = None) -> Fit:
     """Fit one formula on the rows that have all its variables, each counted ``weight`` times."""
-    return solve(measure(df, formula.variables, weight), formula)
-
+    return solve(system_of(measure(df, formula.variables, weight), formula.variables), formula)
 
-def solve(moments: Moments, formula: Formula) -> Fit:
-    """Fit ``formula`` from moments that cover its variables, without reading the table again.
 
-    A category that comes first is absorbed: the other columns are centered within its levels, and
-    its effects follow from the level means (Frisch, Waugh and Lovell). It then costs time and
-    memory in proportion to its levels rather than to their square, so put the widest category
-    first.
-    """
-    moments = moments.complete(formula.variables)
-    n = moments.rows
-    if n == 0:
+def solve(system: System, formula: Formula) -> Fit:
+    """Fit ``formula`` from a system that covers its variables, without reading the table again."""
+    if system.n == 0:
         terms = [INTERCEPT, *(p.term for p in formula.predictors if isinstance(p, Number))]
         return Fit(formula, 0, tuple(Coefficient(term, None) for term in terms), {}, 0.0, 0.0)
 
-    first = formula.variables[0]
-    absorbed = first.column if isinstance(first, Category) else None
-    design = _CenteredDesign(moments, absorbed, formula.variables[1 if absorbed else 0 :])
-
-    kept, whitening = _independent_columns(design.scatter, design.thresholds)
-    explained = whitening @ design.scatter[kept, -1]
-    slopes = whitening.T @ explained
-    residual_squares = float(design.scatter[-1, -1] - explained @ explained)
-    if residual_squares <= UNEXPLAINED_SHARE * design.scatter[-1, -1]:
-        residual_squares = 0.0
-    variance = ratio(residual_squares, max(n - len(design.counts) - len(kept), 0))
-
-    def estimated(term: Term, level: str | None, value: float, spread: float) -> Coefficient:
-        std_error = None if variance is None else math.sqrt(variance * spread)
-        return Coefficient(term, level, float(value), std_error)
-
-    # Row 0 is the baseline's mean, which gives the intercept; the others are differences from it.
-    gaps = design.means - design.means[0]
-    gaps[0] = design.means[0] + design.origins
-    effects = gaps[:, -1] - gaps[:, kept] @ slopes
-    spreads = 1 / design.counts + np.square(gaps[:, kept] @ whitening.T).sum(axis=1)
-    spreads[1:] += 1 / design.counts[0]
-    names = [(INTERCEPT, None), *((first.term, level) for level in moments.levels(absorbed)[1:])]
-    coefficients = [estimated(*name, e, s) for name, e, s in zip(names, effects, spreads)]
-
-    found = dict(zip(kept, zip(slopes, np.square(whitening).sum(axis=0))))
-    for i in design.thresholds:
-        name = design.columns[i]
-        coefficients.append(estimated(*name, *found[i]) if i in found else Coefficient(*name))
-
-    baselines = {category: moments.levels(category)[0] for category in formula.categories}
-    return Fit(formula, n, tuple(coefficients), baselines, residual_squares, design.total_squares)
-
-
-class _CenteredDesign:
-    """Sums of products of the model columns around their means within each absorbed level.
-
-    The target is the last column. ``thresholds`` has, for each column that may enter the fit, the
-    sum of squares below which what is left of it is only rounding.
-    """
+    wide = system.cells.layout.wide
+    absorbs = wide in formula.categories
+    system, redundant = _without_redundant_levels(system, formula) if absorbs else (system, [])
+    factors, n = system.factors, system.n
+    columns = _columns(system, formula.predictors)
+    (target,) = system.occurring(formula.target.term)
+    basis = _Basis(system, absorbs, columns)
+    values, residuals = basis.explain(target)
+    residual_squares = float(residuals @ residuals)
+    degrees = max(n - len(basis.columns) - (factors.levels if absorbs else 1), 0)
+    slopes = Slopes(basis.columns, values, basis.inverse, target, ratio(residual_squares, degrees))
+
+    baseline = factors.first_level if absorbs else Level("", n, factors.sums / n)
+    origins = {v.term: v.origin for v in formula.variables if isinstance(v, Number)}
+    means = baseline.means + [origins.get(term, 0) for term, _ in system.columns]
+    (intercept,) = slopes.unexplained(means[None], 1 / baseline.n)
+    found = dict(zip(basis.columns, slopes.with_errors(values, np.square(basis.inverse).sum(1))))
+    narrow = [category for category in formula.categories if category != wide]
+    return Fit(
+        formula,
+        n,
+        coefficients=(
+            Coefficient(INTERCEPT, None, *intercept),
+            *(Coefficient(*system.columns[i], *found.get(i, ())) for i in columns),
+        ),
+        baselines={c: system.columns[system.occurring(Term(c))[0]][1] for c in narrow},
+        residual_squares=residual_squares,
+        total_squares=float(np.square(_Basis(system, False, []).explain(target)[1]).sum()),
+        absorbed=LevelEffects(system, slopes, redundant) if absorbs else None,
+    )
+
+
+def _columns(system: System, predictors: Sequence[Variable]) -> list[int]:
+    """The narrow columns of ``predictors`` in order, without baselines."""
+    return [i for p in predictors for i in system.occurring(p.term)[bool(p.term.category) :]]
+
+
+class _Basis:
+    """Those of some centered columns that earlier ones do not determine, made orthonormal."""
+
+    def __init__(self, system: System, within_levels: bool, candidates: Sequence[int]):
+        factor = system.factors.within if within_levels else system.overall
+        self._sizes = np.linalg.norm(factor, axis=0)
+        self._factor = factor if within_levels else factor[1:]
+        self._directions = np.zeros((len(candidates), len(self._factor)))
+        self._inverse = np.zeros((len(candidates), len(candidates)))
+        self.columns: list[int] = []
+        for column in candidates:
+            weights, rest = self.explain(column)
+            if length := np.linalg.norm(rest):
+                size = len(self.columns)
+                self._directions[size] = rest / length
+                self._inverse[: size + 1, size] = np.append(-weights, 1) / length
+                self.columns.append(column)
 
-    def __init__(self, moments: Moments, absorbed: str | None, variables: Sequence[Variable]):
-        terms = [variable.term for variable in variables]
-        self.columns = [(term, level) for term in terms for level in moments.levels(term.category)]
-        self.counts = moments.products([Term(absorbed)], [INTERCEPT])[:, 0]
-        sums = moments.products([Term(absorbed)], terms)
-        self.means = sums / self.counts[:, None]
-        self.scatter = moments.products(terms, terms) - sums.T @ self.means
-
-        # Numbers are centered level by level before they are added up, so that a huge value in one
-        # level does not drown the others, and a constant leaves exactly zero.
-        numbers = {self.columns.index((v.term, None)): v for v in variables if v.term.number}
-        varies = {i: moments.varies(number.column, absorbed) for i, number in numbers.items()}
-        for (i, a), (j, b) in product(numbers.items(), repeat=2):
-            raw = moments.products([Term(absorbed, a.column)], [b.term])[:, 0]
-            self.scatter[i, j] = (raw - sums[:, i] * self.means[:, j])[varies[i] & varies[j]].sum()
-
-        self.origins = np.zeros(len(self.columns))
-        self.origins[list(numbers)] = [number.origin for number in numbers.values()]
-        self.thresholds = {
-            i: UNEXPLAINED_SHARE * abs(self.scatter[i, i] if term.number else sums[:, i].sum())
-            for i, (term, level) in enumerate(self.columns[:-1])
-            if term.number or level != moments.levels(term.category)[0]
-        }
-
-        between = self.means[:, -1] - sums[:, -1].sum() / self.counts.sum()
-        total = self.scatter[-1, -1] + self.counts @ np.square(between)
-        self.total_squares = float(total) if moments.varies(variables[-1].column, None)[0] else 0.0
-
-
-def _independent_columns(
-    scatter: np.ndarray, thresholds: dict[int, float]
-) -> tuple[list[int], np.ndarray]:
-    """The columns that earlier ones do not determine, and the inverse of their Cholesky factor."""
-    kept: list[int] = []
-    inverse = np.zeros((len(thresholds), len(thresholds)))
-    for column, threshold in thresholds.items():
-        size = len(kept)
-        overlap = inverse[:size, :size] @ scatter[kept, column]
-        left = scatter[column, column] - overlap @ overlap
-        if left > threshold:
-            inverse[size, :size] = -(overlap @ inverse[:size, :size]) / math.sqrt(left)
-            inverse[size, size] = 1 / math.sqrt(left)
-            kept.append(column)
-    return kept, inverse[: len(kept), : len(kept)]
+    @property
+    def inverse(self) -> np.ndarray:
+        """The inverse of the triangular factor of ``columns``."""
+        return self._inverse[: len(self.columns), : len(self.columns)]
+
+    def explain(self, column: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of ``columns`` that best give ``column``, and the rest, zero if rounding."""
+        directions, rest, along = self._directions[: len(self.columns)], self._factor[:, column], 0
+        # The second sweep removes what rounding left behind in the first.
+        for _ in range(2):
+            step = directions @ rest
+            rest, along = rest - step @ directions, along + step
+        weights = self.inverse @ along
+        noise = ROUNDING * (self._sizes[column] + np.abs(weights) @ self._sizes[self.columns])
+        return weights, rest * (np.linalg.norm(rest) > noise)
+
+
+def _without_redundant_levels(system: System, formula: Formula) -> tuple[System, list[str]]:
+    """Count as baseline the levels of the wide category that terms before it determine.
+
+    Absorbing puts that category first, which would blame the earlier term instead. If a term is
+    constant within levels once still earlier ones are subtracted, the redundant level is the last
+    in which that constant differs from the baseline's.
+    """
+    wide, redundant = system.cells.layout.wide, []
+    earlier = _columns(system, list(takewhile(lambda p: p.column != wide, formula.predictors)))
+    needed = _Basis(system, False, earlier).columns
+    for column in sorted(set(needed) - set(_Basis(system, True, needed).columns), key=needed.index):
+        basis = _Basis(system, True, needed[: needed.index(column)])
+        weights, _ = basis.explain(column)
+        redundant += _last_differing_level(system, [*basis.columns, column], [*weights, -1])
+        system = system.with_baseline(redundant)
+    return system, redundant
+
+
+def _last_differing_level(system: System, columns: list[int], weights: list[float]) -> list[str]:
+    terms, fold, baseline = system.terms, system.left_out, system.factors.first_level.means[columns]
+
+    def describe(block: Block) -> dict:
+        block = block.without_fold(fold)
+        gaps = np.abs((level_means(block, terms)[1][:, columns] - baseline) @ weights)
+        return {"level": pa.array(block.level_names, pa.string()), "gap": gaps}
+
+    gaps = system.cells.per_level(describe, "level string, gap double", len(system.columns))
+    differing = gaps.where(F.col("gap") > gaps.agg(F.max("gap")).scalar() * 10 * ROUNDING)
+    return [row.level for row in differing.orderBy(F.desc("level")).take(1)]

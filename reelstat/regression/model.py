@@ -13,14 +13,28 @@ from reelstat.operators.joins import ROW_OVERHEAD_BYTES, join_lookup
 from reelstat.regression.formula import Category, Number, Term
 from reelstat.sources.batch_tables import SnapshotTable
 
-WEIGHT_SCHEMA = "category string, number string, level string, weight double"
+WEIGHT_SCHEMA = "category string, number string, level string, weight double, is_wide boolean"
+
+
+@dataclass(frozen=True)
+class LevelWeights:
+    """A table of ``level`` and ``weight`` for one category, and how large it is."""
+
+    category: str
+    table: DataFrame
+    levels: int
+    name_bytes: int
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each level of each term. A term without a category has the level ``None``."""
+    """A weight for each level of each term. A term without a category has the level ``None``.
+
+    The weights of the category with the most levels are in ``wide`` instead, and stay in Spark.
+    """
 
     weights: Mapping[Term, Mapping[str | None, float]]
+    wide: LevelWeights | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -49,24 +63,39 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights and levels as the folder's newest version, in one atomic step."""
         rows = [
-            (*term, level, weight)
+            (*term, level, weight, False)
             for term, by_level in self.weights.items()
             for level, weight in (by_level or {None: None}).items()
         ]
+        table = local_frame(spark, rows, WEIGHT_SCHEMA).coalesce(1)
+        if self.wide:
+            marks = {"category": F.lit(self.wide.category), "is_wide": F.lit(True)}
+            table = table.unionByName(self.wide.table.withColumns(marks), allowMissingColumns=True)
         versions = SnapshotTable(spark, folder, WEIGHT_SCHEMA)
-        versions.write(local_frame(spark, rows, WEIGHT_SCHEMA).coalesce(1), versions.next_batch())
+        versions.write(table, versions.next_batch())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         """The newest model that was saved in ``folder``."""
-        rows = SnapshotTable(spark, folder, WEIGHT_SCHEMA).read().collect()
+        stored = SnapshotTable(spark, folder, WEIGHT_SCHEMA).read()
+        rows = stored.where("is_wide IS NOT TRUE").collect()
         if not rows:
             raise FileNotFoundError(f"No model has been saved in {folder}.")
         weights = {Term(row.category, row.number): {} for row in rows}
         for row in rows:
             if row.weight is not None:
                 weights[Term(row.category, row.number)][row.level] = row.weight
-        return cls(weights)
+        wide = stored.where("is_wide")
+        sizes = F.max("category"), F.count("*"), F.sum(F.octet_length("level"))
+        category, *size = wide.agg(*sizes).first()
+        return cls(weights, category and LevelWeights(category, wide["level", "weight"], *size))
+
+    @classmethod
+    def pinned(cls, spark: SparkSession, folder: str, copy_folder: str) -> "LinearModel":
+        """The model in ``copy_folder``, to which the first call copies the newest in ``folder``."""
+        if not SnapshotTable(spark, copy_folder, WEIGHT_SCHEMA).batches():
+            cls.load(spark, folder).save(spark, copy_folder)
+        return cls.load(spark, copy_folder)
 
 
 def predict_each(
@@ -109,6 +138,11 @@ def _join_level_weights(
         for level in model.weights[next(iter(columns))]
     ]
     fields = ["_model int", f"`{category}` string", *(f"{c} double" for c in columns.values())]
-    size = sum(ROW_OVERHEAD_BYTES + 8 * len(row) + len(row[1].encode()) for row in rows)
+    row_bytes = ROW_OVERHEAD_BYTES + 8 * len(fields)
+    size = sum(row_bytes + len(row[1].encode()) for row in rows)
     weights = local_frame(df.sparkSession, rows, ", ".join(fields))
+    for index, wide in enumerate(model.wide for model in models):
+        if wide and wide.category == category:
+            weights = weights.union(wide.table.select(F.lit(index), "level", "weight"))
+            size += wide.levels * row_bytes + wide.name_bytes
     return join_lookup(df, weights, ["_model", category], "left", lookup_bytes=size)

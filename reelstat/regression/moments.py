@@ -1,12 +1,16 @@
-"""The one pass over the table that every least squares fit is computed from.
+"""The one pass over the table that every linear fit is computed from.
 
 Rows are reduced to cells of counts, sums and sums of products. A cell is one combination of levels,
 fold and pattern of missing values, so the number of cells does not grow with the number of rows and
-a popular level is reduced before the shuffle like any other. No indicator column is ever built.
+a popular level is reduced before the shuffle like any other. Cells with levels stay in Spark.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import combinations, combinations_with_replacement
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations_with_replacement
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,29 +18,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.regression.formula import INTERCEPT, Category, Number, Term, Variable
+from reelstat.regression.formula import Category, Number, Term, Variable
+from reelstat.scratch import checkpointed
+from reelstat.workers import run_offsets, ship_library, whole_groups
 
-# Checked before anything is collected or allocated: 400 MB of doubles.
-MAX_NUMBERS = 50_000_000
+# How many numbers a task expands at a time, and how many all tasks together return.
+NUMBERS_AT_ONCE = 4_000_000
+NUMBERS_RETURNED = 32_000_000
 
-
-class ModelTooWideError(ValueError):
-    """The categories have so many levels that they name rows rather than group them."""
+Summary = TypeVar("Summary")
 
 
 def measure(
     df: DataFrame, variables: Iterable[Variable], weight: str | None = None, fold: str | None = None
 ) -> "Moments":
-    """Gather the moments of ``variables``; each row counts ``weight`` times.
+    """The moments of ``variables``, as a lazy plan; each row counts ``weight`` times.
 
     ``fold`` names a column of small whole numbers by which rows can later be left out.
     """
     variables = tuple(dict.fromkeys(variables))
     numbers = [variable for variable in variables if isinstance(variable, Number)]
-    categories = [variable.column for variable in variables if isinstance(variable, Category)]
     missing = sum(v.is_missing().cast("bigint") * (1 << bit) for bit, v in enumerate(variables))
     rows = df.select(
-        *categories,
+        *_categories(variables),
         (F.col(fold) if fold else F.lit(0)).alias("_fold"),
         missing.alias("_missing"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
@@ -51,115 +55,204 @@ def measure(
         ),
         *(f"{extreme}(_x{i}) AS _{extreme}_{i}" for i in slots[1:] for extreme in ("min", "max")),
     ]
-    return Moments(variables, _collect_cells(rows, categories, statistics))
+    cells = rows.groupBy("_fold", "_missing", *_categories(variables))
+    return Moments(variables, cells.agg(*map(F.expr, statistics)))
 
 
-def _collect_cells(
-    rows: DataFrame, categories: Sequence[str], statistics: Sequence[str]
-) -> dict[frozenset[str], pa.Table]:
-    """Aggregate by each pair of categories.
+@dataclass(frozen=True)
+class Moments:
+    """The cells of all rows, whichever variables they lack."""
 
-    A product of two model columns involves at most two categories. Grouping by more of them at once
-    would multiply their levels and leave nearly as many cells as rows.
-    """
-    keys = ["_fold", "_missing", *categories]
-    aggregates = [F.expr(statistic) for statistic in statistics]
-    if len(categories) <= 2:
-        return {frozenset(categories): _collect(rows.groupBy(*keys).agg(*aggregates))}
-
-    pairs = list(combinations(categories, 2))
-    grouped = rows.groupingSets([["_fold", "_missing", *pair] for pair in pairs], *keys)
-    cells = _collect(grouped.agg(F.grouping_id().alias("_left_out"), *aggregates))
-    bits = {category: 1 << bit for bit, category in enumerate(reversed(categories))}
-    return {
-        frozenset(pair): cells.filter(
-            pc.equal(cells["_left_out"], sum(bits[c] for c in categories if c not in pair))
+    variables: tuple[Variable, ...]
+    table: DataFrame
+
+    def stored(self) -> "Moments":
+        """Compute the cells now, for several formulas to share. Without levels there are few."""
+        if _categories(self.variables):
+            return Moments(self.variables, checkpointed(self.table))
+        collected = self.table.sparkSession.createDataFrame(self.table.toArrow())
+        return Moments(self.variables, collected)
+
+    def complete(self, variables: Sequence[Variable], wide: str | None = None) -> "Cells":
+        """The cells, by these variables' levels, of the rows in which none of them is missing.
+
+        ``wide`` is the category whose levels stay in Spark, by default that which has the most.
+        """
+        needed = sum(1 << self.variables.index(variable) for variable in set(variables))
+        table, categories = self.table.where(f"_missing & {needed} = 0"), _categories(variables)
+        if categories != _categories(self.variables):
+            statistics = [c for c in table.columns if c.startswith(("_sum_", "_min_", "_max_"))]
+            merged = (F.expr(f"{c.split('_')[1]}({c}) AS {c}") for c in statistics)
+            table = table.groupBy("_fold", *categories).agg(*merged)
+        numbers = (None, *(v.column for v in self.variables if isinstance(v, Number)))
+        if len(categories) < 2:
+            return Cells(table, Layout(numbers, next(iter(categories), None), {None: [None]}))
+        table = checkpointed(table)
+        return Cells(table, Layout(numbers, *_wide_and_other_levels(table, categories, wide)))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The ``wide`` category, which has the most levels, and the ``levels`` of all others."""
+
+    numbers: Sequence[str | None]
+    wide: str | None
+    levels: Mapping[str | None, list]
+
+    def columns(self, terms: Iterable[Term]) -> list[tuple[Term, str | None]]:
+        """The narrow model columns that ``terms`` stand for, in order."""
+        return [(term, level) for term in terms for level in self.levels[term.category]]
+
+
+class Cells:
+    """Cells stored in order of the wide category, which tasks work through in blocks."""
+
+    def __init__(self, table: DataFrame, layout: Layout):
+        self.layout = layout
+        self._table = checkpointed(table.orderBy(layout.wide)) if layout.wide else table
+
+    def summarize(
+        self,
+        summary: Callable[["Block"], Summary],
+        merge: Callable[[Summary, Summary], Summary],
+        width: int,
+        matrices: int,
+    ) -> Summary | None:
+        """Merge all blocks' summaries, each of which holds ``matrices`` squares of ``width``."""
+        if not self.layout.wide:
+            return summary(Block(self._table.toArrow(), self.layout))
+        blocks = self._block_reader(width)
+
+        def summarize_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = map(summary, blocks(batches))
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+
+        tasks = self._table.coalesce(max(NUMBERS_RETURNED // (matrices * width**2), 1))
+        found = tasks.mapInArrow(summarize_task, "summary binary").collect()
+        return reduce(merge, (pickle.loads(row.summary) for row in found)) if found else None
+
+    def per_level(self, describe: Callable[["Block"], dict], schema: str, width: int) -> DataFrame:
+        """The columns that ``describe`` makes of each block, in order of the wide category."""
+        blocks = self._block_reader(width)
+        return self._table.mapInArrow(
+            lambda batches: (pa.record_batch(describe(block)) for block in blocks(batches)), schema
         )
-        for pair in pairs
-    }
 
+    def renamed(self, levels: Sequence[str], name: str) -> "Cells":
+        """The cells with some levels of the wide category counted as the level ``name``."""
+        wide = F.col(self.layout.wide)
+        level = F.when(wide.isin(list(levels)), name).otherwise(wide)
+        return Cells(self._table.withColumn(self.layout.wide, level), self.layout)
 
-def _collect(cells: DataFrame) -> pa.Table:
-    most = MAX_NUMBERS // len(cells.columns)
-    table = cells.limit(most + 1).toArrow()
-    if table.num_rows > most:
-        raise ModelTooWideError(f"The categories have more than {most:,} combinations of levels.")
-    return table.combine_chunks()
+    def _block_reader(self, width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator["Block"]]:
+        ship_library(self._table.sparkSession)
+        layout, rows = self.layout, max(NUMBERS_AT_ONCE // width, width)
+        return lambda batches: (Block(t, layout) for t in whole_groups(batches, layout.wide, rows))
 
 
-class Moments:
-    """Sums of products of model columns, over a set of rows that can still be narrowed."""
-
-    def __init__(self, variables: Sequence[Variable], cells: Mapping[frozenset[str], pa.Table]):
-        self._variables = variables
-        self._cells = cells
-        self._numbers = [None, *(v.column for v in variables if isinstance(v, Number))]
-        self._levels: dict[str | None, list] = {None: [None]}
-        self._codes: dict[tuple[frozenset[str], str], np.ndarray] = {}
-
-    def complete(self, variables: Iterable[Variable]) -> "Moments":
-        """The rows in which none of ``variables`` is missing."""
-        needed = sum(1 << self._variables.index(variable) for variable in set(variables))
-        return self._where(lambda cells: cells["_missing"].to_numpy() & needed == 0)
-
-    def without_fold(self, fold: int) -> "Moments":
-        """The rows of all other folds."""
-        return self._where(lambda cells: cells["_fold"].to_numpy() != fold)
-
-    def _where(self, keep: Callable[[pa.Table], np.ndarray]) -> "Moments":
-        narrowed = {pair: cells.filter(keep(cells)) for pair, cells in self._cells.items()}
-        return Moments(self._variables, narrowed)
-
-    @property
-    def rows(self) -> int:
-        """How many rows the sums cover."""
-        return int(self.products([INTERCEPT], [INTERCEPT])[0, 0])
-
-    def levels(self, category: str | None) -> list:
-        """The levels that occur, in code point order. No category has the one level ``None``."""
-        if category not in self._levels:
-            occurring = pc.unique(self._cells[self._pair(category)][category])
-            self._levels[category] = sorted(occurring.to_pylist())
-        return self._levels[category]
-
-    def products(
-        self, left: Sequence[Term], right: Sequence[Term], fold: int | None = None
-    ) -> np.ndarray:
-        """The matrix ``A'B`` for the columns of two lists of terms, over all rows or one fold."""
-        height, width = (sum(len(self.levels(t.category)) for t in side) for side in (left, right))
-        if height * width > MAX_NUMBERS:
-            raise ModelTooWideError(f"The model needs a matrix of {height:,} by {width:,} terms.")
-        return np.block([[self._block(a, b, fold) for b in right] for a in left])
-
-    def varies(self, number: str, category: str | None) -> np.ndarray:
-        """For each level of ``category``, whether ``number`` takes more than one value there."""
-        pair, slot = self._pair(category), self._numbers.index(number)
-        cells, codes = self._cells[pair], self._level_codes(pair, category)
-        least = np.full(len(self.levels(category)), np.inf)
-        greatest = -least
-        np.minimum.at(least, codes, cells[f"_min_{slot}"].to_numpy())
-        np.maximum.at(greatest, codes, cells[f"_max_{slot}"].to_numpy())
-        return least < greatest
-
-    def _block(self, a: Term, b: Term, fold: int | None) -> np.ndarray:
-        pair = self._pair(a.category, b.category)
-        i, j = sorted(self._numbers.index(term.number) for term in (a, b))
-        sums = self._cells[pair][f"_sum_{i}_{j}"].to_numpy()
-        if fold is not None:
-            sums = np.where(self._cells[pair]["_fold"].to_numpy() == fold, sums, 0.0)
-        height, width = len(self.levels(a.category)), len(self.levels(b.category))
-        places = self._level_codes(pair, a.category) * width + self._level_codes(pair, b.category)
-        return np.bincount(places, sums, height * width).reshape(height, width)
-
-    def _pair(self, *categories: str | None) -> frozenset[str]:
-        return next(pair for pair in self._cells if pair >= set(categories) - {None})
-
-    def _level_codes(self, pair: frozenset[str], category: str | None) -> np.ndarray:
-        cells = self._cells[pair]
-        if category is None:
-            return np.zeros(cells.num_rows, np.int64)
-        if (pair, category) not in self._codes:
-            levels = pa.array(self.levels(category), cells[category].type)
-            codes = pc.index_in(cells[category], levels)
-            self._codes[pair, category] = codes.to_numpy().astype(np.int64)
-        return self._codes[pair, category]
+class Block:
+    """All cells of some levels of the wide category. Without one, all cells form one level."""
+
+    def __init__(self, cells: pa.Table, layout: Layout):
+        self._cells, self._layout = cells, layout
+        names = cells[layout.wide].to_numpy() if layout.wide else np.full(len(cells), "", object)
+        offsets = run_offsets(names)
+        self.first_cells = offsets[:-1]
+        self.level_names = names[self.first_cells]
+        self.level_of_cell = np.repeat(np.arange(len(self.first_cells)), np.diff(offsets))
+        self.counts = self._sum(None, None)
+
+    def in_fold(self, fold: int) -> "Block":
+        """The cells of one fold."""
+        return Block(self._cells.filter(self._cells["_fold"].to_numpy() == fold), self._layout)
+
+    def without_fold(self, fold: int | None) -> "Block":
+        """The cells of all other folds."""
+        return Block(self._cells.filter(self._cells["_fold"].to_numpy() != fold), self._layout)
+
+    def cell_means(self, terms: Sequence[Term]) -> np.ndarray:
+        """The mean of every model column in every cell. That of a constant is exact."""
+        parts = []
+        for term in terms:
+            codes, size = self._codes(term)
+            parts.append(np.zeros((len(codes), size)))
+            parts[-1][np.arange(len(codes)), codes] = self._mean(term.number)
+        return np.hstack(parts)
+
+    def scatter(self, numbers: Sequence[str]) -> np.ndarray:
+        """The sums of products of numbers around their cells' means.
+
+        Cells are centered before they are added up, so a huge value in one drowns no other.
+        """
+
+        def entry(a: str, b: str) -> float:
+            centered = self._sum(a, b) - self._sum(None, a) * self._mean(b)
+            return centered[self._varies(a) & self._varies(b)].sum()
+
+        return np.array([[entry(a, b) for b in numbers] for a in numbers])
+
+    def level_sums(self, terms: Sequence[Term]) -> np.ndarray:
+        """The sum of every model column in every level."""
+        levels = self.level_of_cell, len(self.level_names)
+        return np.hstack([_table(levels, self._codes(t), self._sum(None, t.number)) for t in terms])
+
+    def products(self, terms: Sequence[Term]) -> np.ndarray:
+        """The matrix ``X'X`` of the model columns."""
+        coded = [(self._codes(term), term.number) for term in terms]
+        return np.block([[_table(a, b, self._sum(x, y)) for b, y in coded] for a, x in coded])
+
+    def _sum(self, a: str | None, b: str | None) -> np.ndarray:
+        i, j = sorted(map(self._layout.numbers.index, (a, b)))
+        return self._cells[f"_sum_{i}_{j}"].to_numpy()
+
+    def _extreme(self, which: str, number: str) -> np.ndarray:
+        return self._cells[f"_{which}_{self._layout.numbers.index(number)}"].to_numpy()
+
+    def _varies(self, number: str) -> np.ndarray:
+        return self._extreme("min", number) < self._extreme("max", number)
+
+    def _mean(self, number: str | None) -> np.ndarray:
+        mean = self._sum(None, number) / self.counts
+        if number is None:
+            return mean
+        return np.where(self._varies(number), mean, self._extreme("min", number))
+
+    def _codes(self, term: Term) -> tuple[np.ndarray, int]:
+        """Which of a term's columns each cell lies in, and how many there are."""
+        if term.category is None:
+            return np.zeros(len(self._cells), np.int64), 1
+        column, levels = self._cells[term.category], self._layout.levels[term.category]
+        codes = pc.index_in(column, pa.array(levels, column.type))
+        return codes.to_numpy().astype(np.int64), len(levels)
+
+
+def _categories(variables: Iterable[Variable]) -> list[str]:
+    return [v.column for v in dict.fromkeys(variables) if isinstance(v, Category)]
+
+
+def _wide_and_other_levels(
+    cells: DataFrame, categories: Sequence[str], wide: str | None
+) -> tuple[str, dict]:
+    """Levels are counted before any is collected, and those of the wide category never are."""
+    sizes = cells.agg(*(F.approx_count_distinct(c).alias(c) for c in categories)).first()
+    wide = wide or max(categories, key=lambda category: sizes[category])
+    others = [category for category in categories if category != wide]
+    width = sum(sizes[category] for category in others)
+    if 16 * width**2 > _result_limit(cells):
+        raise MemoryError(
+            f"Besides {wide}, the categories have about {width:,} levels. Their equations need more"
+            " than spark.driver.maxResultSize allows."
+        )
+    levels = cells.agg(*map(F.collect_set, others)).first()
+    return wide, {None: [None], **dict(zip(others, map(sorted, levels)))}
+
+
+def _result_limit(df: DataFrame) -> float:
+    settings = df.sparkSession.sparkContext._jsc.getConf()
+    return settings.getSizeAsBytes("spark.driver.maxResultSize", "1g") or np.inf
+
+
+def _table(rows: tuple[np.ndarray, int], columns: tuple[np.ndarray, int], amounts) -> np.ndarray:
+    (row, height), (column, width) = rows, columns
+    return np.bincount(row * width + column, amounts, height * width).reshape(height, width)

@@ -6,14 +6,17 @@ partitioned.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelstat.regression.formula import INTERCEPT, Category, Formula, Term
-from reelstat.regression.model import LinearModel
-from reelstat.regression.moments import measure
+from reelstat.regression.model import LevelWeights, LinearModel
+from reelstat.regression.moments import Block, measure
+from reelstat.scratch import checkpointed
 
 # A penalty is the number of rows at which a level is trusted half way.
 PENALTIES = (3.0, 10.0, 30.0, 100.0, 1000.0)
@@ -22,33 +25,6 @@ PENALTIES = (3.0, 10.0, 30.0, 100.0, 1000.0)
 _SHARED_PENALTY = 1e-3
 
 
-@dataclass(frozen=True)
-class _Equations:
-    """Sums of the narrow columns per level of the wide category, and their products overall.
-
-    The first narrow column is the intercept and the last is the target.
-    """
-
-    sums: np.ndarray
-    products: np.ndarray
-
-    def __sub__(self, other: "_Equations") -> "_Equations":
-        return _Equations(self.sums - other.sums, self.products - other.products)
-
-    def solve(self, penalty: float, is_shrunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The effects of the wide category's levels, and the weights of the narrow columns."""
-        shrunk_means = self.sums / (self.sums[:, :1] + penalty)
-        reduced = self.products - self.sums.T @ shrunk_means
-        shrinkage = np.diag(np.where(is_shrunk, penalty, _SHARED_PENALTY))
-        weights = np.linalg.solve(reduced[:-1, :-1] + shrinkage, reduced[:-1, -1])
-        return shrunk_means[:, -1] - shrunk_means[:, :-1] @ weights, weights
-
-    def squared_error(self, effects: np.ndarray, weights: np.ndarray) -> float:
-        miss = np.append(weights, -1.0)
-        by_level = 2 * self.sums @ miss + self.sums[:, 0] * effects
-        return miss @ self.products @ miss + effects @ by_level
-
-
 def fit_ridge(
     df: DataFrame,
     formula: Formula,
@@ -67,21 +43,61 @@ def fit_ridge(
     if not isinstance(wide, Category) or any(p.term.number and p.origin for p in others):
         raise ValueError("Put a category first, and center the numbers instead of giving origins.")
     variables = [*formula.variables, *(Category(term.category) for term in interactions)]
-    moments = measure(df, variables, fold=fold).complete(variables)
-    narrow = [INTERCEPT, *(predictor.term for predictor in others), *interactions]
-    is_shrunk = np.array([bool(t.category) for t in narrow for _ in moments.levels(t.category)])
+    cells = measure(df, variables, fold=fold).complete(variables, wide=wide.column)
+    terms = [INTERCEPT, *(p.term for p in others), *interactions, formula.target.term]
+    *columns, _ = cells.layout.columns(terms)
+    width, weights = len(columns) + 1, {term: {} for term in (wide.term, *terms[:-1])}
+    equations = partial(_equations, terms, folds, penalties)
+    gathered = cells.summarize(equations, np.add, width, len(penalties) * (2 * len(folds) + 1))
+    if gathered is None:
+        shared = {term: {None: 0.0} for term in weights if not term.category}
+        return LinearModel(weights | shared | {INTERCEPT: {None: float(formula.target.origin)}})
+
+    def solution(reduced: np.ndarray, penalty: float) -> np.ndarray:
+        """The weights, and -1 for the target, so that a row times this is its error."""
+        shrinkage = np.diag([penalty if term.category else _SHARED_PENALTY for term, _ in columns])
+        return np.append(np.linalg.solve(reduced[:-1, :-1] + shrinkage, reduced[:-1, -1]), -1)
+
+    def held_out_error(choice: int) -> float:
+        misses = (solution(training, penalties[choice]) for training in gathered[choice, 1::2])
+        return sum(miss @ test @ miss for miss, test in zip(misses, gathered[choice, 2::2]))
+
+    best = min(range(len(penalties)), key=held_out_error)
+    miss = solution(gathered[best, 0], penalties[best])
+    for (term, level), weight in zip(columns, miss.tolist()):
+        weights[term][level] = weight
+    weights[INTERCEPT][None] += formula.target.origin
+
+    describe = partial(_effects, terms, penalties[best], miss)
+    effects = checkpointed(cells.per_level(describe, "level string, weight double", width))
+    size = effects.agg(F.count("*"), F.sum(F.octet_length("level"))).first()
+    return LinearModel(weights, LevelWeights(wide.column, effects, *size))
+
+
+def _equations(
+    terms: Sequence[Term], folds: Sequence[int], penalties: Sequence[float], block: Block
+) -> np.ndarray:
+    """A block's share of the narrow equations, with its levels' effects eliminated.
+
+    For each penalty: those of all rows, and then for each fold those of the other rows and the
+    quadratic form that gives the fold's squared error.
+    """
+    sums, products = block.level_sums(terms), block.products(terms)
+    matrices = [[products - sums.T @ _shrunk_means(sums, penalty)] for penalty in penalties]
+    for test in map(block.in_fold, folds):
+        test_sums, test_products = np.zeros_like(sums), test.products(terms)
+        test_sums[np.searchsorted(block.level_names, test.level_names)] = test.level_sums(terms)
+        for own, penalty in zip(matrices, penalties):
+            means = _shrunk_means(sums - test_sums, penalty)
+            own.append(products - test_products - (sums - test_sums).T @ means)
+            own.append(test_products + (test_sums[:, :1] * means - 2 * test_sums).T @ means)
+    return np.array(matrices)
 
-    def equations(only: int | None) -> _Equations:
-        terms = [*narrow, formula.target.term]
-        return _Equations(*(moments.products(side, terms, only) for side in ([wide.term], terms)))
 
-    everything, tests = equations(None), [equations(left_out) for left_out in folds]
+def _effects(terms: Sequence[Term], penalty: float, miss: np.ndarray, block: Block) -> dict:
+    weights = -_shrunk_means(block.level_sums(terms), penalty) @ miss
+    return {"level": pa.array(block.level_names, pa.string()), "weight": weights}
 
-    def held_out_error(penalty: float) -> float:
-        return sum(t.squared_error(*(everything - t).solve(penalty, is_shrunk)) for t in tests)
 
-    effects, weights = everything.solve(min(penalties, key=held_out_error), is_shrunk)
-    weights[0] += formula.target.origin
-    values = iter([*effects.tolist(), *weights.tolist()])
-    terms = [wide.term, *narrow]
-    return LinearModel({t: dict(zip(moments.levels(t.category), values)) for t in terms})
+def _shrunk_means(sums: np.ndarray, penalty: float) -> np.ndarray:
+    return sums / (sums[:, :1] + penalty)

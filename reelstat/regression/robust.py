@@ -9,14 +9,12 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.regression.formula import Formula
 from reelstat.scratch import cached
 
-MAX_STEPS = 1000
-
 # The search ends when the safe step would lower the mean loss by less than this.
 TOLERANCE = 1e-20
 
@@ -31,11 +29,12 @@ class RobustFit(NamedTuple):
 
 @dataclass(frozen=True)
 class _Position:
-    """The loss at some coefficients, with its downhill direction and curvature."""
+    """The loss at some coefficients, its fall on the way there, its slope and its curvature."""
 
     coefficients: np.ndarray
     n: int
     loss: float
+    fall: float
     downhill: np.ndarray
     near_curvature: np.ndarray
     far_curvature: np.ndarray
@@ -61,7 +60,7 @@ def fit_huber(
     )
     size = len(formula.predictors) + 1
     with cached(points):
-        start = _evaluate(points, np.zeros(size), threshold)
+        start = _evaluate(points, np.zeros(size), np.zeros(size), threshold)
         if start is None:
             return RobustFit(0, [None] * size, None)
         best = _descend(points, start, threshold)
@@ -72,33 +71,47 @@ def fit_huber(
 
 
 def _descend(points: DataFrame, here: _Position, threshold: float) -> _Position:
+    """Step downhill until the slope, which clipping bounds, is gone or doubles can do no better."""
     caution = 1e-2
-    for _ in range(MAX_STEPS):
-        if here.downhill @ here.step(1.0) <= TOLERANCE * max(here.loss, 1.0):
-            return here
-        there = _evaluate(points, here.coefficients + here.step(caution), threshold)
-        if caution == 1.0 or there.loss <= here.loss * (1 + 1e-12):
+    while here.downhill @ here.step(1.0) > TOLERANCE:
+        step = here.step(caution)
+        there = _evaluate(points, here.coefficients + step, step, threshold)
+        is_resolved = np.abs(step).max() > 4 * np.spacing(np.abs(here.coefficients).max())
+        if there.fall > 0 and is_resolved:
             here, caution = there, max(caution / 100, 1e-8)
+        elif caution == 1.0:
+            break
         else:
             caution = min(caution * 10, 1.0)
-    raise ArithmeticError(f"The robust fit did not converge in {MAX_STEPS} steps.")
+    return here
+
 
+def _evaluate(
+    points: DataFrame, coefficients: np.ndarray, step: np.ndarray, threshold: float
+) -> _Position | None:
+    def times_inputs(weights: np.ndarray) -> Column:
+        return sum(F.col("x")[i] * weight for i, weight in enumerate(weights.tolist()))
+
+    def clip(error: Column) -> Column:
+        return F.greatest(F.lit(-threshold), F.least(F.lit(threshold), error))
 
-def _evaluate(points: DataFrame, coefficients: np.ndarray, threshold: float) -> _Position | None:
     slots = range(len(coefficients))
-    error = F.col("y") - sum(F.col("x")[i] * float(coefficients[i]) for i in slots)
-    clipped = F.greatest(F.lit(-threshold), F.least(F.lit(threshold), error))
+    error, shift = F.col("y") - times_inputs(coefficients), times_inputs(step)
     far_weight = "if(e = clipped, 0, clipped / e)"
     measures = [
         "clipped * (e - clipped / 2)",
+        # The fall is taken row by row and never from two losses, which one huge error would swamp.
+        "(before * shift + (before - clipped) * (e - (before + clipped) / 2))",
         *(f"clipped * x[{i}]" for i in slots),
         *(f"if(e = clipped, x[{i}] * x[{j}], 0)" for i, j in product(slots, slots)),
         *(f"{far_weight} * x[{i}] * x[{j}]" for i, j in product(slots, slots)),
     ]
-    errors = points.withColumns({"e": error, "clipped": clipped})
+    errors = points.withColumns(
+        {"e": error, "shift": shift, "clipped": clip(error), "before": clip(error + shift)}
+    )
     n, *sums = errors.selectExpr("sum(w)", *(f"sum(w * {m})" for m in measures)).collect()[0]
     if not n:
         return None
-    (loss,), downhill, curvatures = np.split(np.array(sums) / n, [1, 1 + len(slots)])
+    (loss, fall), downhill, curvatures = np.split(np.array(sums) / n, [2, 2 + len(slots)])
     near, far = curvatures.reshape(2, len(slots), len(slots))
-    return _Position(coefficients, n, float(loss), downhill, near, far)
+    return _Position(coefficients, n, float(loss), float(fall), downhill, near, far)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from reelstat.regression.formula import Formula, Variable
 from reelstat.regression.least_squares import Fit, solve
 from reelstat.regression.moments import measure
+from reelstat.regression.reduction import system_of
 
 # Adjusted R squared values this close differ only by rounding.
 _TIE = 1e-12
@@ -38,12 +39,13 @@ class _Subsets:
 
     def __init__(self, df: DataFrame, formula: Formula):
         self._target = formula.target
-        self._moments = measure(df.dropna(subset=formula.columns), formula.variables)
+        moments = measure(df.dropna(subset=formula.columns), formula.variables)
+        self._system = system_of(moments, formula.variables)
 
     def fit(self, predictors: Iterable[Variable]) -> Fit:
-        # Order changes neither the residuals nor the rank, and the first category is the cheapest.
-        widest_first = sorted(predictors, key=lambda p: -len(self._moments.levels(p.term.category)))
-        return solve(self._moments, Formula(self._target, tuple(widest_first)))
+        # Order changes neither the residuals nor the rank, and this one needs no further job.
+        widest_first = sorted(predictors, key=lambda p: p.column != self._system.cells.layout.wide)
+        return solve(self._system, Formula(self._target, tuple(widest_first)))
 
 
 def term_tests(df: DataFrame, formula: Formula) -> list[TermTest]:

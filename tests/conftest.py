@@ -40,19 +40,43 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def collected_rows(spark, monkeypatch):
+    """How many rows each call brought out of Spark during the test."""
+    sizes, frame = [], type(spark.range(0))
+
+    def counting(method):
+        def counted(*args):
+            result = method(*args)
+            sizes.append(len(result))
+            return result
+
+        return counted
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, counting(getattr(frame, name)))
+    return sizes
+
+
 @pytest.fixture
 def database(spark):
     return scratch_database(spark)
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Degenerate and ill-conditioned fits, saved models and p-values."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,8 @@ def assert_matches_dense_fit(spark, df, formula):
         ("year", "2017 + length(studio)", FULL_MODEL),
         ("gross_billions", "0.1D", FULL_MODEL),
         ("length", "100 + length(main_genre)", GENRE_MODEL),
+        ("length", "if(main_genre = 'Drama', 90, 100)", GENRE_MODEL),
+        ("main_genre", "concat(studio, length % 3)", FULL_MODEL),
     ],
 )
 def test_terms_that_earlier_ones_determine_are_left_out(spark, films, column, value, formula):
@@ -101,20 +104,32 @@ def test_a_weight_counts_like_copies(films):
     assert once.estimates == pytest.approx(often.estimates)
 
 
-def test_tens_of_thousands_of_levels_fit_when_they_come_first(spark):
+@pytest.mark.parametrize("predictors", [(STUDIO, LENGTH), (LENGTH, GENRE, STUDIO)])
+def test_tens_of_thousands_of_levels_fit_wherever_they_come(spark, collected_rows, predictors):
     rows = spark.range(90_000).selectExpr(
         "CAST(id % 30000 AS STRING) AS studio",
+        "CAST(id % 7 AS STRING) AS main_genre",
         "CAST(90 + id * id % 61 AS INT) AS length",
         "id % 30000 % 7 + 0.02D * length AS imdb_rating",
     )
-    fitted = fit(rows, Formula(RATING, (STUDIO, LENGTH)))
-    assert fitted.predictors == 30_000
-    assert fitted.estimates[-1] == pytest.approx(0.02)
+    fitted = fit(rows, Formula(RATING, predictors))
+    assert fitted.predictors == 30_000 + 6 * (GENRE in predictors)
+    assert fitted.estimates[1] == pytest.approx(0.02)
+    assert fitted.model.predict(rows, "p").where("abs(p - imdb_rating) < 1e-9").count() == 90_000
+    assert max(collected_rows) < 20
 
 
-def test_the_size_of_a_model_is_checked_before_it_is_collected(films, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_NUMBERS", 100)
-    with pytest.raises(moments.ModelTooWideError):
+def test_a_fit_is_the_same_from_many_tasks_and_blocks(spark, films, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(moments, "NUMBERS_AT_ONCE", 1)
+    many_studios = films.withColumn("studio", F.expr("string(length % 30)"))
+    assert_matches_dense_fit(spark, many_studios, FULL_MODEL)
+
+
+def test_the_size_of_the_narrow_system_is_checked_before_any_level_is_collected(films, monkeypatch):
+    monkeypatch.setattr(moments, "_result_limit", lambda df: 100)
+    monkeypatch.setattr(F, "collect_set", lambda column: pytest.fail("Levels were collected."))
+    with pytest.raises(MemoryError, match="maxResultSize"):
         fit(films, FULL_MODEL)
 
 
@@ -180,6 +195,16 @@ def test_extreme_ratings_hardly_move_the_robust_fit(spark):
     assert fitted.estimates == pytest.approx([2.2, 0.02, 0.0], abs=0.04)
 
 
+def test_the_size_of_an_outlier_does_not_matter_to_the_robust_fit(spark, films):
+    def estimates(rating):
+        outlier = with_gross_billions(films_frame(spark, [Film(imdb_rating=rating)]))
+        return fit_huber(films.union(outlier).coalesce(2), MAIN_MODEL, threshold=1.0).estimates
+
+    moderate = estimates(100.0)
+    for rating in (1e17, 1e25):
+        assert estimates(rating) == pytest.approx(moderate, abs=1e-8)
+
+
 def test_the_robust_fit_finds_a_minimum_that_is_not_unique(spark):
     films = films_frame(spark, [Film(imdb_rating=0.0), Film(imdb_rating=4.0)])
     assert fit_huber(films, MAIN_MODEL, threshold=1.0).mean_loss == pytest.approx(1.5)
@@ -189,7 +214,10 @@ def test_the_newest_saved_model_is_loaded_unchanged(spark, films, tmp_path):
     for formula in (FULL_MODEL, GENRE_MODEL):
         model = fit(films, formula).model
         model.save(spark, str(tmp_path))
-        assert LinearModel.load(spark, str(tmp_path)) == model
+        loaded = LinearModel.load(spark, str(tmp_path))
+        assert loaded.weights == model.weights
+        assert replace(loaded.wide, table=None) == replace(model.wide, table=None)
+        assert_same_rows(loaded.wide.table, rows_of(model.wide.table), tolerance=0)
 
 
 def test_loading_from_an_empty_folder_fails(spark, tmp_path):

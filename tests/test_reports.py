@@ -21,6 +21,8 @@ def studio_list(spark):
         ([-7.1, -7.15], -7.13),
         ([7.005, 7.005, 7.004999], 7.0),
         ([1e300, 0.0], 5e299),
+        ([1e15, 7.0, -1e15], 2.33),
+        ([1e300, -1e300, 7.0], 2.33),
         ([None], None),
     ],
 )
