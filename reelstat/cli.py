@@ -3,17 +3,22 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.jobs.csv_load import import_table
+from reelstat.frames import local_frame
+from reelstat.jobs.ad_hoc import query_database
+from reelstat.jobs.csv_load import bulk_load, import_table
 from reelstat.jobs.exports import export_by_period, export_listing, publish
 from reelstat.jobs.feed_merge import FilmStore
+from reelstat.jobs.film_history import FilmHistory
 from reelstat.jobs.headquarters_report import run_headquarters_report
 from reelstat.jobs.incremental_load import ResumableLoad
 from reelstat.jobs.ranking_report import run_ranking_report
 from reelstat.jobs.rating_analysis import run_rating_analysis
 from reelstat.jobs.scoring import score_unrated, train_and_save
+from reelstat.jobs.validation import RULE_COUNT_TABLE, validate_films
 from reelstat.plans.model_choice import MODELS
 from reelstat.plans.rating_models import coefficient_table
 from reelstat.queries import all_queries
@@ -22,6 +27,7 @@ from reelstat.schema import FEED_SCHEMA, FILM_COLUMNS, FILM_SCHEMA, STUDIO_SCHEM
 from reelstat.session import build_session
 from reelstat.sources.csv_files import number_lines, read_lines
 from reelstat.sources.csv_inference import infer_columns
+from reelstat.sources.csv_records import ENCODINGS, PLAIN_CSV, CsvFormat
 from reelstat.sources.databases import CATALOG_SETTING, catalog_database, configured_database
 from reelstat.sources.major_studios import major_studios
 from reelstat.streaming.arrivals import line_stream, parquet_stream
@@ -54,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = args.command(spark, args)
     if args.output:
         result = publish(result, args.output, getattr(args, "query", "result"))
-    result.show(args.rows, truncate=40)
+    result.show(args.rows, truncate=args.width)
     return 0
 
 
@@ -68,6 +74,24 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return sql_query(spark, args.data_dir, args.sql)
 
 
+def _stored_sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL query over the tables that earlier jobs stored in the configured database."""
+    return query_database(configured_database(spark), args.sql)
+
+
+def _bulk_load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recreate the typed film table in the configured database from CSV files of any format."""
+    csv_format = CsvFormat(args.separator, args.first_row, args.encoding, args.multiline)
+    return bulk_load(args.csv_folder, configured_database(spark), csv_format)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Divide a Parquet table of films into accepted and quarantined ones, and count the faults."""
+    database = configured_database(spark)
+    validate_films(_films(spark, args.films), database)
+    return database.read(RULE_COUNT_TABLE)
+
+
 def _inspect_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the name and type of each column of each CSV file."""
     lines = number_lines(read_lines(spark, args.csv_folder))
@@ -134,6 +158,19 @@ def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.films()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders of a film store that are no longer read and can be deleted."""
+    folders = FilmStore(spark, args.store_folder).superseded()
+    return local_frame(spark, zip(folders), "folder string")
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add a Parquet table of feed messages to the history of every film's versions."""
+    history = FilmHistory(spark, args.history_folder)
+    history.apply(spark.read.schema(FEED_SCHEMA).parquet(args.feed))
+    return history.as_of(args.as_of) if args.as_of else history.versions()
+
+
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job over the files that land in a folder."""
     job = _stream_job(spark, args)
@@ -198,12 +235,20 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         own.add_argument("--output", metavar="FOLDER", help="also store the result below here")
         own.add_argument("--rows", type=int, default=20, help="how many result rows to show")
+        own.add_argument("--width", type=int, default=40, help="characters shown per value; 0: all")
         return own
 
     query = add("query", _query)
     query.add_argument("query", choices=sorted(all_queries()), metavar="query")
     query.add_argument("data_dir")
     add("sql", _sql, "sql", "data_dir")
+    add("stored-sql", _stored_sql, "sql")
+    bulk = add("bulk-load", _bulk_load, "csv_folder")
+    bulk.add_argument("--separator", default=PLAIN_CSV.separator)
+    bulk.add_argument("--first-row", type=int, default=PLAIN_CSV.first_row, help="from 1")
+    bulk.add_argument("--encoding", choices=ENCODINGS, default=PLAIN_CSV.encoding)
+    bulk.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    add("validate", _validate, "films")
     inspect = add("inspect-csv", _inspect_csv, "csv_folder")
     inspect.add_argument("--columns", type=int, default=len(FILM_COLUMNS), help="fields per line")
     add("import-csv", _import_csv, "csv_folder", "table")
@@ -219,6 +264,9 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge-feed", _merge_feed, "feed", "store_folder")
     merge.add_argument("--films", help="Parquet table that a new store starts from")
     merge.add_argument("--compact", action="store_true", help="fold all merges into the table")
+    add("superseded", _superseded, "store_folder").set_defaults(width=0)
+    history = add("history", _history, "feed", "history_folder")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="show the films at this time")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=["csv", *FILM_STREAMS, *FEED_STREAMS])

@@ -1,10 +1,14 @@
 """Running a caller's SQL over named tables."""
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.sources.catalog import CatalogDatabase
+from reelstat.sources.databases import Database
+
 
 def run_sql(
     spark: SparkSession,
@@ -19,3 +23,18 @@ def run_sql(
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(parameters) if parameters else None)
+
+
+def query_database(
+    database: Database, sql: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Answer a Spark SQL query from the tables as they are now stored in ``database``.
+
+    Anything but a query, such as ``INSERT`` or ``DROP``, raises a ``ParseException`` unrun.
+    """
+    database.spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    if isinstance(database, CatalogDatabase):
+        database.recover_tables()
+    words = set(re.findall(r"\w+", sql.lower()))
+    tables = {name: database.read(name) for name in database.tables() if name.lower() in words}
+    return run_sql(database.spark, sql, tables, parameters)

@@ -18,6 +18,12 @@ STUDIO_RANKING_SCHEMA = (
 )
 
 
+def set_aside_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The quarantine for ``unusable_messages`` in a job's folder. It keeps each message once."""
+    keys, version = ["message_id"], ["received_at"]
+    return MergeTable(spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA, keys, version)
+
+
 class FilmStore:
     """The stored film table in ``folder``, with the messages that could not be merged into it.
 
@@ -29,9 +35,7 @@ class FilmStore:
         self._films = MergeTable(
             spark, f"{folder}/films", VERSIONED_FILM_SCHEMA, FILM_KEY, FILM_VERSION
         )
-        self._quarantine = MergeTable(
-            spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA, ["message_id"], ["received_at"]
-        )
+        self._quarantine = set_aside_table(spark, folder)
 
     def create(self, films: DataFrame) -> None:
         """Start from an imported listing, unless the store has one. Any message overrides it."""
@@ -46,6 +50,15 @@ class FilmStore:
         """Fold all merges into the table's files now, ahead of heavy reading."""
         self._films.compact()
 
+    def superseded(self) -> list[str]:
+        """The store's folders that are no longer read."""
+        return [*self._films.superseded(), *self._quarantine.superseded()]
+
+    def vacuum(self) -> None:
+        """Remove the ``superseded`` folders that this run wrote, when no reader is at work."""
+        self._films.vacuum()
+        self._quarantine.vacuum()
+
     def films(self) -> DataFrame:
         """The current films. ``message_id`` is null for rows that no message has touched."""
         return self._films.read().select(*FILM_COLUMNS, "message_id")

@@ -6,16 +6,18 @@ from reelstat.jobs.csv_load import import_films
 from reelstat.plans.studios import headquarters_summary
 from reelstat.sources.databases import Database
 from reelstat.sources.major_studios import major_studios
-from reelstat.sources.tables import STUDIO_TABLE
+from reelstat.sources.tables import FILM_TABLE, STUDIO_TABLE
+
+
+def import_tables(csv_folder: str, database: Database, studios: DataFrame | None = None) -> None:
+    """Replace the film and studio tables. Without ``studios``, the major studios are stored."""
+    import_films(csv_folder, database)
+    database.replace(STUDIO_TABLE, major_studios(database.spark) if studios is None else studios)
 
 
 def run_headquarters_report(
     csv_folder: str, database: Database, studios: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the film and studio tables and summarize the stored tables with SQL.
-
-    Without ``studios``, the built-in list of major studios is stored.
-    """
-    films = import_films(csv_folder, database)
-    database.replace(STUDIO_TABLE, major_studios(database.spark) if studios is None else studios)
-    return headquarters_summary(films, database.read(STUDIO_TABLE))
+    """Run ``import_tables`` and summarize the stored tables with SQL."""
+    import_tables(csv_folder, database, studios)
+    return headquarters_summary(database.read(FILM_TABLE), database.read(STUDIO_TABLE))

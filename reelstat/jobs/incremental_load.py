@@ -5,7 +5,7 @@ the ledger last. Until then the batch's number stays free, so the next run takes
 replaces whatever the stopped run left in those two partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,37 +15,44 @@ from reelstat.jobs.csv_load import BULK_RULES
 from reelstat.schema import FILM_SCHEMA, FILM_TEXT_LIMITS
 from reelstat.sources.catalog import CatalogDatabase
 from reelstat.sources.csv_files import (
+    FILES_PER_GROUP,
     REJECT_SCHEMA,
     CheckedLines,
     check_lines,
+    file_groups,
     list_files,
     read_listed_lines,
 )
 
-FILES_PER_BATCH = 10_000
+LOADER = "loader"
 BATCH = "load_batch"
 LEDGER_SCHEMA = f"source_file string, data_lines bigint, {BATCH} bigint"
 
 
 class PartitionedFilms:
-    """A typed film table and its quarantine, both partitioned by the batch that loaded the rows."""
+    """A typed film table and its quarantine, partitioned by loader and by that loader's batch.
+
+    Each loader counts its own batches, so without its name one would overwrite another's.
+    """
 
     def __init__(self, database: CatalogDatabase, table: str):
         self._database = database
         self._films = table
         self._quarantine = f"{table}_rejected"
-        films = StructType([*FILM_SCHEMA]).add("source_file", "string").add(BATCH, "long")
-        rejects = StructType.fromDDL(f"{REJECT_SCHEMA}, {BATCH} bigint")
-        database.create(self._films, films, FILM_TEXT_LIMITS, partition_by=BATCH)
-        database.create(self._quarantine, rejects, partition_by=BATCH)
-
-    def store(self, lines: CheckedLines, batch: int) -> None:
-        """Make ``lines`` the content of ``batch``, whatever an earlier attempt stored there."""
-        self._database.replace_partition(self._films, lines.records(), BATCH, batch)
-        self._database.replace_partition(self._quarantine, lines.rejects(), BATCH, batch)
+        keys = StructType().add(LOADER, "string").add(BATCH, "long")
+        films = StructType([*FILM_SCHEMA, *StructType().add("source_file", "string"), *keys])
+        rejects = StructType([*StructType.fromDDL(REJECT_SCHEMA), *keys])
+        database.create(self._films, films, FILM_TEXT_LIMITS, partition_by=keys.names)
+        database.create(self._quarantine, rejects, partition_by=keys.names)
+
+    def store(self, lines: CheckedLines, loader: str, batch: int) -> None:
+        """Make ``lines`` the content of a batch, whatever an earlier attempt stored there."""
+        partition = {LOADER: loader, BATCH: batch}
+        self._database.replace_partition(self._films, lines.records(), partition)
+        self._database.replace_partition(self._quarantine, lines.rejects(), partition)
 
     def films(self) -> DataFrame:
-        """The loaded rows, with the file and the batch that each came from."""
+        """The loaded rows, with the file, loader and batch that each came from."""
         return self._database.read(self._films)
 
     def rejects(self) -> DataFrame:
@@ -62,28 +69,27 @@ class ResumableLoad:
         self._ledger = f"{table}_ledger"
         database.create(self._ledger, StructType.fromDDL(LEDGER_SCHEMA))
 
-    def pending_files(self, csv_folder: str) -> list[str]:
-        """The files that are not in the ledger. Spark's own listing holds no fewer names."""
+    def pending_files(self, csv_folder: str) -> DataFrame:
+        """The result of ``list_files`` without the files that are in the ledger."""
         files = list_files(self._database.spark, csv_folder)
-        pending = files.join(self._database.read(self._ledger), "source_file", "left_anti")
-        return sorted(row.source_file for row in pending.collect())
+        return files.join(self._database.read(self._ledger), "source_file", "left_anti")
 
-    def run(self, csv_folder: str, files_per_batch: int = FILES_PER_BATCH) -> int:
+    def run(self, csv_folder: str, files_per_batch: int = FILES_PER_GROUP) -> int:
         """Load all pending files and say how many there were."""
-        files = self.pending_files(csv_folder)
-        self.load(files, files_per_batch)
-        return len(files)
+        return self.load(file_groups(self.pending_files(csv_folder), files_per_batch))
 
-    def load(self, files: Sequence[str], files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Load some of the ``pending_files``."""
+    def load(self, batches: Iterable[Sequence[str]]) -> int:
+        """Load some groups of pending files and say how many files these had."""
         last_batch = self._database.read(self._ledger).agg(F.max(BATCH)).collect()[0][0] or 0
-        for batch, start in enumerate(range(0, len(files), files_per_batch), start=last_batch + 1):
-            source = read_listed_lines(self._database.spark, files[start : start + files_per_batch])
-            with check_lines(source, BULK_RULES) as lines:
-                self.tables.store(lines, batch)
+        loaded = 0
+        for batch, files in enumerate(batches, start=last_batch + 1):
+            with check_lines(read_listed_lines(self._database.spark, files), BULK_RULES) as lines:
+                self.tables.store(lines, self._ledger, batch)
                 # One ledger file per batch, so that its entries appear together or not at all.
                 entries = lines.line_counts().withColumn(BATCH, F.lit(batch)).coalesce(1)
                 self._database.append(self._ledger, entries)
+            loaded += len(files)
+        return loaded
 
     def account(self) -> DataFrame:
         """For each finished file: its lines by the ledger, and its rows in the two tables."""

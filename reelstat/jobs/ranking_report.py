@@ -25,11 +25,11 @@ def run_ranking_report(csv_folder: str, database: CatalogDatabase) -> DataFrame:
 
 def ranking_reports(films: DataFrame) -> DataFrame:
     """Top studios by gross, and each year's top films, studios and genre, as one table."""
-    top_genres = rankings.top_genre_per_year(films).withColumn(YEARLY_RANK, F.lit(1))
+    richest, top_studios, top_genres = rankings.sum_rankings(films)
     reports = [
-        _entries("studio_gross", rankings.top_studios_by_gross(films), "studio", "total_gross_usd"),
+        _entries("studio_gross", richest, "studio", "total_gross_usd"),
         _entries("film_rating", rankings.top_films_per_year(films), "studio", "imdb_rating"),
-        _entries("studio_rating", rankings.top_studios_per_year(films), "studio", TOTAL_RATING),
+        _entries("studio_rating", top_studios, "studio", TOTAL_RATING),
         _entries("genre_rating", top_genres, "main_genre", TOTAL_RATING),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)

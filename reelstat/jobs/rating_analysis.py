@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
@@ -33,6 +33,11 @@ from reelstat.sources.tables import FILM_TABLE
 
 log = logging.getLogger(__name__)
 
+CHARTS = {
+    "model_dashboard": ("correlations", "length_scatter", "rank_scatter", "actual_vs_predicted"),
+    "market_dashboard": ("studio_gross", "genre_trends"),
+}
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -57,7 +62,7 @@ def run_rating_analysis(
 ) -> AnalysisResult:
     """Run the analysis, replacing the stored tables and every output of an earlier run.
 
-    A dashboard that fails is logged and reported, and does not keep the other from being written.
+    A dashboard that fails is reported and left empty, and the other is still written.
     """
     summary = run_headquarters_report(csv_folder, database, studios)
     films = database.read(FILM_TABLE)
@@ -88,23 +93,23 @@ def run_rating_analysis(
     return AnalysisResult(stored["metrics"], {name: text for name, text in errors.items() if text})
 
 
-def model_dashboard(findings: Findings) -> dict[str, DataFrame]:
-    """What drives the rating, and how well the model captures it."""
+def model_dashboard(findings: Findings) -> list[DataFrame]:
+    """What drives the rating, and how well the model captures it, in the order of ``CHARTS``."""
     scatter = checkpointed(charts.scatter_points(findings.points))
-    return {
-        "correlations": charts.correlation_bars(findings.correlations),
-        "length_scatter": scatter.where(F.col("predictor") == "length"),
-        "rank_scatter": scatter.where(F.col("predictor") == "rank_in_year"),
-        "actual_vs_predicted": rating_models.with_residuals(findings.points, findings.fit.model),
-    }
+    return [
+        charts.correlation_bars(findings.correlations),
+        scatter.where(F.col("predictor") == "length"),
+        scatter.where(F.col("predictor") == "rank_in_year"),
+        rating_models.with_residuals(findings.points, findings.fit.model),
+    ]
 
 
-def market_dashboard(findings: Findings) -> dict[str, DataFrame]:
-    """Who earns the most, and how the genres have fared over time."""
-    return {
-        "studio_gross": charts.studio_gross_bars(findings.clean),
-        "genre_trends": charts.genre_trend_points(charts.genre_trend_matrix(findings.clean)),
-    }
+def market_dashboard(findings: Findings) -> list[DataFrame]:
+    """Who earns the most, and how the genres have fared over time, in the order of ``CHARTS``."""
+    return [
+        charts.studio_gross_bars(findings.clean),
+        charts.genre_trend_points(charts.genre_trend_matrix(findings.clean)),
+    ]
 
 
 def _analyze(films: DataFrame) -> Findings:
@@ -131,12 +136,22 @@ def _metrics(films: DataFrame, findings: Findings) -> DataFrame:
 
 
 def _try_dashboard(
-    build: Callable[[Findings], dict[str, DataFrame]], findings: Findings, folder: str, name: str
+    build: Callable[[Findings], list[DataFrame]], findings: Findings, folder: str, name: str
 ) -> str | None:
     try:
-        for chart, table in build(findings).items():
+        for chart, table in zip(CHARTS[name], build(findings), strict=True):
             publish(table, f"{folder}/{name}", chart)
     except Exception as error:
         log.exception("%s could not be written to %s.", name, folder)
+        _blank_dashboard(findings.clean.sparkSession, folder, name)
         return f"{type(error).__name__}: {error}"
     return None
+
+
+def _blank_dashboard(spark: SparkSession, folder: str, name: str) -> None:
+    """Give every chart no rows, so that no earlier or half-written dashboard is shown."""
+    for chart in CHARTS[name]:
+        try:
+            publish(local_frame(spark, [], "unavailable string"), f"{folder}/{name}", chart)
+        except Exception:
+            log.exception("The chart %s of %s may be out of date.", chart, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import join_lookup
-from reelstat.operators.ranking import best_per_group
+from reelstat.operators.ranking import best_per_group, number_rows
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -18,3 +18,24 @@ def upsert(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFram
     """``rows`` with every row of an updated key replaced by the update, and new keys added."""
     untouched = join_lookup(rows, updates.select(*keys), keys, "left_anti")
     return untouched.unionByName(updates.select(*rows.columns))
+
+
+def version_periods(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Mark the rows, in ``order``, that differ from the one before in any other column.
+
+    These get a ``version_no`` from 1 for each key, and as ``valid_to`` the first ``order`` column
+    of the key's next such row. Neighbours are matched by number rather than by a window, so a key
+    with a great many rows is shared among tasks. Keys must not be null, nor ``order`` repeat.
+    """
+    place, number = F.col("_place"), F.col("version_no")
+    content = F.struct(*(column for column in df.columns if column not in order))
+    numbered = number_rows(df, keys, [F.asc(column) for column in order], "_place")
+    earlier = numbered.select(*keys, (place + 1).alias("_place"), content.alias("_earlier"))
+    compared = numbered.join(earlier, [*keys, "_place"], "left")
+    is_new = ~content.eqNullSafe(F.col("_earlier"))
+    starts = compared.where(is_new).select(*keys, "_place", F.col(order[0]).alias("valid_to"))
+    versions = number_rows(starts, keys, [place.asc()], "version_no")
+    ends = versions.select(*keys, (number - 1).alias("version_no"), "valid_to")
+    periods = versions.drop("valid_to").join(ends, [*keys, "version_no"], "left")
+    marked = numbered.join(periods, [*keys, "_place"], "left")
+    return marked.select(*df.columns, "version_no", "valid_to")

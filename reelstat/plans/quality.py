@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.money import money_as_decimal, money_as_double, strip_money, total_money
+from reelstat.operators.concordance import count_ordered_pairs
 from reelstat.operators.duplicates import repeated_rows
-from reelstat.plans.cleaning import BLANK_DEFAULTS, clean_films
+from reelstat.plans.cleaning import BLANK_DEFAULTS, GROSS, clean_films
 from reelstat.schema import FILM_COLUMNS
 
 # 2**14 registers give a standard error of 0.8 percent, in 8 KB per studio.
@@ -100,3 +101,18 @@ def estimated_titles(films: DataFrame) -> DataFrame:
         F.sum("n").alias("titled_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_titles"),
     )
+
+
+def rank_agreement(clean: DataFrame) -> DataFrame:
+    """For each year, the pairs of films that the supplied rank orders by gross, or against it."""
+    pairs = count_ordered_pairs(clean, "year", "rank_in_year", GROSS)
+    n, untied = F.col("n"), F.col("concordant") + F.col("discordant")
+    return pairs.select(
+        "year",
+        n,
+        # The best rank is the smallest number.
+        F.col("discordant").alias("agreeing_pairs"),
+        F.col("concordant").alias("contradicting_pairs"),
+        ((n.cast("decimal(19,0)") * (n - 1) / 2).cast("bigint") - untied).alias("tied_pairs"),
+        F.try_divide("concordant", untied).alias("contradiction_share"),
+    )

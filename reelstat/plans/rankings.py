@@ -19,6 +19,7 @@ from reelstat.operators.ranking import (
     top_rows,
 )
 from reelstat.plans.cleaning import BLANK_DEFAULTS
+from reelstat.scratch import checkpointed
 
 PLACES = 5
 YEARLY_RANK = "rank_per_year"
@@ -43,6 +44,10 @@ def _film_order() -> list[Column]:
 def top_studios_by_gross(films: DataFrame, places: int = PLACES) -> DataFrame:
     """The studios with the largest total gross, to the cent."""
     totals = films.groupBy("studio").agg(total_money("worldwide_gross").alias("total_gross_usd"))
+    return _richest(totals, places)
+
+
+def _richest(totals: DataFrame, places: int) -> DataFrame:
     return top_rows(totals, best_first("total_gross_usd", "studio"), places, "rank_no")
 
 
@@ -86,6 +91,28 @@ def top_genre_per_year(films: DataFrame) -> DataFrame:
     return _leaders(rating_totals(films, "main_genre"), "main_genre", 1).drop(YEARLY_RANK)
 
 
+def sum_rankings(films: DataFrame, places: int = PLACES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The top studios by gross, and each year's top studios and top genre, from a single scan."""
+    amount = money_as_decimal("worldwide_gross").cast("decimal(28,2)")
+    keys = ["year", "studio", "main_genre"]
+    groupings = [["studio"], ["year", "studio"], ["year", "main_genre"]]
+    totals = checkpointed(
+        films.withColumn("amount", amount)
+        .groupingSets(groupings, *keys)
+        .agg(
+            F.array_compact(F.array(*(F.when(F.grouping(k) == 0, k) for k in keys))).alias("by"),
+            F.sum("amount").alias("total_gross_usd"),
+            exact_sum("imdb_rating").alias(TOTAL_RATING),
+        )
+    )
+    overall, studios, genres = (totals.where(F.col("by") == F.lit(by)) for by in groupings)
+    return (
+        _richest(overall.select("studio", "total_gross_usd"), places),
+        _leaders(studios.select("year", "studio", TOTAL_RATING), "studio", places),
+        _leaders(genres.select("year", "main_genre", TOTAL_RATING), "main_genre", 1),
+    )
+
+
 def top_listed_genres_per_year(films: DataFrame, places: int = PLACES) -> DataFrame:
     """The most liked genres of each year, counting a film once for every genre it lists."""
     listed = F.explode(F.array_distinct(F.array("main_genre", "genre_2", "genre_3")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from reelstat.jobs.validation import validate_films
 from reelstat.operators.profile import profile
 from reelstat.plans import cleaning, quality
 from reelstat.queries.sql_parts import (
@@ -13,6 +14,7 @@ from reelstat.queries.sql_parts import (
     STRIPPED_GROSS,
 )
 from reelstat.schema import FILM_SCHEMA
+from reelstat.sources.databases import configured_database
 from reelstat.sources.tables import read_films
 
 
@@ -152,3 +154,43 @@ HAVING count(*) > 1
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different titles each studio has."""
     return quality.estimated_titles(read_films(spark, data_dir))
+
+
+def film_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the films whose values are in range, and quarantine the rest with all their faults."""
+    return validate_films(read_films(spark, data_dir), configured_database(spark))
+
+
+FILM_VALIDATION_JOB_SQL = f"""
+SELECT * EXCLUDE (failed), failed = '' AS accepted, nullif(failed, '') AS failed_rules
+FROM (
+    SELECT *, concat_ws(',',
+        if(imdb_rating BETWEEN 1 AND 10, NULL, 'imdb_rating'),
+        if(length > 0, NULL, 'length'),
+        if(rank_in_year NOT BETWEEN 1 AND 10, 'rank_in_year', NULL),
+        if(rating NOT IN ('', 'Not Rated', 'G', 'PG', 'PG-13', 'R'), 'rating', NULL),
+        if(worldwide_gross <> '' AND {NUMERIC_GROSS} IS NULL, 'worldwide_gross', NULL)
+    ) AS failed
+    FROM films
+)
+"""
+
+
+def rank_gross_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each year's supplied box-office ranks put two films in the wrong order of gross."""
+    return quality.rank_agreement(cleaning.clean_films(read_films(spark, data_dir)))
+
+
+RANK_GROSS_AGREEMENT_SQL = f"""
+WITH {CLEAN}, ranked AS (
+    SELECT year, rank_in_year AS place, worldwide_gross_numeric AS gross FROM clean
+    WHERE year IS NOT NULL AND place IS NOT NULL AND gross IS NOT NULL
+)
+SELECT year, sqrt(count(*))::BIGINT AS n,
+       count(*) FILTER (a.place < b.place AND a.gross > b.gross) AS agreeing_pairs,
+       count(*) FILTER (a.place < b.place AND a.gross < b.gross) AS contradicting_pairs,
+       n * (n - 1) // 2 - agreeing_pairs - contradicting_pairs AS tied_pairs,
+       contradicting_pairs / nullif(agreeing_pairs + contradicting_pairs, 0) AS contradiction_share
+FROM ranked a JOIN ranked b USING (year)
+GROUP BY year
+"""

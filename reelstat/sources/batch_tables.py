@@ -6,24 +6,35 @@ it was, and writing a batch again changes nothing. A table has one writer at a t
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstat.frames import local_frame
+from reelstat.sources.catalog import sql_string
 from reelstat.sources.paths import OwnFolders, literal_pattern, matching_paths
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
     """A table whose rows are those of all its batches."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._attempts = OwnFolders(spark)
+        self._write_options = {_MARK_SUCCESS: "true", **(write_options or {})}
 
     def batches(self) -> dict[int, str]:
         """The folder of each finished batch, by ascending number."""
@@ -39,10 +50,7 @@ class BatchTable:
         prefix = f"batch-{batch:010d}"
         if self._finished(prefix):
             return
-        folder = f"{self.folder}/{prefix}-{uuid.uuid4().hex[:12]}"
-        self._attempts.make(folder)
-        writer = df.to(self.schema).write.mode("append")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._save(df.to(self.schema), f"{self.folder}/{prefix}-{uuid.uuid4().hex[:12]}")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -61,6 +69,10 @@ class BatchTable:
             if batch <= up_to:
                 self._attempts.discard(folder)
 
+    def _save(self, df: DataFrame, folder: str) -> None:
+        self._attempts.make(folder)
+        df.write.options(**self._write_options).parquet(folder, mode="append")
+
     def _finished(self, prefix: str) -> list[str]:
         markers = matching_paths(self.spark, f"{literal_pattern(self.folder)}/{prefix}-*/_SUCCESS")
         return [marker.split("/")[-2] for marker in markers]
@@ -84,6 +96,58 @@ class SnapshotTable(BatchTable):
         return self.read_folders(list(self.batches().values())[-1:])
 
 
+class BucketedSnapshots(SnapshotTable):
+    """Snapshots that Spark can join on ``column`` without a shuffle.
+
+    Each has one bucket per shuffle partition of the session that wrote it, and says so in its name.
+    Buckets can only be declared in the catalog, so a folder is a table there for a moment.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        column: str,
+        write_options: Mapping[str, str] | None = None,
+    ):
+        super().__init__(spark, folder, schema, write_options)
+        self._column = column
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of one snapshot, or of none."""
+        folder = next(iter(folders), None)
+        if folder is None:
+            return super().read_folders([])
+        location = literal_pattern(matching_paths(self.spark, literal_pattern(folder))[0])
+        with _passing_table(self.spark) as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({self.schema.toDDL()}) USING parquet"
+                f" CLUSTERED BY ({self._column}) INTO {folder.rpartition('-')[2]} BUCKETS"
+                f" LOCATION {sql_string(location)}"
+            )
+            return self.spark.table(table)
+
+    def _save(self, df: DataFrame, folder: str) -> None:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._attempts.make(folder := f"{folder}-{buckets}")
+        (location,) = matching_paths(self.spark, literal_pattern(folder))
+        writer = df.repartition(buckets, self._column).write.options(**self._write_options)
+        with _passing_table(df.sparkSession) as table:
+            bucketed = writer.bucketBy(buckets, self._column).sortBy(self._column)
+            bucketed.option("__globPaths__", "false").saveAsTable(table, "parquet", path=location)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, whose entry, but not its files, goes after the block."""
+    name = f"reelstat_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class TotalsTable(SnapshotTable):
     """A snapshot of running sums: one row per ``keys``, in which all other columns add up."""
 

@@ -1,6 +1,6 @@
 """Parquet tables in a database of Spark's catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,26 @@ class CatalogDatabase:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        at_location = f" LOCATION {_string(location)}" if location else ""
+        at_location = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{at_location}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())
         self._location = unquote(described["Location"])
 
+    def tables(self) -> list[str]:
+        """The names of the database's tables and views."""
+        shown = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}")
+        return [row.tableName for row in shown.collect() if not row.isTemporary]
+
+    def recover_tables(self) -> None:
+        """Declare the tables whose files an earlier process left and the catalog has forgotten."""
+        markers = matching_paths(self.spark, f"{literal_pattern(self._location)}/*/_SUCCESS")
+        folders, known = [marker.split("/")[-2] for marker in markers], self.tables()
+        for table in (f for f in folders if f.isidentifier() and f.lower() not in known):
+            name = self._qualified(table)
+            self.spark.catalog.createTable(name, self._folder(table), "parquet")
+            if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+                self.spark.catalog.recoverPartitions(name)
+
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``."""
         self.spark.catalog.refreshTable(self._qualified(table))
@@ -40,7 +55,7 @@ class CatalogDatabase:
         table: str,
         schema: StructType,
         text_limits: Mapping[str, int] | None = None,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Declare ``table`` unless it exists. Spark refuses inserts beyond the ``text_limits``."""
         if self.spark.catalog.tableExists(self._qualified(table)):
@@ -48,10 +63,11 @@ class CatalogDatabase:
         types = {column.name: column.dataType.simpleString() for column in schema}
         types |= {name: f"varchar({limit})" for name, limit in (text_limits or {}).items()}
         columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in types.items())
-        partitioned = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+        keys = ", ".join(map(_identifier, partition_by))
+        partitioned = f"PARTITIONED BY ({keys})" if keys else ""
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet {partitioned}"
-            f" LOCATION {_string(self._folder(table))}"
+            f" LOCATION {sql_string(self._folder(table))}"
         )
         if partition_by and self._has_files(table):
             self.spark.catalog.recoverPartitions(self._qualified(table))
@@ -70,9 +86,10 @@ class CatalogDatabase:
         """Add rows to ``table``, matching columns by position."""
         df.write.insertInto(self._qualified(table))
 
-    def replace_partition(self, table: str, df: DataFrame, column: str, value: int) -> None:
+    def replace_partition(self, table: str, df: DataFrame, partition: Mapping[str, object]) -> None:
         """Make ``df`` the content of one partition, even if it has no rows."""
-        target = f"{self._qualified(table)} PARTITION ({_identifier(column)} = {int(value)})"
+        keys = ", ".join(f"{_identifier(k)} = {sql_string(str(v))}" for k, v in partition.items())
+        target = f"{self._qualified(table)} PARTITION ({keys})"
         df.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=df)
 
     def _has_files(self, table: str) -> bool:
@@ -91,5 +108,6 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _string(text: str) -> str:
+def sql_string(text: str) -> str:
+    """``text`` as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

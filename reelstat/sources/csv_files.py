@@ -1,47 +1,85 @@
-"""Reading headed UTF-8 CSV files so that every line is accounted for.
+"""Reading CSV files so that every line is accounted for.
 
-Spark's CSV source drops empty lines, repairs bad quotes and cannot say which line it is on. The
-files are therefore read as text, which Spark still splits among many tasks however large one file
-is, and the declared schema is applied by ``parse_lines``. A record cannot span lines.
+Spark's CSV source drops empty lines, repairs bad quotes and cannot say which line it is on. It also
+gives a whole file to one task if records span lines. The files are therefore read as text, which
+Spark splits among many tasks however large one file is, and the declared schema is applied by
+``parse_lines``.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.ranking import slice_offsets
 from reelstat.scratch import cached, checkpointed, staged
 from reelstat.session import unless_configured
-from reelstat.sources.csv_records import CsvRules, parse_lines
-from reelstat.sources.paths import literal_pattern
+from reelstat.sources.csv_records import PLAIN_CSV, CsvFormat, CsvRules, parse_lines
+from reelstat.sources.line_archive import archived_file_id, archived_line_no
+from reelstat.sources.paths import literal_pattern, total_bytes
 
 REJECT_SCHEMA = (
-    "source_file string, line_no bigint, reason string, bad_column string, line_text string"
+    "source_file string, file_id bigint, line_no bigint, reason string, bad_column string,"
+    " line_text string"
 )
 
 # Opening a file costs little next to parsing it. At Spark's default of 4 MB, many small files
 # inflate the size of a task until the largest files all land in the same one.
 SPLIT_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
+# How much a load parses, and keeps on the executors, at a time.
+GROUP_BYTES_SETTING = "spark.reelstat.load.maxBytesPerGroup"
+DEFAULT_GROUP_BYTES = 256 << 30
+FILES_PER_GROUP = 10_000
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI of every non-empty file below ``folder`` as ``source_file``. No content is read."""
+    """The URI and size of every non-empty file below ``folder``. No content is read."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source_file"))
+    return files.select(F.col("_metadata.file_path").alias("source_file"), "length")
+
 
+def file_groups(files: DataFrame, most_files: int = FILES_PER_GROUP) -> Iterator[list[str]]:
+    """The result of ``list_files`` by name, in groups that end on reaching either limit.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    Names are fetched a partition at a time, from a list that is fixed before the first group.
+    """
+    group, size, limit = [], 0, _group_bytes(files.sparkSession)
+    for name, length in checkpointed(files.orderBy("source_file")).toLocalIterator():
+        group.append(name)
+        size += length
+        if size >= limit or len(group) == most_files:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def read_lines(spark: SparkSession, folder: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """The lines of all files below ``folder``, which may also be one file or a glob pattern."""
-    return with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    reader = spark.read.options(**csv_format.line_options())
+    return with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
-def read_listed_lines(spark: SparkSession, source_files: Sequence[str]) -> DataFrame:
+def read_listed_lines(
+    spark: SparkSession, source_files: Sequence[str], csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
     """The lines of some of the files named by ``list_files``."""
-    return with_origin(spark.read.text([literal_pattern(unquote(uri)) for uri in source_files]))
+    patterns = [literal_pattern(unquote(uri)) for uri in source_files]
+    return with_origin(spark.read.options(**csv_format.line_options()).text(patterns))
+
+
+def read_line_groups(
+    spark: SparkSession, folder: str, csv_format: CsvFormat = PLAIN_CSV
+) -> Iterator[DataFrame]:
+    """``read_lines`` in one or more parts of bounded size. A wrong path fails at once."""
+    if total_bytes(spark, folder) <= _group_bytes(spark):
+        return iter([read_lines(spark, folder, csv_format)])
+    groups = file_groups(list_files(spark, folder))
+    return (read_listed_lines(spark, group, csv_format) for group in groups)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -54,59 +92,136 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """The result of ``read_lines`` as ``source_file``, ``line_no`` (from 1) and ``line_text``."""
+    """The result of ``read_lines`` with each line's ``line_no``, from 1."""
     serial = staged(_with_serial(lines))
     numbered = _with_line_no(serial, checkpointed(_split_offsets(serial)))
-    return numbered.select("source_file", "line_no", "line_text")
+    return numbered.select(*lines.columns, "line_no")
 
 
 class CheckedLines:
     """The data lines of some files, divided into records and rejects."""
 
-    def __init__(self, parsed: DataFrame, offsets: DataFrame, rules: CsvRules):
+    def __init__(self, parsed: DataFrame, rules: CsvRules):
         self._parsed = parsed
-        self._lines = parsed.where(~F.col("_is_empty")) if rules.skip_empty_lines else parsed
-        self._offsets = offsets
-        self._offset_bytes = size_in_bytes(offsets)
+        self._is_data = F.col("line_no") >= rules.csv_format.first_row
+        data = parsed.where(self._is_data)
+        self._lines = data.where(~F.col("_is_empty")) if rules.skip_empty_lines else data
         self._columns = rules.schema.names
 
     def records(self) -> DataFrame:
         """The typed columns and ``source_file`` of every good line."""
-        first_splits = self._offsets.where("split_start = 0")
-        headers = first_splits.select((1 - F.col("_offset")).alias("_serial"))
-        good = self._lines.where("reason IS NULL")
-        data = join_lookup(good, headers, ["_serial"], "left_anti", self._offset_bytes)
-        return data.select(*self._columns, "source_file")
+        return self._lines.where("reason IS NULL").select(*self._columns, "source_file")
 
     def rejects(self) -> DataFrame:
-        """Every bad line, in the shape of ``REJECT_SCHEMA``."""
-        bad = self._lines.where("reason IS NOT NULL").drop(*self._columns)
-        numbered = _with_line_no(bad, self._offsets, self._offset_bytes).where("line_no > 1")
-        return numbered.select("source_file", "line_no", "reason", "bad_column", "line_text")
+        """Every bad line, in the shape of ``REJECT_SCHEMA``.
+
+        A file restored from an archive has its ``file_id`` and line numbers there; others no id.
+        """
+        file = F.col("source_file")
+        return self._lines.where("reason IS NOT NULL").select(
+            file,
+            archived_file_id(file).alias("file_id"),
+            archived_line_no(file, F.col("line_no")).alias("line_no"),
+            "reason",
+            "bad_column",
+            "line_text",
+        )
 
     def line_counts(self) -> DataFrame:
         """For each ``source_file``, the number of ``data_lines`` after its header."""
-        return self._parsed.groupBy("source_file").agg((F.count("*") - 1).alias("data_lines"))
+        files = self._parsed.groupBy("source_file")
+        return files.agg(F.count_if(self._is_data).alias("data_lines"))
 
 
 @contextmanager
 def check_lines(lines: DataFrame, rules: CsvRules) -> Iterator[CheckedLines]:
     """Read and parse the result of ``read_lines`` once, for all that is written inside the block.
 
-    A header is skipped for being its file's first line, whatever it says.
+    Lines before the format's first row are skipped, whatever they say. A record that spans lines
+    has the number of its first one.
+    """
+    csv_format = rules.csv_format
+    with unless_configured(lines.sparkSession, SPLIT_SETTINGS):
+        if csv_format.multiline or csv_format.is_utf16:
+            with cached(_parsed(_whole_records(lines, csv_format), rules)) as parsed:
+                yield CheckedLines(parsed, rules)
+        else:
+            parsed = _parsed(_decoded(_with_serial(lines), csv_format), rules)
+            with cached(parsed), cached(_split_offsets(parsed)) as offsets:
+                yield CheckedLines(_with_line_no(parsed, offsets, size_in_bytes(offsets)), rules)
+
+
+def _group_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_BYTES_SETTING, str(DEFAULT_GROUP_BYTES)))
+
+
+def _parsed(lines: DataFrame, rules: CsvRules) -> DataFrame:
+    text = F.col("line_text")
+    only_if_bad = {"_is_empty": text == "", "line_text": F.when(F.isnotnull("reason"), text)}
+    return parse_lines(lines, rules).withColumns(only_if_bad)
+
+
+def _decoded(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The text source passes bytes on as they are. Undecodable ones become U+FFFD."""
+    if csv_format.encoding == PLAIN_CSV.encoding:
+        return lines
+    with unless_configured(lines.sparkSession, {"spark.sql.legacy.codingErrorAction": "true"}):
+        raw = F.col("line_text").cast("binary")
+        return lines.withColumn("line_text", F.decode(raw, csv_format.encoding))
+
+
+def _whole_records(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Numbered records of a format in which the bytes of a line feed need not end one."""
+    text, records = F.col("line_text"), number_lines(lines)
+    # In UTF-16 they may also be the halves of two other characters, which leaves an odd length.
+    is_torn = F.octet_length(text) % 2 == 1
+    if csv_format.is_utf16 and not records.where(is_torn).isEmpty():
+        line_feed = F.lit("\n".encode(csv_format.encoding)).cast("string")
+        mended = _rejoined(records, is_torn, line_feed).repartition("source_file", "split_start")
+        in_order = mended.sortWithinPartitions("source_file", "line_no")
+        records = number_lines(in_order.drop("line_no"))
+    records = _decoded(records, csv_format)
+    if csv_format.multiline:
+        odd_quotes = (F.length(text) - F.length(F.replace(text, F.lit('"')))) % 2 == 1
+        is_data = F.col("line_no") >= csv_format.first_row
+        records = _rejoined(records, odd_quotes & is_data, F.lit("\n"))
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", ""))
+    return records.withColumn("line_text", F.regexp_replace(unmarked.otherwise(text), r"\r\z", ""))
+
+
+def _rejoined(lines: DataFrame, toggles: Column, glue: Column) -> DataFrame:
+    """Join numbered lines from each one that ``toggles`` through the next that does.
+
+    Whether a split starts inside a record follows from one count per earlier split, so the splits
+    of a file are handled by separate tasks. Only the lines of joined records are grouped.
     """
-    parsed = parse_lines(_with_serial(lines), rules).withColumns(
-        {
-            "_is_empty": F.col("line_text") == "",
-            "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
-        }
+    split, line_no = ["source_file", "split_start"], F.col("line_no")
+    in_split = Window.partitionBy(*split).orderBy(line_no)
+    splits_before = Window.partitionBy("source_file").orderBy("split_start")
+    splits_before = splits_before.rowsBetween(Window.unboundedPreceding, -1)
+
+    def with_running(rows: DataFrame, aggregate, column: str) -> DataFrame:
+        """``aggregate`` of ``column`` over ``_earlier`` splits, and ``_so_far`` in a row's own."""
+        own = rows.groupBy(*split).agg(aggregate(column).alias(column))
+        earlier = own.select(*split, aggregate(column).over(splits_before).alias("_earlier"))
+        rows = join_lookup(rows, checkpointed(earlier), split)
+        return rows.withColumn("_so_far", aggregate(column).over(in_split))
+
+    counted = with_running(lines.withColumn("_toggles", toggles.cast("int")), F.sum, "_toggles")
+    starts_record = (F.zeroifnull("_earlier") + F.col("_so_far") - F.col("_toggles")) % 2 == 0
+    marked = staged(counted.select(*lines.columns, F.when(starts_record, line_no).alias("_start")))
+    is_whole = F.isnotnull("_start") & ~toggles
+    pieces = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))
+    joined = (
+        with_running(marked.where(~is_whole), F.max, "_start")
+        .groupBy("source_file", F.coalesce("_so_far", "_earlier").alias("_start"))
+        .agg(
+            F.min("split_start").alias("split_start"),
+            F.min(line_no).alias("line_no"),
+            F.call_function("array_join", pieces["line_text"], glue).alias("line_text"),
+        )
     )
-    with (
-        unless_configured(lines.sparkSession, SPLIT_SETTINGS),
-        cached(parsed),
-        cached(_split_offsets(parsed)) as offsets,
-    ):
-        yield CheckedLines(parsed, offsets, rules)
+    return marked.where(is_whole).unionByName(joined).drop("_start")
 
 
 def _with_serial(lines: DataFrame) -> DataFrame:

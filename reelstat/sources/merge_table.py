@@ -1,25 +1,37 @@
 """A stored table that takes revised records without being rewritten."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstat.operators.joins import join_lookup, size_in_bytes
+from reelstat.frames import local_frame
+from reelstat.operators.joins import hot_hashes, join_lookup
 from reelstat.operators.versions import latest_versions
-from reelstat.sources.batch_tables import BatchTable, SnapshotTable
+from reelstat.sources.batch_tables import BatchTable, BucketedSnapshots, SnapshotTable
+from reelstat.sources.paths import discard_if_made_in_this_run, literal_pattern, total_bytes
+
+# Changes are folded into the base once they reach this share of its size, and this many bytes.
+FOLD_SHARE = 0.25
+FOLD_BYTES = 64 << 20
+# Every so many sets of changes become one, and so on. Stored tables depend on this number.
+FAN_IN = 4
+# Up to this many keys are looked up by skipping files and row groups instead of by a scan.
+PROBE_KEYS = 2000
+# The rows that a table was created with may repeat a key. A hot one is spread over so many slots.
+HOT_SLOTS = 256
+
+_SLOT = "_slot"
 
 
 class MergeTable:
-    """A base snapshot plus the changes that were merged since.
+    """A base snapshot, bucketed by a hash of the ``keys``, plus the changes merged since.
 
-    A merge only appends its changes, so its cost follows the delivery and not the table. Reading
-    applies them: the highest ``version`` of a key replaces all its other rows, so neither the order
-    of merges nor a repeated merge matters. After ``compact_every`` merges the changes are folded
-    into a new base.
+    Reading applies the changes: the highest ``version`` of a key replaces all its other rows, so
+    neither the order of merges nor a repeated merge matters. Only the changes are shuffled, into
+    the base's buckets. They are kept as a few sets of geometrically growing size, and the base is
+    rewritten only when they rival it, so over time a merge costs in proportion to its delivery.
     """
 
     def __init__(
@@ -29,67 +41,141 @@ class MergeTable:
         schema: StructType | str,
         keys: Sequence[str],
         version: Sequence[str],
-        compact_every: int = 50,
+        fold_bytes: int = FOLD_BYTES,
     ):
-        self._base = SnapshotTable(spark, f"{folder}/base", schema)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._keys = keys
-        self._version = version
-        self._compact_every = compact_every
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = StructType([*schema]).add(_SLOT, "long")
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in (_SLOT, keys[0])}
+        filters["parquet.bloom.filter.adaptive.enabled"] = "true"
+        self._spark, self._schema, self._keys, self._version = spark, schema, keys, version
+        self._base = BucketedSnapshots(spark, f"{folder}/base", stored, _SLOT, filters)
+        self._changes = BatchTable(spark, f"{folder}/changes", stored, filters)
+        self._hot = SnapshotTable(spark, f"{folder}/hot_keys", f"{_SLOT} long")
+        self._fold_bytes = fold_bytes
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, whose versions may be null, unless it has a base."""
-        if not self._base.batches():
-            self._base.write(rows, 0)
+        """Start the table with ``rows``, whose versions are null, unless it has a base."""
+        if self._base.batches():
+            return
+        slotted, slot = self._slotted(rows), F.col(_SLOT)
+        hot = hot_hashes(slotted, slot)
+        listed = local_frame(self._spark, zip(hot), self._hot.schema).coalesce(1)
+        self._hot.write(listed, self._hot.next_batch())
+        spread = F.pmod(F.xxhash64("*", F.spark_partition_id()), HOT_SLOTS)
+        salted = F.when(slot.isin(hot), slot.bitwiseXOR(spread)).otherwise(slot)
+        self._base.write(slotted.withColumn(_SLOT, salted), 0)
+
+    def next_change(self) -> int:
+        """The number that the next merge gets. It is higher than that of every earlier one."""
+        return max(self._changes.next_batch(), self._base.next_batch(), 1)
 
     def merge(self, updates: DataFrame) -> None:
         """Store new and revised records, all of them or none. Each must have a full version."""
-        base_no = max(self._base.batches(), default=0)
-        change_no = max(self._changes.next_batch(), base_no + 1)
-        self._changes.write(self._latest(updates.select(*self._changes.schema.names)), change_no)
-        if change_no - base_no >= self._compact_every:
+        number, (_, changes) = self.next_change(), self._current_folders()
+        after = number - _span(number - max(self._base.batches(), default=0))
+        covered = self._changes.read_folders(folder for n, folder in changes.items() if n > after)
+        combined = self._latest(self._slotted(updates).unionByName(covered))
+        self._changes.write(combined.sortWithinPartitions(_SLOT), number)
+
+        bases, changes = self._current_folders()
+        if self._size(changes.values()) >= max(FOLD_SHARE * self._size(bases), self._fold_bytes):
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a new base, which is read with no join or shuffle."""
         bases, changes = self._current_folders()
         if changes:
+            earlier_base = max(self._base.batches(), default=0)
             self._base.write(self._apply(bases, changes), max(changes))
             # Readers may still be using the changes just folded in, but not the ones before them.
-            self._changes.release(up_to=min(changes) - 1)
+            self._changes.release(up_to=earlier_base)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader uses. They can be deleted once older readers are done."""
+        bases, changes = self._current_folders()
+        stored = [*self._base.batches().values(), *self._changes.batches().values()]
+        return [folder for folder in stored if folder not in (*bases, *changes.values())]
+
+    def vacuum(self) -> None:
+        """Remove the ``superseded`` folders that this run wrote. Those of earlier runs stay."""
+        for folder in self.superseded():
+            discard_if_made_in_this_run(self._spark, folder)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._apply(*self._current_folders())
+        return self._apply(*self._current_folders()).drop(_SLOT)
+
+    def current_versions(self, wanted: DataFrame) -> DataFrame:
+        """The latest row of each key that starts with the key columns of a row of ``wanted``.
 
-    def current_versions(self, keys: DataFrame) -> DataFrame:
-        """The latest row of each of ``keys`` that the table has; other rows are not shuffled."""
+        Few keys are found through the buckets and Bloom filters. For many, nearly every row group
+        has a match, so the table is scanned.
+        """
         bases, changes = self._current_folders()
-        stored = self._changes.read_folders([*bases, *changes.values()])
         if not bases and not changes:
-            return stored
-        return self._latest(join_lookup(stored, keys.select(*self._keys), self._keys, "left_semi"))
+            return local_frame(self._spark, [], self._schema)
+        parts = [self._base.read_folders(bases), self._changes.read_folders(changes.values())]
+        keys = [key for key in self._keys if key in wanted.columns]
+        wanted = wanted.to(StructType([self._schema[key] for key in keys]))
+        if len(keys) == len(self._keys):
+            probes = self._in_every_slot(wanted.withColumn(_SLOT, F.xxhash64(*keys))).select(_SLOT)
+        else:
+            probes = wanted.select(keys[0])
+        values = [value for (value,) in probes.distinct().limit(PROBE_KEYS + 1).collect()]
+        if len(values) <= PROBE_KEYS:
+            is_probed = F.col(probes.columns[0]).isin(values)
+            parts = [part.where(is_probed) for part in parts]
+        elif probes.columns == [_SLOT]:
+            parts = [part.join(probes, _SLOT, "left_semi") for part in parts]
+        stored = DataFrame.unionByName(*parts).drop(_SLOT)
+        return self._latest(join_lookup(stored, wanted, keys, "left_semi"))
 
     def _current_folders(self) -> tuple[list[str], dict[int, str]]:
-        bases = self._base.batches()
-        base_no = max(bases, default=0)
-        changes = {no: folder for no, folder in self._changes.batches().items() if no > base_no}
+        bases, stored, changes = self._base.batches(), self._changes.batches(), {}
+        base_no, number = max(bases, default=0), max(stored, default=0)
+        while number > base_no:
+            changes[number] = stored[number]
+            number -= _span(number - base_no)
         return list(bases.values())[-1:], changes
 
     def _apply(self, bases: list[str], changes: dict[int, str]) -> DataFrame:
-        base = self._base.read_folders(bases)
-        if not changes:
-            return base
-        updates = self._changes.read_folders(changes.values())
-        if not bases:
-            return self._latest(updates)
-        changed = updates.select(*self._keys)
-        size = size_in_bytes(changed)
-        untouched = join_lookup(base, changed, self._keys, "left_anti", size)
+        base, updates = self._base.read_folders(bases), self._changes.read_folders(changes.values())
+        updates = self._latest(updates) if len(changes) > 1 else updates
+        if not bases or not changes:
+            return updates if changes else base
+
+        def rank(side: str) -> Column:
+            return F.struct(*(f"{side}.{column}" for column in self._version))
+
+        def key(side: str) -> Column:
+            return F.struct(*(f"{side}.{column}" for column in self._keys))
+
+        # Written as a range, the keys stay out of the join's partitioning, which is by slot alone.
+        same = F.expr(f"old.{_SLOT} = new.{_SLOT}") & key("old").between(key("new"), key("new"))
+        old, is_newer = base.alias("old"), rank("new") > rank("old")
+        everywhere = self._in_every_slot(updates).alias("new")
+        untouched = old.join(everywhere, same & is_newer, "left_anti")
         # A change may be older than the version that an earlier merge left in the base.
-        versioned = base.where(reduce(and_, map(F.isnotnull, self._version)))
-        rivals = join_lookup(versioned, changed, self._keys, "left_semi", size)
-        return untouched.unionByName(self._latest(updates.unionByName(rivals)))
+        versioned = old.where(F.isnotnull(self._version[-1]))
+        return untouched.union(updates.alias("new").join(versioned, same & ~is_newer, "left_anti"))
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._schema).withColumn(_SLOT, F.xxhash64(*self._keys))
+
+    def _in_every_slot(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys once for each slot that the base may hold these keys in."""
+        slot, hot = F.col(_SLOT), [slot for (slot,) in self._hot.read().collect()]
+        spreads = F.sequence(F.lit(0), F.when(slot.isin(hot), HOT_SLOTS - 1).otherwise(0))
+        spread = rows.withColumn("_spread", F.explode(spreads))
+        return spread.withColumn(_SLOT, slot.bitwiseXOR(F.col("_spread"))).drop("_spread")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, self._keys, self._version)
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(total_bytes(self._spark, literal_pattern(folder)) for folder in folders)
+
+
+def _span(count: int) -> int:
+    """How many merges the ``count``-th set of changes holds: its largest power of ``FAN_IN``."""
+    return 1 if count % FAN_IN else FAN_IN * _span(count // FAN_IN)

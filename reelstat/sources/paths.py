@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches only ``path``. Spark reads every path as a pattern."""
@@ -16,6 +18,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in and below the paths that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def write_new_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
     file_system, path = _resolve(spark, file)
@@ -43,15 +52,23 @@ class OwnFolders:
         """Create ``folder``, which must not exist yet."""
         _make_new(self._spark, folder)
         self._made.add(folder)
+        _made_in_this_run.add(folder)
 
     def discard(self, folder: str) -> None:
         """Remove ``folder`` if this object made it, and otherwise leave it alone."""
         if folder in self._made:
-            file_system, path = _resolve(self._spark, folder)
-            file_system.delete(path, True)
+            discard_if_made_in_this_run(self._spark, folder)
             self._made.remove(folder)
 
 
+def discard_if_made_in_this_run(spark: SparkSession, folder: str) -> None:
+    """Remove ``folder`` if any ``OwnFolders`` of this process made it."""
+    if folder in _made_in_this_run:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        _made_in_this_run.remove(folder)
+
+
 def _make_new(spark: SparkSession, folder: str):
     file_system, path = _resolve(spark, folder)
     if file_system.exists(path):

@@ -21,7 +21,10 @@ FENCE_SCHEMA = "lower_fence double, upper_fence double"
 
 
 class CsvIngest(StreamJob):
-    """Loads a ``line_stream`` into a typed film table by the rules of the bulk load."""
+    """Loads a ``line_stream`` into a typed film table by the rules of the bulk load.
+
+    Any number of these jobs, each with its own folder, can fill the same table.
+    """
 
     settings = SPLIT_SETTINGS
 
@@ -31,7 +34,7 @@ class CsvIngest(StreamJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         with check_lines(rows, BULK_RULES) as lines:
-            self.tables.store(lines, batch)
+            self.tables.store(lines, self.stream_id, batch)
 
     def result(self) -> DataFrame:
         return self.tables.films().select(*FILM_COLUMNS)

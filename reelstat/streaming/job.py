@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.scratch import cached
 from reelstat.session import unless_configured
+from reelstat.sources.paths import literal_pattern
 
 # For state that grows with the stream: kept on disk, and saved as a log of changes.
 DISK_STATE_SETTINGS = {
@@ -34,6 +36,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @cached_property
+    def stream_id(self) -> str:
+        """The id that Spark gave the job on its first start. Batch numbers are unique within it."""
+        metadata = literal_pattern(f"{self.folder}/checkpoint/metadata")
+        return self.spark.read.json(metadata, schema="id string").collect()[0].id
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream

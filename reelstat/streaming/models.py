@@ -33,13 +33,16 @@ def _new_messages(feed: DataFrame, model: LinearModel, *columns: str) -> DataFra
 
 
 class RatingScores(StatefulJob):
-    """Appends one predicted rating for every message, from the model saved in ``model_folder``."""
+    """Appends one predicted rating for every message, from the model saved in ``model_folder``.
+
+    The job copies the model on its first start, so training again does not change its scores.
+    """
 
     settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
-        self._model = LinearModel.load(spark, model_folder)
+        self._model = LinearModel.pinned(spark, model_folder, f"{folder}/pinned_model")
         self._scores = BatchTable(spark, f"{folder}/scores", SCORE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -56,14 +59,14 @@ class DailyModelErrors(StatefulJob):
     """Tracks a saved model's errors by the day on which messages were sent.
 
     There is no watermark. A day is stored as sums, so a message corrects its day however late it
-    is.
+    is. The model is pinned as in ``RatingScores``.
     """
 
     settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
-        self._model = LinearModel.load(spark, model_folder)
+        self._model = LinearModel.pinned(spark, model_folder, f"{folder}/pinned_model")
         self._days = TotalsTable(spark, f"{folder}/days", DAY_SCHEMA, ["sent_day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -98,7 +101,8 @@ class ModelRefit(StatefulJob):
 
     New rows move the length fences, which can take early rows out of the fit or bring them back.
     The job therefore stores how many distinct films lie at each length, rank and rating, and cleans
-    and refits from these counts after every batch.
+    and refits from these counts after every batch. To tell new films from copies, the state holds
+    these three numbers and a digest of the other columns.
     """
 
     settings = DISK_STATE_SETTINGS
@@ -109,7 +113,10 @@ class ModelRefit(StatefulJob):
         self._fits = SnapshotTable(spark, f"{folder}/fit", f"{MAIN_ESTIMATES_SCHEMA}, r2 double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(complete_films(stream)).select(*POINT_COLUMNS)
+        films = complete_films(stream)
+        rest = F.to_json(F.struct(*films.drop(*POINT_COLUMNS).columns))
+        digest = F.unhex(F.sha2(rest, 256)).alias("digest")
+        return first_arrivals(films.select(*POINT_COLUMNS, digest)).drop("digest")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self._points.add(rows.withColumn("n", F.lit(1)), batch)

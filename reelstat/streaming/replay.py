@@ -12,10 +12,15 @@ from reelstat.streaming.arrivals import line_stream, parquet_stream
 from reelstat.streaming.job import StreamJob
 
 
+def feed_deliveries(feed: DataFrame, deliveries: int = 2) -> list[DataFrame]:
+    """All messages, split into equal spans of their day of intake."""
+    return _in_turn(feed, F.unix_date(F.to_date("received_at")), deliveries)
+
+
 def replay_feed(job: StreamJob, feed: DataFrame, deliveries: int = 2) -> DataFrame:
     """Feed the messages to a new ``job`` in order of intake, and return its result."""
     inbox = f"{job.folder}/inbox"
-    for delivery in _in_turn(feed, F.unix_date(F.to_date("received_at")), deliveries):
+    for delivery in feed_deliveries(feed, deliveries):
         delivery.write.parquet(inbox, mode="append")
         job.catch_up(parquet_stream(job.spark, inbox, feed.schema))
     return job.result()

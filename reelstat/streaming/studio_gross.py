@@ -21,9 +21,9 @@ TOTAL_SCHEMA = "studio string, films bigint, films_with_gross bigint, gross deci
 class StudioGross(StreamJob):
     """Keeps the totals current by taking a revised film's old figure out and its new one in.
 
-    A batch looks up and shuffles only the films that it mentions. The totals are stored before the
-    new figures are, so a batch that is repeated either finds its totals finished or still finds the
-    old figures to compute them from.
+    A batch shuffles only the films that it mentions, and a small one reads only the row groups that
+    hold them. The totals are stored before the new figures are, so a batch that is repeated either
+    finds its totals finished or still finds the old figures to compute them from.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

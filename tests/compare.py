@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -41,12 +41,25 @@ def test_csv_commands(run, database, tmp_path):
     assert database.read("delivered_films").count() == 1
 
 
+def test_files_of_another_format_are_loaded_and_then_queried(run, tmp_path):
+    write_csv(tmp_path / "films.csv", "Drama;;;7.5;99;1;PG;Pixar;Semi, colon;$1;2001")
+    run("bulk-load", tmp_path, "--separator", ";", "--first-row", 1)
+    assert "Semi, colon" in run("stored-sql", "SELECT title FROM films WHERE year = 2001")
+
+
+def test_validation_and_history(run, awkward_data, tmp_path):
+    assert "rank_in_year" in run("validate", f"{awkward_data}/films.parquet")
+    feed = f"{awkward_data}/film_feed.parquet"
+    assert "2026-09-01 23:30" in run("history", feed, tmp_path, "--as-of", "2026-09-02")
+
+
 def test_export_and_merge_keep_their_results(run, awkward_data, tmp_path):
     films, feed = f"{awkward_data}/films.parquet", f"{awkward_data}/film_feed.parquet"
     run("export", films, tmp_path, "--by-period")
     run("merge-feed", feed, tmp_path / "store", "--films", films, "--compact")
     assert (tmp_path / "films_by_period" / "year_bin=2000-2004").is_dir()
     assert len(list((tmp_path / "store" / "films" / "base").iterdir())) == 2
+    assert f"{tmp_path}/store/films/base/batch-0000000000" in run("superseded", tmp_path / "store")
 
 
 def test_a_trained_model_scores_a_stream(run, awkward_data, tmp_path):

@@ -1,22 +1,45 @@
 """Batch jobs: what they store, and that stopping or repeating them does no harm."""
 
+from unittest.mock import Mock
+
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import functions as F
 
-from reelstat.jobs import rating_analysis
-from reelstat.jobs.csv_load import QUARANTINE_TABLE, bulk_load, import_films, import_table
+from reelstat.frames import local_frame
+from reelstat.jobs import csv_load, rating_analysis
+from reelstat.jobs.ad_hoc import query_database
+from reelstat.jobs.csv_load import (
+    QUARANTINE_TABLE,
+    bulk_load,
+    import_films,
+    import_table,
+    quarantine_archived_lines,
+)
 from reelstat.jobs.exports import export_by_period
 from reelstat.jobs.feed_merge import FilmStore, StudioRanking
-from reelstat.jobs.headquarters_report import run_headquarters_report
+from reelstat.jobs.film_history import FilmHistory
+from reelstat.jobs.headquarters_report import import_tables, run_headquarters_report
 from reelstat.jobs.incremental_load import ResumableLoad
 from reelstat.jobs.ranking_report import run_ranking_report
-from reelstat.schema import FILM_COLUMNS
+from reelstat.jobs.validation import RULE_COUNT_TABLE, validate_films
+from reelstat.schema import CSV_LINE_SCHEMA, FILM_COLUMNS
 from reelstat.sources.catalog import CatalogDatabase
+from reelstat.sources.csv_files import GROUP_BYTES_SETTING
 from reelstat.sources.databases import JDBC_PREFIX, configured_database
 from reelstat.sources.jdbc import JdbcDatabase
+from reelstat.sources.line_archive import restore_files
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import HEADER, Film, csv_line, feed_frame, films_frame, message, write_csv
+from tests.samples import (
+    HEADER,
+    Film,
+    awkward_csv_lines,
+    csv_line,
+    feed_frame,
+    films_frame,
+    message,
+    write_csv,
+)
 
 # Made-up films: a copy, a copy that shows only after filling, gaps, bad money and an outlier.
 SAMPLE_CSV = """\
@@ -79,6 +102,72 @@ def test_a_load_replaces_any_table_unless_its_path_is_wrong(spark, database, csv
         assert (tuple(films.columns), films.count()) == (FILM_COLUMNS, 15)
 
 
+@pytest.mark.parametrize("load", [bulk_load, import_films])
+def test_a_large_delivery_is_loaded_group_by_group(database, setting, tmp_path, monkeypatch, load):
+    setting(GROUP_BYTES_SETTING, "300")
+    for year in range(3):
+        write_csv(tmp_path / f"{year}.csv", HEADER, csv_line(Film(year=year)), '"unclosed')
+    checked = Mock(wraps=csv_load.check_lines)
+    monkeypatch.setattr(csv_load, "check_lines", checked)
+    assert_same_rows(load(str(tmp_path), database), [Film(year=year) for year in range(3)])
+    assert [len(call.args[0].inputFiles()) for call in checked.call_args_list] == [2, 1]
+    assert database.read(QUARANTINE_TABLE).count() == 3
+
+
+def test_the_quarantine_has_the_archives_line_numbers_across_volumes(spark, database, tmp_path):
+    archive = local_frame(spark, awkward_csv_lines(), CSV_LINE_SCHEMA).where("file_id = 2")
+    restore_files(archive, str(tmp_path), lines_per_volume=7)
+    bulk_load(str(tmp_path), database)
+    expected = rows_of(quarantine_archived_lines(archive, database))
+    assert max(line_no for _, line_no, *_ in expected) > 3 * 7
+    assert_same_rows(database.read(QUARANTINE_TABLE).drop("source_file"), expected)
+
+
+def test_a_bulk_load_into_a_relational_database_can_be_repeated(spark, csv_folder, tmp_path):
+    database = JdbcDatabase.embedded(spark, str(tmp_path / "db"))
+    assert [bulk_load(csv_folder, database).count() for _ in range(2)] == [15, 15]
+    rejected = query_database(database, f"SELECT line_no, reason FROM {QUARANTINE_TABLE}")
+    assert rows_of(rejected) == [(17, "quoting")]
+
+
+def test_a_later_process_can_query_the_stored_tables_but_not_change_them(database, csv_folder):
+    import_tables(csv_folder, database)
+    later = forget_tables(database)
+    sql = "SELECT COUNT(*) FROM Films JOIN studio_lookup ON studio = studio_name WHERE year = :year"
+    assert rows_of(query_database(later, sql, {"year": 1980})) == [(2,)]
+    for change in (f"DROP TABLE {later.name}.films", "INSERT INTO films TABLE films"):
+        with pytest.raises(ParseException):
+            query_database(later, change)
+
+
+def test_validation_counts_every_rule_and_replaces_its_outputs(spark, database):
+    validate_films(films_frame(spark, [Film(rank_in_year=0)]), database)
+    fine = Film(imdb_rating=10.0, rank_in_year=None, rating="", worldwide_gross="1e3")
+    faulty = [Film(imdb_rating=None, rating="pg", worldwide_gross=" "), Film(imdb_rating=0.9)]
+    found = validate_films(films_frame(spark, [fine, fine, *faulty]), database)
+    faults = ["imdb_rating,rating,worldwide_gross", "imdb_rating"]
+    refused = [(*film, False, rules) for film, rules in zip(faulty, faults)]
+    assert_same_rows(found, [(*fine, True, None)] * 2 + refused)
+    counts = {"imdb_rating": 2, "length": 0, "rank_in_year": 0, "rating": 1, "worldwide_gross": 1}
+    assert dict(database.read(RULE_COUNT_TABLE).collect()) == counts
+
+
+def test_a_late_message_splits_a_period_of_the_history(spark, tmp_path):
+    def day(number):
+        return message(0, number, Film())[1]
+
+    history = FilmHistory(spark, str(tmp_path))
+    early = [message(1, 1, Film()), message(2, 5, Film()), message(9, None, Film())]
+    late = [message(3, 3, Film(studio=None)), message(4, 3, Film(studio=""))]
+    for delivery in (early, late, early):
+        history.apply(feed_frame(spark, delivery).coalesce(1))
+    found = history.versions().select("message_id", "version_no", "valid_from", "valid_to")
+    expected = [(1, 1, 1, 3), (3, 2, 3, 3), (4, 3, 3, 5), (2, 4, 5, None)]
+    assert_same_rows(found, [(*numbers, day(start), day(end)) for *numbers, start, end in expected])
+    assert [row.message_id for row in history.as_of(day(3)).collect()] == [4]
+    assert history.set_aside().count() == 1
+
+
 def test_an_import_without_a_schema_fits_the_values_of_all_files(database, tmp_path):
     header = 'line_text,"budget (USD, m.)",screens,notes'
     write_csv(tmp_path / "a.csv", "\ufeff" + header, "007,10, 5 ,", "8,NA,NA", 'bad",1,1,1')
@@ -149,6 +238,12 @@ def test_analysis_outlives_a_failing_dashboard(spark, database, csv_folder, tmp_
     }
     assert dict(result.metrics.collect()) == pytest.approx(expected, abs=1e-6)
 
+    monkeypatch.setattr(rating_analysis, "market_dashboard", lambda findings: 1 / 0)
+    rating_analysis.run_rating_analysis(csv_folder, database, str(output))
+    charts = {name: spark.read.parquet(str(output / name)) for name in written() if "/" in name}
+    blank = {name for name, chart in charts.items() if chart.isEmpty()}
+    assert blank == {"market_dashboard/studio_gross", "market_dashboard/genre_trends"}
+
 
 def test_a_stop_before_the_ledger_entry_leaves_no_row_twice(database, tmp_path, monkeypatch):
     for name in ("b.csv", "c [draft] 100%.csv", "d.csv"):

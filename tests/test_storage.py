@@ -5,11 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from reelstat.schema import FILM_SCHEMA, FILM_TEXT_LIMITS
 from reelstat.scratch import application_folder
 from reelstat.sources.batch_tables import BatchTable, SnapshotTable
 from reelstat.sources.catalog import CatalogDatabase
-from reelstat.sources.jdbc import JdbcDatabase
-from reelstat.sources.merge_table import MergeTable
+from reelstat.sources.jdbc import JdbcDatabase, UnfinishedWriteError
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import Film, films_frame, write_table
 
@@ -65,14 +65,6 @@ def test_a_writer_clears_away_only_its_own_old_snapshots(spark, tmp_path):
     assert rows_of(table.read()) == [(7,)]
 
 
-def test_changes_are_folded_in_and_then_released(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key bigint, id bigint", ["key"], ["id"], 2)
-    for version in (3, 4, 0, 5, 1):
-        table.merge(spark.range(version, version + 1).selectExpr("id % 3 AS key", "id"))
-    assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 5)])
-    assert len(list((tmp_path / "changes").iterdir())) == 3
-
-
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     films = [Film(), Film(), Film(title="x" * 50_000), Film(*[None] * 11)]
     JdbcDatabase.embedded(spark, str(tmp_path / "db")).replace("films", spark.range(1))
@@ -86,7 +78,49 @@ def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, tmp_path):
     assert database.read("films").where("title = 'Untitled'").count() == 2
 
 
-def test_a_table_that_others_wrote_can_be_read(spark, tmp_path):
+def test_a_table_that_others_wrote_is_read_in_parts(spark, tmp_path):
+    database = JdbcDatabase.embedded(spark, str(tmp_path / "db"))
+    theirs = spark.range(30).selectExpr("1 AS constant", "nullif(id, 7) AS id")
+    theirs.write.jdbc(f"jdbc:derby:{tmp_path / 'db'};create=true", "theirs")
+    assert database.read("theirs").rdd.getNumPartitions() > 1
+    assert_same_rows(database.read("theirs"), rows_of(theirs))
+
+
+def test_equal_rows_that_others_append_all_survive(spark, tmp_path):
+    database, url = JdbcDatabase.embedded(spark, str(tmp_path / "db")), f"jdbc:derby:{tmp_path}/db"
+    database.replace("numbers", spark.range(3))
+    assert database.read("numbers").rdd.getNumPartitions() > 1
+    retried = spark.read.jdbc(url, "numbers").limit(1).checkpoint()
+    for appended in (spark.range(4).selectExpr("9L AS id"), retried):
+        appended.write.jdbc(url, "numbers", mode="append")
+        assert_same_rows(database.read("numbers"), zip([0, 1, 2, 9, 9, 9, 9]))
+
+
+def test_a_half_written_table_is_not_read_until_it_is_written_again(spark, tmp_path):
     database = JdbcDatabase.embedded(spark, str(tmp_path / "db"))
-    spark.range(2).write.jdbc(f"jdbc:derby:{tmp_path / 'db'};create=true", "theirs")
-    assert_same_rows(database.read("theirs"), [(0,), (1,)])
+    # Derby refuses NaN, so only some tasks commit.
+    with pytest.raises(Exception, match="outside the range"):
+        database.replace("numbers", spark.range(9).selectExpr("if(id = 8, double('NaN'), id) AS x"))
+    with pytest.raises(UnfinishedWriteError):
+        database.read("numbers")
+    database.replace("numbers", spark.range(2))
+    assert database.read("numbers").count() == 2
+    assert database.tables() == ["NUMBERS"]
+
+
+def test_an_append_whose_task_ran_twice_stores_each_row_once(spark, tmp_path, monkeypatch):
+    database, url = JdbcDatabase.embedded(spark, str(tmp_path / "db")), f"jdbc:derby:{tmp_path}/db"
+    database.recreate("films", FILM_SCHEMA, FILM_TEXT_LIMITS)
+    overwrite, films = database._overwrite, [Film(), Film(), Film(title="🎬" * 255, studio=None)]
+
+    def overwrite_with_a_retry(table, rows):
+        monkeypatch.undo()
+        overwrite(table, rows)
+        rows.limit(1).write.jdbc(url, table, mode="append")
+
+    monkeypatch.setattr(database, "_overwrite", overwrite_with_a_retry)
+    for _ in range(2):
+        database.append("films", films_frame(spark, films))
+    assert rows_of(database.query("SELECT COUNT(*) AS n FROM films")) == [(6,)]
+    assert_same_rows(database.read("films"), films * 2)
+    assert database.tables() == ["FILMS"]

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from reelstat.jobs.scoring import train_and_save
 from reelstat.plans.rating_models import GENRE_MODEL, MAIN_MODEL
 from reelstat.queries import streams
+from reelstat.regression.formula import INTERCEPT
+from reelstat.regression.model import LinearModel
 from reelstat.schema import FEED_SCHEMA, FILM_SCHEMA
 from reelstat.sources.merge_table import MergeTable
 from reelstat.sources.tables import read_films, read_studios
@@ -99,6 +101,34 @@ def test_csv_files_are_loaded_once_across_a_crash(spark, database, tmp_path):
     assert rows_of(job.tables.rejects().select("line_no", "reason")) == [(3, "field_count")] * 2
 
 
+def test_two_csv_streams_fill_one_table_without_loss(spark, database, tmp_path):
+    for name in "ab":
+        write_csv(tmp_path / name / "inbox" / "new.csv", HEADER, csv_line(Film(title=name)), "bad")
+        job = CsvIngest(database, str(tmp_path / name))
+        job.catch_up(line_stream(spark, str(tmp_path / name / "inbox")))
+    assert_same_rows(job.result(), [Film(title="a"), Film(title="b")])
+    assert job.tables.rejects().count() == 2
+
+
+def test_training_again_changes_no_score_of_a_restarted_job(spark, tmp_path):
+    for start in (1, 2):
+        LinearModel({INTERCEPT: {None: float(start)}}).save(spark, str(tmp_path / "model"))
+        write_table(tmp_path / "in" / f"{start}.parquet", [message(start, 1, Film())], FEED_SCHEMA)
+        job = RatingScores(spark, str(tmp_path), str(tmp_path / "model"))
+        job.catch_up(parquet_stream(spark, str(tmp_path / "in"), FEED_SCHEMA))
+    assert_same_rows(job.result().select("message_id", "predicted_rating"), [(1, 1.0), (2, 1.0)])
+
+
+def test_the_state_of_the_refit_holds_no_film_text(spark, tmp_path):
+    films = [Film(), Film(), Film(title=None), Film(title=""), Film(studio="", title=None)]
+    write_table(tmp_path / "inbox" / "films.parquet", films, FILM_SCHEMA)
+    job = ModelRefit(spark, str(tmp_path))
+    job.catch_up(parquet_stream(spark, str(tmp_path / "inbox"), FILM_SCHEMA))
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert job.result().first().n == 4
+    assert "string" not in state.schema.simpleString()
+
+
 def test_gross_moves_once_when_the_job_stops_between_its_two_tables(spark, tmp_path, monkeypatch):
     def run(*messages):
         for row in messages:
