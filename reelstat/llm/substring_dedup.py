@@ -34,6 +34,7 @@ from reelstat.llm.documents import or_empty
 from reelstat.llm.text_batches import SLICE_BYTES, flat_bytes, offsets_of
 from reelstat.operators.joins import join_lookup
 from reelstat.scratch import new_folder, staged
+from reelstat.session import unless_configured
 from reelstat.workers import row_slices, run_offsets, ship_library, whole_groups
 
 MIN_BYTES = 100
@@ -42,6 +43,8 @@ RUNS_AT_ONCE = 100_000
 # So many different passages of one anchor within a slice of text make it crowded at once.
 CROWDED_IN_SLICE = 32
 
+# Once the candidates are stored, the shuffled anchors need not take up disk beside the passages.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ORDINARY, _CROWDED, _REPEAT = range(3)
 _DOCUMENT = ["doc", "tie"]
 _RUN = "doc long, tie long, start int, windows int"
@@ -68,8 +71,10 @@ def remove_repeated_substrings(
         raise ValueError("A repeated string has at least one byte.")
     ship_library(docs.sparkSession)
     texts = _ordered_texts(docs)
+    with unless_configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        candidates = staged(_candidates(texts, min_bytes, collection_passages))
     passages = (
-        texts.join(_candidates(texts, min_bytes, collection_passages), _DOCUMENT)
+        texts.join(candidates, _DOCUMENT)
         .mapInArrow(partial(_cut_passages, min_bytes), f"{_RUN}, anchor long, passage binary")
         .transform(_merge_equal)
     )
