@@ -19,3 +19,13 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int) -> DataFra
     drawn = top_per_group(likely, [group], [ticket.desc()], size, "draw_no")
     sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("group_rows"))
     return drawn.join(sizes, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
+
+
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, drawn by a hash of ``key`` and so the same however ``df`` is split.
+
+    A filter first leaves about twice as many. Without it, every partition would send its own best
+    ``rows`` to the one task that makes the final choice.
+    """
+    lot = F.pmod(F.xxhash64(key), max(df.count(), 1))
+    return df.where(lot < 2 * rows + 100).orderBy(lot, key).limit(rows)
