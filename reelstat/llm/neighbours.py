@@ -13,6 +13,7 @@ length than most have. Rows that share an id count as one, at their smallest dis
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios
+from reelstat.operators.sampling import bounded_sample
 from reelstat.scratch import staged
 from reelstat.workers import ship_library
 
@@ -85,20 +87,7 @@ def nearest_neighbours(
     queries = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
     ratio = _calibrate(index, _draw(queries, calibration_queries), k, recall)
     posted = _list_sizes(index.postings, index.graph)
-
-    def lists_to_read(graph: CentroidGraph, rows: np.ndarray) -> list[np.ndarray]:
-        chosen, at_least = graph.lists_to_read(rows, ratio, MIN_LISTS_READ), MIN_LISTS_READ
-        while at_least < len(posted):
-            at_least *= 2
-            short = [n for n, lists in enumerate(chosen) if posted[lists].max() <= k]
-            for n, more in zip(short, graph.lists_to_read(rows[short], ratio, at_least)):
-                chosen[n] = more
-        return chosen
-
-    def search_tile(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _nearest_in_block(asking, candidates, k).select(["query_id", "vec_id", "score"])
-
-    probes = staged(_with_lists(queries, index.graph, lists_to_read))
+    probes = staged(_with_lists(queries, index.graph, partial(_lists_to_read, ratio, posted > k)))
     blocks = np.ceil(np.c_[_list_sizes(probes, index.graph), posted] / block_rows).astype(int)
     tiling = local_frame(
         queries.sparkSession,
@@ -108,7 +97,7 @@ def nearest_neighbours(
     tiles = _tiles(probes, tiling, "query", "vector").cogroup(
         _tiles(index.postings, tiling, "vector", "query")
     )
-    found = tiles.applyInArrow(search_tile, _PAIR)
+    found = tiles.applyInArrow(lambda a, b: _nearest_in_block(a, b, k).drop(["lists"]), _PAIR)
     return _ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
 
 
@@ -120,8 +109,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _draw(vectors: DataFrame, rows: int) -> pa.Table:
-    """At most ``rows`` vectors, the same whatever the partitioning. Only their ids are sorted."""
-    ids = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(rows)
+    """At most ``rows`` vectors, one per id, and the same whatever the partitioning."""
+    ids = bounded_sample(vectors.select("vec_id").distinct(), "vec_id", rows)
     drawn = vectors.join(F.broadcast(ids), "vec_id", "left_semi").groupBy("vec_id")
     return drawn.agg(F.min("embedding").alias("embedding")).toArrow().sort_by("vec_id")
 
@@ -142,6 +131,19 @@ def _with_lists(vectors: DataFrame, graph: CentroidGraph, choose: Callable) -> D
     return vectors.withColumn("lists", lists("embedding"))
 
 
+def _lists_to_read(
+    ratio: float, is_long_enough: np.ndarray, graph: CentroidGraph, queries: np.ndarray
+) -> list[np.ndarray]:
+    """The lists within ``ratio``, and further ones until one of them can fill a query's result."""
+    chosen, at_least = graph.lists_to_read(queries, ratio, MIN_LISTS_READ), MIN_LISTS_READ
+    while at_least < len(graph.centroids):
+        at_least *= 2
+        short = [n for n, lists in enumerate(chosen) if not is_long_enough[lists].any()]
+        for n, more in zip(short, graph.lists_to_read(queries[short], ratio, at_least)):
+            chosen[n] = more
+    return chosen
+
+
 def _list_sizes(vectors: DataFrame, graph: CentroidGraph) -> np.ndarray:
     counts = vectors.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
     return np.bincount(counts["list"], counts["count"], len(graph.centroids))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.boosting import Boosting, Forest, grow_forest
 from reelstat.llm.text_batches import map_texts
+from reelstat.operators.sampling import bounded_sample
 
 MAX_TRAINING_ROWS = 30_000
 ACCEPT_FROM = 0.5
@@ -57,13 +58,12 @@ def train_quality_model(
     Null ids and other label values are ignored, and a document labelled both ways counts as 0.
     Only the statistics of the drawn documents leave the executors.
     """
-    drawn = (
+    usable = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    drawn = bounded_sample(usable, "doc_id", max_rows)
     statistics = map_texts(docs.sparkSession, _statistics_lists, "array<double>", F.col("text"))
     examples = (
         docs.select("doc_id", "text")

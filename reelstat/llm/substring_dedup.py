@@ -17,7 +17,7 @@ bytes are compared, never whether they are equal.
 
 import io
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import urlsplit
@@ -141,7 +141,9 @@ def _text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch[part].sort_by([(name, "ascending") for name in _DOCUMENT])
 
 
-def _runs(source, rows: np.ndarray, start, windows, **more) -> pa.RecordBatch:
+def _runs(
+    source: pa.RecordBatch | pa.Table, rows: np.ndarray, start: Sequence, windows: Sequence, **more
+) -> pa.RecordBatch:
     """Runs of windows in the documents of the given rows of ``source``."""
     key = {name: source[name].to_numpy()[rows] for name in _DOCUMENT}
     place = {"start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32())}
@@ -157,7 +159,7 @@ def _locate_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         starts = places - offsets[rows]
         documents = list(zip(*(texts[name].to_pylist() for name in _DOCUMENT)))
 
-        _, first, group, sizes = np.unique(anchors, True, True, True)
+        _, first, group, sizes = np.unique_all(anchors)
         shared = np.flatnonzero(sizes[group] > 1)
         state, raw, earliest = np.full(len(places), _ORDINARY, np.int32), data.tobytes(), {}
         details = (values[shared].tolist() for values in (places, windows, rows, starts))
@@ -185,16 +187,15 @@ def _locate_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _cut_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The candidates with their bytes. Those known to be repeats have neither bytes nor anchor."""
     for texts in _text_slices(batches):
-        found, earliest = [], {}
+        found, earliest, repeat_ending_at = [], {}, {}
         documents = list(zip(*(texts[name].to_pylist() for name in _DOCUMENT)))
         for row, start, windows, anchor, passage in _passages_of(texts, width):
             here = (documents[row], start)
             if passage is not None and earliest.setdefault((anchor, passage), here) == here:
-                found.append([row, start, windows, anchor, passage])
-            elif found and found[-1][::4] == [row, None] and sum(found[-1][1:3]) == start:
-                found[-1][2] += windows
+                found.append((row, start, windows, anchor, passage))
             else:
-                found.append([row, start, windows, None, None])
+                repeat_ending_at[row, start + windows] = repeat_ending_at.pop((row, start), start)
+        found += [(row, at, end - at, None, None) for (row, end), at in repeat_ending_at.items()]
         rows, starts, windows, anchors, passages = zip(*found)
         more = {"anchor": pa.array(anchors, pa.int64()), "passage": pa.array(passages, pa.binary())}
         yield _runs(texts, np.array(rows), starts, windows, **more)
@@ -222,7 +223,8 @@ def _find_repeats(
     """The runs of windows that also start earlier."""
     with _work_file(folder) as bwt_file, _work_file(folder) as lcp_file:
         for runs in whole_groups(batches, "anchor", RUNS_AT_ONCE):
-            yield from runs.filter(runs["passage"].is_null()).select(range(4)).to_batches()
+            repeats = runs.filter(runs["passage"].is_null())
+            yield from repeats.drop(["anchor", "passage"]).to_batches()
             distinct = runs.filter(runs["passage"].is_valid())
             sizes = np.diff(run_offsets(distinct["anchor"].to_numpy()))
             with_peers = distinct.filter(np.repeat(sizes > 1, sizes)).to_batches()
