@@ -56,13 +56,15 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _TITLE = rf"(?=\p{{Lu}})(?:{'|'.join(TITLES)})\.?"
 _FAMILY = r"(?:\p{Lu}')?\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?"
-_SELF_EVIDENT = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})|{SECRET}|{_GIVEN}"
+_IDENTIFIER = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})|{SECRET}"
 
 
 def mentions_someone(text: Column) -> Column:
     """Whether ``mention_pattern`` may match in the text; false for null."""
-    pattern = f"{_START}(?:{_SELF_EVIDENT}|{_TITLE} {_FAMILY}){_END}"
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    # Most texts and most characters are ruled out by the cheap test that comes first in each.
+    has_identifier = text.rlike(r"[\d@]") & text.rlike(f"{_START}(?:{_IDENTIFIER}){_END}")
+    has_name = text.rlike(rf"(?=\p{{Lu}}){_START}(?:{_GIVEN}|{_TITLE} {_FAMILY}){_END}")
+    return F.coalesce(has_identifier | has_name, F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
@@ -75,7 +77,7 @@ def mention_pattern(text: Column) -> Column:
     introduced = f"{_START}{lead} (?!{lead}{_END})({_FAMILY}){_END}"
     families = F.array_distinct(F.regexp_extract_all(text, F.lit(introduced), 1))
     longest_first = F.sort_array(families, asc=False)
-    choices = F.array_join(F.array_prepend(longest_first, _SELF_EVIDENT), "|")
+    choices = F.array_join(F.array_prepend(longest_first, f"{_IDENTIFIER}|{_GIVEN}"), "|")
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
