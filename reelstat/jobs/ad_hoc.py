@@ -33,8 +33,8 @@ def query_database(
     Anything but a query, such as ``INSERT`` or ``DROP``, raises a ``ParseException`` unrun.
     """
     database.spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-    if isinstance(database, CatalogDatabase):
-        database.recover_tables()
     words = set(re.findall(r"\w+", sql.lower()))
+    if isinstance(database, CatalogDatabase):
+        database.recover_tables(words)
     tables = {name: database.read(name) for name in database.tables() if name.lower() in words}
     return run_sql(database.spark, sql, tables, parameters)

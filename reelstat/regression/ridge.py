@@ -84,9 +84,10 @@ def _equations(
     """
     sums, products = block.level_sums(terms), block.products(terms)
     matrices = [[products - sums.T @ _shrunk_means(sums, penalty)] for penalty in penalties]
+    place = {name: number for number, name in enumerate(block.level_names)}
     for test in map(block.in_fold, folds):
         test_sums, test_products = np.zeros_like(sums), test.products(terms)
-        test_sums[np.searchsorted(block.level_names, test.level_names)] = test.level_sums(terms)
+        test_sums[[place[name] for name in test.level_names]] = test.level_sums(terms)
         for own, penalty in zip(matrices, penalties):
             means = _shrunk_means(sums - test_sums, penalty)
             own.append(products - test_products - (sums - test_sums).T @ means)

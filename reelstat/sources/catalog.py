@@ -1,6 +1,6 @@
 """Parquet tables in a database of Spark's catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +30,15 @@ class CatalogDatabase:
         shown = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}")
         return [row.tableName for row in shown.collect() if not row.isTemporary]
 
-    def recover_tables(self) -> None:
-        """Declare the tables whose files an earlier process left and the catalog has forgotten."""
+    def recover_tables(self, wanted: Container[str]) -> None:
+        """Declare the ``wanted`` lower-case names whose files outlived an in-memory catalog."""
         markers = matching_paths(self.spark, f"{literal_pattern(self._location)}/*/_SUCCESS")
-        folders, known = [marker.split("/")[-2] for marker in markers], self.tables()
-        for table in (f for f in folders if f.isidentifier() and f.lower() not in known):
+        for table in (marker.split("/")[-2] for marker in markers):
             name = self._qualified(table)
-            self.spark.catalog.createTable(name, self._folder(table), "parquet")
-            if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
-                self.spark.catalog.recoverPartitions(name)
+            if table.lower() in wanted and not self.spark.catalog.tableExists(name):
+                self.spark.catalog.createTable(name, self._folder(table), "parquet")
+                if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+                    self.spark.catalog.recoverPartitions(name)
 
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``."""

@@ -1,7 +1,8 @@
 """Ranking, joining and reshaping, with one key holding a third of the rows."""
 
+import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.jobs.exports import export_listing
+from reelstat.operators.concordance import count_ordered_pairs
 from reelstat.operators.correlation import correlations
 from reelstat.operators.duplicates import repeated_rows
 from reelstat.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
@@ -22,6 +24,7 @@ from reelstat.operators.ranking import (
     top_distinct_rows,
     top_per_group,
 )
+from reelstat.operators.sampling import bounded_sample
 from reelstat.queries.rankings import sort_rows
 from reelstat.queries.sql_parts import EXACT_GROSS
 from reelstat.sources.tables import read_films
@@ -149,3 +152,19 @@ def test_variants_are_counted_beyond_one_word_of_bits(spark):
 def test_profile_tells_apart_integers_that_a_double_cannot(spark):
     df = local_frame(spark, [(2**60,), (2**60 + 1,), (None,)], "id bigint")
     assert rows_of(profile(df))[0][:5] == ("id", 3, 1, 0, 2)
+
+
+def test_a_bounded_sample_ignores_partitioning_and_takes_all_of_a_small_table(spark):
+    first, second = (rows_of(bounded_sample(spark.range(0, 5000, 1, n), "id", 40)) for n in (1, 7))
+    assert first == second and len(set(first)) == 40
+    assert bounded_sample(spark.range(30), "id", 40).count() == 30
+    assert bounded_sample(spark.range(0), "id", 40).isEmpty()
+
+
+def test_ordered_pairs_are_counted_as_by_forming_them(spark):
+    chance = random.Random(0)
+    points = [(chance.randrange(37) ** 3, chance.randrange(50)) for _ in range(300)]
+    signs = [(a - c) * (b - d) for (a, b), (c, d) in combinations(points, 2)]
+    table = local_frame(spark, [(0, *point) for point in points], "part int, x int, y int")
+    expected = (0, 300, sum(sign > 0 for sign in signs), sum(sign < 0 for sign in signs))
+    assert rows_of(count_ordered_pairs(table, "part", "x", "y")) == [expected]
