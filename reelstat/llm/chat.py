@@ -122,7 +122,8 @@ def format_conversations(
     and the sum of their tokens, ``attachment_tokens``.
 
     Turns are in order of ``turn``, nulls last, then of role and content. Repeated rows are repeated
-    turns, and rows without a ``conv_id`` form one conversation.
+    turns, and rows without a ``conv_id`` form one conversation. The id may have any type: to share
+    endless conversations among tasks, pass ``struct(conv_id, turn div 1000)`` and get their pieces.
     """
     order = F.asc_nulls_last("turn"), "role", "content", "attachments"
     so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
