@@ -16,7 +16,7 @@ from reelstat.operators.joins import join_lookup
 from reelstat.scratch import staged
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 CONTAMINATED_PERCENT = 5
