@@ -11,6 +11,7 @@ from reelstat.llm.documents import or_empty
 from reelstat.workers import row_slices, ship_library
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -19,9 +20,12 @@ def map_texts(
     """Apply ``function`` to Arrow arrays of about ``SLICE_BYTES`` of whole texts.
 
     It never sees null, which becomes empty, or invalid UTF-8, which becomes U+FFFD. Further
-    columns are passed along in slices of the same rows.
+    columns are passed along in slices of the same rows. Unless the session has a limit for Arrow
+    batches, it gets this size too: Spark's default is held several times over in JVM and Python.
     """
     ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = row_slices(flat_bytes(columns[0])[1], SLICE_BYTES)
