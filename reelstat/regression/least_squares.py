@@ -18,6 +18,7 @@ from reelstat.regression.significance import f_probability, t_probability
 
 # What is left of a column is only rounding if it is this small next to what was subtracted.
 ROUNDING = 1e-12
+GAP_SHARES = (1e-11, 1e-7, 1e-3)
 TEST_SCHEMA = "estimate double, std_error double, t_value double, p_value double"
 
 
@@ -208,8 +209,8 @@ def solve(system: System, formula: Formula) -> Fit:
     (target,) = system.occurring(formula.target.term)
     basis = _Basis(system, absorbs, columns)
     values, residuals = basis.explain(target)
-    residual_squares = float(residuals @ residuals)
     degrees = max(n - len(basis.columns) - (factors.levels if absorbs else 1), 0)
+    residual_squares = float(residuals @ residuals) if degrees else 0.0
     slopes = Slopes(basis.columns, values, basis.inverse, target, ratio(residual_squares, degrees))
 
     baseline = factors.first_level if absorbs else Level("", n, factors.sums / n)
@@ -284,13 +285,17 @@ def _without_redundant_levels(system: System, formula: Formula) -> tuple[System,
     needed = _Basis(system, False, earlier).columns
     for column in sorted(set(needed) - set(_Basis(system, True, needed).columns), key=needed.index):
         basis = _Basis(system, True, needed[: needed.index(column)])
-        weights, _ = basis.explain(column)
-        redundant += _last_differing_level(system, [*basis.columns, column], [*weights, -1])
-        system = system.with_baseline(redundant)
+        columns, weights = [*basis.columns, column], [*basis.explain(column)[0], -1]
+        for level in _last_differing_levels(system, columns, weights):
+            merged = system.with_baseline([*redundant, level])
+            if column in _Basis(merged, True, columns).columns:
+                system, redundant = merged, [*redundant, level]
+                break
     return system, redundant
 
 
-def _last_differing_level(system: System, columns: list[int], weights: list[float]) -> list[str]:
+def _last_differing_levels(system: System, columns: list[int], weights: list[float]) -> list[str]:
+    """That level, by ever coarser views of what differs, since a small gap may be rounding."""
     terms, fold, baseline = system.terms, system.left_out, system.factors.first_level.means[columns]
 
     def describe(block: Block) -> dict:
@@ -299,5 +304,6 @@ def _last_differing_level(system: System, columns: list[int], weights: list[floa
         return {"level": pa.array(block.level_names, pa.string()), "gap": gaps}
 
     gaps = system.cells.per_level(describe, "level string, gap double", len(system.columns))
-    differing = gaps.where(F.col("gap") > gaps.agg(F.max("gap")).scalar() * 10 * ROUNDING)
-    return [row.level for row in differing.orderBy(F.desc("level")).take(1)]
+    widest = gaps.agg(F.max("gap")).first()[0]
+    differing = (F.when(F.col("gap") > widest * share, F.col("level")) for share in GAP_SHARES)
+    return [level for level in gaps.agg(*map(F.max, differing)).first() if level is not None]
