@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.joins import join_salted
 from reelstat.scratch import staged
 
 
@@ -13,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the smallest node of a component and has no row of its own. Each pass hangs every
     node under its smallest parent's parent and moves its other links up likewise, so that long
     chains halve (Liu and Tarjan, 2019). Passes are stored, and none gathers a node's neighbours:
-    minima are taken before the shuffle, and adaptive execution splits the join on a popular root.
+    minima are taken before the shuffle, and the join is salted where many nodes share a parent.
     """
     links = staged(links.select("node", "parent").distinct())
     while True:
@@ -33,18 +34,16 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _move_up(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    known = (
-        links.select("node", "parent")
-        .join(smallest, "node", "left")
-        .join(smallest.toDF("parent", "grandparent"), "parent", "left")
-    )
+    grandparents = smallest.toDF("parent", "grandparent")
+    known = join_salted(links.select("node", "parent"), grandparents, ["parent"], "left")
     in_tree = F.col("parent") == F.col("smallest")
     ends = (
         F.when(in_tree, F.col("node")).otherwise(F.col("smallest")),
         F.coalesce("grandparent", "parent"),
     )
     return (
-        known.select(
+        known.join(smallest, "node", "left")
+        .select(
             F.greatest(*ends).alias("node"),
             F.least(*ends).alias("parent"),
             (~in_tree | F.col("grandparent").isNotNull()).alias("moved"),

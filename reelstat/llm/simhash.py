@@ -99,7 +99,7 @@ def group_fingerprints(
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    first_by_fingerprint = rooted.drop("first").join(firsts, "root").drop("root")
+    first_by_fingerprint = join_salted(rooted.drop("first"), firsts, ["root"]).drop("root")
     return join_salted(fingerprints, first_by_fingerprint, ["fingerprint"]).select(
         *fingerprints.columns,
         F.col("first.doc_id").alias("component_id"),
