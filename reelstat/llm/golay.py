@@ -10,7 +10,7 @@ its one-bit neighbours gives one or six codewords, each named by a 12-bit index.
 A fingerprint has three segments. Four differing bits either spare one segment, and leave at most
 two in the next or at most one in the previous; or they touch all three, and only one segment gets
 two. There is a family of keys for each case. Keys carry 33 to 36 bits, so that unrelated
-fingerprints seldom meet even among billions. A fingerprint has about 120 keys.
+fingerprints seldom meet even among billions. A fingerprint has about 115 keys.
 """
 
 from functools import cache

@@ -162,10 +162,10 @@ def _locate_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         _, first, group, sizes = np.unique_all(anchors)
         shared = np.flatnonzero(sizes[group] > 1)
         state, raw, earliest = np.full(len(places), _ORDINARY, np.int32), data.tobytes(), {}
-        details = (values[shared].tolist() for values in (places, windows, rows, starts))
-        for n, place, count, row, start in zip(shared.tolist(), *details):
-            here = (documents[row], start)
-            if earliest.setdefault(raw[place : place + count + width - 1], here) != here:
+        ends = places + windows + width - 1
+        for n in shared:
+            here = (documents[rows[n]], starts[n])
+            if earliest.setdefault(raw[places[n] : ends[n]], here) != here:
                 state[n] = _REPEAT
         different = np.bincount(group[state != _REPEAT])
         state[(state != _REPEAT) & (different[group] >= CROWDED_IN_SLICE)] = _CROWDED
