@@ -22,13 +22,17 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra".split()
-# Feminine endings of family names and their masculine forms.
+# Small words that lead up to a family name.
+PARTICLES = "al bin da de del della den der di dos du ibn la le van von zu".split()
+# Feminine endings of family names and patronymics, and their masculine forms.
 GENDERED_ENDINGS = {
     "ska": "ski",
     "ова": "ов",
     "ева": "ев",
     "ина": "ин",
     "ская": "ский",
+    "овна": "ович",
+    "евна": "евич",
     "οπούλου": "όπουλος",
     "άκη": "άκης",
 }
@@ -45,6 +49,38 @@ NUMBER_PATTERNS = {
         r"|\+\d{1,3}(?:[ -]?\d){8,12}"
     ),
 }
+# International calling codes have one, two or three digits, and none starts another.
+_CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "TR",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+_IBAN = "|".join(rf"(?:{c})\d\d(?: ?[A-Z\d]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+_BYTE, _GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4}+)"
+_PUBLIC, _LOCAL = r"[23]\p{XDigit}{3}", rf"(?i:fe80|f[cd]{_BYTE})"
+# Java patterns of the kinds that mix letters and digits. They leave alone what reads as a date, or
+# as a slice or a qualified name in code.
+CODE_PATTERNS = {
+    "bank_account": _IBAN,
+    "ipv6_address": (
+        rf"(?:{_PUBLIC}|{_LOCAL}){_GROUP}{{7}}"
+        rf"|(?:{_PUBLIC}{_GROUP}|{_LOCAL}){_GROUP}{{0,5}}:{_GROUP}{{1,6}}"
+    ),
+    "mac_address": (
+        rf"(?<!\b{_BYTE}[:-])(?=[\d:-]{{0,16}}+[a-fA-F])(?=[a-fA-F:-]{{0,16}}+\d)"
+        rf"{_BYTE}(?:(?::{_BYTE}){{5}}|(?:-{_BYTE}){{5}})(?![:-]{_BYTE}\b)"
+    ),
+}
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,24}"
 # A secret holds a digit, and has a well-known prefix or is assigned to a telling name.
 SECRET = (
@@ -56,45 +92,65 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _TITLE = rf"(?=\p{{Lu}})(?:{'|'.join(TITLES)})\.?"
 _FAMILY = r"(?:\p{Lu}')?\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?"
-_IDENTIFIER = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})|{SECRET}"
+_CAPITALS = r"(?:\p{Lu}')?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)?"
+_NAME = f"(?:{_FAMILY}|{_CAPITALS})"
+_PARTICLE = f"(?i:{'|'.join(PARTICLES)})"
+_GAP = rf" (?:\p{{Lu}}\. ?|{_PARTICLE}[ -]){{0,3}}"
+_IDENTIFIER = (
+    rf"{EMAIL}|(?=\p{{XDigit}}{{2,4}}+[:-]|[A-Z]{{2}}\d)(?:{'|'.join(CODE_PATTERNS.values())})"
+    rf"|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})|{SECRET}"
+)
 
 
 def mentions_someone(text: Column) -> Column:
     """Whether ``mention_pattern`` may match in the text; false for null."""
     # Most texts and most characters are ruled out by the cheap test that comes first in each.
     has_identifier = text.rlike(r"[\d@]") & text.rlike(f"{_START}(?:{_IDENTIFIER}){_END}")
-    has_name = text.rlike(rf"(?=\p{{Lu}}){_START}(?:{_GIVEN}|{_TITLE} {_FAMILY}){_END}")
+    has_name = text.rlike(rf"(?=\p{{Lu}}){_START}(?:{_GIVEN}|{_TITLE}{_GAP}{_NAME}){_END}")
     return F.coalesce(has_identifier | has_name, F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in this text.
 
-    A capitalized word after a title or given name is a family name, there and wherever else the
-    same text has it.
+    Up to three capitalized words after a title or given name, or words in capitals after a title,
+    are the rest of a name, there and wherever else the same text has them, also in capitals.
+    Initials and particles between them identify nobody, and stay.
     """
     lead = f"(?:{_TITLE}|{_GIVEN})"
-    introduced = f"{_START}{lead} (?!{lead}{_END})({_FAMILY}){_END}"
-    families = F.array_distinct(F.regexp_extract_all(text, F.lit(introduced), 1))
-    longest_first = F.sort_array(families, asc=False)
+
+    def rest(word: str) -> str:
+        return f"(?:{_GAP}(?!{lead}{_END}){word}{_END}){{1,3}}"
+
+    def spellings(word: Column) -> Column:
+        return F.array(word, F.initcap(word), F.upper(word))
+
+    full_name = f"{_START}(?:{_TITLE}{rest(_NAME)}|{_GIVEN}{rest(_FAMILY)})"
+    names = F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(full_name), 0)), ",")
+    name_word = f"{_START}(?!{_TITLE} |{_PARTICLE} ){_NAME}{_END}"
+    words = F.flatten(F.transform(F.regexp_extract_all(names, F.lit(name_word), 0), spellings))
+    longest_first = F.sort_array(F.array_distinct(words), asc=False)
     choices = F.array_join(F.array_prepend(longest_first, f"{_IDENTIFIER}|{_GIVEN}"), "|")
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
-    """What a match of ``mention_pattern`` is."""
-    kind = F.when(mention.isin(ALL_GIVEN_NAMES), "given_name")
-    for name, pattern in {"email": EMAIL, **NUMBER_PATTERNS, "family_name": _FAMILY}.items():
+    """What a match of ``mention_pattern`` is. Any name that is not listed is a ``family_name``."""
+    kind = F.when(F.initcap(mention).isin(ALL_GIVEN_NAMES), "given_name")
+    patterns = {"email": EMAIL, **CODE_PATTERNS, **NUMBER_PATTERNS, "family_name": r"\p{Lu}\D+"}
+    for name, pattern in patterns.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.otherwise("secret")
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """The form that all mentions of an entity share, without case, layout or gendered ending."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    compact = F.regexp_replace(mention, r"[^\w+]", "")
     return (
-        F.when(kind == "phone", F.right(digits, F.lit(10)))
-        .when(kind.isin("card", "national_id"), digits)
+        F.when(kind == "phone", F.regexp_replace(compact, _CALLING_CODE, ""))
+        .when(kind.isin("card", "national_id", "bank_account"), compact)
+        .when(kind == "mac_address", F.lower(compact))
+        .when(kind == "ipv6_address", _all_groups(F.lower(mention)))
         .when(kind == "family_name", swap_ending(F.lower(mention), GENDERED_ENDINGS))
         .when(kind.isin("email", "given_name"), F.lower(mention))
         .otherwise(mention)
@@ -106,3 +162,10 @@ def swap_ending(word: Column, endings: dict[str, str]) -> Column:
     for old, new in endings.items():
         word = F.regexp_replace(word, f"(?<=..){old}$", new)
     return word
+
+
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with its left-out groups written, and no leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(":")))
+    complete = F.replace(address, F.lit("::"), F.concat(F.lit(":"), zeros))
+    return F.regexp_replace(complete, r"(?<=:)0+(?=\w)", "")

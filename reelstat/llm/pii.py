@@ -1,9 +1,9 @@
 """Replacing personal data by keyed surrogates, in Spark SQL alone.
 
-Email addresses, phone, card and national id numbers, IP addresses, secrets and names are found by
-pattern (see ``entities``). Throughout the corpus, all mentions of an entity get the same surrogate,
-different entities get different ones, and no surrogate but a given name is also a real entity.
-Only documents with a mention are stored and shuffled; the others pass straight through.
+Email, IP and MAC addresses, phone, card, bank account and national id numbers, secrets and names
+are found by pattern (see ``entities``). Throughout the corpus, all mentions of an entity get the
+same surrogate, different entities get different ones, and no surrogate but a given name is also a
+real entity. Only documents with a mention are stored and shuffled; the others pass through.
 """
 
 from functools import reduce

@@ -19,6 +19,8 @@ from reelstat.llm.entities import (
 # After so many collisions a format counts as used up, and its surrogates grow by a character.
 ATTEMPTS_PER_LENGTH = 16
 RESERVED_DOMAIN = "example.com"
+# Endings that show a name's gender, and so are kept.
+KEPT_ENDINGS = (*GENDERED_ENDINGS.values(), "a", "o", "а", "я", "α", "η", "ς")
 
 
 def _letters(first: str, last: str) -> str:
@@ -51,8 +53,9 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     """A candidate for an entity, in the entity's own form. Each attempt gives another, or null.
 
     Letters keep their script and whether they are vowels. A card keeps its network and passes the
-    Luhn check, a secret keeps its prefix, a family name keeps a gendered ending, and an email
-    address moves to a domain that is reserved for examples.
+    Luhn check, a bank account keeps its country and has right check digits, a secret keeps its
+    prefix, a name keeps a gendered ending, and an email address moves to a domain that is reserved
+    for examples.
     """
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
 
@@ -68,13 +71,17 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     mailbox, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     site = _redraw(F.substring_index(domain, ".", 1), keyed(domain), ALPHABETS)
     card = F.concat(F.left(entity, F.lit(1)), redrawn(F.substr(entity, F.lit(3)), DIGITS))
-    stem, ending = _halves(entity, f"^(..+?)({'|'.join(GENDERED_ENDINGS.values())}|)$")
+    stem, ending = _halves(entity, f"^(..+?)({'|'.join(KEPT_ENDINGS)}|)$")
+    country, account = _halves(entity, "^(..)..(.*)$")
     prefix, token = _halves(entity, f"^({SECRET_PREFIX}?)(.*)$")
     hexadecimal = redrawn(F.lower(entity), HEX_DIGITS)
     return (
         F.when(kind == "email", F.format_string(f"%s@%s.{RESERVED_DOMAIN}", redrawn(mailbox), site))
         .when(kind == "card", _with_check_digit(card))
         .when(kind == "ip_address", _ip_address(entity, seed, extra))
+        .when(kind == "ipv6_address", _ipv6_address(entity, seed, extra))
+        .when(kind == "mac_address", hexadecimal)
+        .when(kind == "bank_account", _iban(country, redrawn(account)))
         .when(kind == "family_name", _unless_ambiguous(F.concat(redrawn(stem), ending)))
         .when(kind != "secret", redrawn(entity, DIGITS))
         .when(entity.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), hexadecimal)
@@ -99,22 +106,24 @@ def written_like(mention: Column, kind: Column, entity: Column, replacement: Col
     """An entity's surrogate with the layout, case and gendered ending of one of its mentions."""
 
     def in_layout(character: Column, place: Column) -> Column:
-        digits_after = F.regexp_count(F.substr(mention, place + 2), F.lit(r"\d"))
-        at = F.length(entity) - digits_after
-        digit = F.substr(replacement, at, F.lit(1))
-        return F.when(character.rlike(r"\d") & (at > 0), digit).otherwise(character)
+        at = F.length(entity) - F.regexp_count(F.substr(mention, place + 2), F.lit(r"\w"))
+        new = F.substr(replacement, at, F.lit(1))
+        return F.when(character.rlike(r"\w") & (at > 0), new).otherwise(character)
 
     laid_out = F.array_join(F.transform(F.split(mention, ""), in_layout), "")
     growth = F.substr(replacement, F.length(entity) + 1)
     feminine = swap_ending(replacement, {new: old for old, new in GENDERED_ENDINGS.items()})
     name = F.when(F.lower(mention) != entity, feminine).otherwise(replacement)
-    return (
-        F.when(kind.isin("phone", "card", "national_id"), F.concat(laid_out, growth))
+    has_layout = kind.isin("phone", "card", "national_id", "bank_account", "mac_address")
+    written = (
+        F.when(has_layout, F.concat(laid_out, growth))
+        .when(kind == "ipv6_address", _grouped_like(mention, replacement))
         .when(kind == "given_name", F.initcap(replacement))
         .when(kind == "family_name", _cased_like(mention, name))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(replacement))
         .otherwise(replacement)
     )
+    in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    return once(written, lambda text: F.when(in_capitals, F.upper(text)).otherwise(text))
 
 
 def _halves(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -154,6 +163,18 @@ def _with_check_digit(digits: Column) -> Column:
     return once(digits, completed)
 
 
+def _iban(country: Column, account: Column) -> Column:
+    def remainder(so_far: Column, character: Column) -> Column:
+        return F.concat(so_far.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def completed(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(characters, F.lit(0), remainder)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    return once(account, completed)
+
+
 def _ip_address(address: Column, seed: Column, extra: Column) -> Column:
     """Octets of as many digits as before; if those are used up, any; and then ever larger ones."""
 
@@ -170,6 +191,32 @@ def _ip_address(address: Column, seed: Column, extra: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _ipv6_address(address: Column, seed: Column, extra: Column) -> Column:
+    """The first group and inner zeros stay, so that every way of shortening it still applies."""
+    groups = F.split(address, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        is_last = place == F.size(groups) - 1
+        lowest = F.pow(16, F.length(old) - 1 + F.when(is_last, extra).otherwise(0)).cast("long")
+        new = F.lower(F.hex(lowest + F.pmod(F.xxhash64(place, seed), 15 * lowest)))
+        return F.when(is_last | ((place > 0) & (old != "0")), new).otherwise(old)
+
+    return F.array_join(F.transform(groups, group), ":")
+
+
+def _grouped_like(mention: Column, address: Column) -> Column:
+    """An IPv6 address with the same groups left out and padded as in ``mention``."""
+    written = F.split(mention, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        at = F.when(place < F.array_position(written, ""), place + 1)
+        new = F.split_part(address, F.lit(":"), at.otherwise(place - F.size(written)))
+        padded = F.lpad(new, F.greatest(F.length(old), F.length(new)), "0")
+        return F.when(old == "", old).otherwise(padded)
+
+    return F.array_join(F.transform(written, group), ":")
+
+
 def _unless_ambiguous(family_name: Column) -> Column:
     """Null for a candidate that reads as a given name, or as another name's feminine form."""
     taken = f"^(?:{'|'.join(ALL_GIVEN_NAMES).lower()})$|..(?:{'|'.join(GENDERED_ENDINGS)})$"

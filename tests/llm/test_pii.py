@@ -1,4 +1,5 @@
 import re
+from ipaddress import IPv6Address
 
 import pytest
 import regex
@@ -19,12 +20,22 @@ TEXTS = {
     "secret": 'token = "04dbebab91ab85687d33eeaa" and ghp_Abcdefgh12345678Xyz',
     "names": "Maria O'Neill met Dr. John Smith. Maria and Smith left, said Mrs. O'Neill.",
     "russian": "Иван Петров и Анна Петрова",
+    "full_names": "John F. Marlowe, Mary Ann Tolliver, Klaus van der Berg, Dr. J.R. Le: Marlowe",
+    "unlisted": "Mrs. Zelda Quillfeather came. Zelda signed as QUILLFEATHER.",
+    "capitals": "Mr. JOHN SMITH is John Smith",
+    "patronymic": "Ольга Ивановна Смирнова и Сергей Иванович Смирнов",
+    "abroad": "+49 30 901820, +4930901820, +33 1 23 45 67 89 and +353 1 234 5678",
+    "bank": "DE89 3704 0044 0532 0130 00, DE89370400440532013000 or GB82 WEST 1234 5698 7654 32",
+    "ipv6": "2001:db8:85a3::8a2e:370:7334, 2001:0DB8:85A3:0:0000:8A2E:0370:7334 and [fe80::1]:80",
+    "mac": "00:1A:2B:3C:4D:5E is 00-1a-2b-3c-4d-5e",
     "long": f"{prose(1, 40_000)} a@example.org {'a.' * 20_000} {'1 ' * 20_000}",
 }
 CLEAN = [
     *AWKWARD_TEXTS,
     "Version 2.0 of 2024-01-31, 1.2.3.4.5, 999.1.1.1, pi 3.1415926535897932, 1,000,000 @ 5%.",
     "The key: understanding. Released under the MIT License. Mariachi Smith.",
+    "x[2000::2], face::add, std::vec at 12:30:45 on 24-01-31-12-30-45, DE89 and ISO9001.",
+    "The digest 00:1a:2b:3c:4d:5e:6f:70:81 has nine bytes.",
 ]
 
 
@@ -47,7 +58,7 @@ def test_clean_texts_are_unchanged(replaced):
     assert [replaced[text][1:] for text in CLEAN] == [(text, []) for text in CLEAN]
 
 
-@pytest.mark.parametrize("name", ["phone", "card", "ip"])
+@pytest.mark.parametrize("name", ["phone", "card", "ip", "abroad", "bank"])
 def test_numbers_keep_their_layout(replaced, name):
     assert shape(replaced[name].text) == shape(TEXTS[name])
     assert not any(surrogate in TEXTS[name] for surrogate in surrogates(replaced[name]))
@@ -95,6 +106,47 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert family != "Петров"
 
 
+def test_every_word_of_a_full_name_is_replaced(replaced):
+    pattern = r"\w+ F\. (\w+), \w+ \w+ \w+, \w+ van der \w+, Dr\. J\.R\. \w+: \1"
+    assert re.fullmatch(pattern, replaced["full_names"].text)
+    assert not re.search(r"\b(Marlowe|Ann|Tolliver|Berg|Le)\b", replaced["full_names"].text)
+
+    pattern = r"\w+ (\w+)овна (\w+)ова и \w+ \1ович \2ов"
+    father, family = re.fullmatch(pattern, replaced["patronymic"].text).groups()
+    assert father != "Иван" and family != "Смирн"
+
+
+def test_unlisted_names_keep_their_ending_and_capitals_are_the_same_name(replaced):
+    pattern = r"Mrs\. (\w+a) (\w+) came\. \1 signed as (\w+)\."
+    first, family, signed = re.fullmatch(pattern, replaced["unlisted"].text).groups()
+    assert first != "Zelda" and family != "Quillfeather" and signed == family.upper()
+
+    shouted, plain = replaced["capitals"].text.removeprefix("Mr. ").split(" is ")
+    assert shouted == plain.upper() and f"Dr. {plain}." in replaced["names"].text
+
+
+def test_phones_and_accounts_stay_in_their_country(replaced):
+    spaced, compact, french, irish = surrogates(replaced["abroad"])
+    assert spaced.replace(" ", "") == compact
+    assert [number.split()[0] for number in (spaced, french, irish)] == ["+49", "+33", "+353"]
+
+    first, same, other = (account.replace(" ", "") for account in surrogates(replaced["bank"]))
+    assert first == same and (first[:2], other[:2]) == ("DE", "GB")
+    for account in (first, other):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_network_addresses_are_one_entity_however_they_are_written(replaced):
+    short, padded, local = surrogates(replaced["ipv6"])
+    assert IPv6Address(short) == IPv6Address(padded) and padded == padded.upper()
+    assert short not in TEXTS["ipv6"] and local != "fe80::1" and IPv6Address(local).is_link_local
+    assert re.sub(r"\w", "x", replaced["ipv6"].text) == re.sub(r"\w", "x", TEXTS["ipv6"])
+
+    colons, dashes = surrogates(replaced["mac"])
+    assert re.fullmatch("[0-9a-f]{2}(-[0-9a-f]{2}){5}", dashes) and dashes not in TEXTS["mac"]
+    assert colons == dashes.upper().replace("-", ":")
+
+
 def test_a_long_text_changes_only_at_its_mention(replaced):
     (email,) = surrogates(replaced["long"])
     assert replaced["long"].text == TEXTS["long"].replace("a@example.org", email)
@@ -104,6 +156,7 @@ def test_entities_stay_distinct_when_their_format_is_used_up(spark):
     real = [("email", f"{n}@a.example.com") for n in range(10)]
     real += [("email", f"{n}@{vowel}.test") for n in range(10) for vowel in "aeiou"]
     real += [("ip_address", ".".join(str(n))) for n in range(1000, 2500)]
+    real += [("ipv6_address", f"fe80:0:0:0:0:0:0:{n:x}") for n in range(16)]
     real += [("given_name", name.lower()) for name in GIVEN_NAMES["greek", "male"]]
     entities = local_frame(spark, real * 2, "kind string, entity string")
     rows = assign_surrogates(entities, "test key").collect()
