@@ -222,16 +222,30 @@ def _find_repeats(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows that also start earlier."""
     with _work_file(folder) as bwt_file, _work_file(folder) as lcp_file:
-        for runs in whole_groups(batches, "anchor", RUNS_AT_ONCE):
-            repeats = runs.filter(runs["passage"].is_null())
+        for repeats, distinct in _repeats_and_distinct(batches):
             yield from repeats.drop(["anchor", "passage"]).to_batches()
-            distinct = runs.filter(runs["passage"].is_valid())
             sizes = np.diff(run_offsets(distinct["anchor"].to_numpy()))
             with_peers = distinct.filter(np.repeat(sizes > 1, sizes)).to_batches()
             for collection in whole_groups(with_peers, "anchor", collection_passages):
                 yield _later_windows(collection, width, bwt_file, lcp_file)
 
 
+def _repeats_and_distinct(batches: Batches) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Whole repeats as they come, and the other passages once their anchor is complete.
+
+    Only the latter wait in memory, so a passage may have any number of copies.
+    """
+    waiting = None
+    for runs in map(pa.table, batches):
+        distinct = runs.filter(runs["passage"].is_valid())
+        waiting = distinct if waiting is None else pa.concat_tables([waiting, distinct])
+        ready = run_offsets(waiting["anchor"].to_numpy())[-2] if len(waiting) > RUNS_AT_ONCE else 0
+        yield runs.filter(runs["passage"].is_null()), waiting[:ready]
+        waiting = waiting[ready:]
+    if waiting is not None:
+        yield waiting[:0], waiting
+
+
 def _later_windows(
     collection: pa.Table, width: int, bwt_file: BinaryIO, lcp_file: BinaryIO
 ) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelstat.frames import local_frame
-from reelstat.llm import queries
+from reelstat.llm import queries, substring_dedup
 from reelstat.llm.anchors import anchored_passages
 from reelstat.llm.collection_bwt import UNEXTENDED, build_transform
 from reelstat.llm.substring_dedup import remove_repeated_substrings
@@ -88,6 +88,15 @@ def test_crowded_anchors_and_small_collections_change_nothing(spark, width, coll
     assert sorted(found) == [(n, *row) for n, row in enumerate(brute_force(texts, width))]
 
 
+def test_copies_of_a_passage_never_wait_in_memory_and_anchors_stay_whole(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "RUNS_AT_ONCE", 2)
+    runs = [(1, b"a"), (2, b"b"), *[(2, None)] * 1000, (2, b"c"), (2, b"d"), (3, b"e"), (3, None)]
+    table = pa.table(list(map(pa.array, zip(*runs))), ["anchor", "passage"])
+    repeats, distinct = zip(*substring_dedup._repeats_and_distinct(table.to_batches(3)))
+    assert max(map(len, repeats)) == 3 and sum(map(len, repeats)) == 1001
+    assert [part["anchor"].to_pylist() for part in distinct if len(part)] == [[1, 2, 2, 2], [3]]
+
+
 def test_null_and_repeated_ids(spark):
     first, second, third = (prose(seed, 40) for seed in range(3))
     rows = [(None, first), (2, first), (2, first), (2, second), (None, third), (1, None)]
