@@ -12,7 +12,7 @@ length than most have. Rows that share an id count as one, at their smallest dis
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.llm.centroids import CentroidGraph, balanced_centroids, distance_ratios
+from reelstat.operators.joins import hot_hashes
 from reelstat.operators.sampling import bounded_sample
 from reelstat.scratch import staged
 from reelstat.workers import ship_library
@@ -84,6 +85,7 @@ def nearest_neighbours(
     """
     if index.graph is None:
         return _ranked(local_frame(queries.sparkSession, [], _PAIR), k)
+    index = replace(index, postings=_without_outranked_copies(index.postings, k))
     queries = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
     ratio = _calibrate(index, _draw(queries, calibration_queries), k, recall)
     posted = _list_sizes(index.postings, index.graph)
@@ -108,6 +110,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _without_outranked_copies(postings: DataFrame, k: int) -> DataFrame:
+    """Settle the ties among the copies of a very common vector once, instead of for every query.
+
+    Ties go to the smaller id and a query excludes one id, so no result can hold a copy beyond the
+    first ``k + 1``.
+    """
+    vector = F.xxhash64("embedding")
+    if not (common := hot_hashes(postings, vector)):
+        return postings
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = postings.where(vector.isin(common)).distinct().withColumn("place", place)
+    first = staged(copies.where(F.col("place") <= k + 1).drop("place"))
+    return postings.where(~vector.isin(common)).unionByName(first)
+
+
 def _draw(vectors: DataFrame, rows: int) -> pa.Table:
     """At most ``rows`` vectors, one per id, and the same whatever the partitioning."""
     ids = bounded_sample(vectors.select("vec_id").distinct(), "vec_id", rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelstat.frames import local_frame
 from reelstat.llm import queries
 from reelstat.llm.centroids import CentroidGraph, balanced_centroids
-from reelstat.llm.neighbours import build_index, nearest_neighbours
+from reelstat.llm.neighbours import _without_outranked_copies, build_index, nearest_neighbours
 from tests.compare import assert_same_rows, records
 from tests.llm.samples import with_clashing_columns
 
@@ -61,6 +61,18 @@ def test_unusable_vectors_ties_and_repeats(spark):
     assert_same_rows(found, [(0, 1, 3, 0.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0)])
 
 
+def test_a_common_vector_is_searched_through_its_first_copies_alone(spark):
+    rows = [(n, [1, 0]) for n in (*range(1500), *[1] * 1500)]
+    rows += [(2000 + n, [1, n]) for n in range(1, 30)]
+    table = local_frame(spark, rows, VECTOR).coalesce(3)
+    index = build_index(table)
+    assert _without_outranked_copies(index.postings, k=2).count() == 3 + 29
+    found = nearest_neighbours(index, table.where("vec_id IN (0, 700, 2001)"), k=2)
+    nearest = {0: (1, 2), 700: (0, 1), 2001: (0, 1)}
+    expected = [(q, at + 1, n) for q, ids in nearest.items() for at, n in enumerate(ids)]
+    assert_same_rows(found.drop("score"), expected)
+
+
 def test_no_vectors_or_no_queries(spark):
     nothing, one = local_frame(spark, [], VECTOR), local_frame(spark, [(1, [1.0])], VECTOR)
     columns = [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
