@@ -21,6 +21,7 @@ from reelstat.llm.simhash import near_duplicate_groups
 from reelstat.llm.substring_dedup import remove_repeated_substrings
 from reelstat.llm.tables import read_table
 from reelstat.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule
+from reelstat.llm.urls import written_parts
 from reelstat.llm.vocabulary import load_vocabulary
 
 SURROGATE_KEY_SETTING = "spark.reelstat.surrogates.secret"
@@ -35,8 +36,8 @@ SITE_RULES = (
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest of the ``SITE_RULES`` that fits its URL."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    """Allow or block every page by the longest of the ``SITE_RULES`` that fits its URL as written."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, parts=written_parts)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

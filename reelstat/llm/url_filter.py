@@ -6,19 +6,18 @@ and a mask. A wildcard is a loop that keeps the bit before it alive.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.documents import ascii_lower, or_empty
 from reelstat.llm.text_batches import map_texts, offsets_of
+from reelstat.llm.urls import canonical_parts
 
 ALLOW, BLOCK = "allow", "block"
-URL_PARTS = r"://([^/?#]*)([^?#]*)"
 # The most 64-bit words of automaton state that a task holds at a time.
 STATE_WORDS = 1 << 20
 
@@ -52,11 +51,16 @@ def site_rule(verdict: str, host: str, path: str = "") -> UrlRule:
     return UrlRule(name, verdict, tuple(sub + plain + end for sub in ("", "*.") for end in endings))
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Iterable[UrlRule],
+    default: str = ALLOW,
+    parts: Callable[[str], tuple[Column, Column]] = canonical_parts,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for each ``url``, replacing such columns.
 
-    The host follows the first ``://`` and has A to Z in lower case; the path ends before the query
-    or fragment. Both are empty for null and for a URL without ``://``. Of the rules that fit, that
+    Host and path are canonical, unless ``parts`` is ``urls.written_parts`` or another function of
+    that kind. Both are empty for null and for a URL without ``://``. Of the rules that fit, that
     with the longest name wins, then a blocking one, then the first name. Where none fits, ``rule``
     is null and the verdict is ``default``. Every row is judged on its own, without a shuffle.
     """
@@ -73,8 +77,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
         automaton, outcomes = shared.value
         return outcomes.take(automaton.first_match(urls.to_pylist()))
 
-    host = ascii_lower(F.regexp_extract(or_empty("url"), URL_PARTS, 1))
-    path = F.regexp_extract(or_empty("url"), URL_PARTS, 2)
+    host, path = parts("url")
     outcome = map_texts(spark, judge, "rule string, verdict string", F.concat("host", "path"))
     return (
         pages.withColumns({"host": host, "path": path})

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from reelstat.frames import local_frame
 from reelstat.llm import queries
 from reelstat.llm.url_filter import ALLOW, BLOCK, GlobAutomaton, UrlRule, judge_urls, site_rule
+from reelstat.llm.urls import written_parts
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.llm.samples import with_clashing_columns
 
@@ -64,7 +65,36 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
     ]
-    assert_same_rows(judged(spark, [case[0] for case in cases], queries.SITE_RULES), cases)
+    urls = [case[0] for case in cases]
+    assert_same_rows(judged(spark, urls, queries.SITE_RULES, parts=written_parts), cases)
+
+
+def test_no_spelling_of_a_url_evades_its_rule(spark):
+    # The user and password are made up for the test.
+    urls = [
+        "http://example.com:8080/en/",
+        "http://www.example.com:p@ss@EXAMPLE.com./en/",
+        "http://%45xample.com/%65%6e/",
+        "http://example.com/de/../en/.",
+        "http://example.com/../%2E%2e//en//a/..?b",
+        " http:\\\\exam\tple.com\\en\\\n ",
+    ]
+    expected = [(url, "example.com", "/en/", "example.com/en/", BLOCK) for url in urls]
+    assert_same_rows(judged(spark, urls, queries.SITE_RULES), expected)
+
+
+def test_canonical_urls_keep_what_tells_addresses_apart(spark):
+    cases = [
+        ("x://h/a%2fb%c3%a9%2541%zz%4", "h", "/a%2Fb%C3%A9%2541%zz%4"),
+        ("x://h/A/.b/.../c..", "h", "/A/.b/.../c.."),
+        ("x://[2001:DB8::1]:80", "[2001:db8::1]", "/"),
+        ("x://h/a@b:1#../c", "h", "/a@b:1"),
+        ("x://h/" + "%61" * 100_000, "h", "/" + "a" * 100_000),
+        ("h/a", "", ""),
+        ("", "", ""),
+        (None, "", ""),
+    ]
+    assert_same_rows(judged(spark, [case[0] for case in cases], [])["url", "host", "path"], cases)
 
 
 def test_blocking_wins_a_tie_and_the_default_covers_the_rest(spark):
