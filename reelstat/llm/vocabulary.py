@@ -1,7 +1,9 @@
-"""A byte-level BPE vocabulary, read from a tokenizer file into arrays."""
+"""A byte-level BPE vocabulary, read from a tokenizer file or a rank file into arrays."""
 
+import base64
 import json
 import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -44,13 +46,53 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     spelled = {number: token.translate(to_bytes) for token, number in ids.items()}
     specials = {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
     tokens = {n: token.encode("latin-1") for n, token in spelled.items() if n not in specials}
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
+    return _assemble(tokens, [(ids[a], ids[b], ids[a + b]) for a, b in pairs], specials)
+
+
+def load_ranks(path: str, special_ids: Mapping[str, int] | None = None) -> Vocabulary:
+    """Read a tiktoken rank file, whose lines hold a token in Base64 and its rank, which is its id.
+
+    Such a file names neither its special tokens, which ``special_ids`` gives, nor its split
+    pattern, which must be that of ``pretokens``. Raises ``ValueError`` for a token that merging
+    those of lower rank does not give.
+    """
+    with open(path, "rb") as file:
+        lines = [line.split() for line in file if line.strip()]
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    tokens = dict(sorted((rank, token) for token, rank in ranks.items()))
+    specials = {number: content.encode() for content, number in (special_ids or {}).items()}
+    if specials.keys() & tokens.keys():
+        raise ValueError("A special token needs an id of its own.")
+    merges = [(*_last_merge(token, ranks), n) for n, token in tokens.items() if len(token) > 1]
+    return _assemble(tokens, merges, specials)
+
+
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids of the two parts that encoding a token's own bytes joins last."""
+    parts, own = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        _, at = min((ranks.get(a + b, own), at) for at, (a, b) in enumerate(pairwise(parts)))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if ranks.get(parts[at], own) >= own:
+            break
+    if len(parts) > 2 or not all(part in ranks for part in parts):
+        raise ValueError(f"No merges of lower rank give the token {token!r}.")
+    return [ranks[part] for part in parts]
+
+
+def _assemble(
+    tokens: dict[int, bytes], merges: Sequence[tuple[int, int, int]], specials: dict[int, bytes]
+) -> Vocabulary:
+    """``merges`` are in order of rank, each as the ids of its two parts and of its result."""
+    byte_ids = {token[0]: number for number, token in tokens.items() if len(token) == 1}
+    if len(byte_ids) < 0x100:
+        raise ValueError("Every byte needs a token.")
     never_joined = np.ones(1 << 16, bool)
     never_joined[[a << 8 | b for token in tokens.values() for a, b in pairwise(token)]] = False
 
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
-    merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
-    left, right, merged = merges.T
-    tokens |= specials
+    left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+    tokens = tokens | specials
     made_at = np.full(max(tokens) + 1, -1)
     made_at[merged] = np.arange(len(merged))
     if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merged))).any():
@@ -58,7 +100,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     return Vocabulary(
         token_bytes=pa.array([tokens.get(n, b"") for n in range(len(made_at))], pa.large_binary()),
-        byte_ids=np.array([ids[letter] for letter in alphabet], np.int64),
+        byte_ids=np.array([byte_ids[byte] for byte in range(0x100)], np.int64),
         merge_pairs=pd.Index(left << 32 | right),
         merged_ids=merged.copy(),
         never_joined=never_joined,

@@ -1,10 +1,13 @@
+import base64
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +15,7 @@ from reelstat.frames import local_frame
 from reelstat.llm import queries
 from reelstat.llm.bpe import decode_ids, encode_batch, encode_texts, fragment_offsets
 from reelstat.llm.text_batches import flat_bytes
-from reelstat.llm.vocabulary import load_vocabulary
+from reelstat.llm.vocabulary import load_ranks, load_vocabulary
 from tests.compare import assert_same_rows, final_plan, records
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
@@ -39,6 +42,33 @@ def test_many_random_mixtures(vocabulary, tokenizer):
     assert found == [expected_ids(tokenizer, text) for text in batch]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_rank_file_encodes_as_tiktoken_does(name):
+    path, specials = Path(os.environ["TOKENIZER_DIR"], name), {"<|endoftext|>": 50256}
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    encoding = tiktoken.Encoding(
+        name,
+        pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
+        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines},
+        special_tokens=specials,
+    )
+    chance = random.Random(0)
+    words = [token.decode(errors="ignore") for token in encoding.token_byte_values()]
+    batch = ["".join(chance.choices(each, k=6)) for each in (PIECES, words) for _ in range(5000)]
+    batch += [text or "" for text in AWKWARD_TEXTS]
+    found = encode_batch(pa.array(batch), load_ranks(str(path), specials)).to_pylist()
+    assert found == [encoding.encode(text, allowed_special="all") for text in batch]
+
+
+def test_ranks_that_are_no_merge_order_and_taken_special_ids_are_refused(tmp_path):
+    tokens, path = [*(bytes([byte]) for byte in range(256)), b"abc", b"ab"], tmp_path / "ranks"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), n) for n, t in enumerate(tokens)))
+    with pytest.raises(ValueError, match="abc"):
+        load_ranks(str(path))
+    with pytest.raises(ValueError, match="id of its own"):
+        load_ranks(str(path), {"<s>": 0})
+
+
 def test_bytes_that_no_token_joins_cut_a_word(vocabulary, tokenizer):
     assert not any("qz" in token for token in tokenizer.get_vocab())
     assert fragment_offsets(*flat_bytes(pa.array(["iraqzone"])), vocabulary).tolist() == [0, 4, 8]
