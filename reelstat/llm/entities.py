@@ -1,8 +1,13 @@
 """Finding personal data in text, and telling which mentions are the same entity."""
 
+import unicodedata
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NameLists = Mapping[tuple[str, str], Sequence[str]]
+
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
@@ -20,7 +25,6 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra".split()
 # Small words that lead up to a family name.
 PARTICLES = "al bin da de del della den der di dos du ibn la le van von zu".split()
@@ -89,7 +93,6 @@ SECRET = (
 )
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _TITLE = rf"(?=\p{{Lu}})(?:{'|'.join(TITLES)})\.?"
 _FAMILY = r"(?:\p{Lu}')?\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?"
 _CAPITALS = r"(?:\p{Lu}')?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)?"
@@ -102,22 +105,36 @@ _IDENTIFIER = (
 )
 
 
-def mentions_someone(text: Column) -> Column:
+def listed_names(given_names: NameLists) -> list[str]:
+    """The names of all lists. Raises ``ValueError`` unless each can stand in for another."""
+    names = [name for names in given_names.values() for name in names]
+    if min(map(len, given_names.values()), default=0) < 2 or len(set(names)) < len(names):
+        raise ValueError("Every list needs at least two given names, and no name may come twice.")
+    for name in names:
+        is_word = name[:1].isalpha() and all(unicodedata.category(c)[0] in "LM" for c in name)
+        if not is_word or name != name.capitalize():
+            raise ValueError(f"A given name is one capitalized word, unlike {name!r}.")
+    return names
+
+
+def mentions_someone(text: Column, given_names: NameLists) -> Column:
     """Whether ``mention_pattern`` may match in the text; false for null."""
+    initial, given = _given_name_patterns(given_names)
     # Most texts and most characters are ruled out by the cheap test that comes first in each.
     has_identifier = text.rlike(r"[\d@]") & text.rlike(f"{_START}(?:{_IDENTIFIER}){_END}")
-    has_name = text.rlike(rf"(?=\p{{Lu}}){_START}(?:{_GIVEN}|{_TITLE}{_GAP}{_NAME}){_END}")
+    has_name = text.rlike(f"{initial}{_START}(?:{given}|{_TITLE}{_GAP}{_NAME}){_END}")
     return F.coalesce(has_identifier | has_name, F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, given_names: NameLists) -> Column:
     """The pattern of all mentions in this text.
 
     Up to three capitalized words after a title or given name, or words in capitals after a title,
     are the rest of a name, there and wherever else the same text has them, also in capitals.
     Initials and particles between them identify nobody, and stay.
     """
-    lead = f"(?:{_TITLE}|{_GIVEN})"
+    _, given = _given_name_patterns(given_names)
+    lead = f"(?:{_TITLE}|{given})"
 
     def rest(word: str) -> str:
         return f"(?:{_GAP}(?!{lead}{_END}){word}{_END}){{1,3}}"
@@ -125,18 +142,18 @@ def mention_pattern(text: Column) -> Column:
     def spellings(word: Column) -> Column:
         return F.array(word, F.initcap(word), F.upper(word))
 
-    full_name = f"{_START}(?:{_TITLE}{rest(_NAME)}|{_GIVEN}{rest(_FAMILY)})"
+    full_name = f"{_START}(?:{_TITLE}{rest(_NAME)}|{given}{rest(_FAMILY)})"
     names = F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(full_name), 0)), ",")
     name_word = f"{_START}(?!{_TITLE} |{_PARTICLE} ){_NAME}{_END}"
     words = F.flatten(F.transform(F.regexp_extract_all(names, F.lit(name_word), 0), spellings))
     longest_first = F.sort_array(F.array_distinct(words), asc=False)
-    choices = F.array_join(F.array_prepend(longest_first, f"{_IDENTIFIER}|{_GIVEN}"), "|")
+    choices = F.array_join(F.array_prepend(longest_first, f"{_IDENTIFIER}|{given}"), "|")
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column) -> Column:
+def kind_of(mention: Column, given_names: NameLists) -> Column:
     """What a match of ``mention_pattern`` is. Any name that is not listed is a ``family_name``."""
-    kind = F.when(F.initcap(mention).isin(ALL_GIVEN_NAMES), "given_name")
+    kind = F.when(F.initcap(mention).isin(listed_names(given_names)), "given_name")
     patterns = {"email": EMAIL, **CODE_PATTERNS, **NUMBER_PATTERNS, "family_name": r"\p{Lu}\D+"}
     for name, pattern in patterns.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
@@ -164,6 +181,18 @@ def swap_ending(word: Column, endings: dict[str, str]) -> Column:
     return word
 
 
+def _given_name_patterns(given_names: NameLists) -> tuple[str, str]:
+    """A cheap test of a name's first letter, and the pattern of the listed names."""
+    names = listed_names(given_names)
+    choices = f"(?:{'|'.join(names)})"
+    if all(name[0].isupper() for name in names):
+        initial = r"(?=\p{Lu})"
+        return initial, initial + choices
+    # Scripts without capitals write vowels as marks, which do not end a word.
+    initial = r"(?=[\p{Lu}\p{Lo}])(?<!\p{M})"
+    return initial, initial + choices + r"(?!\p{M})"
+
+
 def _all_groups(address: Column) -> Column:
     """An IPv6 address with its left-out groups written, and no leading zeros."""
     zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(":")))

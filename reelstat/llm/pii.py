@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.documents import keyed_rows
-from reelstat.llm.entities import entity_of, kind_of, mention_pattern, mentions_someone
+from reelstat.llm.entities import (
+    GIVEN_NAMES,
+    NameLists,
+    entity_of,
+    kind_of,
+    mention_pattern,
+    mentions_someone,
+)
 from reelstat.llm.surrogates import given_name_surrogate, surrogate, written_like
 from reelstat.operators.joins import join_salted
 from reelstat.scratch import staged
@@ -20,29 +27,36 @@ from reelstat.scratch import staged
 FIRST_ATTEMPTS = 2
 
 
-def replace_personal_data(docs: DataFrame, key: str, report: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, report: str | None = None, given_names: NameLists = GIVEN_NAMES
+) -> DataFrame:
     """All rows and columns of ``docs``, with surrogates in ``text``.
 
     The same ``key`` and corpus give the same result. Keep the key secret, and with it the job's
     plans and logs: it lets a reader confirm a guess at an original. ``report`` names a column to
     add or replace, which lists the ``kind`` and ``surrogate`` of each mention in order.
 
+    ``given_names`` lists the names to look for by (script, gender), and a name's surrogate comes
+    from its own list. Any script that puts spaces between words will do. The lists become part of
+    a pattern, so the time per text grows with their length.
+
     Texts without a mention, null and empty ones among them, are unchanged. A row is rewritten from
     its own text even if its id is null or repeats, and repeated rows stay repeated.
     """
     text = F.col("row.text")
+    pattern, is_affected = mention_pattern(text, given_names), mentions_someone(text, given_names)
     affected = staged(
         keyed_rows(docs)
-        .where(mentions_someone(text))
-        .withColumn("mentions", F.regexp_extract_all(text, mention_pattern(text), 0))
+        .where(is_affected)
+        .withColumn("mentions", F.regexp_extract_all(text, pattern, 0))
     )
     mention, kind, entity = F.col("mention"), F.col("kind"), F.col("entity")
     mentions = (
         affected.select("key", F.posexplode("mentions").alias("place", "mention"))
-        .withColumn("kind", kind_of(mention))
+        .withColumn("kind", kind_of(mention, given_names))
         .withColumn("entity", entity_of(mention, kind))
     )
-    surrogates = assign_surrogates(mentions.select("kind", "entity"), key)
+    surrogates = assign_surrogates(mentions.select("kind", "entity"), key, given_names)
     written = written_like(mention, kind, entity, F.col("surrogate"))
     replacements = (
         join_salted(mentions, surrogates, ["kind", "entity"])
@@ -52,19 +66,21 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     )
 
     replaced = F.transform(F.coalesce("replaced", F.array()), lambda each: each.dropFields("place"))
-    between = F.split(text, mention_pattern(text))
+    between = F.split(text, pattern)
     pieces = F.zip_with(between, "replaced", lambda gap, new: F.concat_ws("", gap, new.surrogate))
     rewritten = (
         affected.join(replacements, "key", "left")
         .withColumn("replaced", replaced)
         .select(F.col("row").withField("text", F.array_join(pieces, "")).alias("row"), "replaced")
     )
-    untouched = keyed_rows(docs).where(~mentions_someone(text)).select("row", F.array())
+    untouched = keyed_rows(docs).where(~is_affected).select("row", F.array())
     row = F.col("row") if report is None else F.col("row").withField(report, F.col("replaced"))
     return rewritten.union(untouched).select(row.alias("row")).select("row.*")
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES
+) -> DataFrame:
     """A ``surrogate`` for each distinct (``kind``, ``entity``), free of collisions.
 
     Entities claim a few candidates at a time. A candidate that is real or already assigned goes to
@@ -74,10 +90,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     kind, entity, attempt = F.col("kind"), F.col("entity"), F.col("attempt")
     entities = staged(entities.distinct())
     named = entities.where(kind == "given_name")
-    assigned = [named.withColumn("surrogate", given_name_surrogate(entity, key))]
+    assigned = [named.withColumn("surrogate", given_name_surrogate(entity, key, given_names))]
     pending, attempts = entities.where(kind != "given_name"), range(FIRST_ATTEMPTS)
     taken = entities.select(entity.alias("surrogate"))
-    candidate = surrogate(kind, entity, attempt, key)
+    candidate = surrogate(kind, entity, attempt, key, given_names)
     while not pending.isEmpty():
         numbers = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
         outcome = staged(

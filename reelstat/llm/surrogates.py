@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.documents import once
 from reelstat.llm.entities import (
-    ALL_GIVEN_NAMES,
     GENDERED_ENDINGS,
-    GIVEN_NAMES,
     SECRET_PREFIX,
+    NameLists,
+    listed_names,
     swap_ending,
 )
 
@@ -49,7 +49,9 @@ DIGITS = {r"\d": string.digits}
 HEX_DIGITS = {"[0-9a-f]": "0123456789abcdef"}
 
 
-def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
+def surrogate(
+    kind: Column, entity: Column, attempt: Column, key: str, given_names: NameLists
+) -> Column:
     """A candidate for an entity, in the entity's own form. Each attempt gives another, or null.
 
     Letters keep their script and whether they are vowels. A card keeps its network and passes the
@@ -75,6 +77,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     country, account = _halves(entity, "^(..)..(.*)$")
     prefix, token = _halves(entity, f"^({SECRET_PREFIX}?)(.*)$")
     hexadecimal = redrawn(F.lower(entity), HEX_DIGITS)
+    family_name = _unless_ambiguous(F.concat(redrawn(stem), ending), listed_names(given_names))
     return (
         F.when(kind == "email", F.format_string(f"%s@%s.{RESERVED_DOMAIN}", redrawn(mailbox), site))
         .when(kind == "card", _with_check_digit(card))
@@ -82,7 +85,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         .when(kind == "ipv6_address", _ipv6_address(entity, seed, extra))
         .when(kind == "mac_address", hexadecimal)
         .when(kind == "bank_account", _iban(country, redrawn(account)))
-        .when(kind == "family_name", _unless_ambiguous(F.concat(redrawn(stem), ending)))
+        .when(kind == "family_name", family_name)
         .when(kind != "secret", redrawn(entity, DIGITS))
         .when(entity.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), hexadecimal)
         .when(entity.rlike("^[0-9]*+[A-F][0-9A-F]*+$"), F.upper(hexadecimal))
@@ -90,13 +93,13 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     )
 
 
-def given_name_surrogate(entity: Column, key: str) -> Column:
+def given_name_surrogate(entity: Column, key: str, given_names: NameLists) -> Column:
     """Another given name of the same script and gender.
 
     The key orders each list, and a name is replaced by the next. So none stays and none collide.
     """
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += [f"{old}:{new}".lower() for old, new in zip(ring, ring[1:] + ring[:1])]
     return F.try_element_at(F.str_to_map(F.lit(",".join(pairs))), entity)
@@ -217,7 +220,7 @@ def _grouped_like(mention: Column, address: Column) -> Column:
     return F.array_join(F.transform(written, group), ":")
 
 
-def _unless_ambiguous(family_name: Column) -> Column:
+def _unless_ambiguous(family_name: Column, given_names: list[str]) -> Column:
     """Null for a candidate that reads as a given name, or as another name's feminine form."""
-    taken = f"^(?:{'|'.join(ALL_GIVEN_NAMES).lower()})$|..(?:{'|'.join(GENDERED_ENDINGS)})$"
+    taken = f"^(?:{'|'.join(given_names).lower()})$|..(?:{'|'.join(GENDERED_ENDINGS)})$"
     return once(family_name, lambda name: F.when(~name.rlike(taken), name))

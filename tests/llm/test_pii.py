@@ -6,7 +6,7 @@ import regex
 
 from reelstat.frames import local_frame
 from reelstat.llm import queries
-from reelstat.llm.entities import GIVEN_NAMES
+from reelstat.llm.entities import GIVEN_NAMES, listed_names
 from reelstat.llm.pii import assign_surrogates, replace_personal_data
 from tests.compare import assert_same_rows, final_plan, records
 from tests.llm.samples import AWKWARD_TEXTS, DOCUMENT, documents, prose, with_clashing_columns
@@ -125,6 +125,24 @@ def test_unlisted_names_keep_their_ending_and_capitals_are_the_same_name(replace
     assert shouted == plain.upper() and f"Dr. {plain}." in replaced["names"].text
 
 
+def test_own_lists_add_names_also_in_scripts_without_capitals(spark):
+    lists = {
+        ("latin", "female"): ["Zelda", "Ottilie"],
+        ("hebrew", "male"): ["אברהם", "יצחק"],
+        ("devanagari", "male"): ["राम", "मोहन"],
+    }
+    docs = documents(spark, ["Zelda Quill met Ottilie.", "שלום אברהם", "राम, रामायण, विराम", "John"])
+    rows = replace_personal_data(docs, "test key", given_names=lists).orderBy("doc_id").collect()
+    assert re.fullmatch(r"Ottilie (?!Quill)[A-Z][a-z]{4} met Zelda\.", rows[0].text)
+    assert [row.text for row in rows[1:]] == ["שלום יצחק", "मोहन, रामायण, विराम", "John"]
+
+
+@pytest.mark.parametrize("names", [["Ann"], ["Ann", "Ann"], ["Ann", "A.*"], ["Ann", "eve"]])
+def test_lists_that_could_leave_a_name_in_place_are_refused(names):
+    with pytest.raises(ValueError, match="given name"):
+        listed_names({("latin", "female"): names})
+
+
 def test_phones_and_accounts_stay_in_their_country(replaced):
     spaced, compact, french, irish = surrogates(replaced["abroad"])
     assert spaced.replace(" ", "") == compact
