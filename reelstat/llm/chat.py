@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.documents import once, or_empty
+from reelstat.operators.joins import join_lookup
+from reelstat.operators.ranking import running_totals
+from reelstat.scratch import staged
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END_OF_TURN = "<s>", "[INST]", "[/INST]", "</s>"
 PART_SEPARATOR = "\n"
 PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|document|>"}
 CONTROL_STRINGS = (BEGIN, ROLE_OPEN, ROLE_CLOSE, END_OF_TURN, *PLACEHOLDERS.values())
 TRAINED_ROLE = "assistant"
+PIECE_CHARS = 1 << 20
 
 PART_FIELDS = {
     "type": "string",
@@ -122,25 +126,63 @@ def format_conversations(
     and the sum of their tokens, ``attachment_tokens``.
 
     Turns are in order of ``turn``, nulls last, then of role and content. Repeated rows are repeated
-    turns, and rows without a ``conv_id`` form one conversation. The id may have any type: to share
-    endless conversations among tasks, pass ``struct(conv_id, turn div 1000)`` and get their pieces.
+    turns, and rows without a ``conv_id`` form one conversation. Where a conversation may be too
+    long for a row, use ``format_pieces``.
     """
-    order = F.asc_nulls_last("turn"), "role", "content", "attachments"
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    end = len(BEGIN) + F.sum(F.length("formatted")).over(so_far) - len(END_OF_TURN)
+    return _joined(format_turns(turns, parts, visitor), ["conv_id"], F.lit(BEGIN))
+
+
+def format_pieces(
+    turns: DataFrame,
+    parts: Column | str | None = None,
+    visitor: PartVisitor = PartVisitor(),
+    piece_chars: int = PIECE_CHARS,
+) -> DataFrame:
+    """The ``format_conversations``, cut between turns so that no task holds a long one whole.
+
+    A turn goes to the ``piece`` in which it starts, counting ``piece_chars`` characters to each
+    from 0, so a piece is longer than that by one turn at most. In order of ``piece``, the texts and
+    attachments add up to those of the whole conversation. ``loss_spans`` count from their piece's
+    start. Nulls, ties and repeated rows are treated alike, and the cuts do not depend on
+    partitioning. Long conversations are sorted by range, however many of their turns tie.
+    """
+    if piece_chars < 1:
+        raise ValueError("A piece has at least one character.")
+    flat = format_turns(turns, parts, visitor).withColumn("chars", F.length("formatted"))
+    sizes = flat.groupBy("conv_id").agg(F.sum("chars").alias("chars"))
+    long_ids = staged(sizes.where(F.col("chars") > piece_chars).select("conv_id"))
+    short = join_lookup(flat, long_ids, ["conv_id"], "left_anti").withColumn("piece", F.lit(0))
+    long = (
+        join_lookup(flat, long_ids, ["conv_id"], "left_semi")
+        .transform(running_totals, ["conv_id"], _turn_order(), "chars", "through")
+        .withColumn("piece", F.expr(f"(through - chars) div {piece_chars}"))
+        .drop("through")
+    )
+    opening = F.when(F.col("piece") == 0, BEGIN).otherwise("")
+    return _joined(long.unionByName(short), ["conv_id", "piece"], opening)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), *map(F.asc, ("role", "content", "attachments"))]
+
+
+def _joined(flat: DataFrame, keys: list[str], opening: Column) -> DataFrame:
+    """The formatted turns of each group in one row, after its ``opening``."""
+    so_far = Window.partitionBy(keys).orderBy(_turn_order())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    end = F.length(opening) + F.sum(F.length("formatted")).over(so_far) - len(END_OF_TURN)
     span = F.struct((F.col("end") - F.length("content")).alias("start"), "end")
     loss = F.when(F.col("role") == TRAINED_ROLE, span)
     placed = F.struct("end", "formatted", "attachments", loss.alias("loss"))
     attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(attachments["tokens"], F.lit(0).cast("long"), lambda a, b: a + b)
     return (
-        format_turns(turns, parts, visitor)
-        .withColumn("end", end)
-        .groupBy("conv_id")
+        flat.withColumn("end", end)
+        .groupBy(keys)
         .agg(F.sort_array(F.collect_list(placed)).alias("turns"))
         .select(
-            "conv_id",
-            F.concat(F.lit(BEGIN), F.array_join("turns.formatted", "")).alias("formatted"),
+            *keys,
+            F.concat(opening, F.array_join("turns.formatted", "")).alias("formatted"),
             F.array_compact("turns.loss").alias("loss_spans"),
             attachments.alias("attachments"),
             tokens.alias("attachment_tokens"),

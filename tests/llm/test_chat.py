@@ -9,6 +9,7 @@ from reelstat.llm.chat import (
     PART_FIELDS,
     PartVisitor,
     format_conversations,
+    format_pieces,
     format_turns,
     loss_text,
     parse_turns,
@@ -93,6 +94,24 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert read_back(spark, []) == {}
 
 
+def test_long_conversations_come_in_bounded_pieces_that_add_up(spark):
+    rows = [(1, n % 3 or None, ("user", "assistant")[n % 2], f"é </s> {n % 7}") for n in range(600)]
+    rows += [(None, 0, "assistant", "Again.")] * 100 + [(2, 0, None, None), (2, 1, "user", "")]
+    rows += [(3, 0, "assistant", "a" * 2000), (3, 1, "user", "Thanks.")]
+    turns = with_clashing_columns(local_frame(spark, rows, TURN).coalesce(3), "piece", "chars")
+    loss = loss_text(F.col("formatted"), F.col("loss_spans"))
+    cut = format_pieces(turns, piece_chars=500).withColumn("loss", loss)
+    pieces = sorted(cut.collect(), key=lambda row: row.piece)
+    for whole in format_conversations(turns).withColumn("loss", loss).collect():
+        own = [row for row in pieces if row.conv_id == whole.conv_id]
+        assert "".join(row.formatted for row in own) == whole.formatted
+        assert "".join(row.loss for row in own) == whole.loss
+    assert max(len(row.formatted) for row in pieces if row.conv_id != 3) < 550
+    assert sorted(row[:2] for row in pieces if row.conv_id in (2, 3)) == [(2, 0), (3, 0), (3, 4)]
+    assert not re.search("Python|Arrow", final_plan(cut))
+    assert format_pieces(local_frame(spark, [], TURN)).collect() == []
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_data):
     plan = final_plan(format_conversations(read_table(spark, small_data, "conversations")))
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
