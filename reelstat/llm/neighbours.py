@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
@@ -26,6 +26,7 @@ from reelstat.llm.centroids import CentroidGraph, balanced_centroids, distance_r
 from reelstat.operators.joins import hot_hashes
 from reelstat.operators.sampling import bounded_sample
 from reelstat.scratch import staged
+from reelstat.sources.paths import literal_pattern
 from reelstat.workers import ship_library
 
 SAMPLE_ROWS = 65_536
@@ -44,6 +45,23 @@ class VectorIndex:
     graph: CentroidGraph | None
     postings: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application. An index that is in ``folder`` is not replaced.
+
+        The centroids are written last, so one whose saving was interrupted cannot be loaded.
+        """
+        self.postings.write.parquet(f"{folder}/postings")
+        rows = enumerate(self.graph.centroids.tolist() if self.graph else [])
+        table = local_frame(self.postings.sparkSession, rows, "list int, centroid array<double>")
+        table.coalesce(1).write.parquet(f"{folder}/centroids")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """A saved index. Its postings stay where they are, and its centroids are linked anew."""
+        table = spark.read.parquet(f"{literal_pattern(folder)}/centroids").toArrow()
+        graph = CentroidGraph(_matrix(table.sort_by("list")["centroid"])) if len(table) else None
+        return cls(graph, spark.read.parquet(f"{literal_pattern(folder)}/postings"))
+
 
 def build_index(
     vectors: DataFrame,

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.frames import local_frame
 from reelstat.llm.boosting import Boosting, Forest, grow_forest
 from reelstat.llm.text_batches import map_texts
 from reelstat.operators.sampling import bounded_sample
+from reelstat.sources.paths import literal_pattern
 
 MAX_TRAINING_ROWS = 30_000
 ACCEPT_FROM = 0.5
@@ -44,6 +46,10 @@ STATISTICS = (
     "finished_lines",
 )
 _MEMBERS = np.array([np.isin(range(256), list(kind)) for kind in BYTE_CLASSES.values()], float)
+_SAVED_MODEL = (
+    "statistics array<string>, feature array<array<int>>, threshold array<array<double>>,"
+    " leaf array<array<double>>, prior double"
+)
 
 
 def train_quality_model(
@@ -80,6 +86,20 @@ def train_quality_model(
     )
 
 
+def save_quality_model(spark: SparkSession, model: Forest, folder: str) -> None:
+    """Store a model in a new ``folder``, so that later deliveries can be held to the same one."""
+    trees = (array.tolist() for array in (model.feature, model.threshold, model.leaf))
+    local_frame(spark, [(STATISTICS, *trees, model.prior)], _SAVED_MODEL).write.parquet(folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> Forest:
+    """A saved model. Raises ``ValueError`` if it was trained on other ``STATISTICS``."""
+    saved = spark.read.parquet(literal_pattern(folder)).first()
+    if tuple(saved.statistics) != STATISTICS:
+        raise ValueError(f"The model in {folder} reads other statistics; train it again.")
+    return Forest(*map(np.array, (saved.feature, saved.threshold, saved.leaf)), saved.prior)
+
+
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a row's text is good, replacing any such column.
 

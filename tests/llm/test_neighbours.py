@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from reelstat.frames import local_frame
 from reelstat.llm import queries
 from reelstat.llm.centroids import CentroidGraph, balanced_centroids
-from reelstat.llm.neighbours import _without_outranked_copies, build_index, nearest_neighbours
+from reelstat.llm.neighbours import (
+    VectorIndex,
+    _without_outranked_copies,
+    build_index,
+    nearest_neighbours,
+)
 from tests.compare import assert_same_rows, records
 from tests.llm.samples import with_clashing_columns
 
@@ -81,6 +86,19 @@ def test_no_vectors_or_no_queries(spark):
         assert (found.dtypes, found.collect()) == (columns, [])
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_has_the_same_centroids_and_postings(spark, tmp_path, count):
+    vectors = np.random.default_rng(2).normal(size=(count, 4)).tolist()
+    index = build_index(local_frame(spark, enumerate(vectors), VECTOR).coalesce(2))
+    index.save(folder := str(tmp_path / "index[1]"))
+    loaded = VectorIndex.load(spark, folder)
+    assert sorted(loaded.postings.collect()) == sorted(index.postings.collect())
+    if count:
+        assert np.array_equal(loaded.graph.centroids, index.graph.centroids)
+    else:
+        assert loaded.graph is None
+
+
 def test_recall_on_the_embeddings(spark, small_data):
     table = records(small_data, "SELECT embedding FROM embeddings ORDER BY vec_id")
     vectors = np.array([row["embedding"] for row in table])

@@ -2,13 +2,16 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelstat.frames import local_frame
-from reelstat.llm import queries
+from reelstat.llm import quality, queries
 from reelstat.llm.boosting import Boosting, grow_forest
 from reelstat.llm.quality import (
     STATISTICS,
     drop_low_quality,
+    load_quality_model,
+    save_quality_model,
     score_quality,
     text_statistics,
     train_quality_model,
@@ -88,3 +91,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, monkeypatch):
     model = queries.quality_model(spark, small_data)
     monkeypatch.setattr(queries, "read_table", flipped)
     assert np.array_equal(queries.quality_model(spark, small_data).leaf, model.leaf)
+
+
+def test_a_saved_model_scores_alike_and_knows_its_statistics(spark, tmp_path, monkeypatch):
+    features = np.random.default_rng(0).normal(size=(300, len(STATISTICS)))
+    model = grow_forest(features, (features[:, 3] > 0).astype(int), Boosting(trees=5))
+    folder = str(tmp_path / "model[1]")
+    save_quality_model(spark, model, folder)
+    scores = load_quality_model(spark, folder).probability(features)
+    assert scores.tolist() == model.probability(features).tolist()
+
+    monkeypatch.setattr(quality, "STATISTICS", STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        load_quality_model(spark, folder)
