@@ -13,14 +13,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def anchored_passages(
     data: np.ndarray, offsets: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start in ``data``, number of windows and anchor of every passage of the given texts.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The start in ``data``, number of windows, anchor and digest of every passage of the texts.
 
     Each ``width``-byte window of a text lies in one passage. The windows of a passage have their
-    last anchor substring in the same place of the text, so they are few and all different.
+    last anchor substring in the same place of the text, so they are few and all different. Equal
+    passages have equal digests.
     """
     if len(data) < width:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     hashes, hashed = data.astype(np.uint64), 1
     while 2 * hashed <= min(ANCHOR_BYTES, width // 2):
         hashes = (hashes[:-hashed] + 1) * _MULTIPLIER + hashes[hashed:]
@@ -40,4 +41,6 @@ def anchored_passages(
     text_ends = offsets[np.searchsorted(offsets, starts, "right")]
     windows = np.minimum(np.append(starts[1:], len(opens)), text_ends - width + 1) - starts
     starts, windows = starts[windows > 0], windows[windows > 0]
-    return starts, windows, smallest[starts]
+    totals = np.concatenate(([0], np.cumsum(hashes)))
+    digests = (totals[starts + windows + per_window - 1] - totals[starts]) >> 32
+    return starts, windows, smallest[starts], digests

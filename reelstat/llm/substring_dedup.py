@@ -11,8 +11,9 @@ So the texts are cut into passages whose equal windows share an anchor (see ``an
    windows start earlier elsewhere.
 
 An anchor with very many different passages is *crowded*. Its passages are split into single windows
-that are dealt by their own hash, so no group outgrows a collection. Hashes only ever decide where
-bytes are compared, never whether they are equal.
+that are dealt by their own hash, so no group outgrows a collection. That multiplies their bytes, and
+so copies of one passage, however many, never count as a crowd. Hashes only ever decide where bytes
+are compared, never whether they are equal.
 """
 
 import io
@@ -42,6 +43,8 @@ COLLECTION_PASSAGES = 2000
 RUNS_AT_ONCE = 100_000
 # So many different passages of one anchor within a slice of text make it crowded at once.
 CROWDED_IN_SLICE = 32
+# Of enough different passages to fill a collection, about so many carry their digest along.
+DIGESTS_PER_COLLECTION = 32
 
 # Once the candidates are stored, the shuffled anchors need not take up disk beside the passages.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -104,12 +107,19 @@ def _ordered_texts(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, width: int, collection_passages: int) -> DataFrame:
-    """Each document's ``runs`` of windows that may occur elsewhere too."""
+    """Each document's ``runs`` of windows that may occur elsewhere too.
+
+    An anchor with more passages than a collection holds is crowded if the sampled digests show
+    that they differ. With that many different ones, the chance of missing it is below 1e-12.
+    """
+    locate = partial(_locate_passages, width, max(collection_passages // DIGESTS_PER_COLLECTION, 1))
     peers = Window.partitionBy("anchor")
     count, state = F.count("*").over(peers), F.col("state")
-    crowded = F.bool_or(state == _CROWDED).over(peers) | (count > collection_passages)
+    differ = F.min("digest").over(peers) != F.max("digest").over(peers)
+    overfull = (count > collection_passages) & F.coalesce(differ, F.lit(False))
+    crowded = F.bool_or(state == _CROWDED).over(peers) | overfull
     return (
-        texts.mapInArrow(partial(_locate_passages, width), f"{_RUN}, anchor long, state int")
+        texts.mapInArrow(locate, f"{_RUN}, anchor long, state int, digest long")
         .transform(_spread_unanchored)
         .withColumns({"state": F.greatest(state, crowded.cast("int")), "peers": count})
         .where((state != _ORDINARY) | (F.col("peers") > 1))
@@ -150,11 +160,11 @@ def _runs(
     return pa.record_batch(key | place | more)
 
 
-def _locate_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _locate_passages(width: int, digest_every: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """All passages, without their bytes. Repeats within a slice are settled here, run by run."""
     for texts in _text_slices(batches):
         data, offsets = flat_bytes(texts["bytes"])
-        places, windows, anchors = anchored_passages(data, offsets, width)
+        places, windows, anchors, digests = anchored_passages(data, offsets, width)
         rows = np.searchsorted(offsets, places, "right") - 1
         starts = places - offsets[rows]
         documents = list(zip(*(texts[name].to_pylist() for name in _DOCUMENT)))
@@ -181,6 +191,7 @@ def _locate_passages(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             np.add.reduceat(windows, heads),
             anchor=pa.array(anchors[heads], mask=unanchored[heads]),
             state=state[heads],
+            digest=pa.array(digests[heads], mask=digests[heads] % digest_every != 0),
         )
 
 

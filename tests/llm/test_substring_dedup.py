@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelstat.frames import local_frame
 from reelstat.llm import queries, substring_dedup
@@ -57,7 +58,7 @@ def test_the_transform_is_that_of_the_sorted_suffixes(strings):
 def test_passages_cover_every_window_once_and_equal_windows_share_an_anchor(texts, width):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
     covered, anchors = [], {}
-    for start, count, anchor in zip(*anchored_passages(data, offsets, width)):
+    for start, count, anchor, _ in zip(*anchored_passages(data, offsets, width)):
         windows = {data[at : at + width].tobytes() for at in range(start, start + count)}
         assert len(windows) == count
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
@@ -116,3 +117,21 @@ def test_the_corpus_is_cut_as_by_brute_force_and_shuffled_once(spark, small_data
     report = queries.repeated_substrings(spark, small_data)
     assert_same_rows(report, expected)
     assert re.search(r"ReusedExchange.*bytes", final_plan(report))
+
+
+@pytest.mark.parametrize("differ", [False, True])
+def test_only_different_passages_crowd_an_anchor_however_many_copies_there_are(spark, differ):
+    shared = prose(1, 40)
+    texts = [f"{shared} {prose(2 + n * differ, 20)}" for n in range(8)]
+    docs = local_frame(spark, enumerate(texts), DOCUMENT).repartitionById(8, F.expr("int(doc_id)"))
+    candidates = substring_dedup._candidates(substring_dedup._ordered_texts(docs), 100, 3)
+    states = {run.state for row in candidates.collect() for run in row.runs}
+    assert (substring_dedup._CROWDED in states) == differ
+
+
+def test_digests_tell_passages_apart_wherever_they_lie():
+    data, offsets = flat_bytes(pa.array([prose(n, 30) + prose(0, 100) for n in range(50)]))
+    starts, windows, _, digests = anchored_passages(data, offsets, 100)
+    passages = [data[start : start + n + 99].tobytes() for start, n in zip(starts, windows)]
+    assert len(passages) > len(set(passages)) == len(set(zip(passages, digests)))
+    assert len(set(digests)) == len(set(passages))
