@@ -36,7 +36,7 @@ SITE_RULES = (
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest of the ``SITE_RULES`` that fits its URL as written."""
+    """Allow or block every page's URL, as written, by the longest fitting of the ``SITE_RULES``."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, parts=written_parts)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -11,9 +11,9 @@ So the texts are cut into passages whose equal windows share an anchor (see ``an
    windows start earlier elsewhere.
 
 An anchor with very many different passages is *crowded*. Its passages are split into single windows
-that are dealt by their own hash, so no group outgrows a collection. That multiplies their bytes, and
-so copies of one passage, however many, never count as a crowd. Hashes only ever decide where bytes
-are compared, never whether they are equal.
+that are dealt by their own hash, so no group outgrows a collection. That multiplies their bytes, so
+copies of one passage, however many, never count as a crowd. Hashes only ever decide where bytes are
+compared, never whether they are equal.
 """
 
 import io

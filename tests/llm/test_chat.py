@@ -95,7 +95,7 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 
 def test_long_conversations_come_in_bounded_pieces_that_add_up(spark):
-    rows = [(1, n % 3 or None, ("user", "assistant")[n % 2], f"é </s> {n % 7}") for n in range(600)]
+    rows = [(1, n % 3 or None, ("user", "assistant")[n % 2], f"é</s>{n % 7}") for n in range(600)]
     rows += [(None, 0, "assistant", "Again.")] * 100 + [(2, 0, None, None), (2, 1, "user", "")]
     rows += [(3, 0, "assistant", "a" * 2000), (3, 1, "user", "Thanks.")]
     turns = with_clashing_columns(local_frame(spark, rows, TURN).coalesce(3), "piece", "chars")

@@ -131,7 +131,8 @@ def test_own_lists_add_names_also_in_scripts_without_capitals(spark):
         ("hebrew", "male"): ["אברהם", "יצחק"],
         ("devanagari", "male"): ["राम", "मोहन"],
     }
-    docs = documents(spark, ["Zelda Quill met Ottilie.", "שלום אברהם", "राम, रामायण, विराम", "John"])
+    texts = ["Zelda Quill met Ottilie.", "שלום אברהם", "राम, रामायण, विराम", "John"]
+    docs = documents(spark, texts)
     rows = replace_personal_data(docs, "test key", given_names=lists).orderBy("doc_id").collect()
     assert re.fullmatch(r"Ottilie (?!Quill)[A-Z][a-z]{4} met Zelda\.", rows[0].text)
     assert [row.text for row in rows[1:]] == ["שלום יצחק", "मोहन, रामायण, विराम", "John"]
