@@ -40,10 +40,14 @@ class FilmHistory:
         """Put each message in its place, correcting past periods where it is late."""
         self._quarantine.merge(unusable_messages(feed))
         arrived = usable_messages(feed).select(*VERSIONED_FILM_SCHEMA.names)
-        known = staged(self._entries.current_versions(arrived.select(*FILM_KEY)).drop("revision"))
-        both = arrived.union(known.select(*arrived.columns))
-        messages = latest_versions(both, ["message_id"], ["sent_at"])
-        changed = version_periods(messages, FILM_KEY, FILM_VERSION).subtract(known)
+        known = self._entries.current_versions(arrived.select(*FILM_KEY))
+        # An entry takes its stored period along, so that no join is needed to see if that changed.
+        period = F.struct("version_no", "valid_to")
+        stored = known.select(*arrived.columns, period.alias("_stored"))
+        both = arrived.unionByName(stored, allowMissingColumns=True)
+        messages = staged(latest_versions(both, ["message_id"], ["sent_at", "_stored"]))
+        entries = version_periods(messages, FILM_KEY, FILM_VERSION, ignored=["_stored"])
+        changed = entries.where(~period.eqNullSafe(F.col("_stored"))).drop("_stored")
         self._entries.merge(changed.withColumn("revision", F.lit(self._entries.next_change())))
 
     def versions(self) -> DataFrame:

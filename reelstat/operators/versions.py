@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup
+from reelstat.operators.joins import hot_hashes, join_lookup
 from reelstat.operators.ranking import best_per_group, number_rows
 
 
@@ -20,15 +20,44 @@ def upsert(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFram
     return untouched.unionByName(updates.select(*rows.columns))
 
 
-def version_periods(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Mark the rows, in ``order``, that differ from the one before in any other column.
+def version_periods(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ignored: Sequence[str] = ()
+) -> DataFrame:
+    """Mark the rows, in ``order``, that differ from the one before in a column not ``ignored``.
 
     These get a ``version_no`` from 1 for each key, and as ``valid_to`` the first ``order`` column
-    of the key's next such row. Neighbours are matched by number rather than by a window, so a key
-    with a great many rows is shared among tasks. Keys must not be null, nor ``order`` repeat.
+    of the key's next such row. The rows are shuffled once, except for those of hot keys, which are
+    shared among tasks. Finding these reads ``df`` once more, so pass a stored one. Keys must not be
+    null, nor ``order`` repeat, and the ``order`` columns are not compared.
     """
+    content = F.struct(*(column for column in df.columns if column not in (*order, *ignored)))
+    key_hash = F.xxhash64(*keys)
+    hot = hot_hashes(df, key_hash)
+    if not hot:
+        return _periods_by_window(df, keys, order, content)
+    usual = _periods_by_window(df.where(~key_hash.isin(hot)), keys, order, content)
+    return usual.unionByName(_periods_by_number(df.where(key_hash.isin(hot)), keys, order, content))
+
+
+def _periods_by_window(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], content: Column
+) -> DataFrame:
+    in_order, is_new = Window.partitionBy(*keys).orderBy(*order), F.col("_is_new")
+    compared = df.withColumn("_is_new", ~content.eqNullSafe(F.lag(content).over(in_order)))
+    number = F.count_if(is_new).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    next_start = F.expr("lead(_start) IGNORE NULLS").over(in_order)
+    return compared.withColumn("_start", F.when(is_new, F.col(order[0]))).select(
+        *df.columns,
+        F.when(is_new, number).alias("version_no"),
+        F.when(is_new, next_start).alias("valid_to"),
+    )
+
+
+def _periods_by_number(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], content: Column
+) -> DataFrame:
+    """Neighbours are matched by number, which takes several shuffles but no task a whole key."""
     place, number = F.col("_place"), F.col("version_no")
-    content = F.struct(*(column for column in df.columns if column not in order))
     numbered = number_rows(df, keys, [F.asc(column) for column in order], "_place")
     earlier = numbered.select(*keys, (place + 1).alias("_place"), content.alias("_earlier"))
     compared = numbered.join(earlier, [*keys, "_place"], "left")

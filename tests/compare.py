@@ -63,6 +63,11 @@ def final_plan(df: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def shuffles(plans: Iterable[str]) -> int:
+    """How many shuffles some results of ``final_plan`` have together."""
+    return sum(plan.count("- Exchange ") for plan in plans)
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 100)

@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelstat.session import build_session
 from reelstat.sources.databases import scratch_database
 from tests import samples
+from tests.compare import final_plan
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +60,19 @@ def collected_rows(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture
 def database(spark):
     return scratch_database(spark)

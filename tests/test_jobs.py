@@ -29,7 +29,7 @@ from reelstat.sources.csv_files import GROUP_BYTES_SETTING
 from reelstat.sources.databases import JDBC_PREFIX, configured_database
 from reelstat.sources.jdbc import JdbcDatabase
 from reelstat.sources.line_archive import restore_files
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, shuffles
 from tests.samples import (
     HEADER,
     Film,
@@ -168,6 +168,16 @@ def test_a_late_message_splits_a_period_of_the_history(spark, tmp_path):
     assert history.set_aside().count() == 1
 
 
+def test_a_delivery_is_shuffled_a_few_times_and_stored_once(spark, written_plans, tmp_path):
+    messages = [message(n, n % 7, Film(title=f"Film {n // 2}", length=n)) for n in range(600)]
+    history = FilmHistory(spark, str(tmp_path))
+    history.apply(feed_frame(spark, messages))
+    assert 0 < shuffles(written_plans) <= 4
+    history.apply(feed_frame(spark, messages))
+    assert spark.read.parquet(f"{tmp_path}/history/changes/*").count() == len(messages)
+    assert history.versions().count() == len(messages)
+
+
 def test_an_import_without_a_schema_fits_the_values_of_all_files(database, tmp_path):
     header = 'line_text,"budget (USD, m.)",screens,notes'
     write_csv(tmp_path / "a.csv", "\ufeff" + header, "007,10, 5 ,", "8,NA,NA", 'bad",1,1,1')

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,6 +25,7 @@ from reelstat.operators.ranking import (
     top_per_group,
 )
 from reelstat.operators.sampling import bounded_sample
+from reelstat.operators.versions import version_periods
 from reelstat.queries.rankings import sort_rows
 from reelstat.queries.sql_parts import EXACT_GROSS
 from reelstat.sources.tables import read_films
@@ -62,6 +63,22 @@ def test_running_totals_carry_over_from_slice_to_slice(skewed):
     assert_same_rows(running_totals(rows, ["key"], order, "score", "total"), expected)
 
 
+def test_periods_are_the_same_for_hot_and_rare_keys_and_the_hot_one_is_split(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance = random.Random(0)
+    rows = [(n % 500 if n % 3 else -1, n, chance.choice([None, "", "a"]), -n) for n in range(6000)]
+    df = local_frame(spark, rows, "key int, at int, state string, note int")
+    expected = []
+    for _, group in groupby(sorted(rows), key=lambda row: row[0]):
+        runs = [list(run) for _, run in groupby(group, key=lambda row: row[2])]
+        ends = [*(run[0][1] for run in runs[1:]), None]
+        for number, ((first, *repeats), end) in enumerate(zip(runs, ends), start=1):
+            expected += [(*first, number, end), *((*row, None, None) for row in repeats)]
+    periods = version_periods(df, ["key"], ["at"], ignored=["note"])
+    assert_same_rows(periods, expected)
+    assert max(periods.rdd.glom().map(len).collect()) < len(rows) / 4
+
+
 def test_long_top_lists_are_the_same_as_short_ones(skewed, setting):
     order = [F.asc_nulls_last("score")]
     expected = rows_of(top_per_group(skewed, ["key"], order, 30, "place"))
