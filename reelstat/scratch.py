@@ -13,8 +13,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.session import unless_configured
 from reelstat.sources.paths import literal_pattern, make_temporary
 
+# A task that may keep only one file open has to sort its rows by folder first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run in the session's own JVM, and so see its disk and memory."""
@@ -59,6 +63,17 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(folder))
 
 
+def staged_by(df: DataFrame, column: str) -> DataFrame:
+    """``staged`` in a folder for each of a column's few values, so a filter on it skips the rest.
+
+    The column comes back last, and with null for ``''``.
+    """
+    folder = new_folder(df.sparkSession, "staged")
+    with unless_configured(df.sparkSession, UNSORTED_WRITES):
+        df.write.parquet(folder, mode="append", partitionBy=column)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(folder))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors during a block. Lost partitions are computed again."""

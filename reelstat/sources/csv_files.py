@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.joins import join_lookup, size_in_bytes
 from reelstat.operators.ranking import slice_offsets
-from reelstat.scratch import cached, checkpointed, staged
+from reelstat.scratch import cached, checkpointed, staged, staged_by
 from reelstat.session import unless_configured
 from reelstat.sources.continued_lines import cut_records, join_in_place, uncut_records
 from reelstat.sources.csv_records import PLAIN_CSV, CsvFormat, CsvRules, parse_lines
@@ -196,8 +196,10 @@ def _parsed_records(lines: DataFrame, rules: CsvRules) -> DataFrame:
     with unless_configured(spark, same_splits):
         whole = _whole_lines(lines, rules.csv_format)
         joined = join_in_place(whole, odd_quotes, b"\n", rules.csv_format.first_row)
-        parsed = staged(_parsed(_trimmed(joined), rules))
-    rest = staged(_parsed(_trimmed(cut_records(parsed, b"\n")), rules))
+        parsed = staged_by(_parsed(_trimmed(joined), rules), "reason")
+    # A piece of a cut record has no text to parse, so it is never among the good records.
+    faulty = parsed.where(F.isnotnull("reason"))
+    rest = staged(_parsed(_trimmed(cut_records(faulty, b"\n")), rules))
     return uncut_records(parsed).unionByName(rest)
 
 

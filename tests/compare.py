@@ -68,6 +68,13 @@ def shuffles(plans: Iterable[str]) -> int:
     return sum(plan.count("- Exchange ") for plan in plans)
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles read."""
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 100)
