rank_gross_agreement: count pairs inside sorted slices

Symptom: Comparing the ranks of 2.4 million films with their gross wrote ten times the input to shuffles.
Evidence: Two million counts were copied once per bit of the rank, and the 8.1 million copies went through three shuffles of 127, 121 and 68 MB.
Fix: Sort the counts into slices first and make the copies in the task that counts a slice's pairs. Pairs across slices come from slice totals, and ties in gross are subtracted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1220 -> 819 s, shuffle 5.60 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 7102 -> 3369 s, shuffle 28.93 -> 19.83 GB, spill 4.69 -> 0.72 GB, read 7.06 -> 7.93 GB, longest task 164 -> 43 s, peak JVM execution memory of a task 3641 -> 1107 MB; with hot keys, at 1 GB of input CPU 1230 -> 789 s, shuffle 5.62 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -1,40 +1,87 @@
 """Counting the pairs of rows that two columns put in the same or the opposite order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import join_lookup
-from reelstat.operators.ranking import number_in_order, running_totals
+from reelstat.operators.joins import join_lookup, size_in_bytes
+from reelstat.operators.ranking import (
+    number_in_order,
+    running_totals,
+    sorted_slices,
+    task_per_slice,
+)
 from reelstat.scratch import staged
 
 
 def count_ordered_pairs(df: DataFrame, group: str, coarse: str, fine: str) -> DataFrame:
     """Per group: its ``n`` complete rows, and their ``concordant`` and ``discordant`` pairs.
 
-    Other pairs are tied in a column. No pair is ever formed. The distinct values of ``coarse``,
-    the column with fewer of them, are numbered in binary. Two different numbers part at one bit,
-    and among the rows that part there, a running total in order of ``fine`` counts the pairs.
+    Other pairs are tied in a column. No pair is ever formed. The rows are sorted by ``fine`` and
+    then by ``coarse``, the column with fewer distinct values. A pair in which ``coarse`` falls is
+    discordant, and one in which it rises is concordant unless it is tied in ``fine``.
+
+    The values of ``coarse`` are numbered in binary. Two different numbers part at one bit, and
+    among the rows that part there, a running total counts the pairs. Each slice of the sorted rows
+    does this in its own task, and pairs across slices need only each slice's count of each number,
+    so the rows' copies for every bit are never shuffled.
     """
     cells = staged(df.dropna(subset=[group, coarse, fine]).groupBy(group, coarse, fine).count())
-    places = number_in_order(cells.select(coarse).distinct(), [F.asc(coarse)], "place")
-    bits = max((places.count() - 1).bit_length(), 1)
-    is_high = F.expr("getbit(place - 1, bit) = 1")
-    halves = (
-        join_lookup(cells, places, [coarse])
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
-        .groupBy(group, "bit", F.expr("shiftright(place - 1, bit + 1)").alias("fork"), fine)
-        .agg(
-            F.sum(F.when(is_high, 0).otherwise(F.col("count"))).alias("low"),
-            F.sum(F.when(is_high, F.col("count")).otherwise(0)).alias("high"),
-        )
+    ordered = sorted_slices(cells, [group, fine, coarse])
+    totals = staged(ordered.groupBy(group, "_slice", coarse).agg(F.sum("count").alias("count")))
+    places = number_in_order(totals.select(coarse).distinct(), [F.asc(coarse)], "place")
+    bits, size = max((places.count() - 1).bit_length(), 1), size_in_bytes(places)
+
+    within = _within_slices(join_lookup(ordered, places, [coarse], lookup_bytes=size), group, bits)
+    across = _across_slices(join_lookup(totals, places, [coarse], lookup_bytes=size), group, bits)
+    ties = _rising_ties(cells, group, fine)
+    parts = within.unionByName(across).unionByName(ties, allowMissingColumns=True)
+    return parts.groupBy(group).agg(
+        F.sum("n").alias("n"),
+        (F.sum("rising") - F.sum("tied")).alias("concordant"),
+        F.sum("falling").alias("discordant"),
     )
-    forks = (
-        running_totals(halves, [group, "bit", "fork"], [F.asc(fine)], "low", "low_so_far")
-        .groupBy(group, "bit", "fork")
-        .agg(
-            F.expr("sum(if(bit = 0, low + high, 0)) AS n"),
-            F.expr("sum(high * (low_so_far - low)) AS concordant"),
-            F.expr("sum(low) * sum(high) - sum(high * low_so_far) AS discordant"),
-        )
+
+
+def _within_slices(ordered: DataFrame, group: str, bits: int) -> DataFrame:
+    """The pairs whose two rows are in the same slice."""
+    fork = ["bit", "fork", group, "_slice"]
+    so_far = Window.partitionBy(*fork).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    halves = _halves(task_per_slice(ordered), bits)
+    return _pairs(halves.withColumn("low_so_far", F.sum("low").over(so_far)), fork).drop("_slice")
+
+
+def _across_slices(totals: DataFrame, group: str, bits: int) -> DataFrame:
+    """The pairs whose two rows are in different slices."""
+    fork = [group, "bit", "fork"]
+    sums = (F.sum(half).alias(half) for half in ("low", "high"))
+    halves = _halves(totals, bits).groupBy(*fork, "_slice").agg(*sums)
+    steps = halves.withColumnRenamed("_slice", "step")
+    return _pairs(running_totals(steps, fork, [F.asc("step")], "low", "low_so_far"), fork)
+
+
+def _halves(placed: DataFrame, bits: int) -> DataFrame:
+    """Each row once per ``bit``, counted as ``low`` or ``high``. Higher bits name the ``fork``."""
+    return placed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1)))).selectExpr(
+        "*",
+        "shiftright(place - 1, bit + 1) AS fork",
+        "if(getbit(place - 1, bit) = 0, count, 0) AS low",
+        "if(getbit(place - 1, bit) = 1, count, 0) AS high",
+    )
+
+
+def _pairs(halves: DataFrame, fork: Sequence[str]) -> DataFrame:
+    """Each fork's ``rising`` pairs, whose low row comes first, and its ``falling`` ones."""
+    return halves.groupBy(*fork).agg(
+        F.expr("sum(high * (low_so_far - low)) AS rising"),
+        F.expr("sum(low) * sum(high) - sum(high * low_so_far) AS falling"),
+    )
+
+
+def _rising_ties(cells: DataFrame, group: str, fine: str) -> DataFrame:
+    """Per value of ``fine``: its ``n`` rows, and their ``tied`` pairs from different cells."""
+    return cells.groupBy(group, fine).agg(
+        F.sum("count").alias("n"),
+        F.expr("(sum(count) * sum(count) - sum(count * count)) div 2 AS tied"),
     )
-    return forks.groupBy(group).agg(*(F.sum(c).alias(c) for c in ("n", "concordant", "discordant")))

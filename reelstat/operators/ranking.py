@@ -125,6 +125,16 @@ def number_as_is(df: DataFrame, name: str) -> DataFrame:
     return fixed.select(*df.columns, (F.col("_serial") + offset).alias(name))
 
 
+def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The table sorted and stored, with each row's ``_slice`` and a ``_serial`` rising in it."""
+    return staged(_with_serial(_sorted_by_range(df, order)))
+
+
+def task_per_slice(ordered: DataFrame) -> DataFrame:
+    """``sorted_slices`` dealt out so that windows and groups within a slice need no shuffle."""
+    return ordered.repartitionById(_slice_count(ordered), "_slice")
+
+
 def _sorted_by_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """A total sort whose last key is the input partition, so even identical rows span slices.
 

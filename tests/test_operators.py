@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, groupby, product
+from unittest.mock import Mock
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -185,3 +186,41 @@ def test_ordered_pairs_are_counted_as_by_forming_them(spark):
     table = local_frame(spark, [(0, *point) for point in points], "part int, x int, y int")
     expected = (0, 300, sum(sign > 0 for sign in signs), sum(sign < 0 for sign in signs))
     assert rows_of(count_ordered_pairs(table, "part", "x", "y")) == [expected]
+
+
+@pytest.mark.parametrize(("slices", "broadcast_bytes"), [("1", "1000000"), ("23", "0")])
+def test_ordered_pairs_skip_gaps_and_count_copies_and_ties(spark, setting, slices, broadcast_bytes):
+    setting("spark.sql.shuffle.partitions", slices)
+    setting(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    chance = random.Random(1)
+    amounts = [-0.0, 0.0, 0.0, 0.0, -1.5, 2.5, 1e17]
+    parts = {
+        0: [(chance.randrange(-20, 20), chance.choice(amounts)) for _ in range(400)],
+        1: [(3, 1.0)],
+        2: [(3, 1.0), (3, 2.0)] * 2,
+        3: [(x, 7.0) for x in range(30)],
+    }
+    gaps = [(None, 1, 1.0), (0, None, 1.0), (0, 1, None), (0, 1, float("nan")), (4, None, None)]
+    rows = [(part, *point) for part, points in parts.items() for point in points]
+    expected = []
+    for part, points in parts.items():
+        signs = [(a - c) * (b - d) for (a, b), (c, d) in combinations(points, 2)]
+        expected.append((part, len(points), sum(s > 0 for s in signs), sum(s < 0 for s in signs)))
+    table = local_frame(spark, rows + gaps, "part int, x int, y double")
+    assert_same_rows(count_ordered_pairs(table, "part", "x", "y"), expected)
+
+
+def test_no_complete_row_gives_no_ordered_pairs(spark):
+    table = local_frame(spark, [(0, 1, None)], "part int, x int, y double")
+    assert rows_of(count_ordered_pairs(table, "part", "x", "y")) == []
+
+
+def test_ordered_pairs_shuffle_no_copy_of_the_rows_per_bit(spark, monkeypatch):
+    totalled = Mock(wraps=running_totals)
+    monkeypatch.setattr("reelstat.operators.concordance.running_totals", totalled)
+    table = spark.range(5000).selectExpr("0 AS part", "id % 16 AS x", "id AS y")
+    plan = final_plan(count_ordered_pairs(table, "part", "x", "y"))
+    # Sixteen values part at fifteen forks.
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert totalled.call_args.args[0].count() <= 15 * slices
+    assert "Exchange" not in plan[plan.index("Window") : plan.index("Generate")]
