@@ -7,10 +7,10 @@ Spark splits among many tasks however large one file is, and the declared schema
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import join_lookup, size_in_bytes
@@ -92,11 +92,16 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """The result of ``read_lines`` with each line's ``line_no``, from 1."""
-    serial = staged(_with_serial(lines))
-    numbered = _with_line_no(serial, checkpointed(_split_offsets(serial)))
-    return numbered.select(*lines.columns, "line_no")
+def number_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """The result of ``read_lines`` with each line's ``line_no``, from 1.
+
+    The lines are stored and counted, unless a pass over the same splits has found the ``offsets``.
+    """
+    serial = _with_serial(lines)
+    if offsets is None:
+        serial = staged(serial)
+        offsets = checkpointed(_split_offsets(serial))
+    return _with_line_no(serial, offsets).select(*lines.columns, "line_no")
 
 
 class CheckedLines:
@@ -146,9 +151,10 @@ def check_lines(lines: DataFrame, rules: CsvRules) -> Iterator[CheckedLines]:
         if csv_format.multiline:
             yield CheckedLines(_parsed_records(lines, rules), rules)
         elif csv_format.is_utf16:
-            numbered = number_lines(_whole_lines(lines, csv_format))
-            with cached(_parsed(_trimmed(numbered), rules)) as parsed:
-                yield CheckedLines(parsed, rules)
+            with _same_splits(lines.sparkSession):
+                numbered = _numbered_utf16(lines, csv_format)
+                with cached(_parsed(_trimmed(numbered), rules)) as parsed:
+                    yield CheckedLines(parsed, rules)
         else:
             parsed = _parsed(_decoded(_with_serial(lines), csv_format), rules)
             with cached(parsed), cached(_split_offsets(parsed)) as offsets:
@@ -174,13 +180,32 @@ def _decoded(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
         return lines.withColumn("line_text", F.decode(raw, csv_format.encoding))
 
 
-def _whole_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """The decoded lines, each split of them still in one task and in order."""
+def _same_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """During a block, every pass over some files deals the same splits to the same tasks."""
+    # Unset, this follows the number of executors, so two passes could split a file differently.
+    tasks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    return unless_configured(spark, tasks)
+
+
+def _is_torn() -> Column:
     # In UTF-16 the bytes of a line feed may be halves of two other characters: the length is odd.
-    is_torn = F.octet_length("line_text") % 2 == 1
-    if csv_format.is_utf16 and not lines.where(is_torn).isEmpty():
+    return F.octet_length("line_text") % 2 == 1
+
+
+def _numbered_utf16(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The decoded and numbered lines. One pass both counts them and looks for torn ones."""
+    marked = _with_serial(lines).withColumn("_is_torn", _is_torn())
+    offsets = checkpointed(_split_offsets(marked, "_is_torn"))
+    any_torn = not offsets.where("_is_torn").isEmpty()
+    # Mended lines are fewer, so they have to be counted anew.
+    return number_lines(_whole_lines(lines, csv_format, any_torn), None if any_torn else offsets)
+
+
+def _whole_lines(lines: DataFrame, csv_format: CsvFormat, any_torn: bool) -> DataFrame:
+    """The decoded lines, each split of them still in one task and in order."""
+    if any_torn:
         line_feed = "\n".encode(csv_format.encoding)
-        joined = staged(join_in_place(lines, is_torn, line_feed))
+        joined = staged(join_in_place(lines, _is_torn(), line_feed))
         mended = uncut_records(joined).unionByName(cut_records(joined, line_feed))
         by_split = mended.repartition("source_file", "split_start")
         lines = by_split.sortWithinPartitions("source_file", "line_no").drop("line_no")
@@ -189,12 +214,11 @@ def _whole_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 def _parsed_records(lines: DataFrame, rules: CsvRules) -> DataFrame:
     """The numbered and parsed records of files in which a quoted field may span lines."""
-    text, spark = F.col("line_text"), lines.sparkSession
+    text = F.col("line_text")
     odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-    # Unset, this follows the number of executors, so two passes could split a file differently.
-    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    with unless_configured(spark, same_splits):
-        whole = _whole_lines(lines, rules.csv_format)
+    with _same_splits(lines.sparkSession):
+        any_torn = rules.csv_format.is_utf16 and not lines.where(_is_torn()).isEmpty()
+        whole = _whole_lines(lines, rules.csv_format, any_torn)
         joined = join_in_place(whole, odd_quotes, b"\n", rules.csv_format.first_row)
         parsed = staged_by(_parsed(_trimmed(joined), rules), "reason")
     # A piece of a cut record has no text to parse, so it is never among the good records.
@@ -215,8 +239,8 @@ def _with_serial(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_serial", F.monotonically_increasing_id())
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    return slice_offsets(lines, ["source_file"], "split_start", "_serial")
+def _split_offsets(lines: DataFrame, *groups: str) -> DataFrame:
+    return slice_offsets(lines, ["source_file", *groups], "split_start", "_serial")
 
 
 def _with_line_no(lines: DataFrame, offsets: DataFrame, size: int | None = None) -> DataFrame:
