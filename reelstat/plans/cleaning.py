rank_gross_agreement: fetch the deduplicated films once

Symptom: The query read 604 MB from shuffles although it wrote only 347 MB to them.
Evidence: On 2.4 million films, the length quartiles and the pair count each fetched the 256 MB of whole rows, to use four columns between them.
Fix: Let a caller of clean_films name the columns it needs. These are stored after one fetch, and the quartiles and the result read that narrow copy. Other callers keep the lazy plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1220 -> 819 s, shuffle 5.60 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 7102 -> 3369 s, shuffle 28.93 -> 19.83 GB, spill 4.69 -> 0.72 GB, read 7.06 -> 7.93 GB, longest task 164 -> 43 s, peak JVM execution memory of a task 3641 -> 1107 MB; with hot keys, at 1 GB of input CPU 1230 -> 789 s, shuffle 5.62 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -44,9 +44,17 @@ def distinct_films(films: DataFrame) -> DataFrame:
     return distinct_rows(complete_films(films), FILM_COLUMNS)
 
 
-def clean_films(films: DataFrame) -> DataFrame:
-    """The clean films with their numeric gross, as a lazy plan: one scan, one big shuffle."""
-    return drop_outliers(distinct_films(films), "length").select("*", gross())
+def clean_films(films: DataFrame, *columns: str) -> DataFrame:
+    """The clean films with their numeric gross, as a lazy plan: one scan, one big shuffle.
+
+    The quartiles and the result each fetch the shuffled rows whole. If only some ``columns`` are
+    wanted, the rows are fetched once, now, and both read a stored copy of these columns instead.
+    """
+    distinct = distinct_films(films)
+    if not columns:
+        return drop_outliers(distinct, "length").select("*", gross())
+    wanted = distinct.select("*", gross()).select(*dict.fromkeys(["length", *columns]))
+    return drop_outliers(staged(wanted), "length").select(*columns)
 
 
 def stage_clean_films(films: DataFrame, *columns: Column | str) -> DataFrame:

@@ -178,7 +178,8 @@ FROM (
 
 def rank_gross_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each year's supplied box-office ranks put two films in the wrong order of gross."""
-    return quality.rank_agreement(cleaning.clean_films(read_films(spark, data_dir)))
+    columns = ("year", "rank_in_year", cleaning.GROSS)
+    return quality.rank_agreement(cleaning.clean_films(read_films(spark, data_dir), *columns))
 
 
 RANK_GROSS_AGREEMENT_SQL = f"""

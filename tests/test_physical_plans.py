@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelstat.plans.cleaning import GROSS, clean_films
 from reelstat.queries import charts, cleaning, rankings, studios
 from reelstat.sources.tables import read_films
-from tests.compare import final_plan
+from tests.compare import assert_same_rows, final_plan, rows_of
 
 
 def film_scans(plan):
@@ -38,6 +39,18 @@ def test_cleaning_reads_the_films_once_whatever_follows(spark, small_data, monke
     assert rows_read.value == films.dropna(subset=["imdb_rating", "length"]).count()
 
 
+def test_rank_agreement_fetches_the_whole_rows_once(spark, small_data, written_plans):
+    cleaning.rank_gross_agreement(spark, small_data)
+    steps = [line for plan in written_plans for line in plan.splitlines()]
+    assert sum("Exchange" in step and "_text" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("columns", [("year", GROSS), ("title", "length")])
+def test_cleaning_for_some_columns_keeps_the_same_films(spark, awkward_data, columns):
+    films = read_films(spark, awkward_data)
+    assert_same_rows(clean_films(films, *columns), rows_of(clean_films(films).select(*columns)))
+
+
 def test_top_films_are_cut_before_the_shuffle_from_four_columns(spark, small_data):
     plan = final_plan(rankings.top_movies_per_year(spark, small_data))
     assert "row_number(), 5, Partial" in plan
